@@ -1,0 +1,81 @@
+"""Keep stored results current from the changes of one batch, without recomputing them."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courselake.operators.frames import stack
+from courselake.operators.skew import lookup
+from courselake.storage.warehouse import Transaction
+
+_BATCHES_BETWEEN_COMPACTIONS = 32
+
+
+def rows_touched(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The stored rows that share their keys with an arrived row."""
+    return lookup(stored, arrived.select(*keys).distinct(), keys, "left_semi", spread_by=spread_by)
+
+
+def winner_changes(
+    earlier: DataFrame,
+    arrived: DataFrame,
+    keys: Sequence[str],
+    rank: Sequence[str | Column],
+    values: Sequence[str],
+) -> DataFrame:
+    """For each arrived key, its former top-ranked row with weight -1 and its present one with 1."""
+    contender = F.struct(F.struct(*rank).alias("rank"), *values)
+    winners = (
+        stack([earlier.withColumn("is_earlier", F.lit(True)), arrived])
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(F.col("is_earlier"), contender)).alias("former"),
+            F.max(contender).alias("present"),
+        )
+    )
+    both = winners.selectExpr(*keys, "stack(2, former, -1, present, 1) AS (winner, weight)")
+    return both.where("winner IS NOT NULL").select(*keys, "winner.*", "weight").drop("rank")
+
+
+def add_to_totals(
+    transaction: Transaction,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> None:
+    """Add every other column of ``changes`` to a report's stored totals, and ``derive`` the rest."""
+    stored = [transaction.read(table).select(*changes.columns)] if table in transaction else []
+    sums = [
+        F.sum(field.name).cast(field.dataType).alias(field.name)
+        for field in changes.schema
+        if field.name not in keys
+    ]
+    transaction.replace(table, derive(stack([changes, *stored]).groupBy(*keys).agg(*sums)))
+
+
+def log_changes(transaction: Transaction, table: str, changes: DataFrame) -> None:
+    """Record inserted (weight 1) and deleted (weight -1) rows of a table too large to rewrite.
+
+    Now and then the log is folded into its current rows, which keeps reading it cheap.
+    """
+    transaction.ensure({table: changes.schema})
+    transaction.append(table, changes)
+    if len(transaction.folders(table)) > _BATCHES_BETWEEN_COMPACTIONS:
+        log = transaction.read(table)
+        transaction.replace(table, current_rows(log).withColumn("weight", F.lit(1)).to(log.schema))
+
+
+def current_rows(log: DataFrame) -> DataFrame:
+    """The rows of a change log that have not been deleted again."""
+    return net_changes(log).drop("weight")
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Cancel insertions against deletions of the same row."""
+    columns = [name for name in changes.columns if name != "weight"]
+    net = changes.groupBy(*columns).agg(F.sum("weight").cast("int").alias("weight"))
+    return net.where("weight <> 0")
