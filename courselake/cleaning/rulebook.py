@@ -8,7 +8,15 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from courselake.entities import ASSESSMENT, COURSES, ENROLLMENT, PAYMENTS, STUDENTS, Entity
+from courselake.entities import (
+    ASSESSMENT,
+    COURSES,
+    ENROLLMENT,
+    PAYMENTS,
+    STUDENT_AND_COURSE,
+    STUDENTS,
+    Entity,
+)
 from courselake.operators.rules import (
     Rule,
     RuleSet,
@@ -35,15 +43,20 @@ def rules_for(
     entity: Entity, parent_keys: Mapping[str, DataFrame], probe: DataFrame | None = None
 ) -> RuleSet:
     """The rules of a table: ids first, then its own values, and a fact's parents last."""
-    rules = [reject_null([entity.key], f"Non-numeric {entity.key}")]
-    if entity.parents:
-        rules.append(reject_null(list(parent_keys), "Non-numeric student_id/course_id"))
-    rules.extend(value_rules(entity))
+    rules = [*_id_rules(entity), *value_rules(entity)]
     if entity.parents:
         rules.append(reject_orphans(parent_keys, ORPHAN_REASON, row_id="row_no", probe=probe))
     return RuleSet(entity.name, entity.columns, rules)
 
 
+@cache
+def _id_rules(entity: Entity) -> tuple[Rule, ...]:
+    own_id = reject_null([entity.key], f"Non-numeric {entity.key}")
+    if not entity.parents:
+        return (own_id,)
+    return own_id, reject_null(STUDENT_AND_COURSE, "Non-numeric student_id/course_id")
+
+
 @cache
 def value_rules(entity: Entity) -> tuple[Rule, ...]:
     """The rules on a table's own values, which need no other table."""

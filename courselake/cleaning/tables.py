@@ -35,6 +35,11 @@ class Silver:
 
     def __init__(self, load: Callable[[Entity], DataFrame]) -> None:
         self.table = cache(load)
+        self.keys = cache(lambda entity: self.table(entity).select(entity.key))
+
+    @classmethod
+    def of(cls, tables: Mapping[Entity, DataFrame]) -> Silver:
+        return cls(tables.__getitem__)
 
     @classmethod
     def stored(cls, snapshot: Snapshot) -> Silver:
@@ -47,8 +52,7 @@ class Silver:
 
     def rules(self, entity: Entity, probe: DataFrame | None = None) -> RuleSet:
         """The rules of a table, with its foreign keys checked against these tables."""
-        keys = {parent.key: self.table(parent).select(parent.key) for parent in entity.parents}
-        return rules_for(entity, keys, probe)
+        return rules_for(entity, {parent.key: self.keys(parent) for parent in entity.parents}, probe)
 
     @property
     def students(self) -> DataFrame:
@@ -80,7 +84,8 @@ class Cleaning:
     def __init__(self, raw: Callable[[Entity], DataFrame], parents: Silver | None = None) -> None:
         self.typed = cache(lambda entity: typed(raw(entity), entity))
         self.silver = Silver(self._clean)
-        self._parents = parents or self.silver
+        parents = parents or self.silver
+        self.rules = cache(lambda entity: parents.rules(entity, probe=self.typed(entity)))
 
     @classmethod
     def of(cls, raw: Mapping[Entity, DataFrame], parents: Silver | None = None) -> Cleaning:
@@ -90,9 +95,6 @@ class Cleaning:
     def of_exports(cls, spark: SparkSession, data_dir: str) -> Cleaning:
         return cls(partial(read_export, spark, data_dir))
 
-    def rules(self, entity: Entity) -> RuleSet:
-        return self._parents.rules(entity, probe=self.typed(entity))
-
     def first_rows(self, entity: Entity) -> DataFrame:
         """The typed row that was delivered first for each key."""
         return keep_first(self.typed(entity), [entity.key], ["row_no"])
@@ -106,7 +108,7 @@ class Cleaning:
         return stack(self.rules(each).audit(self.verdicts(each)) for each in entities or ENTITIES)
 
     def _clean(self, entity: Entity) -> DataFrame:
-        return self.rules(entity).clean(self.first_rows(entity)).select(*entity.columns)
+        return self.rules(entity).clean(self.first_rows(entity)).selectExpr(*entity.columns)
 
 
 def typed(raw: DataFrame, entity: Entity) -> DataFrame:

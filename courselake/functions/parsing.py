@@ -14,8 +14,10 @@ def _whole_text(pattern: str) -> str:
     return rf"^\s*+{pattern}\s*+\z"
 
 
+# The usual spellings are tried first, so most values meet a single simple pattern.
+_PLAIN_ID = r"^\d+\z"
+_PLAIN_MEASURE = r"^[\d.]+\z"
 _MANTISSA = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN_ID = r"^\d{1,18}\z"
 # Longer exponents never reach a cast, which would expand them digit by digit.
 _NUMBER = _whole_text(_MANTISSA + r"(?:[eE][+-]?0*\d{1,5})?")
 _VANISHING = _whole_text(_MANTISSA + r"[eE]-\d++")
@@ -34,7 +36,7 @@ def to_id(text: Column) -> Column:
     written_digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     is_whole = written_digits == F.btrim(rounded.cast("string"), F.lit("-0"))
     return (
-        F.when(text.rlike(_PLAIN_ID), text.cast("long"))
+        F.when(text.rlike(_PLAIN_ID), text.try_cast("long"))
         .when(text.rlike(_ZERO), 0)
         .when(text.rlike(_NUMBER) & is_whole, rounded.try_cast("long"))
     )
@@ -43,7 +45,8 @@ def to_id(text: Column) -> Column:
 def to_measure(text: Column) -> Column:
     """Read a price, score or amount as decimal(18,2), rounding half away from zero."""
     readable = (
-        F.when(text.rlike(_ZERO), "0")
+        F.when(text.rlike(_PLAIN_MEASURE), text)
+        .when(text.rlike(_ZERO), "0")
         .when(text.rlike(_NUMBER), text)
         .when(text.rlike(_VANISHING), "0")
     )

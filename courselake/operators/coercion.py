@@ -24,6 +24,11 @@ def read_as(name: str, data_type: DataType) -> Column:
     return _READERS[data_type](F.col(name))
 
 
+def unreadable(name: str, data_type: DataType) -> Column:
+    """The column's text where it is not missing and yet cannot be read as the type; else null."""
+    return F.when(F.isnull(read_as(name, data_type)), read_as(name, StringType()))
+
+
 def coerce(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Read the listed columns as their types; other columns pass through."""
     return rows.withColumns({name: read_as(name, kind) for name, kind in types.items()})

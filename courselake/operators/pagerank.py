@@ -17,7 +17,7 @@ _STAY = 0.5
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Scores (node, score) that add up to 1, for nodes (node) and edges (source, target, weight).
 

@@ -6,8 +6,8 @@ becomes one plan, so the table is read once however many rules there are.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import or_
+from functools import cached_property, reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -21,41 +21,46 @@ from courselake.operators.skew import lookup
 class Rule:
     """A check, the reason that is audited when a row breaks it, and what happens to that row.
 
-    ``broken`` must never be null. A rule with a ``repair`` sets those columns and keeps the row;
-    any other rule drops it. Before the check, ``prepare`` may join in columns that it needs, and
-    ``normalize`` sets columns without an audit row.
+    A row breaks the rule if ``valid`` is false or null. A rule with a ``repair`` then sets those
+    columns and keeps the row; any other rule drops it. A repair must leave valid rows as they are.
+    Before the check, ``prepare`` may join in columns that it needs, and ``normalize`` sets columns
+    without an audit row.
     """
 
     reason: str
-    broken: Column
+    valid: Column
     repair: Mapping[str, Column] = field(default_factory=dict)
     normalize: Mapping[str, Column] = field(default_factory=dict)
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
+    @cached_property
+    def broken(self) -> Column:
+        """The opposite of ``valid`` and never null, so that no row escapes both outcomes."""
+        return ~F.coalesce(self.valid, F.lit(False))
 
-def reject_unless(valid: Column, reason: str) -> Rule:
-    """Drop the rows for which ``valid`` is false or null."""
-    return Rule(reason, ~F.coalesce(valid, F.lit(False)))
+    @cached_property
+    def reason_if_broken(self) -> Column:
+        return F.when(self.broken, self.reason)
 
 
 def reject_null(columns: Sequence[str], reason: str) -> Rule:
     """Drop the rows in which any of the columns is null."""
-    return Rule(reason, reduce(or_, map(F.isnull, columns)))
+    return Rule(reason, reduce(and_, map(F.isnotnull, columns)))
 
 
 def reject_blank(column: str, reason: str) -> Rule:
     """Drop the rows whose text is null, empty or only white space."""
-    return reject_unless(strip(F.col(column)) != "", reason)
+    return Rule(reason, strip(F.col(column)) != "")
 
 
 def reject_out_of_range(column: str, low: float, high: float, reason: str) -> Rule:
     """Drop the rows whose value is null, not a number or outside the inclusive range."""
-    return reject_unless(F.col(column).between(low, high), reason)
+    return Rule(reason, F.col(column).between(low, high))
 
 
 def reject_not_in_set(column: str, allowed: Sequence[str], reason: str) -> Rule:
     """Drop the rows whose value is null or not exactly one of ``allowed``."""
-    return reject_unless(F.col(column).isin(*allowed), reason)
+    return Rule(reason, F.col(column).isin(*allowed))
 
 
 def normalize_enum(column: str, allowed: Sequence[str], reason: str) -> Rule:
@@ -80,9 +85,9 @@ def reject_orphans(
     markers = {column: f"_has_{column}" for column in parents}
 
     def mark_parents(rows: DataFrame) -> DataFrame:
+        rows = rows.drop(*markers.values())
         for column, keys in parents.items():
-            marked = keys.toDF(column).withColumn(markers[column], F.lit(True))
-            rows = rows.drop(markers[column])
+            marked = keys.selectExpr("*", "true").toDF(column, markers[column])
             rows = lookup(rows, marked, [column], "left", spread_by=[row_id], probe=probe)
         return rows
 
@@ -92,25 +97,21 @@ def reject_orphans(
 def repair_whitespace(column: str, reason: str) -> Rule:
     """Strip padded text. A null is audited too, and stays null."""
     value = F.col(column)
-    return _repair(column, strip(value), value == strip(value), reason)
+    return Rule(reason, value == strip(value), repair={column: strip(value)})
 
 
 def repair_title_case(column: str, reason: str) -> Rule:
     """Title-case text. A null or a text without cased letters is audited and stays as it is."""
     value = F.col(column)
     titled = title_case(value)
-    return _repair(column, titled, (value == titled) & has_cased_letter(value), reason)
+    return Rule(reason, (value == titled) & has_cased_letter(value), repair={column: titled})
 
 
 def repair_lower_case(column: str, reason: str) -> Rule:
     """Lower-case text. A null or a text without cased letters is audited and stays as it is."""
     value = F.col(column)
     lowered = F.lower(value)
-    return _repair(column, lowered, (value == lowered) & has_cased_letter(value), reason)
-
-
-def _repair(column: str, repaired: Column, valid: Column, reason: str) -> Rule:
-    return replace(reject_unless(valid, reason), repair={column: repaired})
+    return Rule(reason, (value == lowered) & has_cased_letter(value), repair={column: lowered})
 
 
 @dataclass(frozen=True)
@@ -135,12 +136,13 @@ class RuleSet:
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows that no rule drops, repaired. Cheaper than :meth:`judge` if that is all."""
         columns = rows.columns
-        for rule in self.rules:
-            if rule.prepare:
-                rows = rule.prepare(rows)
-            if rule.normalize:
-                rows = rows.withColumns(dict(rule.normalize))
-            rows = rows.withColumns(dict(rule.repair)) if rule.repair else rows.where(~rule.broken)
+        for first, *others in self._steps():
+            rows = first.prepare(rows) if first.prepare else rows
+            rows = rows.withColumns(dict(first.normalize)) if first.normalize else rows
+            if first.repair:
+                rows = rows.withColumns(dict(first.repair))
+            else:
+                rows = rows.where(reduce(and_, (rule.valid for rule in others), first.valid))
         return rows.select(*columns)
 
     def judge(self, rows: DataFrame) -> DataFrame:
@@ -150,26 +152,36 @@ class RuleSet:
         is null for a kept row. ``repairs`` lists the hits of repair rules.
         """
         columns = rows.columns
-        alive = F.isnull("reason")
+        alive = is_kept()
         rows = rows.selectExpr(
             "*",
             "CAST(NULL AS string) AS reason",
             "CAST(array() AS array<struct<reason: string, rejected_data: string>>) AS repairs",
         )
-        for rule in self.rules:
-            if rule.prepare:
-                rows = rule.prepare(rows)
-            if rule.normalize:
-                rows = _set_where(rows, alive, rule.normalize)
-            if rule.repair:
-                noted = F.array_append("repairs", self._hit(F.lit(rule.reason)))
-                rows = rows.withColumn("_hit", alive & rule.broken)
-                rows = _set_where(rows, F.col("_hit"), {"repairs": noted, **rule.repair})
+        for first, *others in self._steps():
+            rows = first.prepare(rows) if first.prepare else rows
+            rows = _set_where(rows, alive, first.normalize) if first.normalize else rows
+            if first.repair:
+                noted = F.array_append("repairs", self._hit(F.lit(first.reason)))
+                rows = rows.withColumn("_hit", alive & first.broken)
+                rows = _set_where(rows, F.col("_hit"), {"repairs": noted, **first.repair})
             else:
-                reason = F.coalesce("reason", F.when(rule.broken, rule.reason))
-                rows = rows.withColumn("reason", reason)
+                reasons = (rule.reason_if_broken for rule in (first, *others))
+                rows = rows.withColumn("reason", F.coalesce("reason", *reasons))
         return rows.select(*columns, "reason", "repairs")
 
+    def diagnose(self, rows: DataFrame) -> DataFrame:
+        """Every row with ``faults``: the reasons of all drop rules it breaks, not only the first."""
+        columns = rows.columns
+        rows = rows.selectExpr("*", "CAST(array() AS array<string>) AS faults")
+        for first, *others in self._steps():
+            rows = first.prepare(rows) if first.prepare else rows
+            rows = rows.withColumns(dict(first.normalize)).withColumns(dict(first.repair))
+            if not first.repair:
+                reasons = F.array(*(rule.reason_if_broken for rule in (first, *others)))
+                rows = rows.withColumn("faults", F.concat("faults", reasons))
+        return rows.select(*columns, F.array_compact("faults").alias("faults"))
+
     def audit(self, verdicts: DataFrame, origin: Sequence[str] = ("row_no",)) -> DataFrame:
         """One row per hit: table_name, the origin columns, reason and the row as JSON."""
         table_name = F.lit(self.table_name).alias("table_name")
@@ -180,6 +192,15 @@ class RuleSet:
         hits = F.when(dropped, with_drop).otherwise(F.col("repairs"))
         return verdicts.select(table_name, *origin, F.inline(hits))
 
+    def _steps(self) -> list[list[Rule]]:
+        """The rules in order, each plain drop rule sharing a step with the drop rule before it."""
+        steps: list[list[Rule]] = []
+        for rule in self.rules:
+            if not steps or steps[-1][0].repair or rule.repair or rule.normalize or rule.prepare:
+                steps.append([])
+            steps[-1].append(rule)
+        return steps
+
     def _hit(self, reason: Column) -> Column:
         return F.struct(reason.alias("reason"), self._row_json())
 
@@ -188,9 +209,14 @@ class RuleSet:
         return F.to_json(row, {"ignoreNullFields": "false"}).alias("rejected_data")
 
 
+def is_kept() -> Column:
+    """Whether a judged row passed every drop rule."""
+    return F.isnull("reason")
+
+
 def kept(verdicts: DataFrame) -> DataFrame:
     """The judged rows that no rule dropped."""
-    return verdicts.where("reason IS NULL").drop("reason", "repairs")
+    return verdicts.where(is_kept()).drop("reason", "repairs")
 
 
 def summarize_hits(audit: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from courselake.cleaning.tables import Silver, typed
 from courselake.entities import PAYMENTS
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import together
-from courselake.operators.rules import kept
+from courselake.operators.rules import is_kept
 from courselake.operators.skew import lookup
 from courselake.sources.deliveries import file_records, parse_files
 from courselake.storage.audit import append_audit
@@ -89,15 +89,19 @@ def load_increment(warehouse: Warehouse, files: DataFrame) -> int:
             records = file_records(parsed, PAYMENTS.columns, ["file_id", "arrived_at"])
             rows = typed(records.withColumnRenamed("record_no", "row_no"), PAYMENTS)
             rules = Silver.stored(transaction).rules(PAYMENTS, probe=rows).showing("file_id")
-            with cached(rules.judge(_unseen(transaction, rows))) as verdicts:
-                added, *_ = together(
-                    warehouse.spark,
-                    lambda: transaction.append(PAYMENTS.silver_table, kept(verdicts)),
-                    lambda: transaction.append(SEEN_IDS_TABLE, verdicts),
-                    lambda: append_audit(transaction, rules.audit(verdicts)),
-                    lambda: log_files(transaction, SILVER_FILE_LOG, parsed),
-                )
-    return added["rows"]
+            verdicts, counts = transaction.append_where(
+                PAYMENTS.silver_table,
+                rules.judge(_unseen(transaction, rows)),
+                is_kept(),
+                added=F.count_if(is_kept()),
+            )
+            together(
+                warehouse.spark,
+                lambda: transaction.append(SEEN_IDS_TABLE, verdicts),
+                lambda: append_audit(transaction, rules.audit(verdicts)),
+                lambda: log_files(transaction, SILVER_FILE_LOG, parsed),
+            )
+    return counts["added"]
 
 
 def load_backlog(warehouse: Warehouse, files: DataFrame, increments: int) -> int:

@@ -6,12 +6,13 @@ Each runs in a new scratch warehouse, touches no live table and returns what a r
 import logging
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.cleaning.tables import Cleaning
-from courselake.entities import DIMENSIONS, ENROLLMENT, ENTITIES, PAYMENTS, STUDENTS, Entity
+from courselake.entities import DIMENSIONS, ENROLLMENT, ENTITIES, FACTS, PAYMENTS, STUDENTS, Entity
 from courselake.operators.constraints import ConstraintViolation
 from courselake.operators.frames import small_frame, stack
 from courselake.plans import erasure, gold, payment_files, revenue_refresh, silver
@@ -177,10 +178,9 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def erase_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the students missing from the next export; give each table's deleted and other rows."""
-    warehouse = stored_silver(spark, data_dir)
-    departed = erasure.departed_students(
-        read_export(spark, data_dir, STUDENTS), read_next_students(spark, data_dir)
-    )
+    warehouse, raw = Warehouse.scratch(spark), read_exports(spark, data_dir)
+    silver.build_silver(warehouse, raw)
+    departed = erasure.departed_students(raw[STUDENTS], read_next_students(spark, data_dir))
     deletions = erasure.erase_students(warehouse, departed)
     deleted = small_frame(spark, list(map(asdict, deletions)), "table string, deleted_rows long")
     remaining = table_sizes(warehouse.snapshot(), [deletion.table for deletion in deletions])
@@ -190,10 +190,16 @@ def erase_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_silver(spark: SparkSession, data_dir: str, *needed: Entity) -> Warehouse:
-    """A scratch warehouse with silver built for the needed tables and their parents, or for all."""
+    """A scratch warehouse with the clean students, courses and needed facts, by default all."""
     warehouse = Warehouse.scratch(spark)
-    entities = {*DIMENSIONS, *needed} if needed else ENTITIES
-    silver.build_silver(warehouse, {each: read_export(spark, data_dir, each) for each in entities})
+    with warehouse.transaction() as transaction:
+        cleaning = Cleaning(partial(read_export, spark, data_dir), Silver.stored(transaction))
+
+        def store(entity: Entity) -> None:
+            transaction.replace(entity.silver_table, cleaning.silver.table(entity))
+
+        concurrently(spark, store, DIMENSIONS)
+        concurrently(spark, store, [fact for fact in FACTS if fact in needed or not needed])
     return warehouse
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.cleaning.tables import Cleaning
-from courselake.entities import ASSESSMENT, FACTS, STUDENT_AND_COURSE, Entity
+from courselake.entities import ASSESSMENT, FACTS, STUDENT_AND_COURSE, TEXT, Entity
 from courselake.functions.measures import month_of
+from courselake.operators.coercion import unreadable
 from courselake.operators.frames import stack
 from courselake.operators.profiling import frequent_values, profile_text_columns
 from courselake.operators.running import max_before, with_preceding
@@ -21,6 +22,26 @@ def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+def unreadable_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The shapes of the ids, amounts and dates that cannot be read, with a count and an example.
+
+    The audit trail shows such values only as null. In a shape, 9 stands for a run of digits and
+    a for a run of letters, so ``PAY-12`` gives ``a-9``.
+    """
+    found = []
+    for entity, rows in raw.items():
+        columns = {name: kind for name, kind in entity.types.items() if kind != TEXT}
+        texts = rows.select(*(unreadable(name, kind).alias(name) for name, kind in columns.items()))
+        values = texts.unpivot([], list(columns), "column_name", "text").dropna()
+        found.append(values.withColumn("table_name", F.lit(entity.name)))
+    shape = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), r"\d+", "9")
+    return (
+        stack(found)
+        .groupBy("table_name", "column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def dominant_keys(cleaning: Cleaning, min_share: float = 0.005) -> DataFrame:
     """The students and courses that hold at least ``min_share`` of a fact table's readable ids."""
     return stack(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courselake.cleaning.rulebook import ORPHAN_REASON
 from courselake.cleaning.tables import Cleaning
-from courselake.entities import COURSES, FACTS, PAYMENTS, STUDENTS, Entity
+from courselake.entities import COURSES, ENTITIES, FACTS, PAYMENTS, STUDENTS, Entity
 from courselake.functions.measures import month_of
 from courselake.operators.dedup import top_per_group
 from courselake.operators.frames import stack
@@ -35,6 +35,29 @@ def duplicate_key_conflicts(cleaning: Cleaning, entity: Entity) -> DataFrame:
     return per_key.where("versions > 1")
 
 
+def rule_impact(cleaning: Cleaning) -> DataFrame:
+    """What each drop rule costs, apart from its place in the order.
+
+    ``breaking_rows`` break the rule, ``dropped_rows`` broke it first, and ``recoverable_rows``
+    break no other, so they would return if the rule were lifted.
+    """
+    faults = stack(
+        cleaning.rules(entity)
+        .diagnose(cleaning.first_rows(entity))
+        .select(F.lit(entity.name).alias("table_name"), "faults")
+        for entity in ENTITIES
+    )
+    return (
+        faults.select("*", F.posexplode("faults").alias("position", "reason"))
+        .groupBy("table_name", "reason")
+        .agg(
+            F.count("*").alias("breaking_rows"),
+            F.count_if(F.col("position") == 0).alias("dropped_rows"),
+            F.count_if(F.size("faults") == 1).alias("recoverable_rows"),
+        )
+    )
+
+
 def orphan_causes(cleaning: Cleaning) -> DataFrame:
     """Count the facts rejected for a foreign key by what became of their student and course.
 

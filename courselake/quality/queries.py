@@ -14,6 +14,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.column_profile(read_exports(spark, data_dir))
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the delivered ids, amounts and dates that cleaning cannot read."""
+    return deliveries.unreadable_values(read_exports(spark, data_dir))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students and courses that dominate each delivered fact table."""
     return deliveries.dominant_keys(Cleaning.of_exports(spark, data_dir))
@@ -29,6 +34,11 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.duplicate_key_conflicts(Cleaning.of_exports(spark, data_dir), PAYMENTS)
 
 
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each drop rule catches, and those that lifting it would bring back."""
+    return losses.rule_impact(Cleaning.of_exports(spark, data_dir))
+
+
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts rejected for a foreign key, traced to the rule that dropped their parent."""
     return losses.orphan_causes(Cleaning.of_exports(spark, data_dir))

@@ -1,4 +1,7 @@
-"""The Spark session of the command line, and typed access to any session's settings."""
+"""The Spark session of the command line, and access to any session's settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,3 +15,16 @@ def create_session(name: str = "courselake") -> SparkSession:
 def sql_settings(spark: SparkSession) -> JavaObject:
     """The session's SQL settings with their defaults applied and sizes parsed into bytes."""
     return spark._jsparkSession.sessionState().conf()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session does not make itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -56,14 +56,14 @@ def read_csv(
 ) -> DataFrame:
     """The records of an export as text, bound by header name, with their order in ``row_no``.
 
-    Short records are padded with nulls, and a record with extra fields fails the job. Line breaks
-    inside quotes tie each file to one task; deliver large tables in parts, or promise
-    ``quoted_line_breaks=False`` so that Spark can split the files.
+    Short records are padded with nulls, and a record with extra fields fails the job. All lines
+    must end alike, in LF or in CRLF. Line breaks inside quotes tie each file to one task; deliver
+    large tables in parts, or promise ``quoted_line_breaks=False`` so that Spark can split files.
     """
     for part in parts:
         if part.quotes_close is False:
             raise CsvError(f"{part.path} ends inside a quoted field")
-    header = _header(spark, path) if parts else []
+    header, line_end = _header(spark, path)
     if sorted(header) != sorted(columns):
         raise CsvError(f"{path} has the header {header} instead of {list(columns)}")
 
@@ -73,6 +73,8 @@ def read_csv(
         header=True,
         enforceSchema=False,
         multiLine=quoted_line_breaks,
+        # Left to detect the line end, Spark would also rewrite it inside quoted fields.
+        lineSep=line_end if quoted_line_breaks else None,
         escape='"',
         columnNameOfCorruptRecord="_malformed",
     )
@@ -83,10 +85,13 @@ def read_csv(
     return _numbered(records.withColumn("_in_task", in_task), parts).select("row_no", *columns)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    lines = spark.read.text(path).where("value <> ''")
-    first = lines.select(csv_text.fields(F.col("value"))).first()
-    return first[0] if first else []
+def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names of an export, and its line end."""
+    line = F.rtrim("value", F.lit("\r"))
+    lines = spark.read.text(path, lineSep="\n").where(line != "")
+    first = lines.select(csv_text.fields(line), F.col("value").endswith("\r")).first()
+    names, ends_in_return = first or ([], False)
+    return names, "\r\n" if ends_in_return else "\n"
 
 
 def _position_in_task() -> Column:

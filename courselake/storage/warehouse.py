@@ -92,6 +92,24 @@ class Transaction(Snapshot):
             self._table(name)["folders"].append(folder)
         return measured
 
+    def append_where(
+        self, name: str, rows: DataFrame, condition: Column, **measures: Column
+    ) -> tuple[DataFrame, dict]:
+        """Add the rows that meet the condition to a table, and set the others aside next to it.
+
+        Returns all rows with all their columns, read back, and the measures over them. So one
+        pass serves a table and its audit trail, and nothing has to be cached.
+        """
+        declared = {(field.name, field.dataType) for field in self.schema(name)}
+        if not declared <= {(field.name, field.dataType) for field in rows.schema}:
+            raise ValueError(f"Rows for {name} must include {self.schema(name).simpleString()}")
+        labelled = rows.withColumn("part", F.when(condition, "added").otherwise("aside"))
+        folder, measured = self._write(name, labelled, "part", **measures)
+        path = f"{self.warehouse.root}/{folder}"
+        if self.warehouse.files.exists(f"{path}/part=added"):
+            self._table(name)["folders"].append(f"{folder}/part=added")
+        return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True), measured
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> int:
         """Replace the rows of each value of ``column`` that occurs in ``rows``; keep the others.
 
@@ -105,6 +123,10 @@ class Transaction(Snapshot):
         table["folders"] = kept + [f"{folder}/{part}" for part in written]
         return measured["rows"]
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered into well-sized files."""
+        self.replace(name, self.read(name).hint("rebalance"))
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self.schema(name)
         require_columns(rows, schema.names, name)

@@ -7,10 +7,9 @@ row of each announced key. Batches must arrive in the order that defines "first"
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.operators.dedup import keep_first
 from courselake.operators.frames import stack
 
 
@@ -26,7 +25,16 @@ def arrived_rows(batch: DataFrame) -> DataFrame:
 
 
 def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows of such a batch that are the first ever of their key; null keys count as one."""
-    announced = batch.where("_announces").select(F.col(key).alias("_new_key"))
-    first = keep_first(arrived_rows(batch), [key], order)
-    return first.join(announced, F.expr(f"{key} <=> _new_key"), "left_semi")
+    """The rows of such a batch that are the first ever of their key; null keys count as one.
+
+    An announcement sorts before its key's rows, so the wanted row is the one right after it.
+    """
+    so_far = (
+        Window.partitionBy(key)
+        .orderBy(F.desc_nulls_last("_announces"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    placed = batch.withColumns(
+        {"_place": F.row_number().over(so_far), "_is_new": F.max("_announces").over(so_far)}
+    )
+    return placed.where("_place = 2 AND _is_new").drop("_announces", "_place", "_is_new")

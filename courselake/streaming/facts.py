@@ -1,7 +1,6 @@
 """Clean streams of raw facts into silver, and let a report follow along."""
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courselake.cleaning.tables import Silver, typed
 from courselake.entities import Entity
-from courselake.operators.frames import stack, together
-from courselake.operators.rules import kept
+from courselake.operators.frames import concurrently, stack, together
+from courselake.operators.rules import is_kept, kept
 from courselake.storage.audit import append_audit
-from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 from courselake.streaming.arrivals import announce_new_keys, first_arrivals
 from courselake.streaming.runner import start_job
@@ -24,8 +22,8 @@ from courselake.streaming.runner import start_job
 class CleanBatch:
     """The clean facts that one batch adds, those stored before it, and their static parents."""
 
-    arrived: Mapping[Entity, DataFrame]
-    earlier: Mapping[Entity, DataFrame]
+    arrived: Silver
+    earlier: Silver
     parents: Silver
 
 
@@ -49,24 +47,29 @@ def stream_facts(
         for entity, stream in streams.items()
     )
 
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+    with warehouse.transaction() as transaction:
         transaction.ensure({entity.silver_table: entity.schema for entity in streams})
-        earlier = {entity: transaction.read(entity.silver_table) for entity in streams}
-        arrived, hits = {}, []
-        with ExitStack() as scratch:
-            for entity in streams:
-                rows = batch.where(F.col("_table") == entity.name)
-                rules = parents.rules(entity, probe=rows)
-                first = first_arrivals(rows, entity.key, ["row_no"]).select("row_no", *entity.columns)
-                verdicts = scratch.enter_context(temporary(rules.judge(first)))
-                arrived[entity] = kept(verdicts).drop("row_no")
-                hits.append(rules.audit(verdicts))
-            clean = CleanBatch(arrived, earlier, parents)
-            together(
-                warehouse.spark,
-                partial(append_audit, transaction, stack(hits)),
-                *(partial(transaction.append, each.silver_table, arrived[each]) for each in streams),
-                *(partial(follow, transaction, clean) for follow in followers),
-            )
+
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        stored = concurrently(warehouse.spark, partial(_append, transaction, parents, batch), streams)
+        arrived, hits = zip(*stored)
+        earlier = Silver.stored(warehouse.snapshot())
+        clean = CleanBatch(Silver.of(dict(zip(streams, arrived))), earlier, parents)
+        together(
+            warehouse.spark,
+            partial(append_audit, transaction, stack(hits)),
+            *(partial(follow, transaction, clean) for follow in followers),
+        )
 
     return start_job(tagged, warehouse, apply_batch, every)
+
+
+def _append(
+    transaction: Transaction, parents: Silver, batch: DataFrame, entity: Entity
+) -> tuple[DataFrame, DataFrame]:
+    """Append one table's new clean rows to silver; returns them and the rule hits."""
+    rows = batch.where(F.col("_table") == entity.name)
+    rules = parents.rules(entity, probe=rows)
+    first = first_arrivals(rows, entity.key, ["row_no"]).selectExpr("row_no", *entity.columns)
+    verdicts, _ = transaction.append_where(entity.silver_table, rules.judge(first), is_kept())
+    return kept(verdicts).drop("row_no"), rules.audit(verdicts)

@@ -7,7 +7,7 @@ never ranked or rewritten.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.entities import ASSESSMENT, ENROLLMENT, PAYMENTS, STUDENT_AND_COURSE
+from courselake.entities import STUDENT_AND_COURSE
 from courselake.functions.measures import month_of, total
 from courselake.operators.frames import stack
 from courselake.operators.skew import lookup
@@ -34,7 +34,7 @@ PAYMENT_TERM_DAYS = 30
 
 def follow_monthly_revenue(transaction: Transaction, batch: CleanBatch) -> None:
     """Add each new payment to its own month, however long ago that is."""
-    months = batch.arrived[PAYMENTS].groupBy(month_of("payment_date").alias("payment_month"))
+    months = batch.arrived.payments.groupBy(month_of("payment_date").alias("payment_month"))
     added = months.agg(
         F.count("*").alias("payment_count"), total("amount").alias("total_monthly_revenue")
     )
@@ -48,8 +48,8 @@ def read_monthly_revenue(warehouse: Warehouse) -> DataFrame:
 
 def follow_pass_rate(transaction: Transaction, batch: CleanBatch) -> None:
     """Move a student between passing and failing when a later attempt overturns their outcome."""
-    arrived = batch.arrived[ASSESSMENT]
-    earlier = rows_touched(batch.earlier[ASSESSMENT], arrived, STUDENT_AND_COURSE, ["assessment_id"])
+    arrived = batch.arrived.assessment
+    earlier = rows_touched(batch.earlier.assessment, arrived, STUDENT_AND_COURSE, ["assessment_id"])
     outcomes = winner_changes(earlier, arrived, STUDENT_AND_COURSE, attempt_recency(), ["score"])
     weight = F.col("weight")
     per_course = outcomes.groupBy("course_id").agg(
@@ -63,7 +63,7 @@ def follow_pass_rate(transaction: Transaction, batch: CleanBatch) -> None:
 def follow_study_spells(transaction: Transaction, batch: CleanBatch) -> None:
     """Merge new days of study into each student's spells; a late day may join two spells."""
     days = (
-        batch.arrived[ASSESSMENT]
+        batch.arrived.assessment
         .dropna(subset="attempt_date")
         .selectExpr("student_id", "attempt_date AS first_date", "attempt_date AS last_date")
         .groupBy("student_id", "first_date", "last_date")
@@ -71,7 +71,7 @@ def follow_study_spells(transaction: Transaction, batch: CleanBatch) -> None:
     )
     transaction.ensure({SPELLS_LOG: _weighted(days, 1).schema})
     touched = rows_touched(
-        transaction.read(SPELLS_LOG), batch.arrived[ASSESSMENT], ["student_id"], ["first_date"]
+        transaction.read(SPELLS_LOG), batch.arrived.assessment, ["student_id"], ["first_date"]
     )
     former = current_rows(touched)
     changes = stack([_weighted(former, -1), _weighted(merge_spells(stack([former, days])), 1)])
@@ -106,11 +106,11 @@ def read_study_spells(warehouse: Warehouse) -> DataFrame:
 def follow_unpaid_enrollments(transaction: Transaction, batch: CleanBatch) -> None:
     """List new enrollments that no payment covers yet, and strike off those that one now does."""
     columns = ["enrollment_id", *STUDENT_AND_COURSE, "enroll_date"]
-    enrolled = batch.arrived[ENROLLMENT].dropna(subset="enroll_date").select(*columns)
-    paid = batch.arrived[PAYMENTS]
+    enrolled = batch.arrived.enrollment.dropna(subset="enroll_date").select(*columns)
+    paid = batch.arrived.payments
     transaction.ensure({UNPAID_LOG: _weighted(enrolled, 1).schema})
 
-    paid_before = rows_touched(batch.earlier[PAYMENTS], enrolled, STUDENT_AND_COURSE, ["payment_id"])
+    paid_before = rows_touched(batch.earlier.payments, enrolled, STUDENT_AND_COURSE, ["payment_id"])
     listed = _with_cover(enrolled, stack([paid_before, paid])).where("NOT covered")
     waiting = rows_touched(transaction.read(UNPAID_LOG), paid, STUDENT_AND_COURSE, ["enrollment_id"])
     settled = _with_cover(current_rows(waiting), paid).where("covered")

@@ -5,10 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courselake.session import default_settings
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 
 _LAST_BATCH = "last_stream_batch"
+# The state holds every key ever seen, so it belongs on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_job(
@@ -33,4 +42,5 @@ def start_job(
 
     writer = stream.writeStream.foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_stream").start()
+    with default_settings(warehouse.spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{warehouse.root}/_stream").start()
