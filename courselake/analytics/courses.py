@@ -94,7 +94,7 @@ def course_bundles(
 def course_steps(enrollment: DataFrame) -> DataFrame:
     """How often (weight) one course (source) is directly followed by another (target)."""
     ordered = with_preceding(
-        enrollment.dropna(subset="enroll_date"),
+        enrollment.dropna(subset="enroll_date").drop("status"),
         ["student_id"],
         ["enroll_date", "enrollment_id"],
         source=last_before(F.col("course_id")),

@@ -43,7 +43,8 @@ def active_students(silver: Silver) -> DataFrame:
 
 def score_percentiles(silver: Silver) -> DataFrame:
     """The 10th, 50th and 90th percentile of each course's scores; each is a score that occurs."""
-    percentiles = F.percentile_approx(F.col("score").cast("double"), [0.1, 0.5, 0.9], _RANK_ACCURACY)
+    score = F.col("score").cast("double")
+    percentiles = F.percentile_approx(score, [0.1, 0.5, 0.9], _RANK_ACCURACY)
     spread = silver.assessment.groupBy("course_id").agg(
         F.count("*").alias("attempts"), percentiles.alias("p")
     )

@@ -109,8 +109,8 @@ def payment_attribution(silver: Silver) -> DataFrame:
     enrollments = silver.enrollment.dropna(subset="enroll_date")
     events = stack(
         [
-            enrollments.withColumn("day", F.col("enroll_date")),
-            silver.payments.withColumn("day", F.col("payment_date")),
+            enrollments.drop("status").withColumn("day", F.col("enroll_date")),
+            silver.payments.selectExpr("payment_id", *STUDENT_AND_COURSE, "payment_date AS day"),
         ]
     )
     merged = with_preceding(

@@ -9,8 +9,8 @@ from courselake.functions.measures import mean, month_of, total
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import stack
 from courselake.operators.running import last_before, sum_before, with_preceding
-from courselake.operators.skew import materialize_if_large
 from courselake.reports.courses import passed
+from courselake.storage.scratch import materialize
 
 
 def activity(silver: Silver) -> DataFrame:
@@ -88,12 +88,10 @@ def enrollment_status_history(silver: Silver, updates: DataFrame) -> DataFrame:
     valid = silver.rules(ENROLLMENT, probe=rows).clean(rows)
     key, order = ["enrollment_id"], ["changed_at"]
     decisive = keep_first(valid, [*key, *order], [F.desc("update_id")])
-    states = stack([silver.enrollment, decisive]).select(*key, *order, "status")
+    states = materialize(stack([silver.enrollment, decisive]).select(*key, *order, "status"))
 
-    compared = with_preceding(
-        materialize_if_large(states), key, order, previous=last_before(F.col("status"))
-    )
-    changes = materialize_if_large(compared.where("NOT status <=> previous").drop("previous"))
+    compared = with_preceding(states, key, order, previous=last_before(F.col("status")))
+    changes = materialize(compared.where("NOT status <=> previous").drop("previous"))
     versions = with_preceding(changes, key, order, earlier=sum_before(F.lit(1)))
 
     # A change opens its own version and closes the one before it.

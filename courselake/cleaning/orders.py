@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselake.operators.rules import (
     RuleSet,
+    is_kept,
     reject_blank,
     reject_not_in_set,
     reject_null,
@@ -35,7 +36,8 @@ def check_orders(warehouse: Warehouse, orders: DataFrame, rules: RuleSet) -> Dat
         transaction.replace(VERDICTS_TABLE, rules.judge(orders))
         hits = rules.audit(transaction.read(VERDICTS_TABLE), ["o_orderkey"])
         append_audit(transaction, hits.withColumnRenamed("o_orderkey", "row_no"))
-    return warehouse.read(VERDICTS_TABLE).selectExpr("o_orderkey", "reason IS NULL AS kept", "reason")
+    verdicts = warehouse.read(VERDICTS_TABLE)
+    return verdicts.select("o_orderkey", is_kept().alias("kept"), "reason")
 
 
 def custom_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ from courselake.operators.coercion import coerce
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import require_columns, stack
 from courselake.operators.rules import RuleSet
-from courselake.operators.skew import materialize_if_large
 from courselake.sources.exports import read_export
+from courselake.storage.scratch import materialize
 from courselake.storage.warehouse import Snapshot
 
 
@@ -52,7 +52,8 @@ class Silver:
 
     def rules(self, entity: Entity, probe: DataFrame | None = None) -> RuleSet:
         """The rules of a table, with its foreign keys checked against these tables."""
-        return rules_for(entity, {parent.key: self.keys(parent) for parent in entity.parents}, probe)
+        parent_keys = {parent.key: self.keys(parent) for parent in entity.parents}
+        return rules_for(entity, parent_keys, probe)
 
     @property
     def students(self) -> DataFrame:
@@ -125,8 +126,8 @@ def typed_updates(updates: DataFrame) -> DataFrame:
 def clean_exports(spark: SparkSession, data_dir: str, reread: bool = False) -> Silver:
     """Silver derived on the fly from a folder of raw exports.
 
-    A job that passes over a table several times asks to ``reread``. Large tables are then cleaned
-    once, into scratch space.
+    A job that passes over a table several times asks to ``reread``. Each table that it uses is then
+    cleaned once, into scratch space.
     """
     silver = Cleaning.of_exports(spark, data_dir).silver
-    return silver.through(materialize_if_large) if reread else silver
+    return silver.through(materialize) if reread else silver

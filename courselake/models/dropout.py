@@ -10,7 +10,7 @@ from courselake.models.holdout import Evaluated, is_held_out
 from courselake.operators.skew import with_group_totals
 from courselake.storage.scratch import materialize_measured
 
-# A short record is pulled towards the overall rate, as if it had this many average enrollments more.
+# A short record is pulled towards the overall rate by adding this many average enrollments.
 _PRIOR_ENROLLMENTS = {"student": 5, "course": 10}
 
 
@@ -60,7 +60,8 @@ def _fitted_probability(rows: DataFrame, overall_rate: float) -> Column:
         others = F.expr(f"{kind}_finished - if(label IS NULL, 0, 1)")
         others_dropped = F.zeroifnull(f"{kind}_dropped") - F.zeroifnull("label")
         features.append((others_dropped - others * overall_rate) / (others + prior))
-    training = rows.dropna(subset="label").withColumn("features", array_to_vector(F.array(*features)))
+    vector = array_to_vector(F.array(*features))
+    training = rows.dropna(subset="label").withColumn("features", vector)
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))

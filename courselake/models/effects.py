@@ -50,7 +50,10 @@ def fit_effects(
         students = materialize(
             _with_course(pairs, courses, "effect")
             .groupBy("student_id")
-            .agg(F.sum("n").alias("attempts"), F.expr("sum((excess - n * effect) * shrink) AS effect"))
+            .agg(
+                F.sum("n").alias("attempts"),
+                F.expr("sum((excess - n * effect) * shrink)").alias("effect"),
+            )
         )
     return Effects(mean, students, courses.select("course_id", "attempts", "effect"))
 
@@ -132,4 +135,5 @@ def _per_student(value: Column) -> Column:
 
 
 def _with_course(pairs: DataFrame, courses: DataFrame, column: str) -> DataFrame:
-    return lookup(pairs, courses.select("course_id", column), ["course_id"], spread_by=["student_id"])
+    values = courses.select("course_id", column)
+    return lookup(pairs, values, ["course_id"], spread_by=["student_id"])

@@ -59,7 +59,8 @@ def revenue_forecast(silver: Silver) -> Evaluated:
 def _seasonal_factors(training: DataFrame) -> list[float]:
     """Last year's revenue in each forecast month over its level then; flat without that history."""
     span = range(1 - _LEVEL_MONTHS - 12, 1 + _HORIZON - 12)
-    totals = dict(training.where(F.col("ahead").isin(*span)).groupBy("ahead").sum("revenue").collect())
+    a_year_ago = training.where(F.col("ahead").isin(*span))
+    totals = dict(a_year_ago.groupBy("ahead").sum("revenue").collect())
     if len(totals) < len(span):
         return [1.0] * _HORIZON
     level = sum(totals[month] for month in span[:_LEVEL_MONTHS]) / _LEVEL_MONTHS

@@ -16,7 +16,7 @@ from courselake.models.holdout import Evaluated, is_held_out
 from courselake.operators.dedup import top_per_group
 from courselake.operators.frames import stack
 from courselake.operators.running import sum_before, with_preceding
-from courselake.operators.skew import lookup, materialize_if_large, with_group_totals
+from courselake.operators.skew import lookup, with_group_totals
 from courselake.storage.scratch import materialize
 
 # Two courses are companions if one makes up this share of the steps into and out of the other.
@@ -34,10 +34,9 @@ def evaluate_recommendations(silver: Silver, places: int = 5) -> Evaluated:
 
 def recommend_courses(enrollment: DataFrame, courses: DataFrame, places: int = 5) -> DataFrame:
     """The best new courses for each enrolled student: student_id, place from 1, and course_id."""
-    listed = materialize(
-        courses.selectExpr("course_id", "array('all', concat_ws(':', 'category', category)) AS lists")
-    )
-    taken = materialize_if_large(enrollment.select(*STUDENT_AND_COURSE).distinct())
+    lists = F.expr("array('all', concat_ws(':', 'category', category)) AS lists")
+    listed = materialize(courses.select("course_id", lists))
+    taken = materialize(enrollment.select(*STUDENT_AND_COURSE).distinct())
     signals = stack(
         [
             _popular(taken, listed, places),
@@ -102,5 +101,5 @@ def _companions(taken: DataFrame, enrollment: DataFrame) -> DataFrame:
         .groupBy("course_id")
         .agg(F.collect_list(F.struct("companion", "score")).alias("companions"))
     )
-    offers = lookup(taken, materialize_if_large(companions), ["course_id"], spread_by=["student_id"])
+    offers = lookup(taken, materialize(companions), ["course_id"], spread_by=["student_id"])
     return offers.select("student_id", F.inline("companions")).toDF(*STUDENT_AND_COURSE, "score")

@@ -33,7 +33,9 @@ def predict_scores(assessment: DataFrame) -> Evaluated:
     rows = attempts.where(held_out)
     for kind, effects in (("student", fit.students), ("course", fit.courses)):
         effect = effects.selectExpr(f"{kind}_id", f"effect AS {kind}_effect")
-        rows = lookup(rows, effect, [f"{kind}_id"], "left", spread_by=["assessment_id"], probe=attempts)
+        rows = lookup(
+            rows, effect, [f"{kind}_id"], "left", spread_by=["assessment_id"], probe=attempts
+        )
     predicted = expected + fit.mean + F.zeroifnull("student_effect") + F.zeroifnull("course_effect")
     clipped = F.greatest(F.lit(0.0), F.least(F.lit(100.0), predicted))
     return Evaluated(

@@ -33,7 +33,7 @@ def student_segments(silver: Silver, segments: int = 5, seed: int = 42) -> DataF
 
     means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=200, tol=1e-3)
     for start in range(_STARTS):
-        # A start can leave a segment empty; later starts use distinct points as their first centres.
+        # A start can leave a segment empty; later starts take distinct points as their centres.
         means.setParams(seed=seed + start, initMode="random" if start else "k-means||")
         model = means.fit(points.withColumn("features", point))
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:

@@ -18,7 +18,8 @@ def top_per_group(
     place: str = "place",
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``."""
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_group))
     return numbered.where(f"{place} <= {count}")
 
 

@@ -31,7 +31,8 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
     struct = StructType.fromDDL(schema)
     if not rows:
         return empty_frame(spark, struct)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)).select(struct.names), struct)
+    columns = {name: [row[name] for row in rows] for name in struct.names}
+    return spark.createDataFrame(pa.table(columns), struct)
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> None:

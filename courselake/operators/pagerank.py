@@ -57,11 +57,11 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float
         edges, ["source"], {"outgoing": F.sum("weight")}, spread_by=["target"]
     )
     linked = edges.selectExpr("source AS node", "true AS has_edges").distinct()
-    jump = F.when(F.col("has_edges"), 1 - damping).otherwise(1.0)
+    jump = F.when(F.col("has_edges"), 1 - damping).otherwise(1.0).alias("chance")
     return stack(
         [
             weighted.withColumn("chance", damping * F.col("weight") / F.col("outgoing")),
-            nodes.join(linked, "node", "left").withColumns({"source": F.col("node"), "chance": jump}),
+            nodes.join(linked, "node", "left").select(F.col("node").alias("source"), jump),
             nodes.withColumns({"target": F.col("node"), "chance": F.lit((1 - _STAY) * even_share)}),
             nodes.sparkSession.range(0, 1, 1, 1).withColumn("chance", F.lit(_STAY)),
         ]

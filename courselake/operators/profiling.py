@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.text import missing_to_null, strip
@@ -15,7 +15,9 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values are counted first, so each distinct text is examined once and a common one adds no load.
     """
     counted = (
-        rows.unpivot([], list(columns), "column_name", "text").groupBy("column_name", "text").count()
+        rows.unpivot([], list(columns), "column_name", "text")
+        .groupBy("column_name", "text")
+        .count()
     )
     every_column = small_frame(
         rows.sparkSession,
@@ -36,24 +38,23 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values (value, rows) that make up at least ``min_share`` of a column's non-null rows.
+def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The values that fill at least ``min_share`` of a column's non-null rows.
 
-    A fixed-size summary nominates at most 2 / min_share values and cannot miss a frequent one. A
-    second pass counts those exactly, so the column's many rare values are never shuffled.
+    Returns column_name, value and rows; the columns must be of one type. A fixed-size summary
+    nominates at most 2 / min_share values per column and cannot miss a frequent one. A second
+    pass counts those exactly, so the many rare values are never shuffled.
     """
-    values = rows.select(F.col(column).alias("value")).dropna()
-    nominated = values.freqItems(["value"], min_share / 2).select(
-        F.explode("value_freqItems").alias("nominee")
+    summary = rows.freqItems(list(columns), min_share / 2).toDF(*columns)
+    nominated = summary.unpivot([], list(columns), "of_column", "nominees").select(
+        "of_column", F.explode("nominees").alias("nominee")
     )
     counts = (
-        values.join(F.broadcast(nominated), F.expr("value = nominee"), "left")
-        .groupBy(F.col("nominee").alias("value"))
-        .agg(F.count("*").alias("rows"))
-    )
-    together = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("rows").alias("n"))
-    return (
-        together.select(F.inline("counts"), "n")
-        .where(F.isnotnull("value") & (F.col("rows") / F.col("n") >= min_share))
-        .drop("n")
+        rows.unpivot([], list(columns), "column_name", "cell")
+        .join(F.broadcast(nominated), F.expr("column_name = of_column AND cell = nominee"), "left")
+        .groupBy("column_name", F.col("nominee").alias("value"))
+        .agg(F.count("cell").alias("rows"))
     )
+    share = F.try_divide("rows", F.sum("rows").over(Window.partitionBy("column_name")))
+    frequent = counts.withColumn("share", share).where(F.col("share") >= min_share)
+    return frequent.dropna(subset="value").drop("share")

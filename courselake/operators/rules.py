@@ -171,7 +171,7 @@ class RuleSet:
         return rows.select(*columns, "reason", "repairs")
 
     def diagnose(self, rows: DataFrame) -> DataFrame:
-        """Every row with ``faults``: the reasons of all drop rules it breaks, not only the first."""
+        """Every row with ``faults``: the reasons of all the drop rules that it breaks."""
         columns = rows.columns
         rows = rows.selectExpr("*", "CAST(array() AS array<string>) AS faults")
         for first, *others in self._steps():

@@ -5,17 +5,18 @@ is first cut into ranges of its order. Each range gets a window of its own, and
 carries the totals of the earlier ranges into it. Other groups keep the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courselake.operators.skew import hot_keys, is_small, key_hash, shuffle_partitions
+from courselake.operators.skew import hot_keys, key_hash, shuffle_partitions
 from courselake.storage.scratch import materialize
 
 _RANGES_PER_PARTITION = 16
-_MAX_CUTS = 2**15 - 1
+_MIN_ROWS_PER_SORT_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -60,56 +61,59 @@ def with_preceding(
 ) -> DataFrame:
     """Add a column per aggregate, taken over the rows before each row in its group.
 
-    ``order`` is ascending with nulls first and must leave no ties in a group. Large or unkeyed
-    input is read several times, so materialize it first if it is costly to derive.
+    ``order`` is ascending with nulls first and must leave no ties in a group. The rows are read
+    several times, so materialize them first if they are costly to derive.
     """
-    hot = {} if keys and is_small(rows) else hot_keys(rows, keys)
+    hot = hot_keys(rows, keys)
     if not hot:
-        window = _rows_before(keys, order)
-        return rows.withColumns(
-            {
-                name: running.combine(F.lit(None), running.over_rows(running.value).over(window))
-                for name, running in aggregates.items()
-            }
-        )
+        local = _within(rows, keys, order, aggregates)
+        return _combined(local, aggregates, lambda _: F.lit(None))
 
     group = ["_group", *keys]
-    ranged = _cut_into_ranges(rows.withColumn("_group", key_hash(keys)), order, hot)
-    carried = _carried_in(ranged.where(F.col("_group").isin(*hot)), group, order, aggregates)
-    same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*group, "_range")]
-    window = _rows_before([*group, "_range"], order)
-    results = [
-        running.combine(
-            F.col(f"_carried.{name}"), running.over_rows(running.value).over(window)
-        ).alias(name)
-        for name, running in aggregates.items()
-    ]
-    return ranged.join(carried, same_range, "left").select(*rows.columns, *results)
+    grouped, is_hot = rows.withColumn("_group", key_hash(keys)), F.col("_group").isin(*hot)
+    ranged = _cut_into_ranges(grouped.where(is_hot), keys, order, sum(hot.values()))
+    others = grouped.where(~is_hot).withColumn("_range", F.lit(0))
+    local = _within(ranged.unionByName(others), [*group, "_range"], order, aggregates)
+    same_range = [F.expr(f"`{name}` <=> _carried.`{name}`") for name in (*group, "_range")]
+    joined = local.join(_carried_in(ranged, group, order, aggregates), same_range, "left")
+    results = _combined(joined, aggregates, F.col("_carried").getField)
+    return results.select(*rows.columns, *aggregates)
+
+
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
+) -> DataFrame:
+    window = _rows_before(keys, order)
+    return rows.withColumns(
+        {name: each.over_rows(each.value).over(window) for name, each in aggregates.items()}
+    )
+
+
+def _combined(
+    rows: DataFrame, aggregates: dict[str, Running], carried: Callable[[str], Column]
+) -> DataFrame:
+    return rows.withColumns(
+        {name: each.combine(carried(name), F.col(name)) for name, each in aggregates.items()}
+    )
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[str], hot: dict[int, float]) -> DataFrame:
-    """Number the ranges of hot groups in ``_range``, between cut points drawn from their rows."""
-    is_hot = F.col("_group").isin(*hot)
-    place = F.struct(*order)
-    places = rows.where(is_hot).select(place.alias("place"))
-    wanted = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_CUTS // 2)
-    drawn = places.sample(min(1.0, wanted / sum(hot.values())), seed=0).orderBy("place")
-    # As JSON, all cut points enter the plan as one literal, whatever their types.
-    texts = [row[0] for row in drawn.select(F.to_json("place")).take(_MAX_CUTS)]
-    cuts_type = f"array<{places.schema['place'].dataType.simpleString()}>"
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cuts_type)
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= place
-        return F.when(reached, passed + step).otherwise(passed)
+def _cut_into_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], estimated_rows: float
+) -> DataFrame:
+    """Sort the rows across the cluster and number runs of them in ``_range``.
 
-    steps = [2**power for power in reversed(range(max(1, len(texts).bit_length())))]
-    binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
-    return rows.withColumn("_range", F.when(is_hot, binary_search).otherwise(0))
+    The numbers depend on how Spark partitioned the sort, so they are stored before any use.
+    """
+    partitions = shuffle_partitions(rows)
+    tasks = min(partitions, math.ceil(estimated_rows / _MIN_ROWS_PER_SORT_TASK))
+    ordered = rows.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    range_rows = math.ceil(estimated_rows / (_RANGES_PER_PARTITION * partitions))
+    range_no = F.expr(f"monotonically_increasing_id() div {range_rows}")
+    return materialize(ordered.withColumn("_range", range_no))
 
 
 def _carried_in(
@@ -127,4 +131,4 @@ def _carried_in(
         running.over_rows(F.col(name)).over(window).alias(name)
         for name, running in aggregates.items()
     ]
-    return materialize(totals).select(F.struct(*group, "_range", *earlier).alias("_carried"))
+    return totals.select(F.struct(*group, "_range", *earlier).alias("_carried"))

@@ -8,11 +8,11 @@ share one is bounded by the alphabet, however many rows a block has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.skew import lookup
+from courselake.operators.skew import lookup, shuffle_partitions
 from courselake.storage.scratch import materialize
 
 _CHUNK = 64
-_TILE_ROWS = 1000
+_TILE_ROWS = 256
 
 
 def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
@@ -82,9 +82,11 @@ def _expand_to_rows(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
     pairs = text_pairs
     for side in "ab":
         pairs = pairs.selectExpr("*", f"explode(sequence(0, tiles_{side} - 1)) AS tile_{side}")
-    pairs = pairs.repartition("text_id_a", "tile_a")
     for side in "ab":
-        pairs = pairs.join(_suffixed(members, side), [f"text_id_{side}", f"tile_{side}"])
+        # The joins multiply rows, so their small input must be neither merged nor broadcast.
+        tile = [f"text_id_{side}", f"tile_{side}"]
+        spread = pairs.repartition(shuffle_partitions(pairs), *tile)
+        pairs = spread.join(_suffixed(members, side).hint("merge"), tile)
     return pairs.where("distance = 1 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance"
     )

@@ -1,8 +1,4 @@
-"""Find the keys that would overload one task, and join without that happening.
-
-"Small" always means within ``spark.sql.autoBroadcastJoinThreshold``: what Spark would hand to
-every task can also go through one.
-"""
+"""Find the keys that would overload one task, and join without that happening."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -11,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.session import sql_settings
-from courselake.storage.scratch import materialize
 
 # Also the bound on what is collected here: no more keys can each hold a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-_SAMPLE_BYTES = 4 * 2**20
+_SAMPLE_BYTES = 2**19
 _UNKNOWN_BYTES = 2**62
 
 
@@ -31,15 +26,10 @@ def input_bytes(rows: DataFrame) -> float:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the frame scans so little that even its hottest key is harmless."""
+    """Whether all that the frame scans is within Spark's limit for a broadcast."""
     return input_bytes(rows) <= sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Store derived rows ahead of an operator that, on large input, reads them repeatedly."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any number and type of columns, nulls included."""
     return F.xxhash64(*keys) if keys else F.lit(0)
@@ -78,7 +68,7 @@ def lookup(
     """
     keys = list(keys)
     if is_small(rows):
-        if how != "inner" and not is_small(table):
+        if how != "inner" and not (is_small(table) or _will_broadcast(table)):
             # These joins cannot broadcast their left side, and would shuffle the whole table.
             table = table.join(rows.select(*keys), keys, "left_semi")
         return rows.join(table, keys, how)

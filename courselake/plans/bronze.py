@@ -44,7 +44,9 @@ class Load:
     error: str | None = None
 
 
-def load_bronze(warehouse: Warehouse, input_dir: str, quoted_line_breaks: bool = True) -> list[Load]:
+def load_bronze(
+    warehouse: Warehouse, input_dir: str, quoted_line_breaks: bool = True
+) -> list[Load]:
     """Replace each bronze table by ``<table>.csv`` from the input folder.
 
     Every record is kept as text, in order, with missing values as null and dates in ISO form.

@@ -1,6 +1,7 @@
 """Erase students from silver and from the audit trail."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,12 @@ from courselake.storage.audit import AUDIT_TABLE
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 
-_TYPED_TABLES = [entity.silver_table for entity in (STUDENTS, *FACTS)]
-_JSON_TABLES = [AUDIT_TABLE, QUARANTINE_TABLE]
+# The tables that name students, each with the column that tells its rows apart.
+_ROW_IDS = {
+    **{entity.silver_table: entity.key for entity in (STUDENTS, *FACTS)},
+    AUDIT_TABLE: "id",
+    QUARANTINE_TABLE: "update_id",
+}
 
 
 @dataclass(frozen=True)
@@ -42,15 +47,18 @@ def erase_students(warehouse: Warehouse, students: DataFrame) -> list[Deletion]:
     """
     distinct_ids = students.select("student_id").distinct()
     with warehouse.transaction() as transaction, temporary(distinct_ids) as ids:
-        tables = [name for name in _TYPED_TABLES + _JSON_TABLES if name in transaction]
+        tables = [name for name in _ROW_IDS if name in transaction]
         return concurrently(warehouse.spark, lambda name: _erase(transaction, name, ids), tables)
 
 
 def _erase(transaction: Transaction, table: str, ids: DataFrame) -> Deletion:
+    """Rewrite one table without the students, unless it has none of them."""
     stored = rows = transaction.read(table)
-    if table in _JSON_TABLES:
+    if "student_id" not in stored.columns:
         student = F.from_json("rejected_data", "student_id long")["student_id"]
         rows = stored.withColumn("student_id", student)
-    others = lookup(rows, ids, ["student_id"], "left_anti", spread_by=stored.columns)
-    remaining = transaction.replace(table, others.select(*stored.columns))
-    return Deletion(table, stored.count() - remaining)
+    matched = partial(lookup, rows, ids, ["student_id"], spread_by=[_ROW_IDS[table]])
+    deleted_rows = matched("left_semi").count()
+    if deleted_rows:
+        transaction.replace(table, matched("left_anti").select(*stored.columns))
+    return Deletion(table, deleted_rows)

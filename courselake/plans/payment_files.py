@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -64,9 +64,12 @@ def start_increments(warehouse: Warehouse, raw_payments: DataFrame | None = None
     """Prepare freshly built silver for increments by noting every payment id it has judged.
 
     Rejected ids count too: as in a full build, a bad first row hides a good later one.
-    ``raw_payments`` is what silver was built from, by default the bronze table.
+    ``raw_payments`` is what silver was built from, by default the bronze table. Calling this again
+    before the next full build does nothing.
     """
     with warehouse.transaction() as transaction:
+        if _takes_increments(transaction):
+            return
         if raw_payments is None:
             raw_payments = transaction.read(PAYMENTS.bronze_table)
         ids = typed(raw_payments, PAYMENTS).select("payment_id").distinct()
@@ -82,7 +85,7 @@ def load_increment(warehouse: Warehouse, files: DataFrame) -> int:
     doubles nothing. Stored payments are neither read nor rewritten.
     """
     with warehouse.transaction() as transaction:
-        if "file_id" not in transaction.schema(PAYMENTS.silver_table).names:
+        if not _takes_increments(transaction):
             raise RuntimeError("Call start_increments after each full build of silver")
         new_files = _not_logged(transaction, files, SILVER_FILE_LOG)
         with temporary(parse_files(new_files, PAYMENTS.columns)) as parsed:
@@ -107,12 +110,21 @@ def load_increment(warehouse: Warehouse, files: DataFrame) -> int:
 def load_backlog(warehouse: Warehouse, files: DataFrame, increments: int) -> int:
     """Load many files in about equal increments, oldest first, so that a stop loses little work."""
     shares = [step / increments for step in range(1, increments)]
-    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)")
+    arrival = arrival_second()
     cutoffs = files.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     backlog = [*(files.where(arrival <= cutoff) for cutoff in cutoffs), files]
     return sum(load_increment(warehouse, arrived) for arrived in backlog)
 
 
+def arrival_second() -> Column:
+    """A file's time of arrival as a number that no time zone affects."""
+    return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)")
+
+
+def _takes_increments(transaction: Transaction) -> bool:
+    return "file_id" in transaction.schema(PAYMENTS.silver_table).names
+
+
 def _not_logged(transaction: Transaction, files: DataFrame, file_log: str) -> DataFrame:
     transaction.ensure({file_log: FILE_LOG_SCHEMA})
     return files.join(transaction.read(file_log).select("file_id"), "file_id", "left_anti")

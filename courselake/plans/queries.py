@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.cleaning.tables import Cleaning
+from courselake.cleaning.tables import Cleaning, Silver
 from courselake.entities import DIMENSIONS, ENROLLMENT, ENTITIES, FACTS, PAYMENTS, STUDENTS, Entity
 from courselake.operators.constraints import ConstraintViolation
-from courselake.operators.frames import small_frame, stack
+from courselake.operators.frames import concurrently, small_frame, stack
 from courselake.plans import erasure, gold, payment_files, revenue_refresh, silver
 from courselake.plans.bronze import load_bronze_strictly
 from courselake.plans.etl import table_sizes
@@ -73,7 +73,7 @@ def build_gold(spark: SparkSession, data_dir: str, remote: gold.Target | None =
     for label, target in {"local": gold.GoldLayer(warehouse), "remote": remote}.items():
         for name in REPORTS:
             rows = target.read_table(name)
-            revenue = next((column for column in _REVENUE_COLUMNS if column in rows.columns), "NULL")
+            revenue = next((each for each in _REVENUE_COLUMNS if each in rows.columns), "NULL")
             figures.append(
                 rows.selectExpr(
                     f"'{name}' AS report",

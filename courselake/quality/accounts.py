@@ -7,7 +7,7 @@ from courselake.functions.text import fold
 from courselake.operators.components import connected_components
 from courselake.operators.frames import stack
 from courselake.operators.similar_text import pairs_within_one_edit
-from courselake.operators.skew import lookup, materialize_if_large, with_group_totals
+from courselake.operators.skew import lookup, with_group_totals
 from courselake.storage.scratch import materialize
 
 _IDENTIFYING = (["email"], ["name", "city"])
@@ -28,7 +28,7 @@ def duplicate_account_groups(students: DataFrame) -> DataFrame:
     accounts = materialize(_folded(students, "email", "name", "city"))
     links = stack(_links(accounts, columns) for columns in _IDENTIFYING)
     groups = with_group_totals(
-        materialize_if_large(connected_components(links)),
+        materialize(connected_components(links)),
         ["component"],
         {"group_id": F.min("node"), "group_size": F.count("*")},
         spread_by=["node"],

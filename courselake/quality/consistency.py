@@ -30,7 +30,7 @@ def double_charges(silver: Silver, within_days: int = 2) -> DataFrame:
     """Payments that closely follow another of the same student, course and amount."""
     charge = [*STUDENT_AND_COURSE, "amount"]
     ordered = with_preceding(
-        silver.payments.dropna(subset="payment_date"),
+        silver.payments.dropna(subset="payment_date").drop("method"),
         charge,
         ["payment_date", "payment_id"],
         previous_payment_id=last_before(F.col("payment_id")),

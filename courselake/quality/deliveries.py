@@ -17,7 +17,7 @@ from courselake.operators.running import max_before, with_preceding
 def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Missing, padded and distinct values and the longest text of every delivered column."""
     return stack(
-        profile_text_columns(rows, entity.columns).select(F.lit(entity.name).alias("table_name"), "*")
+        profile_text_columns(rows, entity.columns).selectExpr(f"'{entity.name}' AS table_name", "*")
         for entity, rows in raw.items()
     )
 
@@ -45,14 +45,13 @@ def unreadable_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 def dominant_keys(cleaning: Cleaning, min_share: float = 0.005) -> DataFrame:
     """The students and courses that hold at least ``min_share`` of a fact table's readable ids."""
     return stack(
-        frequent_values(cleaning.typed(fact), column, min_share).selectExpr(
+        frequent_values(cleaning.typed(fact), STUDENT_AND_COURSE, min_share).selectExpr(
             f"'{fact.name}' AS table_name",
-            f"'{column}' AS column_name",
+            "column_name",
             "value AS key_value",
             "rows AS estimated_rows",
         )
         for fact in FACTS
-        for column in STUDENT_AND_COURSE
     )
 
 

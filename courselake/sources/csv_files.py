@@ -87,7 +87,7 @@ def read_csv(
 
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names of an export, and its line end."""
-    line = F.rtrim("value", F.lit("\r"))
+    line = F.regexp_replace("value", r"\r\z", "")
     lines = spark.read.text(path, lineSep="\n").where(line != "")
     first = lines.select(csv_text.fields(line), F.col("value").endswith("\r")).first()
     names, ends_in_return = first or ([], False)

@@ -47,7 +47,7 @@ def add_to_totals(
     keys: Sequence[str],
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
-    """Add every other column of ``changes`` to a report's stored totals, and ``derive`` the rest."""
+    """Add the counts and sums in ``changes`` to a stored report, then ``derive`` its rates."""
     stored = [transaction.read(table).select(*changes.columns)] if table in transaction else []
     sums = [
         F.sum(field.name).cast(field.dataType).alias(field.name)

@@ -43,16 +43,16 @@ def stream_facts(
     ``parents`` are read in every batch, so they should be stored tables.
     """
     tagged = stack(
-        announce_new_keys(typed(stream, entity), entity.key).withColumn("_table", F.lit(entity.name))
-        for entity, stream in streams.items()
+        announce_new_keys(typed(rows, entity), entity.key).withColumn("_table", F.lit(entity.name))
+        for entity, rows in streams.items()
     )
 
     with warehouse.transaction() as transaction:
         transaction.ensure({entity.silver_table: entity.schema for entity in streams})
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        stored = concurrently(warehouse.spark, partial(_append, transaction, parents, batch), streams)
-        arrived, hits = zip(*stored)
+        append = partial(_append, transaction, parents, batch)
+        arrived, hits = zip(*concurrently(warehouse.spark, append, streams))
         earlier = Silver.stored(warehouse.snapshot())
         clean = CleanBatch(Silver.of(dict(zip(streams, arrived))), earlier, parents)
         together(

@@ -31,6 +31,10 @@ def _load_new_contents(transaction: Transaction, batch: DataFrame) -> None:
     with temporary(originals) as ids:
         append_records(transaction, files.join(ids, "file_id", "left_semi"))
         repeats = files.join(ids, "file_id", "left_anti").selectExpr(
-            "*", "md5(content) AS checksum", "'skipped' AS status", "NULL AS row_count", "NULL AS problem"
+            "*",
+            "md5(content) AS checksum",
+            "'skipped' AS status",
+            "NULL AS row_count",
+            "NULL AS problem",
         )
         log_files(transaction, BRONZE_FILE_LOG, repeats)

@@ -112,7 +112,8 @@ def follow_unpaid_enrollments(transaction: Transaction, batch: CleanBatch) -> No
 
     paid_before = rows_touched(batch.earlier.payments, enrolled, STUDENT_AND_COURSE, ["payment_id"])
     listed = _with_cover(enrolled, stack([paid_before, paid])).where("NOT covered")
-    waiting = rows_touched(transaction.read(UNPAID_LOG), paid, STUDENT_AND_COURSE, ["enrollment_id"])
+    log = transaction.read(UNPAID_LOG)
+    waiting = rows_touched(log, paid, STUDENT_AND_COURSE, ["enrollment_id"])
     settled = _with_cover(current_rows(waiting), paid).where("covered")
     changes = stack([_weighted(listed, 1), _weighted(settled, -1)])
     log_changes(transaction, UNPAID_LOG, changes.select(*columns, "weight"))
@@ -143,7 +144,8 @@ def _with_cover(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
         placed, deciding, [*STUDENT_AND_COURSE, "block"], "left", spread_by=["enrollment_id"]
     )
     in_term = f"datediff(first_in_next, enroll_date) <= {PAYMENT_TERM_DAYS}"
-    return matched.withColumn("covered", F.expr(f"(last_in_block >= enroll_date OR {in_term}) IS TRUE"))
+    covered = F.expr(f"(last_in_block >= enroll_date OR {in_term}) IS TRUE")
+    return matched.withColumn("covered", covered)
 
 
 def _weighted(rows: DataFrame, weight: int) -> DataFrame:

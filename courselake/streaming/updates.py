@@ -33,7 +33,8 @@ def stream_dropout_rate(
         if VERSIONS_TABLE not in transaction:
             transaction.replace(VERSIONS_TABLE, silver.enrollment)
             transaction.add_columns(VERSIONS_TABLE, VERSION)
-            _count_statuses(transaction, transaction.read(VERSIONS_TABLE).selectExpr("*", "1 AS weight"))
+            initial = transaction.read(VERSIONS_TABLE).withColumn("weight", F.lit(1))
+            _count_statuses(transaction, initial)
 
     def apply_batch(transaction: Transaction, rows: DataFrame) -> None:
         rules, key = silver.rules(ENROLLMENT, probe=rows), ["enrollment_id"]
@@ -63,9 +64,8 @@ def stream_rejection_rate(
             .groupBy(F.col("changed_at").cast("date").alias("day"))
             .agg(F.count("*").alias("updates"), F.count("reason").alias("rejected"))
         )
-        windows = days.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age").selectExpr(
-            "date_sub(day, age) AS window_start", "updates", "rejected"
-        )
+        aged = days.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age")
+        windows = aged.selectExpr("date_sub(day, age) AS window_start", "updates", "rejected")
         add_to_totals(transaction, REJECTION_TABLE, windows, ["window_start"], _with_rejection_rate)
 
     return start_job(_each_once(updates.dropna(subset="changed_at")), warehouse, apply_batch, every)

@@ -1,7 +1,7 @@
 """The column expressions agree with plain Python on odd and on generated, made-up texts."""
 
 import re
-from datetime import date, datetime
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
@@ -30,6 +30,7 @@ ODD_DATES = [
     "2024-09-29 02:30:00", "1/2/2024", "12/31/2024 ", "31/12/2024", "1/2/24", "0/1/2024",
     "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "12024-01-01", "today", "",
 ]
+NEARLY_DATES = r"202[34]-[01][0-3]-[0-3][019]|[01]?2/[0-3]?9/202[34]"
 ODD_NAMES = [
     "o'dral", "McDral", "2nd", "anne-marie", "a  b ", " a\tb\nc", "ÉCOLE élémentaire", "ßig straße",
     "ǆungla", "ΟΔΟΣ ΣΟΦΙΑΣ", "İSTANBUL ALİ  x", "иван ПЕТРОВ", "アイ・ウa", "d’arc", "😀smile", "$1 \\",
@@ -98,7 +99,7 @@ def test_absurd_exponents_neither_fail_nor_hang(spark, ansi):
 
 
 @in_batches
-@given(batches(st.from_regex(r"202[34]-[01][0-3]-[0-3][019]|[01]?2/[0-3]?9/202[34]", fullmatch=True)))
+@given(batches(st.from_regex(NEARLY_DATES, fullmatch=True)))
 @example(ODD_DATES)
 def test_dates_are_read_in_three_forms_only(spark, texts):
     assert apply(spark, to_date, texts) == [expected_date(text) for text in texts]
@@ -130,6 +131,7 @@ def test_only_an_exact_token_is_missing(spark):
 
 
 def test_percentages_round_ties_up(spark):
-    ratios = frame(spark, "a long, b long", [(0, 0), (2, 3), (23, 160), (201, 20000), (2**60, 2**61)])
+    pairs = [(0, 0), (2, 3), (23, 160), (201, 20000), (2**60, 2**61)]
+    ratios = frame(spark, "a long, b long", pairs)
     result = ratios.select("a", percentage(F.col("a"), F.col("b")))
     assert [share for _, share in rows_of(result)] == [None, 66.67, 14.38, 1.01, 50.0]

@@ -41,7 +41,8 @@ def test_pairs_within_one_edit(spark, monkeypatch):
         for a, b in combinations(rows, 2)
         if a[1] == b[1] and (distance := edits_apart(a[2], b[2])) is not None
     ]
-    result = similar_text.pairs_within_one_edit(frame(spark, "id long, block string, text string", rows))
+    table = frame(spark, "id long, block string, text string", rows)
+    result = similar_text.pairs_within_one_edit(table)
     assert rows_of(result) == expected
 
 
@@ -52,7 +53,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, nothing_is_small):
     groups = {}
     for node, component in rows_of(connected_components(edges)):
         groups.setdefault(component, []).append(node)
-    assert sorted(groups.values()) == [[*range(-100, 101)], [*range(1000, 1200), 2000], [6000, 6001]]
+    expected = [[*range(-100, 101)], [*range(1000, 1200), 2000], [6000, 6001]]
+    assert sorted(groups.values()) == expected
 
 
 def test_accounts_link_through_emails_and_names_but_not_through_blanks(spark):
@@ -76,11 +78,12 @@ def solved_pagerank(nodes, edges):
         weights[place[source], place[target]] += weight
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    return np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    return np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps)
 
 
 @pytest.mark.parametrize(
-    "edges", [[], [(0, 1, 5), (1, 0, 1), (1, 2, 1), (2, 3, 2), (4, 3, 1)]], ids=["no edges", "edges"]
+    "edges", [[], [(0, 1, 5), (1, 0, 1), (1, 2, 1), (2, 3, 2), (4, 3, 1)]], ids=["none", "some"]
 )
 def test_pagerank_reaches_the_fixed_point(spark, edges):
     nodes = range(6)

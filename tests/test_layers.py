@@ -46,7 +46,8 @@ def test_missing_and_broken_files_leave_their_tables_alone(warehouse, tmp_path,
 
     assert [load.status for load in loads] == ["loaded", "missing", "missing", "missing", "failed"]
     assert "courses.csv is missing" in caplog.text
-    assert rows_of(warehouse.read("bronze.students")) == [(1, " 7", None, None, "a,\nb", "2024-01-02")]
+    students = rows_of(warehouse.read("bronze.students"))
+    assert students == [(1, " 7", None, None, "a,\nb", "2024-01-02")]
     stored = sizes(warehouse)
     assert (stored["bronze.courses"], stored["bronze.payments"], stored[AUDIT_TABLE]) == (5, 8, 0)
 
@@ -70,7 +71,8 @@ def test_a_build_that_fails_halfway_keeps_the_old_tables(spark, warehouse):
     raw = raw_tables(spark, CLEAN)
     lost = F.raise_error("lost disk").cast("string")
     with pytest.raises(Exception, match="lost disk"):
-        build_silver(warehouse, {**raw, PAYMENTS: materialize(raw[PAYMENTS]).withColumn("amount", lost)})
+        failing = materialize(raw[PAYMENTS]).withColumn("amount", lost)
+        build_silver(warehouse, {**raw, PAYMENTS: failing})
     assert warehouse.snapshot().to_json() == before
 
     build_silver(Warehouse(spark, warehouse.root), raw)
@@ -102,7 +104,8 @@ def test_a_report_replaces_a_table_of_other_columns_in_both_targets(spark, wareh
     published = build_gold(warehouse, remote, {"mine": cities})
 
     assert published == [Publication("mine", "local", 1), Publication("mine", "remote", 1)]
-    assert rows_of(warehouse.read("gold.mine")) == rows_of(remote.read_table("mine")) == [("Pune", 4)]
+    assert rows_of(warehouse.read("gold.mine")) == [("Pune", 4)]
+    assert rows_of(remote.read_table("mine")) == [("Pune", 4)]
 
 
 def test_a_refresh_without_a_remote_does_not_start(warehouse, tmp_path):

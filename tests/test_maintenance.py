@@ -60,7 +60,8 @@ def test_increments_add_only_first_and_valid_records(spark, stored, monkeypatch)
         load_increment(stored, files(spark))
     rejected_before = [(310, 1, 10, "ten", None, "Cash"), ("?", 1, 10, 60, None, "Cash")]
     start_increments(stored, raw_table(spark, PAYMENTS, CLEAN[PAYMENTS] + rejected_before))
-    first = "300,1,10,70,,Cash\n310,1,10,70,,Cash\n??,1,10,70,,Cash\n320,1,10,1,,Cash\n321,1,10,71,,upi"
+    seen_before = "300,1,10,70,,Cash\n310,1,10,70,,Cash\n??,1,10,70,,Cash"
+    first = f"{seen_before}\n320,1,10,1,,Cash\n321,1,10,71,,upi"
     later = ["320,1,10,72,,Cash\n322,1,10,73,,Cash", "322.0,1,10,74,,Cash", '323,1,10,75,,"Cash']
     assert load_increment(stored, files(spark, first)) == 1
 
@@ -68,6 +69,7 @@ def test_increments_add_only_first_and_valid_records(spark, stored, monkeypatch)
         broken.setattr(payment_files, "log_files", lambda *_: 1 / 0)
         load_increment(stored, files(spark, first, *later))
     assert load_increment(stored, files(spark, first, *later)) == 1
+    start_increments(stored)
     assert load_increment(stored, files(spark, first, *later)) == 0
 
     payments = rows_of(stored.read(PAYMENTS.silver_table), "payment_id", "amount", "file_id")

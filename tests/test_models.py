@@ -72,7 +72,8 @@ def test_scores_are_predicted_well_and_without_the_held_out_ones(silver):
 
 def test_dropout_is_predicted_well_and_without_the_held_out_labels(silver):
     result = predict_dropout(silver.enrollment)
-    judged = result.rows.where("split = 'holdout'").join(silver.enrollment, "enrollment_id").toPandas()
+    held_out = result.rows.where("split = 'holdout'")
+    judged = held_out.join(silver.enrollment, "enrollment_id").toPandas()
     dropped, chance = judged.status == "dropped", judged.dropout_probability
     area = (chance.rank()[dropped].mean() - (dropped.sum() + 1) / 2) / (~dropped).sum()
     assert area >= 0.62
@@ -114,7 +115,8 @@ def test_recommendations_run_out_only_with_the_catalogue(spark):
 
 def test_segments_are_tight_and_stable(silver, data_dir):
     columns, rows = run_sql(data_dir, crosscheck_sql("student_summary"))
-    points = np.log1p(pd.DataFrame(rows, columns=columns)[["enrollments", "attempts", "total_spent"]])
+    summary = pd.DataFrame(rows, columns=columns)
+    points = np.log1p(summary[["enrollments", "attempts", "total_spent"]])
     points = (points - points.mean()) / points.std(ddof=0)
     segments = np.array([segment for _, segment in rows_of(student_segments(silver))])
 
@@ -135,7 +137,10 @@ def test_few_distinct_students_each_get_a_segment(spark, distinct):
 
 def test_the_forecast_follows_last_years_season(spark):
     months = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13)]
-    payments = [(n, 1, 1, 200 if day.month == 12 else 100, day, "Cash") for n, day in enumerate(months)]
+    payments = [
+        (number, 1, 1, 200 if day.month == 12 else 100, day, "Cash")
+        for number, day in enumerate(months)
+    ]
     catalogue = [(1, "A", None, 100, None), (2, "B", "new", 100, None), (3, "C", "old", 100, None)]
     payments += [(98, 1, 2, 500, "2025-11-05", "Cash"), (99, 1, 3, 500, "1970-01-01", "Cash")]
     result = revenue_forecast(silver_of(spark, {COURSES: catalogue, PAYMENTS: payments}))
@@ -157,8 +162,10 @@ def test_models_cope_without_training_rows(spark):
 def test_a_planted_fault_gets_the_highest_anomaly_score(spark):
     enrollment = [(number, number, 10, None, "active") for number in range(30)]
     payments = [(number, number, 10, 95 + number % 6, None, "Cash") for number in range(29)]
-    tables = {**CLEAN, ENROLLMENT: enrollment, PAYMENTS: [*payments, (29, 29, 10, 500, None, "Upi")]}
-    worst, runner_up = payment_anomaly_scores(silver_of(spark, tables)).orderBy(F.desc("anomaly_score")).take(2)
+    payments.append((29, 29, 10, 500, None, "Upi"))
+    tables = {**CLEAN, ENROLLMENT: enrollment, PAYMENTS: payments}
+    scores = payment_anomaly_scores(silver_of(spark, tables))
+    worst, runner_up = scores.orderBy(F.desc("anomaly_score")).take(2)
     assert (worst.payment_id, worst.main_cause) == (29, "course_deviation")
     assert worst.anomaly_score > 10 * runner_up.anomaly_score
 
@@ -179,7 +186,8 @@ def test_percentiles_are_scores_near_their_rank(silver):
     assert [row[:2] for row in estimated] == [(course, len(own)) for course, own in scores.items()]
     for course, count, *percentiles in estimated:
         for share, value in zip((0.1, 0.5, 0.9), percentiles):
-            first, last = bisect_left(scores[course], value) + 1, bisect_right(scores[course], value)
+            first = bisect_left(scores[course], value) + 1
+            last = bisect_right(scores[course], value)
             slack = 0.01 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

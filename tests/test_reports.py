@@ -21,7 +21,11 @@ EXPECTED = {
     "top_students_by_spending": [(2, 560, 2, day(1, 20)), (1, 150, 1, day(1, 31))],
     "total_spending_per_student": [(2, 560, day(1, 20)), (1, 150, day(1, 31))],
     "students_with_active_courses": [(1, 2, day(1, 5))],
-    "students_with_courses_not_attempted": [(1, 1, day(1, 7)), (2, 1, day(2, 1)), (3, 1, day(2, 2))],
+    "students_with_courses_not_attempted": [
+        (1, 1, day(1, 7)),
+        (2, 1, day(2, 1)),
+        (3, 1, day(2, 2)),
+    ],
     "course_assessment_summary": [
         (11, "SQL", 80, 1, day(3, 9)),
         (10, "SQL", 65, 2, day(3, 1)),

@@ -77,7 +77,8 @@ def test_running_aggregates_equal_a_window(skewed, keys):
         most=max_before(value),
         total=sum_before(value),
     )
-    before = Window.partitionBy(*keys).orderBy("day", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("day", "id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
         "*",
         F.last(value, ignorenulls=True).over(before),
@@ -90,7 +91,7 @@ def test_running_aggregates_equal_a_window(skewed, keys):
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
-    values = [*range(1000, 10_851), *[1] * 50, *[2] * 49, *[3] * 50, *[None] * 5000]
+    values = [*range(1000, 10_851), *[1] * 50, *[2] * 49, *[3] * 50, *[None] * 90_000]
     random.Random(2).shuffle(values)
     rows = frame(spark, "n long", [(value,) for value in values])
-    assert rows_of(frequent_values(rows, "n", 0.005)) == [(1, 50), (3, 50)]
+    assert rows_of(frequent_values(rows, ["n"], 0.005)) == [("n", 1, 50), ("n", 3, 50)]

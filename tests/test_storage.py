@@ -101,7 +101,8 @@ def test_a_database_gives_back_exactly_what_was_stored(spark):
     ]
     assert database.replace_table("people", numbers(spark)) == 0
     assert rows_of(database.read_table("people", split_on="n")) == []
-    assert database.replace_table("people", frame(spark, "id long, name string, day date", rows)) == 4
+    people = frame(spark, "id long, name string, day date", rows)
+    assert database.replace_table("people", people) == 4
     assert rows_of(database.read_table("people", split_on="id")) == rows
     assert rows_of(database.read_query('SELECT "id" FROM people WHERE "day" IS NULL')) == [(1,)]
 

@@ -1,6 +1,6 @@
 """Streams that are stopped after every batch. All their rows are made up for the tests."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -61,7 +61,11 @@ def test_a_crash_loses_and_doubles_nothing(warehouse, run_facts, monkeypatch, co
     )
     with monkeypatch.context() as broken, pytest.raises(Exception, match="power cut"):
         broken.setattr(FileSystem, "create_text", crash)
-        run((2, 1, 10, 62, None, "Cash"), ("??", 1, 10, 63, None, "Cash"), (3, 1, 10, 64, None, "upi"))
+        run(
+            (2, 1, 10, 62, None, "Cash"),
+            ("??", 1, 10, 63, None, "Cash"),
+            (3, 1, 10, 64, None, "upi"),
+        )
     run(("3.0", 1, 10, 65, None, "Cash"), (4, 2, 11, 66, "2024-01-01", "Cash"))
 
     assert rows_of(warehouse.read("silver.payments"), "payment_id", "amount") == [
@@ -80,7 +84,11 @@ def test_a_crash_loses_and_doubles_nothing(warehouse, run_facts, monkeypatch, co
 def test_late_attempts_join_spells_but_overturn_nothing(warehouse, run_facts, monkeypatch):
     monkeypatch.setattr(deltas, "_BATCHES_BETWEEN_COMPACTIONS", 1)
     following = followers.follow_pass_rate, followers.follow_study_spells
-    first = [(1, 1, 10, 40, "2024-01-01"), (2, 1, 10, 90, "2024-01-15"), (3, 2, 12, 90, "2024-01-01")]
+    first = [
+        (1, 1, 10, 40, "2024-01-01"),
+        (2, 1, 10, 90, "2024-01-15"),
+        (3, 2, 12, 90, "2024-01-01"),
+    ]
     run_facts({ASSESSMENT: first}, *following)
     assert followers.read_study_spells(warehouse).count() == 3
 
@@ -100,12 +108,13 @@ def test_a_payment_covers_thirty_days_whichever_side_comes_first(warehouse, run_
 
     def enrollments(student):
         return [
-            (student * 100 + age, student, 10, date.fromordinal(paid_on.toordinal() - age), "active")
+            (student * 100 + age, student, 10, paid_on - timedelta(days=age), "active")
             for age in range(-1, 32)
         ]
 
     def run(enrolling, paying):
-        batch = {ENROLLMENT: enrollments(enrolling), PAYMENTS: [(paying, paying, 10, 60, paid_on, "Cash")]}
+        payment = (paying, paying, 10, 60, paid_on, "Cash")
+        batch = {ENROLLMENT: enrollments(enrolling), PAYMENTS: [payment]}
         run_facts(batch, followers.follow_unpaid_enrollments)
         return rows_of(followers.read_unpaid_enrollments(warehouse), "enrollment_id")
 
@@ -136,10 +145,12 @@ def test_each_dated_update_counts_once_in_seven_windows(spark, warehouse, delive
 
 def test_files_with_known_content_are_skipped(spark, warehouse, deliver):
     one, two = (f"{PAYMENTS_HEADER}\n{number},1,10,60,,Cash" for number in (1, 2))
-    for batch in ([(9, 1, one), (3, 2, one), (4, 2, None)], [(1, 3, one), (6, 4, two), (5, 4, two)]):
+    batches = [(9, 1, one), (3, 2, one), (4, 2, None)], [(1, 3, one), (6, 4, two), (5, 4, two)]
+    for batch in batches:
         rows = [(file_id, "a.csv", datetime(2026, 1, day), text) for file_id, day, text in batch]
         stream = deliver("files", frame(spark, FILES_SCHEMA.toDDL(), rows))
         stream_file_ingest(stream, warehouse).awaitTermination()
     assert rows_of(warehouse.read(RECORDS_TABLE), "file_id", "payment_id") == [(5, "2"), (9, "1")]
     statuses = dict(rows_of(warehouse.read(BRONZE_FILE_LOG), "file_id", "status"))
-    assert statuses == {9: "loaded", 5: "loaded", 4: "failed", **dict.fromkeys([1, 3, 6], "skipped")}
+    skipped = dict.fromkeys([1, 3, 6], "skipped")
+    assert statuses == {9: "loaded", 5: "loaded", 4: "failed", **skipped}
