@@ -1,80 +1,124 @@
-"""Command line: run the whole refresh, or one layer of it."""
+"""Command line for the jobs that change or inspect a warehouse."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from pathlib import Path
 
 from courselake.plans.bronze import Load, load_bronze
+from courselake.plans.erasure import erase_students
 from courselake.plans.etl import run_etl, table_sizes
 from courselake.plans.gold import GoldLayer, Target, build_gold
+from courselake.plans.payment_files import load_increment, start_increments
 from courselake.plans.silver import build_silver
+from courselake.plans.upsert import merge_enrollment_updates
+from courselake.reports.custom import sql_report
 from courselake.session import create_session
 from courselake.sources.database import Database
 from courselake.storage.warehouse import Warehouse
 
-_JOBS = {
-    "etl": "load the CSV files, clean them and publish the reports",
-    "bronze": "load the CSV files into bronze",
-    "silver": "clean stored bronze into silver and the audit trail",
-    "gold": "publish the reports from stored silver",
-    "tables": "show the stored tables with their row counts",
-    "retired": "list the folders that no table uses any more",
+log = logging.getLogger("courselake")
+
+
+def etl(warehouse: Warehouse, arguments: Namespace) -> int:
+    """Load the CSV files, clean them and publish the reports."""
+    refresh = run_etl(arguments.input, warehouse, _remote(warehouse, arguments))
+    return _exit_status(refresh.bronze)
+
+
+def bronze(warehouse: Warehouse, arguments: Namespace) -> int:
+    """Load the CSV files into bronze."""
+    return _exit_status(load_bronze(warehouse, arguments.input))
+
+
+def silver(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Clean stored bronze into silver and the audit trail."""
+    build_silver(warehouse)
+
+
+def gold(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Publish the fifteen reports from stored silver."""
+    build_gold(warehouse, _remote(warehouse, arguments))
+
+
+def report(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Publish the query in a SQL file as a report named after the file."""
+    path = Path(arguments.input)
+    reports = {path.stem: sql_report(path.read_text(encoding="utf-8"))}
+    build_gold(warehouse, _remote(warehouse, arguments), reports)
+
+
+def increment(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Add the payments of newly delivered files to silver."""
+    start_increments(warehouse)
+    added = load_increment(warehouse, warehouse.spark.read.parquet(arguments.input))
+    log.info("Added %d payments", added)
+
+
+def merge(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Merge new and changed enrollments into silver."""
+    merge_enrollment_updates(warehouse, warehouse.spark.read.parquet(arguments.input))
+
+
+def erase(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Erase students from silver and the audit trail."""
+    for deletion in erase_students(warehouse, warehouse.spark.read.parquet(arguments.input)):
+        log.info("Deleted %d rows from %s", deletion.deleted_rows, deletion.table)
+
+
+def tables(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Show the stored tables with their row counts."""
+    for size in sorted(table_sizes(warehouse.snapshot()).collect()):
+        print(f"{size.layer}.{size.table_name}\t{size.row_count}")
+
+
+def retired(warehouse: Warehouse, arguments: Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for folder in warehouse.retired_folders():
+        print(folder)
+
+
+_JOBS = (etl, bronze, silver, gold, report, increment, merge, erase, tables, retired)
+_PUBLISHING_JOBS = (etl, gold, report)
+_INPUTS = {
+    etl: "folder with students.csv and the other four exports",
+    bronze: "folder with students.csv and the other four exports",
+    report: "local file with a Spark SQL query over silver_students and so on",
+    increment: "Parquet table of files: file_id, file_name, arrived_at and content",
+    merge: "Parquet table of enrollment rows as text, with update_id and changed_at",
+    erase: "Parquet table with a numeric column student_id",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a delivered file was broken and had to be skipped."""
-    arguments = _parser().parse_args(argv)
+    parser = ArgumentParser(prog="courselake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for job in _JOBS:
+        command = commands.add_parser(job.__name__, help=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+        if job in _INPUTS:
+            command.add_argument("--input", required=True, help=_INPUTS[job])
+        if job in _PUBLISHING_JOBS:
+            instead = "publish here instead of to the database in spark.courselake.jdbc.url"
+            command.add_argument("--remote-folder", help=instead)
+    arguments = parser.parse_args(argv)
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("courselake").setLevel(logging.INFO)
-    spark = create_session(f"courselake {arguments.job}")
-    warehouse = Warehouse(spark, arguments.warehouse)
-
-    loads: list[Load] = []
-    match arguments.job:
-        case "etl":
-            remote = _remote(spark, arguments.remote_folder)
-            loads = run_etl(arguments.input, warehouse, remote, not arguments.split_files).bronze
-        case "bronze":
-            loads = load_bronze(warehouse, arguments.input, not arguments.split_files)
-        case "silver":
-            build_silver(warehouse)
-        case "gold":
-            build_gold(warehouse, _remote(spark, arguments.remote_folder))
-        case "tables":
-            for size in sorted(table_sizes(warehouse.snapshot()).collect()):
-                print(f"{size.layer}.{size.table_name}\t{size.row_count}")
-        case "retired":
-            for folder in warehouse.retired_folders():
-                print(folder)
-    return int(any(load.status == "failed" for load in loads))
+    log.setLevel(logging.INFO)
+    spark = create_session(f"courselake {arguments.command}")
+    return arguments.job(Warehouse(spark, arguments.warehouse), arguments) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="courselake", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
-    for name, purpose in _JOBS.items():
-        job = jobs.add_parser(name, help=purpose)
-        job.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-        if name in ("etl", "bronze"):
-            job.add_argument("--input", required=True, help="folder with students.csv and the rest")
-            job.add_argument(
-                "--split-files",
-                action="store_true",
-                help="read each file in parallel; only for files without line breaks in quotes",
-            )
-        if name in ("etl", "gold"):
-            job.add_argument(
-                "--remote-folder",
-                help="publish here instead of to the database in spark.courselake.jdbc.url",
-            )
-    return parser
-
-
-def _remote(spark: SparkSession, folder: str | None) -> Target | None:
-    return GoldLayer(Warehouse(spark, folder)) if folder else Database.from_settings(spark)
+def _remote(warehouse: Warehouse, arguments: Namespace) -> Target | None:
+    if arguments.remote_folder:
+        return GoldLayer(Warehouse(warehouse.spark, arguments.remote_folder))
+    return Database.from_settings(warehouse.spark)
+
+
+def _exit_status(loads: Sequence[Load]) -> int:
+    """A broken export does not stop the run, but the scheduler should hear of it."""
+    return int(any(load.status == "failed" for load in loads))
 
 
 if __name__ == "__main__":

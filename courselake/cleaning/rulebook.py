@@ -4,7 +4,6 @@ The reasons are stored in the audit trail and read by other jobs, so their wordi
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +29,7 @@ from courselake.operators.rules import (
     repair_title_case,
     repair_whitespace,
 )
+from courselake.session import once_per_jvm
 
 # The states of an enrollment, and the accepted ways to pay.
 STATUSES = ("active", "completed", "dropped")
@@ -49,7 +49,7 @@ def rules_for(
     return RuleSet(entity.name, entity.columns, rules)
 
 
-@cache
+@once_per_jvm
 def _id_rules(entity: Entity) -> tuple[Rule, ...]:
     own_id = reject_null([entity.key], f"Non-numeric {entity.key}")
     if not entity.parents:
@@ -57,7 +57,7 @@ def _id_rules(entity: Entity) -> tuple[Rule, ...]:
     return own_id, reject_null(STUDENT_AND_COURSE, "Non-numeric student_id/course_id")
 
 
-@cache
+@once_per_jvm
 def value_rules(entity: Entity) -> tuple[Rule, ...]:
     """The rules on a table's own values, which need no other table."""
     if entity is STUDENTS:

@@ -1,7 +1,6 @@
 """Turn columns of delivered text into typed columns without losing a row."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringT
 
 from courselake.functions.parsing import to_date, to_id, to_measure
 from courselake.functions.text import missing_to_null
+from courselake.session import once_per_jvm
 
 _READERS = {
     LongType(): to_id,
@@ -18,7 +18,7 @@ _READERS = {
 }
 
 
-@cache
+@once_per_jvm
 def read_as(name: str, data_type: DataType) -> Column:
     """A text column read as the given type: null where it is missing or unreadable."""
     return _READERS[data_type](F.col(name))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -44,9 +45,7 @@ class Load:
     error: str | None = None
 
 
-def load_bronze(
-    warehouse: Warehouse, input_dir: str, quoted_line_breaks: bool = True
-) -> list[Load]:
+def load_bronze(warehouse: Warehouse, input_dir: str) -> list[Load]:
     """Replace each bronze table by ``<table>.csv`` from the input folder.
 
     Every record is kept as text, in order, with missing values as null and dates in ISO form.
@@ -54,11 +53,7 @@ def load_bronze(
     """
     with warehouse.transaction() as transaction:
         transaction.ensure(BRONZE_SCHEMAS)
-        return concurrently(
-            warehouse.spark,
-            lambda entity: _load(transaction, entity, input_dir, quoted_line_breaks),
-            ENTITIES,
-        )
+        return concurrently(warehouse.spark, partial(_load, transaction, input_dir), ENTITIES)
 
 
 def load_bronze_strictly(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -92,7 +87,7 @@ def bronze_contents(snapshot: Snapshot) -> DataFrame:
     return stack(summaries)
 
 
-def _load(transaction: Transaction, entity: Entity, input_dir: str, line_breaks: bool) -> Load:
+def _load(transaction: Transaction, input_dir: str, entity: Entity) -> Load:
     spark, path = transaction.spark, f"{input_dir}/{entity.name}.csv"
     if not FileSystem(spark, path).exists(path):
         log.warning("%s is missing; %s stays as it is", path, entity.bronze_table)
@@ -102,7 +97,7 @@ def _load(transaction: Transaction, entity: Entity, input_dir: str, line_breaks:
         parts = inspect_parts(spark, path)
         for part in parts:
             log.info("%s has %d bytes and the MD5 checksum %s", part.path, part.size, part.checksum)
-        records = read_csv(spark, path, parts, entity.columns, line_breaks)
+        records = read_csv(spark, path, parts, entity.columns)
         row_count = transaction.replace(entity.bronze_table, _as_bronze(records, entity))
     except (CsvError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed; %s stays as it is: %s", path, entity.bronze_table, error)

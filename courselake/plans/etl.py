@@ -22,9 +22,7 @@ class Refresh:
     gold: list[Publication]
 
 
-def run_etl(
-    input_dir: str, warehouse: Warehouse, remote: Target, quoted_line_breaks: bool = True
-) -> Refresh:
+def run_etl(input_dir: str, warehouse: Warehouse, remote: Target | None) -> Refresh:
     """Refresh all three layers, each from the stored layer before it.
 
     Missing or broken files are reported and skipped. Each layer commits on its own, so after a
@@ -33,7 +31,7 @@ def run_etl(
     if remote is None:
         raise ValueError("The remote target is not configured")
     ensure_tables(warehouse)
-    loads = load_bronze(warehouse, input_dir, quoted_line_breaks)
+    loads = load_bronze(warehouse, input_dir)
     tallies = build_silver(warehouse)
     remote.check_reachable()
     return Refresh(loads, tallies, build_gold(warehouse, remote))

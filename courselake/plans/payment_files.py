@@ -127,7 +127,10 @@ def _takes_increments(transaction: Transaction) -> bool:
 
 def _not_logged(transaction: Transaction, files: DataFrame, file_log: str) -> DataFrame:
     transaction.ensure({file_log: FILE_LOG_SCHEMA})
-    return files.join(transaction.read(file_log).select("file_id"), "file_id", "left_anti")
+    new_files = files.join(transaction.read(file_log).select("file_id"), "file_id", "left_anti")
+    # A plain bound reaches the Parquet scan, which then skips the contents of the older files.
+    (lowest_id,) = new_files.agg(F.min("file_id")).first()
+    return new_files.where(F.col("file_id") >= lowest_id)
 
 
 def _unseen(transaction: Transaction, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,39 @@
 """The Spark session of the command line, and access to any session's settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache, wraps
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(name: str = "courselake") -> SparkSession:
-    """A session for batch jobs. The cluster and its sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """A session for unattended jobs. The cluster and its sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=JOB_SETTINGS).getOrCreate()
+
+
+def once_per_jvm(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Memoize a builder of columns, which are slow to build and live as long as their JVM."""
+    memoized = cache(lambda gateway, *arguments: build(*arguments))
+
+    @wraps(build)
+    def built(*arguments: Hashable) -> Built:
+        return memoized(SparkContext._gateway, *arguments)
+
+    return built
 
 
 def sql_settings(spark: SparkSession) -> JavaObject:

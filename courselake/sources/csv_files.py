@@ -1,19 +1,22 @@
 """CSV exports on a file system: one file, or a folder of parts whose names give their order."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from courselake.functions import csv_text
 from courselake.operators.frames import small_frame
+from courselake.operators.skew import input_bytes
 from courselake.session import sql_settings
 
-# MD5 cannot be split, so a task holds a whole file. Larger files are loaded without a checksum.
-MAX_CHECKSUM_BYTES = 256 * 2**20
+# The largest file that a task takes into memory whole.
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
 # The bound on the list of parts, which is collected and broadcast.
 MAX_PARTS = 1_000_000
 # ``monotonically_increasing_id`` counts the rows of a task in its lowest 33 bits.
@@ -26,7 +29,7 @@ class CsvError(Exception):
 
 @dataclass(frozen=True, order=True)
 class Part:
-    """One file of an export. The last two fields are None for a file too large to hold."""
+    """One file of an export. ``quotes_close`` is unknown for a file too large to hold whole."""
 
     path: str
     size: int
@@ -35,30 +38,27 @@ class Part:
 
 
 def inspect_parts(spark: SparkSession, path: str) -> list[Part]:
-    """The files of an export in order, each checksummed and checked for a cut-off end."""
+    """The files of an export in order, each with its MD5 checksum and a check for a cut-off end."""
     files = spark.read.format("binaryFile").load(path)
-    listed = ["_metadata.file_path", "length"]
-    fits = F.col("length") <= MAX_CHECKSUM_BYTES
-    closed = csv_text.quotes_close(F.col("content").cast("string"))
-    inspected = files.where(fits).select(*listed, F.md5("content"), closed)
-    too_large = files.where(~fits).select(*listed, F.lit(None), F.lit(None))
     if len(files.inputFiles()) > MAX_PARTS:
         raise CsvError(f"{path} has more than {MAX_PARTS} parts")
-    return sorted(Part(*row) for row in inspected.union(too_large).collect())
+    uri, fits = F.col("_metadata.file_path"), F.col("length") <= MAX_WHOLE_FILE_BYTES
+    closed = csv_text.quotes_close(F.col("content").cast("string"))
+    parts = files.where(fits).select(uri, "length", F.md5("content"), closed)
+    if input_bytes(files) > MAX_WHOLE_FILE_BYTES:
+        large = files.where(~fits).select(uri, "length", _streamed_md5(uri), F.lit(None))
+        parts = parts.union(large)
+    return sorted(Part(*row) for row in parts.collect())
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    parts: Sequence[Part],
-    columns: Sequence[str],
-    quoted_line_breaks: bool = True,
+    spark: SparkSession, path: str, parts: Sequence[Part], columns: Sequence[str]
 ) -> DataFrame:
     """The records of an export as text, bound by header name, with their order in ``row_no``.
 
     Short records are padded with nulls, and a record with extra fields fails the job. All lines
-    must end alike, in LF or in CRLF. Line breaks inside quotes tie each file to one task; deliver
-    large tables in parts, or promise ``quoted_line_breaks=False`` so that Spark can split files.
+    must end alike, in LF or in CRLF. Large files are split among tasks unless they have line
+    breaks inside quotes; deliver such a table in parts.
     """
     for part in parts:
         if part.quotes_close is False:
@@ -67,24 +67,42 @@ def read_csv(
     if sorted(header) != sorted(columns):
         raise CsvError(f"{path} has the header {header} instead of {list(columns)}")
 
+    split = _worth_splitting(spark, parts) and _every_line_is_a_record(spark, path)
     records = spark.read.csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in [*header, "_malformed"]]),
         header=True,
         enforceSchema=False,
-        multiLine=quoted_line_breaks,
+        multiLine=not split,
         # Left to detect the line end, Spark would also rewrite it inside quoted fields.
-        lineSep=line_end if quoted_line_breaks else None,
+        lineSep=None if split else line_end,
         escape='"',
         columnNameOfCorruptRecord="_malformed",
     )
-    first_malformed = F.get(csv_text.records(F.col("_malformed")), 0)
-    too_long = F.array_size(csv_text.fields(first_malformed)) > len(columns)
+    malformed = F.get(csv_text.records(F.col("_malformed")), 0)
+    too_long = F.array_size(csv_text.fields(malformed)) > len(columns)
     error = F.concat(F.col("_metadata.file_path"), F.lit(" has a record with too many fields"))
-    in_task = F.when(too_long, F.raise_error(error)).otherwise(_position_in_task())
+    position = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+    in_task = F.when(too_long, F.raise_error(error)).otherwise(position)
     return _numbered(records.withColumn("_in_task", in_task), parts).select("row_no", *columns)
 
 
+def _streamed_md5(uri: Column) -> Column:
+    """MD5 cannot be split, so one task streams each file; null if Arrow cannot open its store."""
+
+    # A local function is sent to the executors whole, so they need not import this package.
+    def checksum(location: str) -> str | None:
+        try:
+            store, path = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+            stream = store.open_input_file(path)
+        except (OSError, ValueError):
+            return None
+        with stream:
+            return hashlib.file_digest(stream, "md5").hexdigest()
+
+    return F.udf(checksum, StringType(), useArrow=False)(uri)
+
+
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names of an export, and its line end."""
     line = F.regexp_replace("value", r"\r\z", "")
@@ -94,8 +112,13 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return names, "\r\n" if ends_in_return else "\n"
 
 
-def _position_in_task() -> Column:
-    return F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+def _worth_splitting(spark: SparkSession, parts: Sequence[Part]) -> bool:
+    return max(part.size for part in parts) > sql_settings(spark).filesMaxPartitionBytes()
+
+
+def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ~csv_text.quotes_close(line)).isEmpty()
 
 
 def _numbered(records: DataFrame, parts: Sequence[Part]) -> DataFrame:

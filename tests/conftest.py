@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from courselake.session import JOB_SETTINGS
 from courselake.storage.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -19,11 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=JOB_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # Far from UTC, so that a date which passes through a timestamp shows up as shifted.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -7,6 +7,7 @@ import io
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courselake.entities import PAYMENTS
 from courselake.sources import csv_files
@@ -41,8 +42,8 @@ def parsed(spark, contents, columns=COLUMNS):
     return parse_files(frame(spark, "file_id long, content string", enumerate(contents)), columns)
 
 
-def from_disk(spark, path, **options):
-    return rows_of(read_csv(spark, str(path), inspect_parts(spark, str(path)), COLUMNS, **options))
+def from_disk(spark, path):
+    return rows_of(read_csv(spark, str(path), inspect_parts(spark, str(path)), COLUMNS))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -120,23 +121,27 @@ def test_long_files_and_fields_are_read_whole(spark):
     assert rows_of(result) == numbered(records)
 
 
-def test_order_is_kept_across_parts_and_splits(spark, tmp_path):
-    records = [(str(number), "b", "c") for number in range(3000)]
+@pytest.mark.parametrize("text, is_split", [("b,b", True), ("b\nb", False)])
+def test_order_is_kept_across_parts_and_splits(spark, tmp_path, text, is_split):
+    records = [(str(number), text, "c") for number in range(3000)]
     for part, (start, stop) in enumerate([(0, 10), (10, 2500), (2500, 3000)]):
         (tmp_path / f"part-{part}.csv").write_text(as_csv(records[start:stop]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     session.conf.set("spark.sql.files.openCostInBytes", "100")
-    for line_breaks in (True, False):
-        rows = from_disk(session, tmp_path, quoted_line_breaks=line_breaks)
-        assert [row[1:] for row in rows] == records
-        assert len({row[0] for row in rows}) == len(records)
 
+    table = read_csv(session, str(tmp_path), inspect_parts(session, str(tmp_path)), COLUMNS)
 
-def test_checksums_cover_the_exact_bytes_of_files_that_fit(spark, tmp_path, monkeypatch):
-    small = f"{MARK}a,b,c\r\né,2,3\r\n".encode()
-    (tmp_path / "1.csv").write_bytes(small)
-    (tmp_path / "2.csv").write_bytes(small * 10)
-    monkeypatch.setattr(csv_files, "MAX_CHECKSUM_BYTES", 100)
+    rows = rows_of(table)
+    assert [row[1:] for row in rows] == records
+    assert len({row[0] for row in rows}) == len(records)
+    assert (table.select(F.spark_partition_id()).distinct().count() > 3) == is_split
+
+
+def test_checksums_cover_the_exact_bytes_of_small_and_large_files(spark, tmp_path, monkeypatch):
+    contents = [f"{MARK}a,b,c\r\né,2,3\r\n".encode() * copies for copies in (1, 100_000)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"part {number}.csv").write_bytes(content)
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 100)
     checksums = [part.checksum for part in inspect_parts(spark, str(tmp_path))]
-    assert checksums == [hashlib.md5(small).hexdigest(), None]
+    assert checksums == [hashlib.md5(content).hexdigest() for content in contents]

@@ -1,6 +1,7 @@
 """The bronze, silver and gold jobs, alone and as one refresh."""
 
 import csv
+from datetime import datetime
 from uuid import uuid4
 
 import pytest
@@ -11,16 +12,17 @@ from courselake.entities import COURSES, ENROLLMENT, PAYMENTS, STUDENTS
 from courselake.operators.constraints import ConstraintViolation
 from courselake.plans.bronze import load_bronze, load_bronze_strictly
 from courselake.plans.etl import ensure_tables, run_etl, table_sizes
-from courselake.plans.gold import GoldLayer, Publication, build_gold
+from courselake.plans.gold import Publication, build_gold
 from courselake.plans.silver import Tally, build_silver
 from courselake.reports import REPORTS
 from courselake.reports.custom import sql_report
 from courselake.sources.database import Database
+from courselake.sources.exports import FILES_SCHEMA, UPDATES_SCHEMA
 from courselake.storage.audit import AUDIT_TABLE
 from courselake.storage.scratch import materialize
 from courselake.storage.warehouse import Warehouse
-from tests.samples import CLEAN, DIRTY, PAYMENTS_HEADER
-from tests.support import raw_table, raw_tables, rows_of
+from tests.samples import CLEAN, DIRTY, PAYMENTS_HEADER, UPDATES
+from tests.support import frame, raw_table, raw_tables, rows_of
 
 
 def deliver(folder, tables):
@@ -124,8 +126,36 @@ def test_a_rerun_completes_a_refresh_and_only_the_audit_grows(spark, warehouse,
     location = ["--warehouse", warehouse.root]
     assert main(["etl", *location, "--input", input_dir, "--remote-folder", remote_dir]) == 0
 
-    published = sizes(GoldLayer(Warehouse(spark, remote_dir)).warehouse)
+    published = sizes(Warehouse(spark, remote_dir))
     assert set(published) == {f"gold.{name}" for name in REPORTS}
     assert sizes(warehouse) == {**stopped, AUDIT_TABLE: 54, **published}
     main(["tables", *location])
     assert "gold.student_overview\t3" in capsys.readouterr().out
+
+
+def test_the_jobs_run_one_by_one_from_the_command_line(spark, warehouse, tmp_path, capsys):
+    def run(job, source=None):
+        return main([job, "--warehouse", warehouse.root, *(["--input", source] if source else [])])
+
+    def parquet(name, schema, rows):
+        frame(spark, schema, rows).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    delivery = (1, "a.csv", datetime(2026, 1, 1), f"{PAYMENTS_HEADER}\n400,3,10,75,,Cash")
+    (tmp_path / "payers.sql").write_text("SELECT DISTINCT student_id FROM silver_payments")
+
+    assert run("bronze", deliver(tmp_path / "in", CLEAN)) == 0
+    run("silver")
+    run("increment", parquet("files", FILES_SCHEMA.toDDL(), [delivery]))
+    run("merge", parquet("updates", UPDATES_SCHEMA.toDDL(), UPDATES))
+    before_erasure = warehouse.snapshot().folders("silver.enrollment")
+    run("erase", parquet("leavers", "student_id long", [(1,)]))
+    run("report", str(tmp_path / "payers.sql"))
+    run("retired")
+
+    assert rows_of(warehouse.read("gold.payers")) == [(2,), (3,)]
+    assert rows_of(warehouse.read("silver.enrollment"), "enrollment_id") == [(103,), (104,), (105,)]
+    assert warehouse.read("audit.rejected_updates").isEmpty()
+    assert set(before_erasure) <= set(capsys.readouterr().out.split())
+    (tmp_path / "in" / "courses.csv").write_text("wrong,header\n")
+    assert run("bronze", str(tmp_path / "in")) == 1

@@ -1,5 +1,6 @@
 """Models and estimates: against exact solutions, on held-out rows, and on degenerate input."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
@@ -151,6 +152,12 @@ def test_the_forecast_follows_last_years_season(spark):
     assert result.quality == {"absolute_error": 0, "absolute_error_of_last_month": 100}
 
 
+def test_with_enough_payments_the_forecast_beats_repeating_the_last_month(spark):
+    larger = clean_exports(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    quality = revenue_forecast(larger).quality
+    assert quality["absolute_error"] < quality["absolute_error_of_last_month"]
+
+
 def test_models_cope_without_training_rows(spark):
     only_held_out = {ENROLLMENT: [(5, 1, 10, None, "dropped")], ASSESSMENT: [(5, 1, 10, 80, None)]}
     silver = silver_of(spark, only_held_out)
