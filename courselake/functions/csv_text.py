@@ -18,7 +18,8 @@ _BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
 
 def quotes_close(text: Column) -> Column:
     """False if the text ends inside a quoted field, as a cut-off transfer does."""
-    return text.rlike(rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z")
+    whole_records = rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z"
+    return ~text.contains('"') | text.rlike(whole_records)
 
 
 def records(text: Column) -> Column:

@@ -12,6 +12,8 @@ from courselake.session import sql_settings
 MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES = 2**19
 _UNKNOWN_BYTES = 2**62
+# How much larger than their compressed files rows may well be in memory.
+_EXPANSION = 10
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,9 +27,10 @@ def input_bytes(rows: DataFrame) -> float:
     return size if size < _UNKNOWN_BYTES else math.inf
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the frame scans is within Spark's limit for a broadcast."""
-    return input_bytes(rows) <= sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, expansion: int = 1) -> bool:
+    """Whether all that the frame scans, times ``expansion``, is within Spark's broadcast limit."""
+    limit = sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return input_bytes(rows) * expansion <= limit
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -68,12 +71,13 @@ def lookup(
     """
     keys = list(keys)
     if is_small(rows):
-        if how != "inner" and not (is_small(table) or _will_broadcast(table)):
+        if how != "inner" and not is_small(table):
             # These joins cannot broadcast their left side, and would shuffle the whole table.
             table = table.join(rows.select(*keys), keys, "left_semi")
         return rows.join(table, keys, how)
 
-    hot = {} if _will_broadcast(table) else hot_keys(rows if probe is None else probe, keys)
+    # Spark drops a planned broadcast if the table turns out larger, so only a tiny one is trusted.
+    hot = {} if is_small(table, _EXPANSION) else hot_keys(rows if probe is None else probe, keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -112,8 +116,3 @@ def _with_common_key_types(
     common = left.select(*keys).union(right.select(*keys)).schema
     casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
     return left.withColumns(casts), right.withColumns(casts)
-
-
-def _will_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= sql_settings(table.sparkSession).autoBroadcastJoinThreshold()

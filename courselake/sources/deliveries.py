@@ -1,6 +1,6 @@
 """CSV files that arrive as rows of a table, each with its whole text in ``content``.
 
-A file is parsed where its row lies, with no shuffle, and is accepted or refused whole.
+Each file is parsed within its own row, and is accepted or refused whole.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from courselake.functions import csv_text
 from courselake.operators.coercion import normalize_dates, null_missing
+from courselake.operators.skew import input_bytes
+from courselake.session import sql_settings
 
 
 def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,7 +21,7 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     the declared columns, in any order. Short records are accepted; long ones fail the file.
     """
     content, lines = F.col("content"), F.col("lines")
-    parsed = files.withColumns(
+    parsed = _on_all_cores(files).withColumns(
         {
             "checksum": F.md5(content),
             "lines": F.transform(csv_text.records(content), csv_text.fields),
@@ -60,3 +62,11 @@ def file_records(
         ),
     )
     return normalize_dates(null_missing(named, columns))
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """Deal out a table with too few splits to fill the cluster: parsing costs more than moving."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    has_few_splits = input_bytes(files) < cores * sql_settings(spark).filesMaxPartitionBytes()
+    return files.repartition(cores, "file_id") if has_few_splits else files

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courselake.operators.profiling import frequent_values
 from courselake.operators.running import last_before, max_before, sum_before, with_preceding
-from courselake.operators.skew import hot_keys, lookup
+from courselake.operators.skew import hot_keys, input_bytes, lookup
+from courselake.storage.scratch import materialize
 from tests.support import frame, physical_plan, rows_of
 
 ROWS = 3000
@@ -66,6 +67,22 @@ def test_lookup_spreads_hot_keys(cluster, skewed):
     assert largest_partition(lookup(skewed, table, ["key"], "left", spread_by=["id"])) < ROWS / 4
 
 
+def test_lookup_spreads_hot_keys_when_a_table_outgrows_its_estimate(spark, skewed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    compressible = session.range(0, 200, 1, 1).selectExpr("id AS key", "repeat('x', 30) AS label")
+    stored = materialize(compressible)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * input_bytes(stored))
+    rows = frame(session, skewed.schema.toDDL(), rows_of(skewed))
+    table = stored.groupBy("key").agg(F.max("label").alias("label"))
+
+    joined = lookup(rows, table, ["key"], "left", spread_by=["id"])
+
+    # Grouping by the same key afterwards is what tempts Spark to give up its broadcast.
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "label", "task")
+    assert max(row["count"] for row in per_task.count().collect()) < ROWS / 4
+
+
 @pytest.mark.parametrize("keys", [["key"], ["id"], []], ids=["hot", "no hot key", "unkeyed"])
 def test_running_aggregates_equal_a_window(skewed, keys):
     value = F.col("value")
