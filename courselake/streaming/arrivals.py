@@ -1,40 +1,36 @@
 """Keep the first row of each key across all batches of a stream.
 
-``dropDuplicates`` keeps an arbitrary row within a batch. So it is used only to announce the keys
-that have never been seen, which also limits its state to the keys. The batch then picks the first
-row of each announced key. Batches must arrive in the order that defines "first".
+``dropDuplicates`` would keep an arbitrary row of a batch, and send all copies of a key to one task.
+So the stream only counts each key's rows, which adds up in the map tasks and keeps the state small.
+A key is new in a batch that holds all of its rows so far. Batches must arrive in the order that
+defines "first".
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import stack
 
 
-def announce_new_keys(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, plus one announcement in the batch where each key first occurs."""
-    announcements = stream.select(key).dropDuplicates().withColumn("_announces", F.lit(True))
-    return stack([stream, announcements])
+def with_key_counts(stream: DataFrame, key: str) -> DataFrame:
+    """The stream's rows, plus one row per key of each batch with its count since the start."""
+    return stack([stream, stream.groupBy(key).agg(F.count("*").alias("_rows_so_far"))])
 
 
 def arrived_rows(batch: DataFrame) -> DataFrame:
-    """All rows of such a batch, without the announcements."""
-    return batch.where("_announces IS NULL").drop("_announces")
-
-
-def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows of such a batch that are the first ever of their key; null keys count as one.
-
-    An announcement sorts before its key's rows, so the wanted row is the one right after it.
-    """
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(F.desc_nulls_last("_announces"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    placed = batch.withColumns(
-        {"_place": F.row_number().over(so_far), "_is_new": F.max("_announces").over(so_far)}
+    """All rows of such a batch, without the counts."""
+    return batch.where("_rows_so_far IS NULL").drop("_rows_so_far")
+
+
+def first_arrivals(
+    batch: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """These columns of the batch's rows that are the first ever of their key, null keys as one."""
+    is_row = F.isnull("_rows_so_far")
+    per_key = batch.groupBy(key).agg(
+        F.min_by(F.struct(*columns), F.when(is_row, F.struct(*order))).alias("first"),
+        (F.count_if(is_row) == F.max("_rows_so_far")).alias("is_new"),
     )
-    return placed.where("_place = 2 AND _is_new").drop("_announces", "_place", "_is_new")
+    return per_key.where("is_new").select("first.*")

@@ -14,7 +14,7 @@ from courselake.operators.frames import concurrently, stack, together
 from courselake.operators.rules import is_kept, kept
 from courselake.storage.audit import append_audit
 from courselake.storage.warehouse import Transaction, Warehouse
-from courselake.streaming.arrivals import announce_new_keys, first_arrivals
+from courselake.streaming.arrivals import arrived_rows, first_arrivals, with_key_counts
 from courselake.streaming.runner import start_job
 
 
@@ -43,7 +43,7 @@ def stream_facts(
     ``parents`` are read in every batch, so they should be stored tables.
     """
     tagged = stack(
-        announce_new_keys(typed(rows, entity), entity.key).withColumn("_table", F.lit(entity.name))
+        with_key_counts(typed(rows, entity), entity.key).withColumn("_table", F.lit(entity.name))
         for entity, rows in streams.items()
     )
 
@@ -69,7 +69,7 @@ def _append(
 ) -> tuple[DataFrame, DataFrame]:
     """Append one table's new clean rows to silver; returns them and the rule hits."""
     rows = batch.where(F.col("_table") == entity.name)
-    rules = parents.rules(entity, probe=rows)
-    first = first_arrivals(rows, entity.key, ["row_no"]).selectExpr("row_no", *entity.columns)
+    rules = parents.rules(entity, probe=arrived_rows(rows))
+    first = first_arrivals(rows, entity.key, ["row_no"], ["row_no", *entity.columns])
     verdicts, _ = transaction.append_where(entity.silver_table, rules.judge(first), is_kept())
     return kept(verdicts).drop("row_no"), rules.audit(verdicts)

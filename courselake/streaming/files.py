@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courselake.plans.payment_files import BRONZE_FILE_LOG, append_records, log_files
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
-from courselake.streaming.arrivals import announce_new_keys, arrived_rows, first_arrivals
+from courselake.streaming.arrivals import arrived_rows, first_arrivals, with_key_counts
 from courselake.streaming.runner import start_job
 
 
@@ -21,13 +21,13 @@ def stream_file_ingest(
     """
     # A file that could not be read has no content to repeat, so it stands alone and fails.
     digest = F.coalesce(F.sha2("content", 256), F.col("file_id").cast("string"))
-    announced = announce_new_keys(files.withColumn("digest", digest), "digest")
-    return start_job(announced, warehouse, _load_new_contents, every)
+    counted = with_key_counts(files.withColumn("digest", digest), "digest")
+    return start_job(counted, warehouse, _load_new_contents, every)
 
 
 def _load_new_contents(transaction: Transaction, batch: DataFrame) -> None:
     files = arrived_rows(batch)
-    originals = first_arrivals(batch, "digest", ["arrived_at", "file_id"]).select("file_id")
+    originals = first_arrivals(batch, "digest", ["arrived_at", "file_id"], ["file_id"])
     with temporary(originals) as ids:
         append_records(transaction, files.join(ids, "file_id", "left_semi"))
         repeats = files.join(ids, "file_id", "left_anti").selectExpr(

@@ -40,7 +40,7 @@ def start_job(
                 apply_batch(transaction, rows)
                 transaction.marks[_LAST_BATCH] = batch_no
 
-    writer = stream.writeStream.foreachBatch(commit)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(warehouse.spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{warehouse.root}/_stream").start()

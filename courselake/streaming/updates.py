@@ -11,8 +11,10 @@ from courselake.functions.measures import percentage
 from courselake.operators.frames import together
 from courselake.operators.rules import kept
 from courselake.plans.upsert import VERSION, quarantine
+from courselake.sources.exports import UPDATES_SCHEMA
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
+from courselake.streaming.arrivals import arrived_rows, first_arrivals, with_key_counts
 from courselake.streaming.deltas import add_to_totals, rows_touched, winner_changes
 from courselake.streaming.runner import start_job
 
@@ -36,9 +38,9 @@ def stream_dropout_rate(
             initial = transaction.read(VERSIONS_TABLE).withColumn("weight", F.lit(1))
             _count_statuses(transaction, initial)
 
-    def apply_batch(transaction: Transaction, rows: DataFrame) -> None:
-        rules, key = silver.rules(ENROLLMENT, probe=rows), ["enrollment_id"]
-        with temporary(rules.judge(rows)) as verdicts:
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        rules, key = silver.rules(ENROLLMENT, probe=arrived_rows(batch)), ["enrollment_id"]
+        with temporary(rules.judge(_new_updates(batch))) as verdicts:
             valid = kept(verdicts)
             earlier = rows_touched(transaction.read(VERSIONS_TABLE), valid, key, ["update_id"])
             moves = winner_changes(earlier, valid, key, VERSION.names, ["course_id", "status"])
@@ -49,7 +51,7 @@ def stream_dropout_rate(
                 lambda: quarantine(transaction, rules, verdicts),
             )
 
-    return start_job(_each_once(updates), warehouse, apply_batch, every)
+    return start_job(_counted(updates), warehouse, apply_batch, every)
 
 
 def stream_rejection_rate(
@@ -57,10 +59,10 @@ def stream_rejection_rate(
 ) -> StreamingQuery:
     """Keep the share of invalid updates for every sliding week, by the day of their change."""
 
-    def apply_batch(transaction: Transaction, rows: DataFrame) -> None:
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         days = (
-            parents.rules(ENROLLMENT, probe=rows)
-            .judge(rows)
+            parents.rules(ENROLLMENT, probe=arrived_rows(batch))
+            .judge(_new_updates(batch))
             .groupBy(F.col("changed_at").cast("date").alias("day"))
             .agg(F.count("*").alias("updates"), F.count("reason").alias("rejected"))
         )
@@ -68,11 +70,15 @@ def stream_rejection_rate(
         windows = aged.selectExpr("date_sub(day, age) AS window_start", "updates", "rejected")
         add_to_totals(transaction, REJECTION_TABLE, windows, ["window_start"], _with_rejection_rate)
 
-    return start_job(_each_once(updates.dropna(subset="changed_at")), warehouse, apply_batch, every)
+    return start_job(_counted(updates.dropna(subset="changed_at")), warehouse, apply_batch, every)
 
 
-def _each_once(updates: DataFrame) -> DataFrame:
-    return typed_updates(updates).dropDuplicates(["update_id"])
+def _counted(updates: DataFrame) -> DataFrame:
+    return with_key_counts(typed_updates(updates), "update_id")
+
+
+def _new_updates(batch: DataFrame) -> DataFrame:
+    return first_arrivals(batch, "update_id", ["update_id"], [*UPDATES_SCHEMA.names, "row_no"])
 
 
 def _count_statuses(transaction: Transaction, moves: DataFrame) -> None:

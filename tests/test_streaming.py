@@ -8,6 +8,7 @@ from courselake.entities import ASSESSMENT, ENROLLMENT, PAYMENTS
 from courselake.plans.payment_files import BRONZE_FILE_LOG, RECORDS_TABLE
 from courselake.plans.upsert import QUARANTINE_TABLE
 from courselake.sources.exports import FILES_SCHEMA, UPDATES_SCHEMA
+from courselake.sources.streams import enrollment_update_stream, payment_file_stream, raw_stream
 from courselake.storage.audit import AUDIT_TABLE
 from courselake.storage.files import FileSystem
 from courselake.streaming import deltas, followers, updates
@@ -18,12 +19,12 @@ from tests.support import frame, raw_table, rows_of, silver_of
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Add rows to a named inbox, and return the stream of that inbox."""
+def deliver(tmp_path):
+    """Add rows to a named inbox, and return its path."""
 
     def add(name, rows):
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
-        return spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))
+        return str(tmp_path / name)
 
     return add
 
@@ -34,10 +35,10 @@ def run_facts(spark, warehouse, deliver):
     parents, first_row_nos = silver_of(spark, CLEAN), iter(range(1, 10_000, 100))
 
     def run(batch, *following):
-        streams = {
-            entity: deliver(entity.name, raw_table(spark, entity, rows, next(first_row_nos)))
-            for entity, rows in batch.items()
-        }
+        streams = {}
+        for entity, rows in batch.items():
+            inbox = deliver(entity.name, raw_table(spark, entity, rows, next(first_row_nos)))
+            streams[entity] = raw_stream(spark, inbox, entity)
         stream_facts(streams, parents, warehouse, *following).awaitTermination()
 
     return run
@@ -124,7 +125,8 @@ def test_a_payment_covers_thirty_days_whichever_side_comes_first(warehouse, run_
 
 def test_updates_move_enrollments_between_courses_and_statuses(spark, warehouse, deliver):
     for batch in (UPDATES[3:], UPDATES):
-        stream = deliver("updates", frame(spark, UPDATES_SCHEMA.toDDL(), batch))
+        inbox = deliver("updates", frame(spark, UPDATES_SCHEMA.toDDL(), batch))
+        stream = enrollment_update_stream(spark, inbox)
         updates.stream_dropout_rate(stream, silver_of(spark, CLEAN), warehouse).awaitTermination()
     assert rows_of(warehouse.read(updates.DROPOUT_TABLE)) == [
         (10, 1, 1, 0, 0.0),
@@ -136,7 +138,8 @@ def test_updates_move_enrollments_between_courses_and_statuses(spark, warehouse,
 
 def test_each_dated_update_counts_once_in_seven_windows(spark, warehouse, deliver):
     for batch in (UPDATES[3:], UPDATES):
-        stream = deliver("updates", frame(spark, UPDATES_SCHEMA.toDDL(), batch))
+        inbox = deliver("updates", frame(spark, UPDATES_SCHEMA.toDDL(), batch))
+        stream = enrollment_update_stream(spark, inbox)
         updates.stream_rejection_rate(stream, silver_of(spark, CLEAN), warehouse).awaitTermination()
     windows = rows_of(warehouse.read(updates.REJECTION_TABLE))
     assert (windows[0][0], windows[-1][0]) == (date(2025, 12, 27), date(2026, 1, 9))
@@ -148,8 +151,8 @@ def test_files_with_known_content_are_skipped(spark, warehouse, deliver):
     batches = [(9, 1, one), (3, 2, one), (4, 2, None)], [(1, 3, one), (6, 4, two), (5, 4, two)]
     for batch in batches:
         rows = [(file_id, "a.csv", datetime(2026, 1, day), text) for file_id, day, text in batch]
-        stream = deliver("files", frame(spark, FILES_SCHEMA.toDDL(), rows))
-        stream_file_ingest(stream, warehouse).awaitTermination()
+        inbox = deliver("files", frame(spark, FILES_SCHEMA.toDDL(), rows))
+        stream_file_ingest(payment_file_stream(spark, inbox), warehouse).awaitTermination()
     assert rows_of(warehouse.read(RECORDS_TABLE), "file_id", "payment_id") == [(5, "2"), (9, "1")]
     statuses = dict(rows_of(warehouse.read(BRONZE_FILE_LOG), "file_id", "status"))
     skipped = dict.fromkeys([1, 3, 6], "skipped")
