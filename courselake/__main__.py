@@ -83,7 +83,7 @@ _PUBLISHING_JOBS = (etl, gold, report)
 _INPUTS = {
     etl: "folder with students.csv and the other four exports",
     bronze: "folder with students.csv and the other four exports",
-    report: "local file with a Spark SQL query over silver_students and so on",
+    report: "local file with a Spark SQL query over silver.students and so on",
     increment: "Parquet table of files: file_id, file_name, arrived_at and content",
     merge: "Parquet table of enrollment rows as text, with update_id and changed_at",
     erase: "Parquet table with a numeric column student_id",

@@ -11,7 +11,7 @@ from courselake.operators.frames import stack
 from courselake.operators.skew import with_group_totals
 from courselake.storage.scratch import materialize, materialize_measured
 
-_STEPS_PER_JOB = 10
+_STEPS_PER_JOB = 8
 # The extra node keeps half of its score, which stops scores from swinging back and forth.
 _STAY = 0.5
 

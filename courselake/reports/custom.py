@@ -1,5 +1,7 @@
 """Reports that a user writes as SQL text."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from courselake.cleaning.tables import Silver
@@ -9,25 +11,28 @@ from courselake.reports import Report
 REVENUE_PER_CITY = """
 WITH per_student AS (
     SELECT p.student_id, c.category, sum(p.amount) AS revenue
-    FROM silver_payments p JOIN silver_courses c USING (course_id)
+    FROM silver.payments p JOIN silver.courses c USING (course_id)
     GROUP BY p.student_id, c.category
 )
 SELECT s.city, category, count(*) AS paying_students, CAST(sum(revenue) AS double) AS total_revenue
-FROM per_student JOIN silver_students s USING (student_id)
+FROM per_student JOIN silver.students s USING (student_id)
 GROUP BY s.city, category
 """
+_TABLE_NAME = re.compile(rf"\bsilver[._]({'|'.join(each.name for each in ENTITIES)})\b", re.I)
 
 
 def sql_report(statement: str) -> Report:
-    """Make a report from a Spark SQL query over ``silver_students``, ``silver_courses`` and so on.
+    """Make a report from a Spark SQL query over ``silver.students``, ``silver.courses`` and so on.
 
-    The tables are bound to this statement alone, so the session's views are left as they are.
-    The statement runs as a subquery, which refuses commands such as ``DROP TABLE``.
+    The tables are bound to this statement alone, as ``silver_students`` and so on; the dotted names
+    are rewritten to those wherever they occur. The statement runs as a subquery, which refuses
+    commands such as ``DROP TABLE``.
     """
-    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = _TABLE_NAME.sub(r"silver_\1", statement.strip().removesuffix(";"))
+    query = query.replace("{", "{{").replace("}", "}}")
     used = tables_read_by(statement)
     if not used:
-        raise ValueError("A report must read at least one silver table, such as silver_payments")
+        raise ValueError("A report must read at least one silver table, such as silver.payments")
 
     def report(silver: Silver) -> DataFrame:
         tables = {entity.name: silver.table(entity) for entity in used}
@@ -40,4 +45,5 @@ def sql_report(statement: str) -> Report:
 
 def tables_read_by(statement: str) -> list[Entity]:
     """The silver tables whose names occur in a statement."""
-    return [entity for entity in ENTITIES if f"silver_{entity.name}" in statement.lower()]
+    named = _TABLE_NAME.findall(statement.lower())
+    return [entity for entity in ENTITIES if entity.name in named]

@@ -1,6 +1,5 @@
 """Every query that SQL can state returns the rows of its DuckDB statement."""
 
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -18,10 +17,72 @@ from courselake.sources.database import Database
 from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = [
-    getattr(module, statement.stem)
-    for module in (cleaning, orders, reports, sources, plans, quality, analytics, models)
-    for statement in sorted(Path(module.__file__).parent.glob("sql/*.sql"))
-    if hasattr(module, statement.stem) and statement.stem != "audit_append"
+    cleaning.audit_rejections,
+    cleaning.coerce_numeric,
+    cleaning.dedup_keep_first,
+    cleaning.normalize_date_columns,
+    cleaning.rejection_summary,
+    cleaning.repair_text,
+    cleaning.silver_assessment,
+    cleaning.silver_courses,
+    cleaning.silver_enrollment,
+    cleaning.silver_payments,
+    cleaning.silver_students,
+    orders.custom_rule_set,
+    reports.course_assessment_summary,
+    reports.course_payments_summary,
+    reports.dropout_rate_per_course,
+    reports.monthly_revenue_summary,
+    reports.pass_fail_rate,
+    reports.payment_method_distribution,
+    reports.revenue_per_course,
+    reports.student_engagement,
+    reports.student_overview,
+    reports.students_with_active_courses,
+    reports.students_with_courses_not_attempted,
+    reports.students_with_no_payments,
+    reports.top_students_by_score,
+    reports.top_students_by_spending,
+    reports.total_spending_per_student,
+    sources.file_manifest,
+    plans.audit_replay,
+    plans.build_gold,
+    plans.build_silver,
+    plans.constraint_report,
+    plans.csv_ingest,
+    plans.custom_sql_report,
+    plans.enrollment_upsert,
+    plans.erase_students,
+    plans.full_refresh,
+    plans.incremental_payment_load,
+    plans.incremental_revenue_refresh,
+    quality.approx_hot_keys,
+    quality.attempts_without_enrollment,
+    quality.double_charges,
+    quality.duplicate_account_groups,
+    quality.duplicate_key_conflicts,
+    quality.late_arrivals,
+    quality.near_duplicate_students,
+    quality.orphan_causes,
+    quality.raw_column_profile,
+    quality.revenue_reconciliation,
+    quality.rule_impact,
+    quality.student_snapshot_diff,
+    quality.unreadable_values,
+    analytics.attempts_until_pass,
+    analytics.cohort_retention,
+    analytics.course_bundles,
+    analytics.course_leaderboard,
+    analytics.enrollment_funnel,
+    analytics.enrollment_status_history,
+    analytics.instructor_scorecard,
+    analytics.outstanding_balances,
+    analytics.payment_attribution,
+    analytics.revenue_cube,
+    analytics.rolling_course_revenue,
+    analytics.student_spending_rank,
+    analytics.student_summary,
+    models.payment_anomaly_scores,
 ]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 

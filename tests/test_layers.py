@@ -142,7 +142,7 @@ def test_the_jobs_run_one_by_one_from_the_command_line(spark, warehouse, tmp_pat
         return str(tmp_path / name)
 
     delivery = (1, "a.csv", datetime(2026, 1, 1), f"{PAYMENTS_HEADER}\n400,3,10,75,,Cash")
-    (tmp_path / "payers.sql").write_text("SELECT DISTINCT student_id FROM silver_payments")
+    (tmp_path / "payers.sql").write_text("SELECT DISTINCT student_id FROM silver.payments")
 
     assert run("bronze", deliver(tmp_path / "in", CLEAN)) == 0
     run("silver")
