@@ -7,7 +7,6 @@ vectors stay in DataFrames; each step is one job and brings back four numbers.
 """
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from courselake.entities import STUDENT_AND_COURSE
 from courselake.operators.frames import stack
 from courselake.operators.skew import lookup
-from courselake.storage.scratch import cached, materialize, materialize_measured
+from courselake.storage.scratch import cached, materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -28,9 +27,13 @@ class Effects:
 
 
 def fit_effects(
-    attempts: DataFrame, penalty: float, tolerance: float = 1e-5, max_steps: int | None = None
+    attempts: DataFrame, penalty: float, tolerance: float = 1e-5, relative_tolerance: float = 0.0
 ) -> Effects:
-    """Minimise the squared errors of ``score`` plus ``penalty`` times the squared effects."""
+    """Minimise the squared errors of ``score`` plus ``penalty`` times the squared effects.
+
+    The solver stops once its residual is below ``tolerance``, or below ``relative_tolerance``
+    times the residual that it started with.
+    """
     pairs, measured = materialize_measured(
         attempts.groupBy(*STUDENT_AND_COURSE).agg(
             F.count("*").alias("n"), F.sum(F.col("score").cast("double")).alias("points")
@@ -46,7 +49,7 @@ def fit_effects(
         }
     )
     with cached(pairs):
-        courses = _solve_courses(pairs, penalty, tolerance, max_steps)
+        courses = _solve_courses(pairs, penalty, tolerance, relative_tolerance)
         students = materialize(
             _with_course(pairs, courses, "effect")
             .groupBy("student_id")
@@ -76,11 +79,11 @@ def ability_and_difficulty(assessment: DataFrame, penalty: float = 5.0) -> DataF
 
 
 def _solve_courses(
-    pairs: DataFrame, penalty: float, tolerance: float, max_steps: int | None
+    pairs: DataFrame, penalty: float, tolerance: float, relative_tolerance: float
 ) -> DataFrame:
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     scale = F.col("scale")
-    state = materialize(
+    state = stored = materialize(
         pairs.withColumn("residual", _net_of_students(F.col("excess")))
         .groupBy("course_id")
         .agg(
@@ -90,29 +93,32 @@ def _solve_courses(
         )
         .withColumns({"effect": F.lit(0.0), "direction": residual / scale})
     )
-    for _ in count() if max_steps is None else range(max_steps):
-        state, sums = materialize_measured(
+    target = None
+    while True:
+        superseded = stored
+        stored, sums = materialize_measured(
             _with_product(state, pairs, penalty),
             error=F.sum(residual * residual / scale),
             curvature=F.sum(direction * product),
             cross=F.sum(residual * product / scale),
             spread=F.sum(product * product / scale),
         )
+        release(superseded)
         if not sums["error"]:
-            break
+            return stored
+        target = target or max(tolerance**2, relative_tolerance**2 * sums["error"])
         step = sums["error"] / sums["curvature"]
         next_error = sums["error"] - 2 * step * sums["cross"] + step**2 * sums["spread"]
         next_residual = residual - step * product
-        state = state.withColumns(
+        state = stored.withColumns(
             {
                 "effect": F.col("effect") + step * direction,
                 "residual": next_residual,
                 "direction": next_residual / scale + next_error / sums["error"] * direction,
             }
         ).drop("product")
-        if next_error <= tolerance**2:
-            break
-    return state
+        if next_error <= target:
+            return state
 
 
 def _with_product(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:

@@ -10,13 +10,14 @@ from courselake.operators.skew import lookup
 from courselake.storage.scratch import materialize_measured
 
 _PENALTY = 2.0
-# Further steps move the predictions far less than scores vary by chance.
-_SOLVER_STEPS = 2
 _SCORE_WITHOUT_TRAINING = 50.0
 
 
-def predict_scores(assessment: DataFrame) -> Evaluated:
-    """Predict each held-out attempt's score; an unseen student or course counts as average."""
+def predict_scores(assessment: DataFrame, tolerance: float = 0.01) -> Evaluated:
+    """Predict each held-out attempt's score; an unseen student or course counts as average.
+
+    The fit runs until its residual has fallen to ``tolerance`` times what it started with.
+    """
     held_out = is_held_out("assessment_id")
     score, practice = F.col("score").cast("double"), F.log("attempt_no")
     known = F.when(~held_out, score)
@@ -28,7 +29,7 @@ def predict_scores(assessment: DataFrame) -> Evaluated:
     )
     expected = trend["mean"] + trend["gain"] * (practice - trend["usual_practice"])
     training = attempts.where(~held_out).withColumn("score", score - expected)
-    fit = fit_effects(training, _PENALTY, max_steps=_SOLVER_STEPS)
+    fit = fit_effects(training, _PENALTY, relative_tolerance=tolerance)
 
     rows = attempts.where(held_out)
     for kind, effects in (("student", fit.students), ("course", fit.courses)):

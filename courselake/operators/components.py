@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.skew import lookup
-from courselake.storage.scratch import materialize, materialize_measured
+from courselake.storage.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         leaders = materialize(_leaders(edges, len(passes)))
         passes.append(leaders)
+        superseded = edges
         edges, remaining = _stored_without_loops(_renamed(edges, leaders))
+        release(superseded)
 
     labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         later = labels.toDF("leader", "final")
-        labels = lookup(leaders, later, ["leader"], "left", spread_by=["node"]).selectExpr(
-            "node", "coalesce(final, leader) AS leader"
-        )
+        followed = lookup(leaders, later, ["leader"], "left", spread_by=["node"])
+        superseded = labels
+        labels = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+        release(superseded, leaders)
     return labels.toDF("node", "component")
 
 

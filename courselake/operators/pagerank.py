@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import stack
 from courselake.operators.skew import with_group_totals
-from courselake.storage.scratch import materialize, materialize_measured
+from courselake.storage.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_JOB = 8
 # The extra node keeps half of its score, which stops scores from swinging back and forth.
@@ -25,11 +25,12 @@ def pagerank(
     """
     nodes, measured = materialize_measured(nodes, count=F.count("*"))
     even_share = 1 / max(measured["count"], 1)
-    moves = materialize(_moves(nodes, materialize(edges), damping, even_share))
+    edges = materialize(edges)
+    moves = materialize(_moves(nodes, edges, damping, even_share))
 
     scores = nodes.withColumn("score", F.lit(even_share))
     while True:
-        advanced = scores
+        advanced = superseded = scores
         for _ in range(_STEPS_PER_JOB):
             advanced = (
                 advanced.join(moves, F.expr("node <=> source"))
@@ -46,7 +47,9 @@ def pagerank(
             moved=F.expr("sum(abs(zeroifnull(score) - zeroifnull(previous)))"),
             on_nodes=F.expr("sum(if(node IS NULL, 0, score))"),
         )
+        release(superseded)
         if (measured["moved"] or 0) < tolerance:
+            release(nodes, edges, moves)
             share = F.col("score") / measured["on_nodes"]
             return scores.where("node IS NOT NULL").select("node", share.alias("score"))
 

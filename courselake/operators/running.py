@@ -64,7 +64,7 @@ def with_preceding(
     ``order`` is ascending with nulls first and must leave no ties in a group. The rows are read
     several times, so materialize them first if they are costly to derive.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if keys else {0: max(rows.count(), 1)}
     if not hot:
         local = _within(rows, keys, order, aggregates)
         return _combined(local, aggregates, lambda _: F.lit(None))

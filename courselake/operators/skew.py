@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from courselake.session import sql_settings
 
-# Also the bound on what is collected here: no more keys can each hold a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-_SAMPLE_BYTES = 2**19
+_SAMPLE_BYTES_PER_PARTITION = 2**16
+_MIN_SAMPLE_ROWS_PER_PARTITION = 16
+_SAMPLE_GROWTH = 32
 _UNKNOWN_BYTES = 2**62
 # How much larger than their compressed files rows may well be in memory.
 _EXPANSION = 10
@@ -42,15 +42,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """Estimated row counts, by ``key_hash``, of the keys that outweigh a shuffle partition.
 
     They are found on a sample, which decides only how work is spread and never changes a result.
+    The sample grows with the number of partitions, which also bounds the number of hot keys. It is
+    drawn again if the frame has far fewer rows than the size of its input suggests.
     """
-    size = input_bytes(rows)
-    fraction = _SAMPLE_BYTES / size if _SAMPLE_BYTES < size < math.inf else 1.0
-    slots = min(shuffle_partitions(rows), MAX_HOT_KEYS)
-    sample = rows.select(key_hash(keys).alias("key")).sample(fraction, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    heaviest = dict(counts.take(slots + 1))
-    sampled = heaviest.pop(None, 0)
-    return {key: count / fraction for key, count in heaviest.items() if count * slots >= sampled}
+    partitions, size = shuffle_partitions(rows), input_bytes(rows)
+    budget = _SAMPLE_BYTES_PER_PARTITION * partitions
+    fraction = budget / size if budget < size < math.inf else 1.0
+    hashes = rows.select(key_hash(keys).alias("key"))
+    while True:
+        counts = hashes.sample(fraction, seed=0).rollup("key").count()
+        ranked = counts.orderBy(F.desc("count"), F.asc_nulls_first("key"))
+        heaviest = dict(ranked.take(partitions + 1))
+        sampled = heaviest.pop(None, 0)
+        if fraction == 1 or sampled >= _MIN_SAMPLE_ROWS_PER_PARTITION * partitions:
+            return {key: n / fraction for key, n in heaviest.items() if n * partitions >= sampled}
+        fraction = min(1.0, fraction * _SAMPLE_GROWTH)
 
 
 def lookup(

@@ -40,6 +40,10 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made itself."""
+        self._fs.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new, uniquely named folder under ``parent`` and remove it after the block."""
@@ -49,4 +53,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)

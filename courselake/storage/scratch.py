@@ -6,11 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from courselake.storage.files import FileSystem
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -36,7 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and gives Spark their true size when it next chooses a join.
     """
-    return _through_folder(rows, new_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    folder = new_folder(rows.sparkSession, "rows")
+    stored = _through_folder(rows, folder, rows.sparkSession)
+    _MATERIALIZED[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -46,6 +52,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the folders that :func:`materialize` made for these frames; ignore other frames.
+
+    Nothing that is still to be computed may depend on them.
+    """
+    for frame in frames:
+        if folder := _MATERIALIZED.pop(frame, None):
+            FileSystem(frame.sparkSession, folder).remove(folder)
+
+
 @contextmanager
 def temporary(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Materialize the rows for the length of the block, read back through ``spark`` if given."""

@@ -52,6 +52,20 @@ def test_only_heavy_keys_are_hot(skewed):
     assert hot_keys(skewed.limit(0), ["key"]) == {}
 
 
+def test_the_threshold_for_hot_keys_follows_the_number_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    rows = session.range(0, 20_000, 1, 2).selectExpr("if(id < 10, -1, id) AS key")
+    assert list(hot_keys(rows, ["key"]).values()) == [10]
+
+
+def test_an_empty_first_sample_changes_no_plan(skewed, monkeypatch):
+    monkeypatch.setattr("courselake.operators.skew._SAMPLE_BYTES_PER_PARTITION", 0.01)
+    assert len(hot_keys(skewed, ["key"])) == 2
+    unkeyed = with_preceding(skewed, [], ["id"], total=sum_before(F.col("value")))
+    assert "SinglePartition" not in physical_plan(unkeyed)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("key_type", ["long", "int"])
 def test_lookup_equals_a_join(cluster, skewed, how, key_type):
