@@ -60,8 +60,8 @@ def is_number(kind: Column) -> Column:
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of one entity have in common; for a phone, its last ten digits."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    """What all spellings of one entity have in common; for a phone, its national digits."""
+    digits = F.regexp_replace(mention, r"^\+\d{1,3}(?!\d)|\D", "")
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(is_number(kind), digits)
