@@ -50,7 +50,7 @@ class Recipe:
             raise ValueError("A weight's path must name a node of the tree")
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataFrame:
     """The mixture: a row for each use of a document, with its ``epoch`` (from 0) added.
 
     Each leaf gives the shortest prefix of its epochs that reaches its budget, so it overshoots by
@@ -73,18 +73,18 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     return used.select("row.*", F.explode(epochs).alias("epoch"))
 
 
-def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
+def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataFrame:
     """What :func:`mix` aims at: each leaf's ``path``, the ``tokens`` it has and its ``budget``."""
     return _leaf_budgets(_weighed(docs, recipe, tokens), recipe)
 
 
-def _weighed(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
+def _weighed(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataFrame:
     return docs.select(
         F.struct(*(docs[f"`{name}`"] for name in docs.drop("epoch").columns)).alias("row"),
         F.array(*(F.col(level).cast("string") for level in recipe.levels)).alias("path"),
         "doc_id",
         # Unlike a filter on it, this computes a costly count only once.
-        F.explode(F.filter(F.array(tokens.cast("long")), lambda count: count > 0)).alias("tokens"),
+        F.explode(F.filter(F.array(tokens).cast("array<long>"), lambda count: count > 0)).alias("tokens"),
     )
 
 
