@@ -22,6 +22,18 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size of this file, or of each file in this folder that Spark would read."""
+        if self._fs.getFileStatus(self._path(path)).isFile():
+            return {path: self._fs.getFileStatus(self._path(path)).getLen()}
+        entries = [entry for entry in self._fs.listStatus(self._path(path)) if entry.isFile()]
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {f"{path}/{name}": sizes[name] for name in sorted(sizes) if name[0] not in "_."}
+
+    def qualified(self, path: str) -> str:
+        """The path in a form that means the same in every working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

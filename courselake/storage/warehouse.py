@@ -1,7 +1,7 @@
 """Named Parquet tables that change together or not at all.
 
 Plain Parquet has no transaction across tables. So every write goes to a new folder, and one small
-numbered file under ``_commits`` then lists the folders of each table. Readers follow the newest
+numbered file under ``_commits`` then lists the paths of each table. Readers follow the newest
 file. A job that stops before writing it has changed nothing and leaves nothing to clean up.
 
 A warehouse has one writer at a time: of two overlapping transactions, the later commit fails.
@@ -9,9 +9,10 @@ A warehouse has one writer at a time: of two overlapping transactions, the later
 
 from __future__ import annotations
 
+import hashlib
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courselake.operators.frames import empty_frame, require_columns
+from courselake.storage.catalog import publish_view, view_query
 from courselake.storage.files import FileSystem
 from courselake.storage.scratch import new_folder
 
@@ -42,14 +44,60 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
-    def folders(self, name: str) -> list[str]:
-        return [f"{self.warehouse.root}/{folder}" for folder in self._table(name)["folders"]]
-
-    def read(self, name: str) -> DataFrame:
-        schema, folders = self.schema(name), self.folders(name)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def notes(self, name: str) -> dict:
+        """Small values that a job keeps with a table; replacing or clearing it drops them."""
+        return self._table(name).setdefault("notes", {})
+
+    def paths(self, name: str) -> list[str]:
+        """The table's folders, or single files where the rest of a folder has been replaced."""
+        return [f"{self.warehouse.root}/{path}" for path in self._table(name)["folders"]]
+
+    def data_files(self, name: str) -> dict[str, int]:
+        """The size of each of the table's files."""
+        listings = map(self.warehouse.files.data_files, self.paths(name))
+        return {file: size for listing in listings for file, size in listing.items()}
+
+    def files_named(self, name: str, file_names: Iterable[str]) -> list[str]:
+        """The table's files for these values of the ``file_name`` in :meth:`read_located`."""
+        wanted = set(file_names)
+        return [file for file in self.data_files(name) if file.rpartition("/")[2] in wanted]
+
+    def is_partitioned(self, name: str) -> bool:
+        return self.notes(name).get("is_partitioned", False)
+
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its folders and files."""
+        paths = self.paths(name) if paths is None else paths
+        if not paths:
+            return empty_frame(self.spark, self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+
+    def read_located(self, name: str) -> DataFrame:
+        """The rows of a table, each with its ``file_name``."""
+        located = "_metadata.file_name" if self.paths(name) else "string(NULL)"
+        return self.read(name).selectExpr("*", f"{located} AS file_name")
+
+    def read_partitions(self, name: str, values: Iterable[int]) -> DataFrame:
+        """The rows that :meth:`Transaction.replace_partitions` stored under these numbers."""
+        wanted = {f"part={value}" for value in values}
+        return self.read(name, [p for p in self.paths(name) if p.rpartition("/")[2] in wanted])
+
+    def version(self, name: str) -> str:
+        """A short text that changes whenever the table's data does."""
+        return _version(self._table(name)["folders"])
+
+    def appended_since(self, name: str, version: str) -> DataFrame | None:
+        """The rows added after that version; None if anything else has happened to the table."""
+        known = int(version.partition(":")[0])
+        if _version(self._table(name)["folders"][:known]) != version:
+            return None
+        return self.read(name, self.paths(name)[known:])
+
+    def view_query(self, name: str) -> str:
+        """SQL for the table's rows, without the bookkeeping columns that jobs have added."""
+        added = self.notes(name).get("added_columns", [])
+        columns = [column for column in self.schema(name) if column.name not in added]
+        return view_query(self.warehouse.location, self._table(name)["folders"], columns)
 
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)
@@ -71,18 +119,20 @@ class Transaction(Snapshot):
 
     def clear(self, name: str, schema: StructType) -> None:
         """Make the table empty, with this schema."""
-        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": []}
+        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": [], "notes": {}}
 
     def add_columns(self, name: str, columns: StructType) -> None:
         """Add those of the columns that the table lacks; its stored rows read them as null."""
         schema = self.schema(name)
         added = [field for field in columns if field.name not in schema.names]
         self._table(name)["schema"] = StructType([*schema, *added]).jsonValue()
+        self.notes(name).setdefault("added_columns", []).extend(field.name for field in added)
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make these rows, with their schema, the whole table. Returns their number."""
         folder, measured = self._write(name, rows)
-        self._tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder]}
+        self.clear(name, rows.schema)
+        self._table(name)["folders"].append(folder)
         return measured["rows"]
 
     def append(self, name: str, rows: DataFrame, **measures: Column) -> dict:
@@ -110,22 +160,37 @@ class Transaction(Snapshot):
             self._table(name)["folders"].append(f"{folder}/part=added")
         return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True), measured
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> int:
-        """Replace the rows of each value of ``column`` that occurs in ``rows``; keep the others.
+    def replace_partitions(
+        self, name: str, rows: DataFrame, by: Column, emptied: Iterable[int] = ()
+    ) -> int:
+        """Replace the rows of each value of ``by`` that occurs in ``rows``; keep the others.
 
-        All writes to the table must come through here, with the same column.
+        The partitions ``emptied`` lose their rows even if they get no new ones. All writes to the
+        table must come through here, with the same expression.
         """
-        labelled = self._conformed(name, rows).withColumn("part", F.col(column))
+        labelled = self._conformed(name, rows).withColumn("part", by)
         folder, measured = self._write(name, labelled.hint("rebalance", "part"), "part")
         written = self.warehouse.files.subfolders(f"{self.warehouse.root}/{folder}")
+        replaced = {*written, *(f"part={value}" for value in emptied)}
         table = self._table(name)
-        kept = [old for old in table["folders"] if old.rpartition("/")[2] not in written]
+        kept = [old for old in table["folders"] if old.rpartition("/")[2] not in replaced]
         table["folders"] = kept + [f"{folder}/{part}" for part in written]
+        self.notes(name)["is_partitioned"] = True
         return measured["rows"]
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered into well-sized files."""
-        self.replace(name, self.read(name).hint("rebalance"))
+    def replace_files(self, name: str, files: Iterable[str], rows: DataFrame) -> int:
+        """Put these rows in the place of some of the table's files; keep the other files."""
+        if self.is_partitioned(name):
+            raise ValueError(f"{name} can only be replaced in whole partitions")
+        replaced = set(files)
+        affected = {file.rpartition("/")[0] for file in replaced}
+        kept = []
+        for path in self.paths(name):
+            kept += self.warehouse.files.data_files(path) if path in affected else [path]
+        self._table(name)["folders"] = [
+            path.removeprefix(f"{self.warehouse.root}/") for path in kept if path not in replaced
+        ]
+        return self.append(name, rows)["rows"]
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self.schema(name)
@@ -146,12 +211,20 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder, named ``layer.table``."""
+    """The tables under one root folder, named ``layer.table``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``in_catalog``, every commit also brings views of those names up to date, so that any
+    session that shares Spark's catalog can query the tables in SQL. One catalog has room for the
+    names of one warehouse.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, in_catalog: bool = False) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self.location = self.files.qualified(self.root)
+        self.in_catalog = in_catalog
+        self._views: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -174,23 +247,35 @@ class Warehouse:
         yield transaction
         if transaction.to_json() != unchanged:
             self.files.create_text(self._commit_path(version + 1), transaction.to_json())
+        if self.in_catalog:
+            self.publish_names()
+
+    def publish_names(self) -> None:
+        """Point each table's name in the catalog at its latest rows, creating what is missing."""
+        snapshot = self.snapshot()
+        for name in snapshot.names():
+            query = snapshot.view_query(name)
+            if self._views.get(name) != query:
+                publish_view(self.spark, self.location, name, query)
+                self._views[name] = query
 
-    def retired_folders(self) -> list[str]:
-        """Folders of replaced rows and of stopped runs, for a retention job to delete.
+    def retired_paths(self) -> list[str]:
+        """Folders and files of replaced rows and of stopped runs, for a retention job to delete.
 
         Ask while no job is writing: the folders of an open transaction are listed too.
         """
         snapshot = self.snapshot()
         retired = []
         for name in snapshot.names():
-            live = set(snapshot.folders(name))
-            partly_live = {folder.rpartition("/")[0] for folder in live}
-            pending = [f"{self.root}/{name.replace('.', '/')}"]
+            live = set(snapshot.paths(name))
+            partly_live = {path.rsplit("/", up)[0] for path in live for up in (1, 2)}
+            top = f"{self.root}/{name.replace('.', '/')}"
+            pending = [top] if self.files.exists(top) else []
             while pending:
                 parent = pending.pop()
-                children = self.files.subfolders(parent) if self.files.exists(parent) else []
-                for folder in {f"{parent}/{child}" for child in children} - live:
-                    (pending if folder in partly_live else retired).append(folder)
+                children = {f"{parent}/{child}" for child in self.files.subfolders(parent)}
+                for path in children.union(self.files.data_files(parent)) - live:
+                    (pending if path in partly_live else retired).append(path)
         return sorted(retired)
 
     def _commit_path(self, version: int) -> str:
@@ -211,3 +296,7 @@ class Warehouse:
         if version == 0:
             return {"tables": {}, "marks": {}}
         return json.loads(self.files.read_text(self._commit_path(version)))
+
+
+def _version(paths: Sequence[str]) -> str:
+    return f"{len(paths)}:{hashlib.sha256(json.dumps(paths).encode()).hexdigest()[:32]}"

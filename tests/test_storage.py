@@ -4,11 +4,13 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courselake.sources.database import Database
 from courselake.storage.audit import AUDIT_TABLE, append_audit
-from courselake.storage.scratch import shared_folder, temporary
+from courselake.storage.compaction import compact_tables
+from courselake.storage.scratch import materialize, release, shared_folder, temporary
 from courselake.storage.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -30,10 +32,10 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse):
         transaction.replace("layer.a", numbers(spark, 1))
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as transaction:
         transaction.replace("layer.a", numbers(spark, 2))
-        abandoned = transaction.folders("layer.a")
+        abandoned = transaction.paths("layer.a")
         raise ZeroDivisionError
     assert rows_of(warehouse.read("layer.a")) == [(1,)]
-    assert warehouse.retired_folders() == abandoned
+    assert warehouse.retired_paths() == abandoned
 
 
 def test_the_later_of_two_overlapping_commits_is_refused(warehouse):
@@ -61,9 +63,43 @@ def test_appends_follow_the_declared_columns(spark, warehouse):
             transaction.append("layer.a", numbers(spark, 3))
         with pytest.raises(ValueError, match="Not a table name"):
             transaction.replace("../elsewhere", numbers(spark, 3))
-        transaction.compact("layer.a")
+    compact_tables(warehouse)
     assert rows_of(warehouse.read("layer.a")) == [(1, None), (2, "x")]
-    assert len(warehouse.snapshot().folders("layer.a")) == 1
+    assert len(warehouse.snapshot().paths("layer.a")) == 1
+
+
+def test_compaction_merges_only_small_files_and_only_once(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.replace("layer.a", spark.range(0, 5000, 1, 1).toDF("n"))
+        (large,) = transaction.data_files("layer.a")
+        for _ in range(4):
+            transaction.append("layer.a", numbers(spark, 7).coalesce(1))
+    rows = rows_of(warehouse.read("layer.a"))
+
+    (done,) = compact_tables(warehouse, file_bytes=10_000)
+    compacted = warehouse.snapshot()
+    compact_tables(warehouse, file_bytes=10_000)
+
+    assert (done.files_before, done.files_after) == (5, 2)
+    assert large in compacted.data_files("layer.a") and rows_of(warehouse.read("layer.a")) == rows
+    assert warehouse.snapshot().to_json() == compacted.to_json()
+
+
+def test_names_in_the_catalog_follow_every_commit_for_other_sessions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a, b"), in_catalog=True)
+    reader = spark.newSession()
+    with warehouse.transaction() as transaction:
+        transaction.ensure({"named.a": StructType.fromDDL("n long")})
+    assert reader.table("named.a").dtypes == [("n", "bigint")] and reader.table("named.a").isEmpty()
+
+    with warehouse.transaction() as transaction:
+        transaction.append_where("named.a", numbers(spark, 1, 2), F.col("n") == 1)
+    assert rows_of(reader.sql("SELECT * FROM named.a")) == [(1,)]
+    with warehouse.transaction() as transaction:
+        transaction.add_columns("named.a", StructType.fromDDL("note string"))
+        transaction.append("named.a", frame(spark, "n long, note string", [(3, "x")]))
+        assert rows_of(reader.sql("SELECT * FROM named.a")) == [(1,)]
+    assert rows_of(reader.sql("SELECT * FROM named.a")) == [(1,), (3,)]
 
 
 def test_audit_ids_are_unique_and_each_run_has_one_timestamp(spark, warehouse):
@@ -84,6 +120,15 @@ def test_temporary_rows_are_removed_after_the_block(spark):
     assert not stored.parent.exists()
 
 
+def test_only_materialized_rows_can_be_released(spark, tmp_path):
+    numbers(spark, 1).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    own = materialize(given)
+    paths = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (given, own)]
+    release(given, own)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -113,7 +158,10 @@ def test_a_database_comes_from_the_settings_and_hides_its_password(spark):
     # A made-up address and password.
     session.conf.set("spark.courselake.jdbc.url", "jdbc:derby:memory:absent")
     session.conf.set("spark.courselake.jdbc.password", "not-a-secret")
+    session.conf.set("spark.courselake.jdbc.numPartitions", "40")
+    session.conf.set("spark.courselake.jdbc.quote", "`")
     database = Database.from_settings(session)
+    assert (database.connections, database.quote) == (40, "`")
     assert database.options == {"password": "not-a-secret"}
     assert "not-a-secret" not in repr(database)
     with pytest.raises(Exception, match="absent"):
