@@ -57,14 +57,22 @@ def sum_before(value: Column) -> Running:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    at_most: int | None = None,
+    **aggregates: Running,
 ) -> DataFrame:
     """Add a column per aggregate, taken over the rows before each row in its group.
 
     ``order`` is ascending with nulls first and must leave no ties in a group. The rows are read
-    several times, so materialize them first if they are costly to derive.
+    several times, so materialize them first if they are costly to derive. A caller who can prove
+    that there are ``at_most`` so many rows saves counting them, and the ranges too if they are few.
     """
-    hot = hot_keys(rows, keys) if keys else {0: max(rows.count(), 1)}
+    if at_most is not None and at_most <= _MIN_ROWS_PER_SORT_TASK:
+        hot = {}
+    else:
+        hot = hot_keys(rows, keys) if keys else {0: at_most or max(rows.count(), 1)}
     if not hot:
         local = _within(rows, keys, order, aggregates)
         return _combined(local, aggregates, lambda _: F.lit(None))

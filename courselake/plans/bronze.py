@@ -1,25 +1,26 @@
 """Load the five CSV exports into the bronze layer."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courselake.entities import ENTITIES, TEXT, Entity
 from courselake.operators.coercion import normalize_dates, null_missing
 from courselake.operators.constraints import Constraints, count_violations, enforce
-from courselake.operators.frames import concurrently, stack
-from courselake.sources.csv_files import CsvError, Part, inspect_parts, read_csv
+from courselake.operators.frames import concurrently, small_frame, stack
+from courselake.sources.csv_files import CsvError, format_errors, inspect_export, read_csv
 from courselake.storage.files import FileSystem
 from courselake.storage.scratch import materialize
 from courselake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+LOAD_LOG = "audit.bronze_loads"
 BRONZE_SCHEMAS = {entity.bronze_table: entity.raw_schema for entity in ENTITIES}
 # The longest texts, in characters, that a strict load accepts.
 MAX_LENGTHS = {"name": 100, "course_name": 100, "instructor": 100}
@@ -39,9 +40,11 @@ class Load:
     """What became of one table's export: ``loaded``, ``missing`` or ``failed``."""
 
     table_name: str
+    file_name: str
     status: str
-    row_count: int | None = None
-    parts: Sequence[Part] = ()
+    table_rows: int
+    file_rows: int | None = None
+    checksum: str | None = None
     error: str | None = None
 
 
@@ -49,11 +52,15 @@ def load_bronze(warehouse: Warehouse, input_dir: str) -> list[Load]:
     """Replace each bronze table by ``<table>.csv`` from the input folder.
 
     Every record is kept as text, in order, with missing values as null and dates in ISO form.
-    A missing or broken export is reported and leaves its table as it was.
+    A missing or broken export is reported and leaves its table as it was. What became of each
+    export is appended to ``LOAD_LOG`` in the same commit. Any other failure, such as a full disk,
+    is raised and changes no table.
     """
     with warehouse.transaction() as transaction:
         transaction.ensure(BRONZE_SCHEMAS)
-        return concurrently(warehouse.spark, partial(_load, transaction, input_dir), ENTITIES)
+        loads = concurrently(warehouse.spark, partial(_load, transaction, input_dir), ENTITIES)
+        _log_loads(transaction, loads)
+    return loads
 
 
 def load_bronze_strictly(warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -89,21 +96,38 @@ def bronze_contents(snapshot: Snapshot) -> DataFrame:
 
 def _load(transaction: Transaction, input_dir: str, entity: Entity) -> Load:
     spark, path = transaction.spark, f"{input_dir}/{entity.name}.csv"
+    table = entity.bronze_table
+
+    def not_loaded(status: str, **details: str) -> Load:
+        return Load(entity.name, path, status, transaction.read(table).count(), **details)
+
     if not FileSystem(spark, path).exists(path):
-        log.warning("%s is missing; %s stays as it is", path, entity.bronze_table)
-        return Load(entity.name, "missing")
-    parts: list[Part] = []
+        log.warning("%s is missing; %s stays as it is", path, table)
+        return not_loaded("missing")
+    export = inspect_export(spark, path)
+    log.info("%s has the MD5 checksum %s", path, export.checksum)
     try:
-        parts = inspect_parts(spark, path)
-        for part in parts:
-            log.info("%s has %d bytes and the MD5 checksum %s", part.path, part.size, part.checksum)
-        records = read_csv(spark, path, parts, entity.columns)
-        row_count = transaction.replace(entity.bronze_table, _as_bronze(records, entity))
-    except (CsvError, PySparkException, Py4JJavaError) as error:
-        log.error("%s failed; %s stays as it is: %s", path, entity.bronze_table, error)
-        return Load(entity.name, "failed", parts=parts, error=str(error))
-    log.info("Loaded %d rows into %s", row_count, entity.bronze_table)
-    return Load(entity.name, "loaded", row_count, parts)
+        with format_errors(export):
+            rows = transaction.replace(table, _as_bronze(read_csv(export, entity.columns), entity))
+    except CsvError as error:
+        log.error("%s failed; %s stays as it is: %s", path, table, error)
+        return not_loaded("failed", checksum=export.checksum, error=str(error))
+    log.info("Loaded %d rows into %s", rows, table)
+    return Load(entity.name, path, "loaded", rows, rows, export.checksum)
+
+
+def _log_loads(transaction: Transaction, loads: list[Load]) -> None:
+    load_no = transaction.marks["last_load_no"] = transaction.marks.get("last_load_no", 0) + 1
+    outcomes = small_frame(
+        transaction.spark,
+        [asdict(load) for load in loads],
+        "table_name string, file_name string, status string, file_rows long, table_rows long, "
+        "checksum string, error string",
+    )
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    entries = outcomes.select(F.lit(load_no).alias("load_no"), now.alias("loaded_at"), "*")
+    transaction.ensure({LOAD_LOG: entries.schema})
+    transaction.append(LOAD_LOG, entries.coalesce(1))
 
 
 def _as_bronze(records: DataFrame, entity: Entity) -> DataFrame:

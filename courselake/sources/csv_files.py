@@ -1,145 +1,256 @@
-"""CSV exports on a file system: one file, or a folder of parts whose names give their order."""
+"""CSV exports on a file system: one file, or a folder of parts whose names give their order.
+
+Files are read as lines, in blocks that Spark shares among its tasks, and in the one dialect of
+:mod:`courselake.functions.csv_text` whatever their size. A block cannot know whether it begins
+inside a quoted field. So a first pass works out, for both cases, how each block ends and how many
+records start in it. Chaining these few figures settles every block and finds any quote that never
+closes. The second pass can then parse all blocks at once and number the records without gaps.
+"""
 
 import hashlib
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from courselake.functions import csv_text
-from courselake.operators.frames import small_frame
+from courselake.operators.running import sum_before, with_preceding
 from courselake.operators.skew import input_bytes
 from courselake.session import sql_settings
+from courselake.sources.text_files import file_checksums, read_lines
+from courselake.storage.scratch import materialize_measured
 
-# The largest file that a task takes into memory whole.
-MAX_WHOLE_FILE_BYTES = 128 * 2**20
-# The bound on the list of parts, which is collected and broadcast.
-MAX_PARTS = 1_000_000
-# ``monotonically_increasing_id`` counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
+_BLOCK = ["file_hash", "block"]
+# About 100 MB. The figures of more blocks than this meet the lines in a shuffle.
+_MAX_BROADCAST_BLOCKS = 2_000_000
+_TOO_MANY_FIELDS = "has too many fields"
 
 
 class CsvError(Exception):
-    """An export that cannot be loaded."""
+    """An export whose content is not the CSV that it should be."""
 
 
-@dataclass(frozen=True, order=True)
-class Part:
-    """One file of an export. ``quotes_close`` is unknown for a file too large to hold whole."""
+@dataclass(frozen=True)
+class Export:
+    """What the first pass found.
 
-    path: str
-    size: int
-    checksum: str | None
-    quotes_close: bool | None
-
-
-def inspect_parts(spark: SparkSession, path: str) -> list[Part]:
-    """The files of an export in order, each with its MD5 checksum and a check for a cut-off end."""
-    files = spark.read.format("binaryFile").load(path)
-    if len(files.inputFiles()) > MAX_PARTS:
-        raise CsvError(f"{path} has more than {MAX_PARTS} parts")
-    uri, fits = F.col("_metadata.file_path"), F.col("length") <= MAX_WHOLE_FILE_BYTES
-    closed = csv_text.quotes_close(F.col("content").cast("string"))
-    parts = files.where(fits).select(uri, "length", F.md5("content"), closed)
-    if input_bytes(files) > MAX_WHOLE_FILE_BYTES:
-        large = files.where(~fits).select(uri, "length", _streamed_md5(uri), F.lit(None))
-        parts = parts.union(large)
-    return sorted(Part(*row) for row in parts.collect())
-
-
-def read_csv(
-    spark: SparkSession, path: str, parts: Sequence[Part], columns: Sequence[str]
-) -> DataFrame:
-    """The records of an export as text, bound by header name, with their order in ``row_no``.
-
-    Short records are padded with nulls, and a record with extra fields fails the job. All lines
-    must end alike, in LF or in CRLF. Large files are split among tasks unless they have line
-    breaks inside quotes; deliver such a table in parts.
+    ``checksum`` is the MD5 of a single file's bytes, or a digest of the parts' MD5s and their
+    order. ``problem`` says why the export cannot be read, if that is known by now.
     """
-    for part in parts:
-        if part.quotes_close is False:
-            raise CsvError(f"{part.path} ends inside a quoted field")
-    header, line_end = _header(spark, path)
-    if sorted(header) != sorted(columns):
-        raise CsvError(f"{path} has the header {header} instead of {list(columns)}")
-
-    split = _worth_splitting(spark, parts) and _every_line_is_a_record(spark, path)
-    records = spark.read.csv(
+
+    path: str
+    checksum: str
+    header: list[str]
+    problem: str | None
+    has_quoted_line_breaks: bool
+    lines: DataFrame
+    blocks: DataFrame
+
+
+def inspect_export(spark: SparkSession, path: str) -> Export:
+    """Checksum an export and find its records. Nothing is collected per file or block."""
+    block_bytes, most_blocks = _plan_blocks(spark, path)
+    lines = _lines(spark, path, block_bytes)
+    settled = _settled(_block_outcomes(lines)).join(file_checksums(spark, path), "file", "full")
+    before = sum_before(F.col("records"))
+    blocks, found = materialize_measured(
+        with_preceding(settled, [], ["file", "block"], most_blocks, before=before),
+        blocks=F.count("*"),
+        header=F.min("header"),
+        other_header=F.max("header"),
+        headless=F.expr("min(if(header IS NULL, file, NULL))"),
+        unclosed=F.expr("min(if(is_unclosed, file, NULL))"),
+        spanning=F.bool_or("opens_a_quote"),
+        checksum=F.expr(f"if(min(file) = max(file), min(checksum), {_ordered_digest()})"),
+    )
+
+    problem = None
+    if found["unclosed"]:
+        problem = f"{found['unclosed']} ends inside a quoted field"
+    elif found["headless"] or not found["blocks"]:
+        problem = f"{found['headless'] or path} has no header"
+    elif found["header"] != found["other_header"]:
+        problem = f"The parts of {path} differ in their headers"
+    blocks = blocks.select(*_BLOCK, "starts_inside", "headers", "before")
+    return Export(
         path,
-        schema=StructType([StructField(name, StringType()) for name in [*header, "_malformed"]]),
-        header=True,
-        enforceSchema=False,
-        multiLine=not split,
-        # Left to detect the line end, Spark would also rewrite it inside quoted fields.
-        lineSep=None if split else line_end,
-        escape='"',
-        columnNameOfCorruptRecord="_malformed",
+        found["checksum"] if found["blocks"] else hashlib.md5().hexdigest(),
+        list(found["header"] or ()),
+        problem,
+        bool(found["spanning"]),
+        lines,
+        F.broadcast(blocks) if found["blocks"] <= _MAX_BROADCAST_BLOCKS else blocks,
     )
-    malformed = F.get(csv_text.records(F.col("_malformed")), 0)
-    too_long = F.array_size(csv_text.fields(malformed)) > len(columns)
-    error = F.concat(F.col("_metadata.file_path"), F.lit(" has a record with too many fields"))
-    position = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-    in_task = F.when(too_long, F.raise_error(error)).otherwise(position)
-    return _numbered(records.withColumn("_in_task", in_task), parts).select("row_no", *columns)
 
 
-def _streamed_md5(uri: Column) -> Column:
-    """MD5 cannot be split, so one task streams each file; null if Arrow cannot open its store."""
+def read_csv(export: Export, columns: Sequence[str]) -> DataFrame:
+    """The records of an export as text, bound by header name, numbered from 1 in ``row_no``.
 
-    # A local function is sent to the executors whole, so they need not import this package.
-    def checksum(location: str) -> str | None:
-        try:
-            store, path = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-            stream = store.open_input_file(path)
-        except (OSError, ValueError):
-            return None
-        with stream:
-            return hashlib.file_digest(stream, "md5").hexdigest()
+    Any line may end in LF or CRLF. Empty fields are null and short records are padded with nulls.
+    A record with extra fields fails the job that reads it; see :func:`format_errors`. Lines are
+    shuffled only if some record spans several of them.
+    """
+    if export.problem:
+        raise CsvError(export.problem)
+    if sorted(export.header) != sorted(columns):
+        raise CsvError(f"{export.path} has the header {export.header} instead of {list(columns)}")
 
-    return F.udf(checksum, StringType(), useArrow=False)(uri)
+    records = _joined_lines(export) if export.has_quoted_line_breaks else _single_lines(export)
+    record = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    parsed = records.select("row_no", record.alias("record")).select(
+        "row_no", csv_text.fields(F.col("record")).alias("fields")
+    )
+    error = F.raise_error(F.format_string(f"Record %d {_TOO_MANY_FIELDS}", "row_no"))
+    checked = F.when(F.size("fields") > len(columns), error).otherwise(F.col("row_no"))
+    values = (f"nullif(get(fields, {export.header.index(name)}), '') AS `{name}`" for name in columns)
+    return parsed.select(checked.alias("row_no"), *map(F.expr, values))
 
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names of an export, and its line end."""
-    line = F.regexp_replace("value", r"\r\z", "")
-    lines = spark.read.text(path, lineSep="\n").where(line != "")
-    first = lines.select(csv_text.fields(line), F.col("value").endswith("\r")).first()
-    names, ends_in_return = first or ([], False)
-    return names, "\r\n" if ends_in_return else "\n"
+@contextmanager
+def format_errors(export: Export) -> Iterator[None]:
+    """Raise :class:`CsvError` if a bad record fails a job in the block; let other failures pass."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(rf"Record (\d+) {_TOO_MANY_FIELDS}", str(error)):
+            raise CsvError(f"Record {found[1]} of {export.path} {_TOO_MANY_FIELDS}") from error
+        raise
 
 
-def _worth_splitting(spark: SparkSession, parts: Sequence[Part]) -> bool:
-    return max(part.size for part in parts) > sql_settings(spark).filesMaxPartitionBytes()
+def _plan_blocks(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of block that Spark would choose now, and a bound on the number of blocks."""
+    files, limits = spark.read.text(path), sql_settings(spark)
+    total = input_bytes(files)
+    per_core = total // spark.sparkContext.defaultParallelism
+    size = min(limits.filesMaxPartitionBytes(), max(limits.filesOpenCostInBytes(), per_core, 1))
+    return size, total // size + len(files._jdf.inputFiles())
 
 
-def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ~csv_text.quotes_close(line)).isEmpty()
+def _lines(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
+    """The ``text`` of each line, with the ``file`` and the ``block`` in which Spark reads it."""
+    return read_lines(spark, path, block_bytes).selectExpr(
+        "_metadata.file_path AS file",
+        "xxhash64(_metadata.file_path) AS file_hash",
+        "_metadata.file_block_start AS block",
+        "value AS text",
+        r"value IN ('', '\r') AS is_blank",
+    )
 
 
-def _numbered(records: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    """Number records in file order without a shuffle: by block of the export, then by position.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line``, from 1 in each block: the lowest 33 bits of this id count a task's rows."""
+    return lines.withColumn("line", F.monotonically_increasing_id() % 2**33 + 1)
 
-    For one unsplit file this is the record's place from 1; otherwise the numbers have gaps.
-    """
-    spark = records.sparkSession
-    settings = sql_settings(spark)
-    smallest_split = max(1, min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()))
-    first_blocks = accumulate((part.size // smallest_split + 1 for part in parts), initial=0)
-    starts = small_frame(
-        spark,
-        [{"_file": part.path, "_first_block": block} for part, block in zip(parts, first_blocks)],
-        "_file string, _first_block long",
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add whether a line ends inside quotes if it starts outside (``opens``) or in (``stays``)."""
+    text = F.col("text")
+
+    def ends_inside(start: str) -> Column:
+        return ~csv_text.quotes_close(F.concat(F.lit(start), text))
+
+    has_quote = text.contains('"')
+    return _numbered(lines).withColumns(
+        {"opens": has_quote & ends_inside(","), "stays": ~has_quote | ends_inside('"')}
+    )
+
+
+def _block_outcomes(lines: DataFrame) -> DataFrame:
+    """Each block's ``first_line``, and how it turns out ``if_outside`` and ``if_inside`` quotes."""
+    # Only blank lines and those that change the quoting matter; each is packed into one number.
+    packed = "line * 8 + int(is_blank) * 4 + int(opens) * 2 + int(stays)"
+    blocks = _with_quoting(lines).groupBy("file", *_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.bool_or("opens").alias("opens_a_quote"),
+        F.expr("min_by(text, line) FILTER (WHERE NOT is_blank) AS first_line"),
+        F.expr(f"collect_list({packed}) FILTER (WHERE is_blank OR opens OR NOT stays) AS notable"),
     )
-    located = records.withColumns(
+    outcome = """aggregate(
+        sort_array(notable),
+        named_struct('inside', {}, 'line', 0L, 'skipped', 0L),
+        (past, next) -> named_struct(
+            'inside', getbit(next, if(past.inside, 0, 1)) = 1,
+            'line', next div 8,
+            'skipped', past.skipped + if(past.inside, next div 8 - past.line, getbit(next, 2))),
+        past -> named_struct(
+            'ends_inside', past.inside,
+            'starts', if(past.inside, past.line, lines) - past.skipped))"""
+    return blocks.withColumns(
+        {"if_outside": F.expr(outcome.format("false")), "if_inside": F.expr(outcome.format("true"))}
+    ).drop("notable")
+
+
+def _settled(outcomes: DataFrame) -> DataFrame:
+    """Chain each file's blocks: which ``starts_inside`` quotes, and its headers and records."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quoting = {"opens": F.col("if_outside.ends_inside"), "stays": F.col("if_inside.ends_inside")}
+    blocks = _with_start_state(outcomes.withColumns(quoting), in_file, F.lit(False))
+    has_header = F.isnotnull("first_line") & (F.count("first_line").over(in_file) == 1)
+    header = F.regexp_replace(F.first("first_line", True).over(whole_file), r"\r\z", "")
+    placed = blocks.withColumns(
         {
-            "_file": F.col("_metadata.file_path"),
-            "_block": F.expr(f"_metadata.file_block_start div {smallest_split}"),
+            "headers": has_header.cast("int"),
+            "header": header,
+            "is_last": F.isnull(F.lead("block").over(in_file)),
         }
     )
-    row_no = F.expr(f"(_first_block + _block) * {_ROWS_PER_TASK} + _in_task")
-    return located.join(F.broadcast(starts), "_file").withColumn("row_no", row_no)
+    return placed.withColumn("header", csv_text.fields(F.col("header"))).selectExpr(
+        "file",
+        *_BLOCK,
+        "header",
+        "headers",
+        "opens_a_quote",
+        "inside AS starts_inside",
+        "if(inside, if_inside, if_outside).starts - headers AS records",
+        "is_last AND if(inside, stays, opens) AS is_unclosed",
+    )
+
+
+def _with_start_state(rows: DataFrame, in_order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add ``inside``: whether each of a run of lines or blocks starts inside quotes.
+
+    A row keeps the state, flips it, or sets it whatever it was. So the state is that which was set
+    last, changed by the parity of the flips since.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("opens AND NOT stays")).over(earlier) % 2 == 1
+    last_set = F.last(F.expr("if(opens = stays, opens <> flipped, NULL)"), True).over(earlier)
+    inside = F.coalesce(last_set, at_first) != F.col("flipped")
+    return rows.withColumn("flipped", flipped).withColumn("inside", inside)
+
+
+def _single_lines(export: Export) -> DataFrame:
+    """The records (row_no, text) of an export in which every line that is not blank is one."""
+    lines = _numbered(export.lines.where("NOT is_blank")).join(export.blocks, _BLOCK)
+    return lines.where("line > headers").selectExpr("before + line - headers AS row_no", "text")
+
+
+def _joined_lines(export: Export) -> DataFrame:
+    """The records (row_no, text) of any export. A record may span lines and even blocks."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    lines = _with_quoting(export.lines).join(export.blocks, _BLOCK)
+    started = F.count_if(F.expr("NOT (inside OR is_blank)")).over(in_block)
+    pieces = (
+        _with_start_state(lines, in_block, F.col("starts_inside"))
+        .withColumn("started", started)
+        .where("inside OR NOT is_blank AND started > headers")
+        .selectExpr("before + started - headers AS row_no", "block", "line", "text", "inside", "opens")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    spanning = pieces.where("inside OR opens").groupBy("row_no")
+    joined = spanning.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    return pieces.where("NOT (inside OR opens)").select("row_no", "text").union(joined)
+
+
+def _ordered_digest() -> str:
+    """SQL for a digest of the parts' checksums and their places that adds up in any order."""
+    entry = "md5(concat(before, ':', checksum))"
+    halves = (f"CAST(conv(substr({entry}, {at}, 16), 16, 10) AS decimal(20,0))" for at in (1, 17))
+    sums = ", ".join(f"sum(if(block = 0, {half}, 0))" for half in halves)
+    return f"md5(concat_ws(':', {sums}))"

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from courselake.entities import PAYMENTS
-from courselake.sources import csv_files
-from courselake.sources.csv_files import inspect_parts, read_csv
+from courselake.sources import csv_files, text_files
+from courselake.sources.csv_files import CsvError, format_errors, inspect_export, read_csv
 from courselake.sources.deliveries import file_records, parse_files
 from tests.samples import PAYMENTS_HEADER
 from tests.support import frame, in_batches, rows_of
@@ -43,7 +43,27 @@ def parsed(spark, contents, columns=COLUMNS):
 
 
 def from_disk(spark, path):
-    return rows_of(read_csv(spark, str(path), inspect_parts(spark, str(path)), COLUMNS))
+    export = inspect_export(spark, str(path))
+    with format_errors(export):
+        return rows_of(read_csv(export, COLUMNS))
+
+
+def splitting(spark, block_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    return session
+
+
+@pytest.fixture(params=["whole", "split and large"])
+def reader(request, spark, monkeypatch):
+    """A session that takes a file in one piece, or treats its every few bytes like a gigabyte."""
+    if request.param == "whole":
+        return spark
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(csv_files, "_MAX_BROADCAST_BLOCKS", 0)
+    session = splitting(spark, 5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -57,7 +77,7 @@ def test_any_text_survives_the_round_trip(spark, tmp_path_factory, line_end, rec
 
     path = tmp_path_factory.mktemp("csv") / "table.csv"
     path.write_bytes(content.encode())
-    assert from_disk(spark, path) == numbered(records)
+    assert from_disk(splitting(spark, 100), path) == numbered(records)
 
 
 @pytest.mark.parametrize(
@@ -70,13 +90,16 @@ def test_any_text_survives_the_round_trip(spark, tmp_path_factory, line_end, rec
         ("\na,b,c\n\n1,2,3\n\n\n4,5,6\n\n", [("1", "2", "3"), ("4", "5", "6")]),
         ("a,b,c\n1\n2,3\n4,5,6", [("1", "", ""), ("2", "3", ""), ("4", "5", "6")]),
         ('a,b,c\n5" disk, "x",3\n', [('5" disk', ' "x"', "3")]),
+        ("a,b,c\r\n1,2,x\n2,3,y\n", [("1", "2", "x"), ("2", "3", "y")]),
+        ("a,b,c\n1,a\rb,x\r\n  \r\n", [("1", "a\rb", "x"), ("  ", "", "")]),
+        ('a,b,c\n"\n\n\n\n\n\n""\r\n","\n"\r\n\n1', [('\n\n\n\n\n\n"\r\n', "\n", ""), ("1", "", "")]),
     ],
 )
-def test_both_readers_accept(spark, tmp_path, content, records):
+def test_both_readers_accept(spark, reader, tmp_path, content, records):
     in_a_table = file_records(parsed(spark, [content]), COLUMNS).drop("file_id")
     assert rows_of(in_a_table) == numbered(records)
     (tmp_path / "with space.csv").write_bytes(content.encode())
-    assert from_disk(spark, tmp_path / "with space.csv") == numbered(records)
+    assert from_disk(reader, tmp_path / "with space.csv") == numbered(records)
 
 
 @pytest.mark.parametrize(
@@ -89,9 +112,10 @@ def test_both_readers_accept(spark, tmp_path, content, records):
         ("a,b,c\n1,2,3\n4,5,6,\n", "too many fields", "too many fields"),
         ('a,b,c\n1,2,3\n4,5,"cut off', "a quoted field never closes", "inside a quoted field"),
         ('a,b,c\n1,2,"x""\n', "a quoted field never closes", "inside a quoted field"),
+        ('a,b,c\n1,"2,3\n4,5,6\n7,8,9\n', "a quoted field never closes", "inside a quoted field"),
     ],
 )
-def test_both_readers_refuse_the_whole_file(spark, tmp_path, content, problem, error):
+def test_both_readers_refuse_the_whole_file(spark, reader, tmp_path, content, problem, error):
     files = parsed(spark, [content, "a,b,c\n7,8,9", None])
     assert rows_of(files, "file_id", "status", "row_count", "problem") == [
         (0, "failed", None, problem),
@@ -100,8 +124,8 @@ def test_both_readers_refuse_the_whole_file(spark, tmp_path, content, problem, e
     ]
     assert rows_of(file_records(files, COLUMNS)) == [(1, 1, "7", "8", "9")]
     (tmp_path / "table.csv").write_bytes(content.encode())
-    with pytest.raises(Exception, match=error):
-        from_disk(spark, tmp_path / "table.csv")
+    with pytest.raises(CsvError, match=error):
+        from_disk(reader, tmp_path / "table.csv")
 
 
 def test_a_delivered_file_may_mix_line_ends_and_continue_after_a_quote(spark):
@@ -121,27 +145,48 @@ def test_long_files_and_fields_are_read_whole(spark):
     assert rows_of(result) == numbered(records)
 
 
-@pytest.mark.parametrize("text, is_split", [("b,b", True), ("b\nb", False)])
-def test_order_is_kept_across_parts_and_splits(spark, tmp_path, text, is_split):
+@pytest.mark.parametrize("text", ["b,b", 'b\n"b'], ids=["single lines", "quoted line breaks"])
+def test_many_tasks_give_the_records_of_all_parts_in_order(spark, tmp_path, text):
     records = [(str(number), text, "c") for number in range(3000)]
-    for part, (start, stop) in enumerate([(0, 10), (10, 2500), (2500, 3000)]):
-        (tmp_path / f"part-{part}.csv").write_text(as_csv(records[start:stop]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    parts = [(0, 10, "\n"), (10, 10, "\n"), (10, 2500, "\r\n"), (2500, 3000, "\n")]
+    for part, (start, stop, line_end) in enumerate(parts):
+        content = as_csv(records[start:stop], lineterminator=line_end)
+        (tmp_path / f"part-{part}.csv").write_bytes(content.encode())
+    session = splitting(spark, 2000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
-    table = read_csv(session, str(tmp_path), inspect_parts(session, str(tmp_path)), COLUMNS)
+    export = inspect_export(session, str(tmp_path))
 
-    rows = rows_of(table)
-    assert [row[1:] for row in rows] == records
-    assert len({row[0] for row in rows}) == len(records)
-    assert (table.select(F.spark_partition_id()).distinct().count() > 3) == is_split
+    assert rows_of(read_csv(export, COLUMNS)) == numbered(records)
+    largest_part = export.lines.where("file LIKE '%part-2.csv'")
+    for rows in (largest_part, read_csv(export, COLUMNS)):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_parts_must_agree_in_their_headers(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b,c\n1,2,3")
+    (tmp_path / "2.csv").write_text("b,a,c\n2,1,3")
+    with pytest.raises(CsvError, match="differ in their headers"):
+        from_disk(spark, tmp_path)
 
 
 def test_checksums_cover_the_exact_bytes_of_small_and_large_files(spark, tmp_path, monkeypatch):
     contents = [f"{MARK}a,b,c\r\né,2,3\r\n".encode() * copies for copies in (1, 100_000)]
+    contents += [contents[1][3:], contents[1][:-1], b"\n\xff\r" * 100]
     for number, content in enumerate(contents):
         (tmp_path / f"part {number}.csv").write_bytes(content)
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 100)
-    checksums = [part.checksum for part in inspect_parts(spark, str(tmp_path))]
-    assert checksums == [hashlib.md5(content).hexdigest() for content in contents]
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 100)
+    checksums = text_files.file_checksums(splitting(spark, 1000), str(tmp_path))
+    assert [row[1] for row in rows_of(checksums)] == [hashlib.md5(c).hexdigest() for c in contents]
+
+
+def test_the_checksum_of_an_export_follows_its_content_and_order_not_its_names(spark, tmp_path):
+    def checksum(name, *contents):
+        (tmp_path / name).mkdir()
+        for number, content in enumerate(contents):
+            (tmp_path / name / f"{name}-{number}.csv").write_bytes(content)
+        return inspect_export(spark, str(tmp_path / name)).checksum
+
+    one, two = b"a\n1\n", b"a\n2\n"
+    assert checksum("single", one) == hashlib.md5(one).hexdigest()
+    assert checksum("first", one, two) == checksum("again", one, two) != checksum("turned", two, one)
