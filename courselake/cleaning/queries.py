@@ -1,46 +1,21 @@
-"""The cleaned tables, their audit trail and single cleaning steps, on a folder of raw exports."""
+"""The audit trail and single cleaning steps, on a folder of raw exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.cleaning.rulebook import value_rules
-from courselake.cleaning.tables import Cleaning, clean_exports
+from courselake.cleaning.tables import Cleaning, rule_hits
 from courselake.entities import ASSESSMENT, DIMENSIONS, ENTITIES, ID, PAYMENTS
 from courselake.operators.coercion import coerce, date_columns, normalize_dates
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import stack
 from courselake.operators.rules import summarize_hits
-from courselake.sources.exports import read_export
-
-
-def silver_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per student with a readable id and a city, with email and name repaired."""
-    return clean_exports(spark, data_dir).students
-
-
-def silver_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per course with a readable id and a valid price, its category in lower case."""
-    return clean_exports(spark, data_dir).courses
-
-
-def silver_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per enrollment with a valid status, a clean student and a clean course."""
-    return clean_exports(spark, data_dir).enrollment
-
-
-def silver_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per attempt with a valid score, a clean student and a clean course."""
-    return clean_exports(spark, data_dir).assessment
-
-
-def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per payment with a valid amount and method, a clean student and a clean course."""
-    return clean_exports(spark, data_dir).payments
+from courselake.sources.exports import read_export, read_exports
 
 
 def audit_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of the 23 rules, with its reason and the offending row as JSON."""
-    return Cleaning.of_exports(spark, data_dir).audit()
+    return rule_hits(read_exports(spark, data_dir))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,26 +15,37 @@ from courselake.cleaning.rulebook import rules_for
 from courselake.entities import (
     ASSESSMENT,
     COURSES,
+    DIMENSIONS,
     ENROLLMENT,
     ENTITIES,
+    FACTS,
     PAYMENTS,
     STUDENTS,
     Entity,
 )
 from courselake.operators.coercion import coerce
 from courselake.operators.dedup import keep_first
-from courselake.operators.frames import require_columns, stack
-from courselake.operators.rules import RuleSet
+from courselake.operators.frames import concurrently, require_columns, stack
+from courselake.operators.rules import RuleSet, kept
 from courselake.sources.exports import read_export
 from courselake.storage.scratch import materialize
 from courselake.storage.warehouse import Snapshot
 
 
 class Silver:
-    """The five clean tables, each fetched from ``load`` when it is first asked for."""
+    """The five clean tables, each fetched from ``load`` when it is first asked for.
 
-    def __init__(self, load: Callable[[Entity], DataFrame]) -> None:
+    ``for_student_join`` gives a fact table to a caller that joins it to the students anyway, after
+    aggregating. It may still hold the rows of unknown students, which that join then removes.
+    """
+
+    def __init__(
+        self,
+        load: Callable[[Entity], DataFrame],
+        for_student_join: Callable[[Entity], DataFrame] | None = None,
+    ) -> None:
         self.table = cache(load)
+        self.for_student_join = for_student_join or self.table
         self.keys = cache(lambda entity: self.table(entity).select(entity.key))
 
     @classmethod
@@ -84,7 +95,7 @@ class Cleaning:
 
     def __init__(self, raw: Callable[[Entity], DataFrame], parents: Silver | None = None) -> None:
         self.typed = cache(lambda entity: typed(raw(entity), entity))
-        self.silver = Silver(self._clean)
+        self.silver = Silver(self._clean, None if parents else self._clean_but_for_students)
         parents = parents or self.silver
         self.rules = cache(lambda entity: parents.rules(entity, probe=self.typed(entity)))
 
@@ -111,6 +122,23 @@ class Cleaning:
     def _clean(self, entity: Entity) -> DataFrame:
         return self.rules(entity).clean(self.first_rows(entity)).selectExpr(*entity.columns)
 
+    def _clean_but_for_students(self, fact: Entity) -> DataFrame:
+        rules = rules_for(fact, {COURSES.key: self.silver.keys(COURSES)}, self.typed(fact))
+        return rules.clean(self.first_rows(fact)).selectExpr(*fact.columns)
+
+
+def rule_hits(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The rule hits of all five tables, from one pass over each.
+
+    The verdicts on students and courses are stored, to give both their hits and their keys.
+    """
+    first = Cleaning.of(raw)
+    spark = raw[STUDENTS].sparkSession
+    judged = concurrently(spark, materialize, [first.verdicts(each) for each in DIMENSIONS])
+    verdicts = dict(zip(DIMENSIONS, judged))
+    of_facts = Cleaning.of(raw, Silver.of(verdicts).through(kept)).audit(*FACTS)
+    return stack([*(first.rules(each).audit(verdicts[each]) for each in DIMENSIONS), of_facts])
+
 
 def typed(raw: DataFrame, entity: Entity) -> DataFrame:
     """Read the entity's text fields as their types; other columns pass through."""

@@ -9,26 +9,41 @@ from courselake.entities import ENTITIES, Entity
 from courselake.reports import Report
 
 REVENUE_PER_CITY = """
-WITH per_student AS (
-    SELECT p.student_id, c.category, sum(p.amount) AS revenue
-    FROM silver.payments p JOIN silver.courses c USING (course_id)
-    GROUP BY p.student_id, c.category
+WITH purchases AS (
+    SELECT student_id, course_id, sum(amount) AS revenue
+    FROM silver.payments
+    GROUP BY student_id, course_id
+), lanes AS (
+    -- A popular course meets its students in many lanes, and so in many tasks.
+    SELECT course_id, category, explode(sequence(0L, 63L)) AS lane FROM silver.courses
+), per_student AS (
+    SELECT p.student_id, l.category, sum(p.revenue) AS revenue
+    FROM purchases p
+    JOIN lanes l ON p.course_id = l.course_id AND pmod(xxhash64(p.student_id), 64) = l.lane
+    GROUP BY p.student_id, l.category
 )
 SELECT s.city, category, count(*) AS paying_students, CAST(sum(revenue) AS double) AS total_revenue
 FROM per_student JOIN silver.students s USING (student_id)
 GROUP BY s.city, category
 """
-_TABLE_NAME = re.compile(rf"\bsilver[._]({'|'.join(each.name for each in ENTITIES)})\b", re.I)
+_LITERAL_OR_COMMENT = r"""\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'])*'|"(?:\\.|[^"])*"|--[^\n]*|/\*.*?\*/"""
+_TABLES = "|".join(entity.name for entity in ENTITIES)
+_TABLE_NAME = rf"(?<![\w.`])(?:silver_|(?:silver|`silver`)\.)(`?)(?P<table>{_TABLES})\1(?!\w)"
+# Whatever else this matches is passed over, so that a name inside it stays as it is written.
+_TOKEN = re.compile(f"{_LITERAL_OR_COMMENT}|{_TABLE_NAME}|`[^`]*`", re.IGNORECASE | re.DOTALL)
 
 
 def sql_report(statement: str) -> Report:
     """Make a report from a Spark SQL query over ``silver.students``, ``silver.courses`` and so on.
 
     The tables are bound to this statement alone, as ``silver_students`` and so on; the dotted names
-    are rewritten to those wherever they occur. The statement runs as a subquery, which refuses
-    commands such as ``DROP TABLE``.
+    are rewritten to those, except in literals and comments. The statement runs as a subquery,
+    which refuses commands such as ``DROP TABLE``.
     """
-    query = _TABLE_NAME.sub(r"silver_\1", statement.strip().removesuffix(";"))
+    query = _TOKEN.sub(
+        lambda token: f"silver_{token['table']}" if token["table"] else token[0],
+        statement.strip().removesuffix(";"),
+    )
     query = query.replace("{", "{{").replace("}", "}}")
     used = tables_read_by(statement)
     if not used:
@@ -45,5 +60,5 @@ def sql_report(statement: str) -> Report:
 
 def tables_read_by(statement: str) -> list[Entity]:
     """The silver tables whose names occur in a statement."""
-    named = _TABLE_NAME.findall(statement.lower())
+    named = {token["table"] for token in _TOKEN.finditer(statement.lower())}
     return [entity for entity in ENTITIES if entity.name in named]

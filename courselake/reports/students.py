@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.cleaning.tables import Silver
-from courselake.entities import STUDENT_AND_COURSE
+from courselake.entities import ASSESSMENT, ENROLLMENT, PAYMENTS, STUDENT_AND_COURSE
 from courselake.functions.measures import mean, percentage, total
 from courselake.operators.frames import stack
 
@@ -16,7 +16,7 @@ def student_overview(silver: Silver) -> DataFrame:
 
 def students_with_no_payments(silver: Silver) -> DataFrame:
     """Students without a valid payment, whether or not they enrolled."""
-    payers = silver.payments.select("student_id").distinct()
+    payers = silver.for_student_join(PAYMENTS).select("student_id").distinct()
     others = silver.students.join(payers, "student_id", "left_anti")
     return others.selectExpr("student_id", "name AS student_name", "email", "signup_date")
 
@@ -42,7 +42,7 @@ def student_engagement(silver: Silver) -> DataFrame:
 
 def top_students_by_score(silver: Silver) -> DataFrame:
     """Each assessed student's mean score over all attempts, retakes included."""
-    scores = silver.assessment.groupBy("student_id").agg(
+    scores = silver.for_student_join(ASSESSMENT).groupBy("student_id").agg(
         mean("score").alias("average_score"), F.max("attempt_date").alias("last_attempt_date")
     )
     return _named(silver, scores, "email")
@@ -50,7 +50,7 @@ def top_students_by_score(silver: Silver) -> DataFrame:
 
 def top_students_by_spending(silver: Silver) -> DataFrame:
     """Each paying student's spend and the number of different courses they paid for."""
-    spending = silver.payments.groupBy("student_id").agg(
+    spending = silver.for_student_join(PAYMENTS).groupBy("student_id").agg(
         total("amount").cast("double").alias("total_spent"),
         F.count_distinct("course_id").alias("courses_purchased_count"),
         F.max("payment_date").alias("last_payment_date"),
@@ -60,12 +60,17 @@ def top_students_by_spending(silver: Silver) -> DataFrame:
 
 def total_spending_per_student(silver: Silver) -> DataFrame:
     """Each paying student's spend and latest payment date."""
-    return top_students_by_spending(silver).drop("email", "courses_purchased_count")
+    return spend_only(top_students_by_spending(silver))
+
+
+def spend_only(by_spending: DataFrame) -> DataFrame:
+    """Cut :func:`total_spending_per_student` from :func:`top_students_by_spending`."""
+    return by_spending.drop("email", "courses_purchased_count")
 
 
 def students_with_active_courses(silver: Silver) -> DataFrame:
     """Each student's active enrollments; enrolling twice in a course counts twice."""
-    active = silver.enrollment.where("status = 'active'")
+    active = silver.for_student_join(ENROLLMENT).where("status = 'active'")
     counts = active.groupBy("student_id").agg(
         F.count("*").alias("active_courses_count"), F.max("enroll_date").alias("last_enroll_date")
     )
@@ -74,10 +79,10 @@ def students_with_active_courses(silver: Silver) -> DataFrame:
 
 def students_with_courses_not_attempted(silver: Silver) -> DataFrame:
     """Each student's enrollments, of any status, in courses where they never attempted a test."""
-    enrolled = silver.enrollment.groupBy(*STUDENT_AND_COURSE).agg(
+    enrolled = silver.for_student_join(ENROLLMENT).groupBy(*STUDENT_AND_COURSE).agg(
         F.count("*").alias("enrollments"), F.max("enroll_date").alias("enroll_date")
     )
-    attempted = silver.assessment.select(*STUDENT_AND_COURSE).distinct()
+    attempted = silver.for_student_join(ASSESSMENT).select(*STUDENT_AND_COURSE).distinct()
     counts = (
         enrolled.join(attempted, STUDENT_AND_COURSE, "left_anti")
         .groupBy("student_id")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from courselake.reports import REPORTS, queries
-from courselake.reports.custom import sql_report
+from courselake.reports.custom import sql_report, tables_read_by
 from tests.samples import CLEAN
 from tests.support import in_order, rows_of, silver_of
 
@@ -91,6 +91,18 @@ def test_a_sql_report_may_use_braces_and_its_own_with_clause(spark):
     assert not spark.catalog.tableExists("silver_students")
 
 
+def test_a_sql_report_leaves_literals_and_comments_as_they_are(spark):
+    statement = """
+        -- Don't count silver.payments here.
+        SELECT 'silver.students', "it's silver.courses", 'a\\'silver.courses' AS `silver.courses`
+        FROM `silver`.`students` /* not silver.enrollment */ WHERE silver.students.student_id = 1
+    """
+    report = sql_report(statement)(silver_of(spark, CLEAN))
+    assert rows_of(report) == [("silver.students", "it's silver.courses", "a'silver.courses")]
+    assert report.columns[-1] == "silver.courses"
+    assert [entity.name for entity in tables_read_by(statement)] == ["students"]
+
+
 def test_a_sql_report_cannot_run_a_command(spark):
     with pytest.raises(ParseException):
         sql_report("DROP TABLE IF EXISTS silver_students")(silver_of(spark, CLEAN))
