@@ -20,10 +20,9 @@ from courselake.streaming.runner import start_job
 
 @dataclass(frozen=True)
 class CleanBatch:
-    """The clean facts that one batch adds, those stored before it, and their static parents."""
+    """The clean facts that one batch adds, and their static parents."""
 
     arrived: Silver
-    earlier: Silver
     parents: Silver
 
 
@@ -40,7 +39,8 @@ def stream_facts(
     """Append the valid rows of raw fact streams to silver and their rule hits to the audit trail.
 
     Rows must arrive in ``row_no`` order. Each follower updates its own table in the same commit.
-    ``parents`` are read in every batch, so they should be stored tables.
+    ``parents`` are read in every batch, so they should be stored tables. The stream knows only the
+    keys that it has seen itself, so it refuses a table that another job has filled.
     """
     tagged = stack(
         with_key_counts(typed(rows, entity), entity.key).withColumn("_table", F.lit(entity.name))
@@ -49,12 +49,13 @@ def stream_facts(
 
     with warehouse.transaction() as transaction:
         transaction.ensure({entity.silver_table: entity.schema for entity in streams})
+        for entity in streams:
+            _claim(transaction, entity)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         append = partial(_append, transaction, parents, batch)
         arrived, hits = zip(*concurrently(warehouse.spark, append, streams))
-        earlier = Silver.stored(warehouse.snapshot())
-        clean = CleanBatch(Silver.of(dict(zip(streams, arrived))), earlier, parents)
+        clean = CleanBatch(Silver.of(dict(zip(streams, arrived))), parents)
         together(
             warehouse.spark,
             partial(append_audit, transaction, stack(hits)),
@@ -64,10 +65,20 @@ def stream_facts(
     return start_job(tagged, warehouse, apply_batch, every)
 
 
+def _claim(transaction: Transaction, entity: Entity) -> None:
+    """Mark an empty table as the stream's own. A full build or an increment spoils the mark."""
+    table, own = entity.silver_table, {"is_streamed": True}
+    if not transaction.paths(table):
+        transaction.notes(table).update(own)
+    if transaction.notes(table) != own:
+        raise RuntimeError(f"Another job has filled {table}; give the stream its own warehouse")
+
+
 def _append(
     transaction: Transaction, parents: Silver, batch: DataFrame, entity: Entity
 ) -> tuple[DataFrame, DataFrame]:
     """Append one table's new clean rows to silver; returns them and the rule hits."""
+    _claim(transaction, entity)
     rows = batch.where(F.col("_table") == entity.name)
     rules = parents.rules(entity, probe=arrived_rows(rows))
     first = first_arrivals(rows, entity.key, ["row_no"], ["row_no", *entity.columns])

@@ -1,7 +1,7 @@
 """Reports that follow the cleaned fact streams; pass any of them to ``stream_facts``.
 
-A follower works on the keys that a batch touches. Stored facts of other keys are scanned past,
-never ranked or rewritten.
+A follower keeps the current state of each key in buckets, and works only on the buckets that a
+batch touches. It never reads the stored facts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,22 +11,17 @@ from courselake.entities import STUDENT_AND_COURSE
 from courselake.functions.measures import month_of, total
 from courselake.operators.frames import stack
 from courselake.operators.skew import lookup
-from courselake.reports.courses import attempt_recency, passed, with_course_name, with_pass_rate
+from courselake.reports.courses import latest_attempts, passed, with_course_name, with_pass_rate
 from courselake.storage.warehouse import Transaction, Warehouse
-from courselake.streaming.deltas import (
-    add_to_totals,
-    current_rows,
-    log_changes,
-    net_changes,
-    rows_touched,
-    winner_changes,
-)
 from courselake.streaming.facts import CleanBatch
+from courselake.streaming.state import KeyedState, add_to_totals
 
 REVENUE_TABLE = "gold.monthly_revenue"
 PASS_RATE_TABLE = "gold.pass_fail_rate"
-SPELLS_LOG = "gold.study_spells"
-UNPAID_LOG = "gold.unpaid_enrollments"
+LATEST_ATTEMPTS = KeyedState("silver.latest_attempts", "student_id")
+PAYMENT_DAYS = KeyedState("silver.payment_days", "student_id")
+SPELLS = KeyedState("gold.study_spells", "student_id")
+UNPAID = KeyedState("gold.unpaid_enrollments", "student_id")
 
 SPELL_GAP_DAYS = 7
 PAYMENT_TERM_DAYS = 30
@@ -48,9 +43,7 @@ def read_monthly_revenue(warehouse: Warehouse) -> DataFrame:
 
 def follow_pass_rate(transaction: Transaction, batch: CleanBatch) -> None:
     """Move a student between passing and failing when a later attempt overturns their outcome."""
-    arrived = batch.arrived.assessment
-    earlier = rows_touched(batch.earlier.assessment, arrived, STUDENT_AND_COURSE, ["assessment_id"])
-    outcomes = winner_changes(earlier, arrived, STUDENT_AND_COURSE, attempt_recency(), ["score"])
+    outcomes = LATEST_ATTEMPTS.fold(transaction, batch.arrived.assessment, latest_attempts)
     weight = F.col("weight")
     per_course = outcomes.groupBy("course_id").agg(
         F.sum(F.when(passed(), 0).otherwise(weight)).alias("failing_students"),
@@ -69,13 +62,7 @@ def follow_study_spells(transaction: Transaction, batch: CleanBatch) -> None:
         .groupBy("student_id", "first_date", "last_date")
         .agg(F.count("*").alias("attempts"))
     )
-    transaction.ensure({SPELLS_LOG: _weighted(days, 1).schema})
-    touched = rows_touched(
-        transaction.read(SPELLS_LOG), batch.arrived.assessment, ["student_id"], ["first_date"]
-    )
-    former = current_rows(touched)
-    changes = stack([_weighted(former, -1), _weighted(merge_spells(stack([former, days])), 1)])
-    log_changes(transaction, SPELLS_LOG, net_changes(changes))
+    SPELLS.fold(transaction, days, merge_spells)
 
 
 def merge_spells(periods: DataFrame) -> DataFrame:
@@ -100,27 +87,26 @@ def merge_spells(periods: DataFrame) -> DataFrame:
 
 
 def read_study_spells(warehouse: Warehouse) -> DataFrame:
-    return current_rows(warehouse.read(SPELLS_LOG))
+    return warehouse.read(SPELLS.table)
 
 
 def follow_unpaid_enrollments(transaction: Transaction, batch: CleanBatch) -> None:
     """List new enrollments that no payment covers yet, and strike off those that one now does."""
     columns = ["enrollment_id", *STUDENT_AND_COURSE, "enroll_date"]
     enrolled = batch.arrived.enrollment.dropna(subset="enroll_date").select(*columns)
-    paid = batch.arrived.payments
-    transaction.ensure({UNPAID_LOG: _weighted(enrolled, 1).schema})
+    paid = batch.arrived.payments.select(*STUDENT_AND_COURSE, "payment_date").dropna()
+    students = stack(rows.select("student_id") for rows in (enrolled, paid))
+    PAYMENT_DAYS.fold(transaction, paid, lambda days: days.distinct())
+    paid_so_far = PAYMENT_DAYS.rows_near(transaction, students)
+
+    def uncovered(enrollments: DataFrame) -> DataFrame:
+        return _with_cover(enrollments, paid_so_far).where("NOT covered")
 
-    paid_before = rows_touched(batch.earlier.payments, enrolled, STUDENT_AND_COURSE, ["payment_id"])
-    listed = _with_cover(enrolled, stack([paid_before, paid])).where("NOT covered")
-    log = transaction.read(UNPAID_LOG)
-    waiting = rows_touched(log, paid, STUDENT_AND_COURSE, ["enrollment_id"])
-    settled = _with_cover(current_rows(waiting), paid).where("covered")
-    changes = stack([_weighted(listed, 1), _weighted(settled, -1)])
-    log_changes(transaction, UNPAID_LOG, changes.select(*columns, "weight"))
+    UNPAID.fold(transaction, enrolled, uncovered, touched=students)
 
 
 def read_unpaid_enrollments(warehouse: Warehouse) -> DataFrame:
-    return current_rows(warehouse.read(UNPAID_LOG))
+    return warehouse.read(UNPAID.table)
 
 
 def _with_cover(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -146,7 +132,3 @@ def _with_cover(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
     in_term = f"datediff(first_in_next, enroll_date) <= {PAYMENT_TERM_DAYS}"
     covered = F.expr(f"(last_in_block >= enroll_date OR {in_term}) IS TRUE")
     return matched.withColumn("covered", covered)
-
-
-def _weighted(rows: DataFrame, weight: int) -> DataFrame:
-    return rows.withColumn("weight", F.lit(weight))

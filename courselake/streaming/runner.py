@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courselake.session import default_settings
+from courselake.storage.compaction import compact
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 
+BATCHES_PER_COMPACTION = 32
 _LAST_BATCH = "last_stream_batch"
 # The state holds every key ever seen, so it belongs on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
@@ -30,7 +32,8 @@ def start_job(
 
     The batch's number is committed with its tables, so a batch that Spark repeats after a stop
     changes nothing. Offsets and state are checkpointed inside the warehouse. The query runs at
-    the interval ``every``, such as "1 minute"; without one it catches up and stops.
+    the interval ``every``, such as "1 minute"; without one it catches up and stops. Every so many
+    batches, the small files that they appended are merged.
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
@@ -38,6 +41,8 @@ def start_job(
         with temporary(batch, warehouse.spark) as rows, warehouse.transaction() as transaction:
             if batch_no > transaction.marks.get(_LAST_BATCH, -1):
                 apply_batch(transaction, rows)
+                if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                    compact(transaction)
                 transaction.marks[_LAST_BATCH] = batch_no
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)

@@ -10,15 +10,15 @@ from courselake.entities import ENROLLMENT
 from courselake.functions.measures import percentage
 from courselake.operators.frames import together
 from courselake.operators.rules import kept
-from courselake.plans.upsert import VERSION, quarantine
+from courselake.plans.upsert import VERSION, latest_versions, quarantine
 from courselake.sources.exports import UPDATES_SCHEMA
 from courselake.storage.scratch import temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 from courselake.streaming.arrivals import arrived_rows, first_arrivals, with_key_counts
-from courselake.streaming.deltas import add_to_totals, rows_touched, winner_changes
 from courselake.streaming.runner import start_job
+from courselake.streaming.state import KeyedState, add_to_totals
 
-VERSIONS_TABLE = "silver.enrollment_versions"
+ENROLLMENTS = KeyedState("silver.current_enrollment", "enrollment_id")
 DROPOUT_TABLE = "gold.dropout_rate"
 REJECTION_TABLE = "gold.rejection_rate"
 WINDOW_DAYS = 7
@@ -32,22 +32,16 @@ def stream_dropout_rate(
     An update that wins moves its enrollment from its former course and status to the new ones.
     """
     with warehouse.transaction() as transaction:
-        if VERSIONS_TABLE not in transaction:
-            transaction.replace(VERSIONS_TABLE, silver.enrollment)
-            transaction.add_columns(VERSIONS_TABLE, VERSION)
-            initial = transaction.read(VERSIONS_TABLE).withColumn("weight", F.lit(1))
-            _count_statuses(transaction, initial)
+        if ENROLLMENTS.table not in transaction:
+            oldest = {field.name: F.lit(None).cast(field.dataType) for field in VERSION}
+            _apply_versions(transaction, silver.enrollment.withColumns(oldest))
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules, key = silver.rules(ENROLLMENT, probe=arrived_rows(batch)), ["enrollment_id"]
+        rules = silver.rules(ENROLLMENT, probe=arrived_rows(batch))
         with temporary(rules.judge(_new_updates(batch))) as verdicts:
-            valid = kept(verdicts)
-            earlier = rows_touched(transaction.read(VERSIONS_TABLE), valid, key, ["update_id"])
-            moves = winner_changes(earlier, valid, key, VERSION.names, ["course_id", "status"])
             together(
                 warehouse.spark,
-                lambda: _count_statuses(transaction, moves),
-                lambda: transaction.append(VERSIONS_TABLE, valid),
+                lambda: _apply_versions(transaction, kept(verdicts)),
                 lambda: quarantine(transaction, rules, verdicts),
             )
 
@@ -81,7 +75,9 @@ def _new_updates(batch: DataFrame) -> DataFrame:
     return first_arrivals(batch, "update_id", ["update_id"], [*UPDATES_SCHEMA.names, "row_no"])
 
 
-def _count_statuses(transaction: Transaction, moves: DataFrame) -> None:
+def _apply_versions(transaction: Transaction, versions: DataFrame) -> None:
+    arrived = versions.select(*ENROLLMENT.columns, *VERSION.names)
+    moves = ENROLLMENTS.fold(transaction, arrived, latest_versions)
     counts = (F.expr(f"sum(if(status = '{status}', weight, 0)) AS {status}") for status in STATUSES)
     changes = moves.groupBy("course_id").agg(*counts)
     add_to_totals(transaction, DROPOUT_TABLE, changes, ["course_id"], _with_dropout_rate)

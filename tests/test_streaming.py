@@ -1,17 +1,19 @@
 """Streams that are stopped after every batch. All their rows are made up for the tests."""
 
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from courselake.entities import ASSESSMENT, ENROLLMENT, PAYMENTS
+from courselake.entities import ASSESSMENT, ENROLLMENT, FACTS, PAYMENTS
 from courselake.plans.payment_files import BRONZE_FILE_LOG, RECORDS_TABLE
 from courselake.plans.upsert import QUARANTINE_TABLE
 from courselake.sources.exports import FILES_SCHEMA, UPDATES_SCHEMA
 from courselake.sources.streams import enrollment_update_stream, payment_file_stream, raw_stream
 from courselake.storage.audit import AUDIT_TABLE
 from courselake.storage.files import FileSystem
-from courselake.streaming import deltas, followers, updates
+from courselake.streaming import followers, runner, state, updates
 from courselake.streaming.facts import stream_facts
 from courselake.streaming.files import stream_file_ingest
 from tests.samples import CLEAN, PAYMENTS_HEADER, UPDATES
@@ -83,7 +85,7 @@ def test_a_crash_loses_and_doubles_nothing(warehouse, run_facts, monkeypatch, co
 
 
 def test_late_attempts_join_spells_but_overturn_nothing(warehouse, run_facts, monkeypatch):
-    monkeypatch.setattr(deltas, "_BATCHES_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     following = followers.follow_pass_rate, followers.follow_study_spells
     first = [
         (1, 1, 10, 40, "2024-01-01"),
@@ -102,6 +104,55 @@ def test_late_attempts_join_spells_but_overturn_nothing(warehouse, run_facts, mo
         (2, date(2024, 1, 1), date(2024, 1, 1), 1),
         (2, date(2024, 1, 9), date(2024, 1, 9), 1),
     ]
+    assert len(warehouse.snapshot().data_files("silver.assessment")) == 1
+    assert warehouse.read("silver.assessment").count() == 6
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_buckets(warehouse, run_facts, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(state, "IDS_PER_RUN", 1)
+    tables = followers.LATEST_ATTEMPTS, followers.SPELLS, followers.UNPAID, followers.PAYMENT_DAYS
+
+    def run(pairs, score, day, paid_on):
+        keys = [(score * 100 + number, *pair) for number, pair in enumerate(pairs)]
+        run_facts(
+            {
+                ASSESSMENT: [(*key, score, day) for key in keys],
+                ENROLLMENT: [(*key, day, "active") for key in keys],
+                PAYMENTS: [(*key, 60, paid_on, "Cash") for key in keys],
+            },
+            followers.follow_pass_rate,
+            followers.follow_study_spells,
+            followers.follow_unpaid_enrollments,
+        )
+
+    run(product([1, 2, 3, 4], [10, 11, 12, 13]), 40, "2024-01-01", paid_on="2023-01-01")
+    before, opened, read = warehouse.snapshot(), set(), DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        opened.update(paths)
+        return read(reader, *paths, **options)
+
+    with monkeypatch.context() as watched:
+        watched.setattr(DataFrameReader, "parquet", recording)
+        run([(1, 12)], 90, "2024-01-02", paid_on="2024-01-03")
+
+    after = warehouse.snapshot()
+    for table in (each.table for each in tables):
+        buckets = set(before.paths(table))
+        assert len(buckets) > 1 and len(buckets & opened) == 1
+        assert buckets - opened <= set(after.paths(table))
+    assert not opened & {path for fact in FACTS for path in before.paths(fact.silver_table)}
+    assert rows_of(after.read(followers.PASS_RATE_TABLE))[0] == ("Art", 3, 1, 25.0)
+    assert followers.read_unpaid_enrollments(warehouse).count() == 15
+
+
+def test_a_stream_refuses_a_table_whose_keys_it_does_not_know(spark, warehouse, run_facts):
+    with warehouse.transaction() as transaction:
+        transaction.replace(PAYMENTS.silver_table, silver_of(spark, CLEAN).payments)
+    with pytest.raises(RuntimeError, match="its own warehouse"):
+        run_facts({PAYMENTS: CLEAN[PAYMENTS]})
+    assert warehouse.read(PAYMENTS.silver_table).count() == 4
 
 
 def test_a_payment_covers_thirty_days_whichever_side_comes_first(warehouse, run_facts):
