@@ -1,6 +1,6 @@
 """Score clean payments by how unusual they are, to catch faults that the fixed rules miss."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.cleaning.tables import Silver
@@ -10,7 +10,8 @@ from courselake.operators.frames import stack
 from courselake.operators.skew import lookup, with_group_totals
 from courselake.storage.scratch import materialize
 
-_PEERS = {"student": "student_id", "course": "course_id", "method": "method"}
+_PEERS = ("student", "course", "method")
+_HABIT = [*STUDENT_AND_COURSE, "method"]
 # A few payments say little about their spread, so it starts from this many at this variance.
 _PRIOR_PAYMENTS = 3
 _PRIOR_VARIANCE = 0.0625
@@ -27,23 +28,8 @@ def payment_anomaly_scores(silver: Silver) -> DataFrame:
 
     ``anomaly_score`` is their sum and ``main_cause`` names the largest.
     """
-    prices = silver.courses.select("course_id", "price")
-    priced = lookup(silver.payments, prices, ["course_id"], spread_by=["payment_id"])
-    rows = payments = materialize(priced.selectExpr("*", "double(amount) / double(price) AS share"))
-
-    def add(keys: list[str], totals: dict[str, Column], source: DataFrame = payments) -> DataFrame:
-        return with_group_totals(rows, keys, totals, spread_by=["payment_id"], source=source)
-
-    moments = F.expr("struct(count(*) AS n, sum(share) AS sum, sum(share * share) AS squares)")
-    for peer, key in _PEERS.items():
-        rows = add([key], {f"of_{peer}": moments})
-    rows = add(["student_id", "method"], {"paid_this_way": F.count("*")})
-    rows = add(
-        STUDENT_AND_COURSE,
-        {"paid": total("amount").cast("double"), "enrollments": F.count("status")},
-        stack([payments, silver.enrollment]),
-    )
-
+    rows = lookup(silver.payments, _habits(silver), _HABIT, spread_by=["payment_id"])
+    rows = rows.selectExpr("*", "double(amount) / double(price) AS share")
     signs = {
         **{f"{peer}_deviation": _deviation(f"of_{peer}") for peer in _PEERS},
         "method_surprise": F.expr("ln(of_student.n / paid_this_way)"),
@@ -60,6 +46,48 @@ def payment_anomaly_scores(silver: Silver) -> DataFrame:
     return scored.withColumns({"anomaly_score": score, "main_cause": cause})
 
 
+def _habits(silver: Silver) -> DataFrame:
+    """All that is known of each student's payments for one course by one method, and their peers.
+
+    A student has a row per course and method here, so their windows are bounded by the catalogue.
+    """
+    amount = F.col("amount").cast("double")
+    sums = materialize(
+        stack([silver.payments, silver.enrollment])
+        .groupBy(*_HABIT)
+        .agg(
+            F.count("amount").alias("n"),
+            total("amount").alias("spent"),
+            F.sum(amount * amount).alias("squares"),
+            F.count("status").alias("enrollments"),
+        )
+    )
+    prices = silver.courses.select("course_id", "price")
+    priced = materialize(lookup(sums, prices, ["course_id"], spread_by=["student_id"]))
+
+    parts = {
+        "n": F.col("n"),
+        "sum": F.expr("double(spent) / double(price)"),
+        "squares": F.expr("squares / double(price) / double(price)"),
+    }
+    of_student, of_pair = Window.partitionBy("student_id"), Window.partitionBy(*STUDENT_AND_COURSE)
+    own = (F.sum(part).over(of_student).alias(name) for name, part in parts.items())
+    habits = priced.withColumn("of_student", F.struct(*own)).withColumns(
+        {
+            "paid_this_way": F.sum("n").over(Window.partitionBy("student_id", "method")),
+            "paid": F.sum("spent").over(of_pair).cast("double"),
+            "enrollments": F.sum("enrollments").over(of_pair),
+        }
+    )
+    habits = habits.where("n > 0")
+    moments = F.struct(*(F.sum(part).alias(name) for name, part in parts.items()))
+    for name, key in (("of_course", "course_id"), ("of_method", "method")):
+        habits = with_group_totals(
+            habits, [key], {name: moments}, spread_by=["student_id"], source=priced
+        )
+    return habits
+
+
 def _deviation(moments: str) -> Column:
     """The distance of a payment's share from the mean of its group's other payments."""
     others, rest = f"({moments}.n - 1)", f"({moments}.sum - share)"

@@ -12,11 +12,12 @@ _HORIZON = 3
 _LEVEL_MONTHS = 3
 
 
-def revenue_forecast(silver: Silver) -> Evaluated:
+def revenue_forecast(silver: Silver, season_months: int = 12) -> Evaluated:
     """Forecast the latest three months from the months before them, beside the actual revenue.
 
     A category continues from the mean of its last three months, and moves as all categories
-    together did over the same months a year earlier. Pooling keeps small categories steady.
+    together did over the same months, ``season_months`` earlier. Pooling keeps small categories
+    steady. If any of those months has no revenue, as in a young business, the forecast is flat.
     """
     per_course = (
         silver.payments.dropna(subset="payment_date")
@@ -35,7 +36,8 @@ def revenue_forecast(silver: Silver) -> Evaluated:
     levels = training.groupBy("category").agg(
         recent.alias("level"), F.expr("sum(if(ahead = 0, revenue, 0)) AS last_month")
     )
-    forecasts = levels.select("*", F.posexplode(F.lit(_seasonal_factors(training)))).selectExpr(
+    factors = F.lit(_seasonal_factors(training, season_months))
+    forecasts = levels.select("*", F.posexplode(factors)).selectExpr(
         "category", "pos + 1 AS ahead", "level * col AS forecast_revenue", "last_month"
     )
     actuals = months.selectExpr("category AS of_category", "ahead AS of_month", "revenue")
@@ -56,11 +58,11 @@ def revenue_forecast(silver: Silver) -> Evaluated:
     return Evaluated(rows.drop("last_month"), quality)
 
 
-def _seasonal_factors(training: DataFrame) -> list[float]:
-    """Last year's revenue in each forecast month over its level then; flat without that history."""
-    span = range(1 - _LEVEL_MONTHS - 12, 1 + _HORIZON - 12)
-    a_year_ago = training.where(F.col("ahead").isin(*span))
-    totals = dict(a_year_ago.groupBy("ahead").sum("revenue").collect())
+def _seasonal_factors(training: DataFrame, season_months: int) -> list[float]:
+    """Last season's revenue in each forecast month over its level then."""
+    span = range(1 - _LEVEL_MONTHS - season_months, 1 + _HORIZON - season_months)
+    last_season = training.where(F.col("ahead").isin(*span))
+    totals = dict(last_season.groupBy("ahead").sum("revenue").collect())
     if len(totals) < len(span):
         return [1.0] * _HORIZON
     level = sum(totals[month] for month in span[:_LEVEL_MONTHS]) / _LEVEL_MONTHS

@@ -19,8 +19,6 @@ from courselake.operators.running import sum_before, with_preceding
 from courselake.operators.skew import lookup, with_group_totals
 from courselake.storage.scratch import materialize
 
-# Two courses are companions if one makes up this share of the steps into and out of the other.
-_MIN_COMPANION_SHARE = 0.05
 _PRIOR_STEPS = 5
 
 
@@ -32,15 +30,21 @@ def evaluate_recommendations(silver: Silver, places: int = 5) -> Evaluated:
     return Evaluated(offers, {"hits": offers.join(taken_later, STUDENT_AND_COURSE).count()})
 
 
-def recommend_courses(enrollment: DataFrame, courses: DataFrame, places: int = 5) -> DataFrame:
-    """The best new courses for each enrolled student: student_id, place from 1, and course_id."""
+def recommend_courses(
+    enrollment: DataFrame, courses: DataFrame, places: int = 5, companion_share: float = 0.05
+) -> DataFrame:
+    """The best new courses for each enrolled student: student_id, place from 1, and course_id.
+
+    A course is another's companion if it makes up ``companion_share`` of the steps that students
+    take into and out of that one.
+    """
     lists = F.expr("array('all', concat_ws(':', 'category', category)) AS lists")
     listed = materialize(courses.select("course_id", lists))
     taken = materialize(enrollment.select(*STUDENT_AND_COURSE).distinct())
     signals = stack(
         [
             _popular(taken, listed, places),
-            _companions(taken, enrollment),
+            _companions(taken, enrollment, companion_share),
             taken.withColumn("taken", F.lit(True)),
         ]
     )
@@ -86,7 +90,7 @@ def _rankings(taken: DataFrame, listed: DataFrame) -> DataFrame:
     return ranked.selectExpr("list", "ahead", "course_id", "students / (everyone + 1) AS share")
 
 
-def _companions(taken: DataFrame, enrollment: DataFrame) -> DataFrame:
+def _companions(taken: DataFrame, enrollment: DataFrame, min_share: float) -> DataFrame:
     """Offers of the companions of each student's courses. Their minimum share keeps them few."""
     both_ways = (
         course_steps(enrollment)
@@ -97,7 +101,7 @@ def _companions(taken: DataFrame, enrollment: DataFrame) -> DataFrame:
     all_steps = F.sum("steps").over(Window.partitionBy("course_id"))
     companions = (
         both_ways.withColumn("score", F.col("steps") / (all_steps + _PRIOR_STEPS))
-        .where(f"steps > 1 AND score >= {_MIN_COMPANION_SHARE}")
+        .where(f"steps > 1 AND score >= {min_share}")
         .groupBy("course_id")
         .agg(F.collect_list(F.struct("companion", "score")).alias("companions"))
     )

@@ -10,13 +10,16 @@ from courselake.cleaning.tables import Silver
 from courselake.storage.scratch import materialize_measured
 
 _FEATURES = ("enrollments", "attempts", "total_spent")
-_STARTS = 10
 
 
-def student_segments(silver: Silver, segments: int = 5, seed: int = 42) -> DataFrame:
+def student_segments(
+    silver: Silver, segments: int = 5, seed: int = 42, starts: int = 10, iterations: int = 200
+) -> DataFrame:
     """Assign each student to a segment, by k-means on the standardised logarithms of the features.
 
     Many students share a point, so the model is fitted on the distinct points with their counts.
+    Each start runs until its centres settle, for at most ``iterations``. Up to ``starts`` of them
+    are tried, until one fills every segment; if none does, that is an error.
     """
     students, spread = materialize_measured(
         student_summary(silver).select("student_id", *(F.log1p(n).alias(n) for n in _FEATURES)),
@@ -31,11 +34,14 @@ def student_segments(silver: Silver, segments: int = 5, seed: int = 42) -> DataF
     if segments < 2:
         return students.select("student_id", F.lit(0).alias("segment"))
 
-    means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=200, tol=1e-3)
-    for start in range(_STARTS):
+    means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3)
+    means.setMaxIter(iterations)
+    for start in range(starts):
         # A start can leave a segment empty; later starts take distinct points as their centres.
         means.setParams(seed=seed + start, initMode="random" if start else "k-means||")
         model = means.fit(points.withColumn("features", point))
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
+    else:
+        raise RuntimeError(f"Each of {starts} starts left one of the {segments} segments empty")
     return model.transform(students.withColumn("features", point)).select("student_id", "segment")
