@@ -1,6 +1,6 @@
 """Small tables whose results were worked out by hand. All of it is made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from courselake.entities import ASSESSMENT, COURSES, ENROLLMENT, PAYMENTS, STUDENTS
 
@@ -53,6 +53,48 @@ DIRTY = {
     ],
 }
 
+# What cleaning leaves of the dirty rows, and its hits by table, row and reason.
+SURVIVORS = {
+    STUDENTS: [
+        (1, "Ann Lee", "ann@example.com", "Pune", date(2024, 1, 1)),
+        (2, "Bo O'Neil", "bo@example.com", "Oslo", None),
+        (4, "Mcdonald", None, "Lima", date(2024, 1, 1)),
+    ],
+    COURSES: [(10, "SQL", "data", 50, "Kay"), (11, "ML", "ai/ml", 500, "Kay")],
+    ENROLLMENT: [(100, 1, 10, date(2024, 1, 1), "active")],
+    ASSESSMENT: [(200, 1, 10, 0, date(2024, 1, 1)), (201, 2, 11, 100, date(2024, 1, 1))],
+    PAYMENTS: [(300, 1, 10, 50, date(2024, 1, 1), "Upi")],
+}
+HITS = [
+    ("assessment", 3, "Non-numeric assessment_id"),
+    ("assessment", 4, "Non-numeric student_id/course_id"),
+    ("assessment", 5, "Non-numeric score"),
+    ("assessment", 6, "Score out of range [0,100]"),
+    ("assessment", 7, "Invalid FK student_id/course_id"),
+    ("courses", 2, "Invalid casing in category"),
+    ("courses", 3, "Non-numeric course_id"),
+    ("courses", 4, "Non-numeric price"),
+    ("courses", 5, "Invalid casing in category"),
+    ("courses", 5, "Price out of range [50,500]"),
+    ("enrollment", 2, "Non-numeric enrollment_id"),
+    ("enrollment", 3, "Non-numeric student_id/course_id"),
+    ("enrollment", 4, "Invalid status enum"),
+    ("enrollment", 5, "Invalid FK student_id/course_id"),
+    ("payments", 2, "Non-numeric payment_id"),
+    ("payments", 3, "Non-numeric student_id/course_id"),
+    ("payments", 4, "Non-numeric amount"),
+    ("payments", 5, "Amount out of range [50,500]"),
+    ("payments", 6, "Invalid method enum"),
+    ("payments", 7, "Invalid method enum"),
+    ("payments", 8, "Invalid FK student_id/course_id"),
+    ("students", 3, "Non-numeric student_id"),
+    ("students", 5, "Invalid casing in name"),
+    ("students", 5, "Whitespace in email"),
+    ("students", 6, "Missing city"),
+    ("students", 8, "Invalid casing in name"),
+    ("students", 8, "Whitespace in email"),
+]
+
 CLEAN = {
     STUDENTS: [
         (number, name, f"s{number}@example.com", "Pune", DAY)

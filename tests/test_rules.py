@@ -8,21 +8,10 @@ from courselake.cleaning.tables import Cleaning
 from courselake.entities import ASSESSMENT, COURSES, ENROLLMENT, ENTITIES, PAYMENTS, STUDENTS
 from courselake.operators.rules import kept
 from courselake.storage.audit import AUDIT_TABLE
-from tests.samples import DIRTY
+from tests.samples import DIRTY, HITS, SURVIVORS
 from tests.support import frame, raw_tables, rows_of
 
 DAY = date(2024, 1, 1)
-SURVIVORS = {
-    STUDENTS: [
-        (1, "Ann Lee", "ann@example.com", "Pune", DAY),
-        (2, "Bo O'Neil", "bo@example.com", "Oslo", None),
-        (4, "Mcdonald", None, "Lima", DAY),
-    ],
-    COURSES: [(10, "SQL", "data", 50, "Kay"), (11, "ML", "ai/ml", 500, "Kay")],
-    ENROLLMENT: [(100, 1, 10, DAY, "active")],
-    ASSESSMENT: [(200, 1, 10, 0, DAY), (201, 2, 11, 100, DAY)],
-    PAYMENTS: [(300, 1, 10, 50, DAY, "Upi")],
-}
 
 
 @pytest.fixture(scope="module")
@@ -43,35 +32,7 @@ def test_cleaning_and_judging_keep_the_same_rows(cleaning, entity):
 
 
 def test_every_rule_is_audited_and_no_repeat_is(hits):
-    assert list(hits) == [
-        ("assessment", 3, "Non-numeric assessment_id"),
-        ("assessment", 4, "Non-numeric student_id/course_id"),
-        ("assessment", 5, "Non-numeric score"),
-        ("assessment", 6, "Score out of range [0,100]"),
-        ("assessment", 7, "Invalid FK student_id/course_id"),
-        ("courses", 2, "Invalid casing in category"),
-        ("courses", 3, "Non-numeric course_id"),
-        ("courses", 4, "Non-numeric price"),
-        ("courses", 5, "Invalid casing in category"),
-        ("courses", 5, "Price out of range [50,500]"),
-        ("enrollment", 2, "Non-numeric enrollment_id"),
-        ("enrollment", 3, "Non-numeric student_id/course_id"),
-        ("enrollment", 4, "Invalid status enum"),
-        ("enrollment", 5, "Invalid FK student_id/course_id"),
-        ("payments", 2, "Non-numeric payment_id"),
-        ("payments", 3, "Non-numeric student_id/course_id"),
-        ("payments", 4, "Non-numeric amount"),
-        ("payments", 5, "Amount out of range [50,500]"),
-        ("payments", 6, "Invalid method enum"),
-        ("payments", 7, "Invalid method enum"),
-        ("payments", 8, "Invalid FK student_id/course_id"),
-        ("students", 3, "Non-numeric student_id"),
-        ("students", 5, "Invalid casing in name"),
-        ("students", 5, "Whitespace in email"),
-        ("students", 6, "Missing city"),
-        ("students", 8, "Invalid casing in name"),
-        ("students", 8, "Whitespace in email"),
-    ]
+    assert list(hits) == HITS
 
 
 def test_a_hit_shows_earlier_repairs_but_not_its_own(hits):
