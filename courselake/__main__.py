@@ -7,14 +7,16 @@ from pathlib import Path
 
 from courselake.plans.bronze import Load, load_bronze
 from courselake.plans.erasure import erase_students
-from courselake.plans.etl import run_etl, table_sizes
+from courselake.plans.etl import refresh_reports, run_etl, run_increment, table_sizes
 from courselake.plans.gold import GoldLayer, Target, build_gold
 from courselake.plans.payment_files import load_increment, start_increments
-from courselake.plans.silver import build_silver
+from courselake.plans.reconcile import reconcile_targets
+from courselake.plans.silver import build_silver, build_silver_from_database
 from courselake.plans.upsert import merge_enrollment_updates
 from courselake.reports.custom import sql_report
 from courselake.session import create_session
 from courselake.sources.database import Database
+from courselake.storage.compaction import compact_tables
 from courselake.storage.warehouse import Warehouse
 
 log = logging.getLogger("courselake")
@@ -32,8 +34,14 @@ def bronze(warehouse: Warehouse, arguments: Namespace) -> int:
 
 
 def silver(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Clean stored bronze into silver and the audit trail."""
-    build_silver(warehouse)
+    """Clean bronze, stored or in a database, into silver and the audit trail."""
+    if not arguments.from_database:
+        build_silver(warehouse)
+        return
+    database = Database.from_settings(warehouse.spark, "spark.courselake.bronze.jdbc.")
+    if database is None:
+        raise ValueError("Set spark.courselake.bronze.jdbc.url")
+    build_silver_from_database(warehouse, database, order_column=arguments.from_database)
 
 
 def gold(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -48,11 +56,18 @@ def report(warehouse: Warehouse, arguments: Namespace) -> None:
     build_gold(warehouse, _remote(warehouse, arguments), reports)
 
 
+def refresh(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Bring new payment files and enrollment changes through to the published reports."""
+    deliveries = map(warehouse.spark.read.parquet, (arguments.input, arguments.updates))
+    run_increment(*deliveries, warehouse, _remote(warehouse, arguments))
+
+
 def increment(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Add the payments of newly delivered files to silver."""
+    """Add the payments of newly delivered files to silver and to the reports."""
     start_increments(warehouse)
     added = load_increment(warehouse, warehouse.spark.read.parquet(arguments.input))
     log.info("Added %d payments", added)
+    refresh_reports(warehouse, _remote(warehouse, arguments))
 
 
 def merge(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -66,6 +81,21 @@ def erase(warehouse: Warehouse, arguments: Namespace) -> None:
         log.info("Deleted %d rows from %s", deletion.deleted_rows, deletion.table)
 
 
+def reconcile(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Compare the remote reports with the local ones, and repair those that differ."""
+    remote = _remote(warehouse, arguments)
+    if remote is None:
+        raise ValueError("The remote target is not configured")
+    for found in reconcile_targets(warehouse, remote):
+        print(f"{found.report}\t{found.missing_rows} missing\t{found.stale_rows} stale")
+
+
+def compact(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Merge the small files of every table."""
+    for done in compact_tables(warehouse, file_bytes=arguments.file_mib * 2**20):
+        log.info("%s went from %d to %d files", done.table, done.files_before, done.files_after)
+
+
 def tables(warehouse: Warehouse, arguments: Namespace) -> None:
     """Show the stored tables with their row counts."""
     for size in sorted(table_sizes(warehouse.snapshot()).collect()):
@@ -73,17 +103,18 @@ def tables(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def retired(warehouse: Warehouse, arguments: Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for folder in warehouse.retired_folders():
-        print(folder)
+    """List the folders and files that no table uses any more."""
+    for path in warehouse.retired_paths():
+        print(path)
 
 
-_JOBS = (etl, bronze, silver, gold, report, increment, merge, erase, tables, retired)
-_PUBLISHING_JOBS = (etl, gold, report)
+_PUBLISHING_JOBS = (etl, refresh, increment, gold, report, reconcile)
+_JOBS = (*_PUBLISHING_JOBS, bronze, silver, merge, erase, compact, tables, retired)
 _INPUTS = {
     etl: "folder with students.csv and the other four exports",
     bronze: "folder with students.csv and the other four exports",
     report: "local file with a Spark SQL query over silver.students and so on",
+    refresh: "Parquet table of files: file_id, file_name, arrived_at and content",
     increment: "Parquet table of files: file_id, file_name, arrived_at and content",
     merge: "Parquet table of enrollment rows as text, with update_id and changed_at",
     erase: "Parquet table with a numeric column student_id",
@@ -102,12 +133,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         if job in _PUBLISHING_JOBS:
             instead = "publish here instead of to the database in spark.courselake.jdbc.url"
             command.add_argument("--remote-folder", help=instead)
+    commands.choices["refresh"].add_argument("--updates", required=True, help=_INPUTS[merge])
+    commands.choices["compact"].add_argument("--file-mib", type=int, default=128, help="file size")
+    commands.choices["silver"].add_argument(
+        "--from-database",
+        metavar="ORDER_COLUMN",
+        help="read bronze from spark.courselake.bronze.jdbc.url, in the order of this column",
+    )
     arguments = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = create_session(f"courselake {arguments.command}")
-    return arguments.job(Warehouse(spark, arguments.warehouse), arguments) or 0
+    return arguments.job(Warehouse(spark, arguments.warehouse, in_catalog=True), arguments) or 0
 
 
 def _remote(warehouse: Warehouse, arguments: Namespace) -> Target | None:

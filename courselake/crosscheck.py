@@ -22,21 +22,25 @@ def crosscheck_sql(name: str) -> str:
     return standalone(_statements()[name])
 
 
-def standalone(statement: str) -> str:
-    """Prefix a statement with the named statements that it reads, directly or not."""
+def standalone(statement: str, **replaced: str) -> str:
+    """Prefix a statement with the named statements that it reads, directly or not.
+
+    A complete statement in ``replaced`` takes the place of the statement or table of that name.
+    """
+    known = {**_statements(), **replaced}
     reads: dict[str, list[str]] = {}
-    pending = _names_read(statement)
+    pending = _names_read(statement, known)
     while pending:
         name = pending.pop()
         if name not in reads:
-            reads[name] = _names_read(_statements()[name])
+            reads[name] = [] if name in replaced else _names_read(known[name], known)
             pending.extend(reads[name])
     if not reads:
         return statement
     ordered = TopologicalSorter(reads).static_order()
-    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in ordered)
+    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{known[name]})" for name in ordered)
     return f"WITH {steps}\nSELECT * FROM (\n{statement})"
 
 
-def _names_read(statement: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement)) & set(_statements()))
+def _names_read(statement: str, known: dict[str, str]) -> list[str]:
+    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement)) & set(known))

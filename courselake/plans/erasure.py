@@ -1,7 +1,6 @@
 """Erase students from silver and from the audit trail."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def erase_students(warehouse: Warehouse, students: DataFrame) -> list[Deletion]:
     """Delete the students with these ids, their facts and their audit rows in one commit.
 
     Reports forget them at the next gold build. The files that held them are no longer part of any
-    table, but stay on disk until a retention job deletes ``warehouse.retired_folders()``.
+    table, but stay on disk until a retention job deletes ``warehouse.retired_paths()``.
     """
     distinct_ids = students.select("student_id").distinct()
     with warehouse.transaction() as transaction, temporary(distinct_ids) as ids:
@@ -52,13 +51,20 @@ def erase_students(warehouse: Warehouse, students: DataFrame) -> list[Deletion]:
 
 
 def _erase(transaction: Transaction, table: str, ids: DataFrame) -> Deletion:
-    """Rewrite one table without the students, unless it has none of them."""
-    stored = rows = transaction.read(table)
-    if "student_id" not in stored.columns:
-        student = F.from_json("rejected_data", "student_id long")["student_id"]
-        rows = stored.withColumn("student_id", student)
-    matched = partial(lookup, rows, ids, ["student_id"], spread_by=[_ROW_IDS[table]])
-    deleted_rows = matched("left_semi").count()
-    if deleted_rows:
-        transaction.replace(table, matched("left_anti").select(*stored.columns))
-    return Deletion(table, deleted_rows)
+    """Find the files that name the students, from that column alone, and rewrite just those."""
+    # Counting first leaves a student one row per file, so a shared account overloads no task.
+    mentions = _with_student(transaction.read_located(table)).groupBy("file_name", "student_id")
+    marked = mentions.count().join(ids, "student_id", "left_semi")
+    hits = dict(marked.groupBy("file_name").sum("count").collect())
+    if hits:
+        files = transaction.files_named(table, hits)
+        rows = _with_student(transaction.read(table, files))
+        others = lookup(rows, ids, ["student_id"], "left_anti", spread_by=[_ROW_IDS[table]])
+        transaction.replace_files(table, files, others)
+    return Deletion(table, sum(hits.values()))
+
+
+def _with_student(rows: DataFrame) -> DataFrame:
+    if "student_id" in rows.columns:
+        return rows
+    return rows.withColumn("student_id", F.from_json("rejected_data", "student_id long").student_id)

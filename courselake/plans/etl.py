@@ -1,4 +1,4 @@
-"""The whole refresh: CSV files to bronze, bronze to silver, silver to published reports."""
+"""The two refreshes: the whole one from CSV files, and the routine one from new deliveries."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import small_frame, stack
 from courselake.plans.bronze import BRONZE_SCHEMAS, Load, load_bronze
-from courselake.plans.gold import Publication, Target, build_gold
+from courselake.plans.gold import Publication, Target, build_gold, refresh_gold
+from courselake.plans.payment_files import load_increment, start_increments
+from courselake.plans.revenue_refresh import refresh_revenue_report
 from courselake.plans.silver import SILVER_SCHEMAS, Tally, build_silver
+from courselake.plans.upsert import merge_enrollment_updates
+from courselake.reports import REPORTS
 from courselake.storage.warehouse import Snapshot, Warehouse
 
+# The tables with business data that a whole refresh leaves in the warehouse.
+REFRESHED_TABLES = [*BRONZE_SCHEMAS, *SILVER_SCHEMAS, *(f"gold.{name}" for name in REPORTS)]
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -37,6 +44,30 @@ def run_etl(input_dir: str, warehouse: Warehouse, remote: Target | None) -> Refr
     return Refresh(loads, tallies, build_gold(warehouse, remote))
 
 
+def run_increment(
+    files: DataFrame, updates: DataFrame, warehouse: Warehouse, remote: Target | None
+) -> list[Publication]:
+    """Bring new payment files and enrollment changes through silver to the published reports.
+
+    Failed files are reported and skipped. Only the reports that read a changed table are
+    refreshed. Each step commits on its own and knows what it has done, so the same call completes
+    a stopped run and changes nothing after a complete one.
+    """
+    if remote is None:
+        raise ValueError("The remote target is not configured")
+    start_increments(warehouse)
+    load_increment(warehouse, files)
+    merge_enrollment_updates(warehouse, updates)
+    remote.check_reachable()
+    return refresh_reports(warehouse, remote)
+
+
+def refresh_reports(warehouse: Warehouse, remote: Target | None) -> list[Publication]:
+    """Bring the reports up to date with silver, that on revenue month by month."""
+    refresh_revenue_report(warehouse)
+    return refresh_gold(warehouse, remote)
+
+
 def ensure_tables(warehouse: Warehouse) -> None:
     """Create the missing bronze, silver and audit tables empty, and leave the others alone."""
     with warehouse.transaction() as transaction:

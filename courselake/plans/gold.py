@@ -1,19 +1,29 @@
 """Compute reports from stored silver and publish them locally and to a remote target."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courselake.cleaning.tables import Silver
+from courselake.entities import Entity
 from courselake.operators.frames import concurrently
 from courselake.reports import REPORTS, Report
-from courselake.storage.warehouse import Warehouse
+from courselake.reports.students import spend_only
+from courselake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# This report is stored by month, so that an increment can replace single months.
+_PARTITIONED_BY = {"revenue_per_course": "payment_month"}
+# This report is cut from the stored rows of another, if both are built together.
+_CUT_FROM = {
+    REPORTS["total_spending_per_student"]: (REPORTS["top_students_by_spending"], spend_only)
+}
+
 
 class Target(Protocol):
     """A store that reports are published to, such as a ``Database`` or a ``GoldLayer``."""
@@ -22,7 +32,9 @@ class Target(Protocol):
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, int]: ...
 
-    def read_table(self, name: str) -> DataFrame: ...
+    def has_table(self, name: str) -> bool: ...
+
+    def read_table(self, name: str, split_on: str | None = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -44,7 +56,11 @@ class GoldLayer:
             )
         return dict(zip(tables, counts))
 
-    def read_table(self, name: str) -> DataFrame:
+    def has_table(self, name: str) -> bool:
+        return f"gold.{name}" in self.warehouse.snapshot()
+
+    def read_table(self, name: str, split_on: str | None = None) -> DataFrame:
+        """A whole report; Parquet is read in parallel without a column to split on."""
         return self.warehouse.read(f"gold.{name}")
 
 
@@ -65,17 +81,89 @@ def build_gold(
     A report is computed once; the remote gets the stored local rows. Any failure is raised, and
     running again completes the build.
     """
-    silver = Silver.stored(warehouse.snapshot())
-    local = GoldLayer(warehouse)
-    computed = {name: report(silver) for name, report in reports.items()}
-    published = _publish(computed, local, "local")
-    if remote is not None:
-        published += _publish({name: local.read_table(name) for name in reports}, remote, "remote")
-    return published
+    with warehouse.transaction() as transaction:
+        counts = _store_reports(transaction, reports)
+    return _logged(counts, "local") + _send(warehouse, remote, reports)
+
+
+def refresh_gold(
+    warehouse: Warehouse, remote: Target | None = None, reports: Mapping[str, Report] = REPORTS
+) -> list[Publication]:
+    """Rebuild only the reports whose silver tables have changed, and send what is not yet sent.
+
+    Each stored report notes both, so after a stop at any point this call completes the refresh.
+    """
+    stored = warehouse.snapshot()
+    stale = {name: report for name, report in reports.items() if not is_current(stored, name)}
+    published = build_gold(warehouse, reports=stale)
+    stored = warehouse.snapshot()
+    unsent = [name for name in reports if not stored.notes(f"gold.{name}").get("is_sent")]
+    return published + _send(warehouse, remote, unsent)
+
+
+def sources_of(stored: Snapshot, name: str) -> dict[str, str]:
+    """The version of each silver table from which a stored report was computed."""
+    return stored.notes(f"gold.{name}").get("sources", {}) if f"gold.{name}" in stored else {}
+
+
+def is_current(stored: Snapshot, name: str) -> bool:
+    sources = sources_of(stored, name)
+    return bool(sources) and all(stored.version(table) == sources[table] for table in sources)
+
+
+def note_sources(transaction: Transaction, name: str, tables: Iterable[str]) -> None:
+    """Record that a report now reflects these tables, and has yet to be sent."""
+    sources = {table: transaction.version(table) for table in tables}
+    transaction.notes(f"gold.{name}").update(sources=sources, is_sent=False)
+
+
+def _store_reports(transaction: Transaction, reports: Mapping[str, Report]) -> dict[str, int]:
+    silver, names = Silver.stored(transaction), {report: name for name, report in reports.items()}
+
+    def compute(name: str) -> int:
+        read = set()
+
+        def table(entity: Entity) -> DataFrame:
+            read.add(entity.silver_table)
+            return silver.table(entity)
+
+        return _store(transaction, name, reports[name](Silver(table)), read)
+
+    cut = {
+        names[report]: (names[wider], narrow)
+        for report, (wider, narrow) in _CUT_FROM.items()
+        if report in names and wider in names
+    }
+    computed = [name for name in reports if name not in cut]
+    counts = dict(zip(computed, concurrently(transaction.spark, compute, computed)))
+    for name, (wider, narrow) in cut.items():
+        rows = narrow(transaction.read(f"gold.{wider}"))
+        counts[name] = _store(transaction, name, rows, sources_of(transaction, wider))
+    return {name: counts[name] for name in reports}
+
+
+def _store(transaction: Transaction, name: str, rows: DataFrame, sources: Iterable[str]) -> int:
+    table = f"gold.{name}"
+    if _PARTITIONED_BY.get(name) in rows.columns:
+        transaction.clear(table, rows.schema)
+        count = transaction.replace_partitions(table, rows, F.col(_PARTITIONED_BY[name]))
+    else:
+        count = transaction.replace(table, rows)
+    note_sources(transaction, name, sources)
+    return count
+
+
+def _send(warehouse: Warehouse, remote: Target | None, names: Iterable[str]) -> list[Publication]:
+    if remote is None:
+        return []
+    with warehouse.transaction() as transaction:
+        counts = remote.replace_tables({name: transaction.read(f"gold.{name}") for name in names})
+        for name in counts:
+            transaction.notes(f"gold.{name}")["is_sent"] = True
+    return _logged(counts, "remote")
 
 
-def _publish(tables: Mapping[str, DataFrame], target: Target, label: str) -> list[Publication]:
-    counts = target.replace_tables(tables)
+def _logged(counts: Mapping[str, int], target: str) -> list[Publication]:
     for name, count in counts.items():
-        log.info("Wrote %d rows of %s to the %s target", count, name, label)
-    return [Publication(name, label, count) for name, count in counts.items()]
+        log.info("Wrote %d rows of %s to the %s target", count, name, target)
+    return [Publication(name, target, count) for name, count in counts.items()]

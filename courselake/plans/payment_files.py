@@ -11,10 +11,9 @@ from courselake.entities import PAYMENTS
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import together
 from courselake.operators.rules import is_kept
-from courselake.operators.skew import lookup
 from courselake.sources.deliveries import file_records, parse_files
 from courselake.storage.audit import append_audit
-from courselake.storage.scratch import cached, temporary
+from courselake.storage.scratch import cached, materialize_measured, release, temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,6 +31,7 @@ FILE_LOG_SCHEMA = (
     .add("problem", StringType())
 )
 SEEN_IDS_TABLE = "silver.payment_ids_seen"
+_SEEN_NO_ID = "has_seen_an_unreadable_id"
 _RECORD_ORDER = ["arrived_at", "file_id", "row_no"]
 
 
@@ -73,7 +73,8 @@ def start_increments(warehouse: Warehouse, raw_payments: DataFrame | None = None
         if raw_payments is None:
             raw_payments = transaction.read(PAYMENTS.bronze_table)
         ids = typed(raw_payments, PAYMENTS).select("payment_id").distinct()
-        transaction.replace(SEEN_IDS_TABLE, ids)
+        transaction.clear(SEEN_IDS_TABLE, ids.schema)
+        _note_seen(transaction, ids)
         transaction.clear(SILVER_FILE_LOG, FILE_LOG_SCHEMA)
         transaction.add_columns(PAYMENTS.silver_table, StructType().add("file_id", LongType()))
 
@@ -92,15 +93,21 @@ def load_increment(warehouse: Warehouse, files: DataFrame) -> int:
             records = file_records(parsed, PAYMENTS.columns, ["file_id", "arrived_at"])
             rows = typed(records.withColumnRenamed("record_no", "row_no"), PAYMENTS)
             rules = Silver.stored(transaction).rules(PAYMENTS, probe=rows).showing("file_id")
+            first, ids = materialize_measured(
+                keep_first(rows, ["payment_id"], _RECORD_ORDER),
+                low=F.min("payment_id"),
+                high=F.max("payment_id"),
+            )
             verdicts, counts = transaction.append_where(
                 PAYMENTS.silver_table,
-                rules.judge(_unseen(transaction, rows)),
+                rules.judge(_unseen(transaction, first, **ids)),
                 is_kept(),
                 added=F.count_if(is_kept()),
             )
+            release(first)
             together(
                 warehouse.spark,
-                lambda: transaction.append(SEEN_IDS_TABLE, verdicts),
+                lambda: _note_seen(transaction, verdicts.select("payment_id")),
                 lambda: append_audit(transaction, rules.audit(verdicts)),
                 lambda: log_files(transaction, SILVER_FILE_LOG, parsed),
             )
@@ -133,9 +140,20 @@ def _not_logged(transaction: Transaction, files: DataFrame, file_log: str) -> Da
     return new_files.where(F.col("file_id") >= lowest_id)
 
 
-def _unseen(transaction: Transaction, rows: DataFrame) -> DataFrame:
-    # Inside a struct, a null id equals another null id.
-    key = F.struct("payment_id")
-    first = keep_first(rows, ["payment_id"], _RECORD_ORDER).withColumn("key", key)
-    seen = transaction.read(SEEN_IDS_TABLE).select(key.alias("key"))
-    return lookup(first, seen, ["key"], "left_anti", spread_by=["row_no"]).drop("key")
+def _note_seen(transaction: Transaction, ids: DataFrame) -> None:
+    """Store ids in order, so that a search for a range of them opens few files."""
+    noted = transaction.append(
+        SEEN_IDS_TABLE, ids.orderBy("payment_id"), readable=F.count("payment_id")
+    )
+    if noted["readable"] < noted["rows"]:
+        transaction.notes(SEEN_IDS_TABLE)[_SEEN_NO_ID] = True
+
+
+def _unseen(transaction: Transaction, first: DataFrame, low: int, high: int) -> DataFrame:
+    """Those of the rows, one per id from ``low`` to ``high``, whose id has not been judged yet."""
+    if transaction.notes(SEEN_IDS_TABLE).get(_SEEN_NO_ID):
+        first = first.dropna(subset="payment_id")
+    in_range = transaction.read(SEEN_IDS_TABLE).where(F.col("payment_id").between(low, high))
+    # This way round, Spark can broadcast a small increment and need not shuffle the stored ids.
+    repeated = in_range.join(first.select("payment_id"), "payment_id", "left_semi")
+    return first.join(repeated, "payment_id", "left_anti")

@@ -4,22 +4,35 @@ Each runs in a new scratch warehouse, touches no live table and returns what a r
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from courselake.cleaning.tables import Cleaning, Silver
-from courselake.entities import DIMENSIONS, ENROLLMENT, ENTITIES, FACTS, PAYMENTS, STUDENTS, Entity
+from pyspark.sql.types import NumericType
+
+from courselake.cleaning.tables import Cleaning, Silver, rule_hits
+from courselake.entities import (
+    ASSESSMENT,
+    COURSES,
+    DIMENSIONS,
+    ENROLLMENT,
+    ENTITIES,
+    FACTS,
+    PAYMENTS,
+    STUDENT_AND_COURSE,
+    STUDENTS,
+    Entity,
+)
 from courselake.operators.constraints import ConstraintViolation
 from courselake.operators.frames import concurrently, small_frame, stack
-from courselake.plans import erasure, gold, payment_files, revenue_refresh, silver
+from courselake.plans import erasure, etl, gold, payment_files, revenue_refresh, silver
 from courselake.plans.bronze import load_bronze_strictly
-from courselake.plans.etl import table_sizes
 from courselake.plans.replay import recover_orphans
 from courselake.plans.upsert import merge_enrollment_updates
+from courselake.quality.turnover import fault_turnover
 from courselake.reports import REPORTS
 from courselake.reports.custom import REVENUE_PER_CITY, sql_report, tables_read_by
 from courselake.sources.exports import (
@@ -37,6 +50,39 @@ log = logging.getLogger(__name__)
 _REVENUE_COLUMNS = ("total_revenue", "total_monthly_revenue", "total_spent")
 
 
+def silver_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per student with a readable id and a city, with email and name repaired."""
+    return audited_table(Warehouse.scratch(spark), data_dir, STUDENTS)
+
+
+def silver_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per course with a readable id and a valid price, its category in lower case."""
+    return audited_table(Warehouse.scratch(spark), data_dir, COURSES)
+
+
+def silver_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per enrollment with a valid status, a clean student and a clean course."""
+    return audited_table(Warehouse.scratch(spark), data_dir, ENROLLMENT)
+
+
+def silver_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per attempt with a valid score, a clean student and a clean course."""
+    return audited_table(Warehouse.scratch(spark), data_dir, ASSESSMENT)
+
+
+def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per payment with a valid amount and method, a clean student and a clean course."""
+    return audited_table(Warehouse.scratch(spark), data_dir, PAYMENTS)
+
+
+def audited_table(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFrame:
+    """Store one silver table and its parents with an audit row per rule hit, and read it back."""
+    needed = [*entity.parents, entity]
+    raw = {each: read_export(warehouse.spark, data_dir, each) for each in needed}
+    silver.build_silver(warehouse, raw)
+    return warehouse.read(entity.silver_table)
+
+
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and its audit trail, and account for every raw row of each table."""
     warehouse, raw = Warehouse.scratch(spark), read_exports(spark, data_dir)
@@ -68,22 +114,37 @@ def build_gold(spark: SparkSession, data_dir: str, remote: gold.Target | None =
     """
     warehouse = stored_silver(spark, data_dir)
     remote = remote or gold.GoldLayer(Warehouse.scratch(spark))
-    published = [asdict(each) for each in gold.build_gold(warehouse, remote)]
-    figures = [small_frame(spark, published, "report string, target string")]
-    for label, target in {"local": gold.GoldLayer(warehouse), "remote": remote}.items():
-        for name in REPORTS:
-            rows = target.read_table(name)
-            revenue = next((each for each in _REVENUE_COLUMNS if each in rows.columns), "NULL")
-            figures.append(
-                rows.selectExpr(
-                    f"'{name}' AS report",
-                    f"'{label}' AS target",
-                    "true AS stored",
-                    f"CAST({revenue} AS decimal(28,2)) AS revenue",
-                )
-            )
-    return stack(figures).groupBy("report", "target").agg(
-        F.count("stored").alias("row_count"), F.sum("revenue").cast("double").alias("revenue")
+    gold.build_gold(warehouse, remote)
+
+    def revenue(rows: DataFrame) -> str:
+        column = next((each for each in _REVENUE_COLUMNS if each in rows.columns), "NULL")
+        return f"CAST({column} AS decimal(28,2))"
+
+    return _published_totals(warehouse, remote, revenue).withColumnRenamed("total", "revenue")
+
+
+def run_increment(
+    spark: SparkSession, data_dir: str, remote: gold.Target | None = None
+) -> DataFrame:
+    """After a full build, take in both deliveries; give each published report's rows and figures.
+
+    ``figure_sum`` adds up every number in a report that is not an id.
+    """
+    warehouse, raw = Warehouse.scratch(spark), read_exports(spark, data_dir)
+    remote = remote or gold.GoldLayer(Warehouse.scratch(spark))
+    silver.build_silver(warehouse, raw)
+    gold.build_gold(warehouse, remote)
+    payment_files.start_increments(warehouse, raw[PAYMENTS])
+    deliveries = read_payment_files(spark, data_dir), read_enrollment_updates(spark, data_dir)
+    etl.run_increment(*deliveries, warehouse, remote)
+
+    def figures(rows: DataFrame) -> str:
+        numbers = rows.drop(*STUDENT_AND_COURSE).schema
+        names = [each.name for each in numbers if isinstance(each.dataType, NumericType)]
+        return " + ".join(["0D", *(f"zeroifnull({name})" for name in names)])
+
+    return _published_totals(warehouse, remote, figures).selectExpr(
+        "report", "target", "row_count", "zeroifnull(total) AS figure_sum"
     )
 
 
@@ -128,6 +189,19 @@ def audit_append(
     return warehouse.read(AUDIT_TABLE)
 
 
+def audit_fault_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults that come, last and go when the next export of students replaces this one."""
+    warehouse, raw = Warehouse.scratch(spark), read_exports(spark, data_dir)
+    runs = {
+        datetime(2026, 1, 1): raw,
+        datetime(2026, 4, 1): {**raw, STUDENTS: read_next_students(spark, data_dir)},
+    }
+    for run_ts, tables in runs.items():
+        with warehouse.transaction() as transaction:
+            append_audit(transaction, rule_hits(tables), run_ts)
+    return fault_turnover(warehouse.read(AUDIT_TABLE), *runs)
+
+
 def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that the stored audit trail gives back once the next students are known."""
     warehouse, raw = Warehouse.scratch(spark), read_exports(spark, data_dir)
@@ -183,7 +257,7 @@ def erase_students(spark: SparkSession, data_dir: str) -> DataFrame:
     departed = erasure.departed_students(raw[STUDENTS], read_next_students(spark, data_dir))
     deletions = erasure.erase_students(warehouse, departed)
     deleted = small_frame(spark, list(map(asdict, deletions)), "table string, deleted_rows long")
-    remaining = table_sizes(warehouse.snapshot(), [deletion.table for deletion in deletions])
+    remaining = etl.table_sizes(warehouse.snapshot(), [deletion.table for deletion in deletions])
     return remaining.join(deleted, F.expr("table = concat(layer, '.', table_name)")).selectExpr(
         "table_name", "deleted_rows", "row_count AS remaining_rows"
     )
@@ -207,3 +281,19 @@ def _ready_for_increments(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = stored_silver(spark, data_dir, PAYMENTS)
     payment_files.start_increments(warehouse, read_export(spark, data_dir, PAYMENTS))
     return warehouse
+
+
+def _published_totals(
+    warehouse: Warehouse, remote: gold.Target, figure: Callable[[DataFrame], str]
+) -> DataFrame:
+    """Each report in each target, with its ``row_count`` and the ``total`` of a SQL expression."""
+    targets = {"local": gold.GoldLayer(warehouse), "remote": remote}
+    tables = [{"report": name, "target": label} for label in targets for name in REPORTS]
+    figures = [small_frame(warehouse.spark, tables, "report string, target string")]
+    for table in tables:
+        rows = targets[table["target"]].read_table(table["report"])
+        labels = (f"'{value}' AS {name}" for name, value in table.items())
+        figures.append(rows.selectExpr(*labels, "true AS stored", f"{figure(rows)} AS figure"))
+    return stack(figures).groupBy("report", "target").agg(
+        F.count("stored").alias("row_count"), F.sum("figure").cast("double").alias("total")
+    )

@@ -4,49 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.entities import COURSES, PAYMENTS
-from courselake.plans.payment_files import SILVER_FILE_LOG
+from courselake.plans.gold import build_gold, is_current, note_sources, sources_of
+from courselake.reports import REPORTS
 from courselake.reports.revenue import COURSE_MONTH, exact_course_revenue, present_course_revenue
 from courselake.storage.scratch import cached
-from courselake.storage.warehouse import Transaction, Warehouse
+from courselake.storage.warehouse import Snapshot, Warehouse
 
-REPORT_TABLE = "gold.revenue_per_course_by_month"
-_COUNTED_FILES_TABLE = "audit.revenue_files"
+_REPORT = "revenue_per_course"
+REPORT_TABLE = f"gold.{_REPORT}"
 
 
 def store_revenue_report(warehouse: Warehouse) -> None:
-    """Compute the report afresh, one folder per month. Do so after each ``start_increments``."""
-    with warehouse.transaction() as transaction:
-        report = _revenue(transaction, transaction.read(PAYMENTS.silver_table))
-        transaction.clear(REPORT_TABLE, report.schema)
-        transaction.replace_partitions(REPORT_TABLE, report, "payment_month")
-        transaction.replace(_COUNTED_FILES_TABLE, _loaded_files(transaction))
+    """Compute the report afresh, as a gold build does."""
+    build_gold(warehouse, reports={_REPORT: REPORTS[_REPORT]})
 
 
 def refresh_revenue_report(warehouse: Warehouse) -> None:
-    """Add the payments of the files loaded since the last refresh to their own months."""
-    with warehouse.transaction() as transaction:
-        new_files = _loaded_files(transaction).subtract(transaction.read(_COUNTED_FILES_TABLE))
-        # Payments of the full build have no file_id, so Parquet statistics skip their files.
-        from_files = transaction.read(PAYMENTS.silver_table).where("file_id IS NOT NULL")
-        new_payments = from_files.join(new_files, "file_id", "left_semi")
-        with cached(_revenue(transaction, new_payments)) as added:
-            months = added.select(F.col("payment_month").alias("touched")).distinct()
-            stored = transaction.read(REPORT_TABLE).join(
-                months, F.expr("payment_month <=> touched"), "left_semi"
-            )
-            revenue = F.sum("total_revenue").alias("total_revenue")
-            updated = stored.unionByName(added).groupBy(*COURSE_MONTH).agg(revenue)
-            transaction.replace_partitions(REPORT_TABLE, updated, "payment_month")
-        transaction.append(_COUNTED_FILES_TABLE, new_files)
+    """Add the payments appended since the report was stored to their own months.
+
+    Older payments are not read. If they or the courses have changed, it is computed afresh.
+    """
+    stored = warehouse.snapshot()
+    if is_current(stored, _REPORT):
+        return
+    new_payments = _new_payments(stored)
+    if new_payments is None:
+        store_revenue_report(warehouse)
+        return
+
+    revenue = exact_course_revenue(new_payments, stored.read(COURSES.silver_table))
+    with warehouse.transaction() as transaction, cached(revenue) as added:
+        months = added.select(F.col("payment_month").alias("touched")).distinct()
+        # A double tells cents apart up to ten trillion, so this gives the exact sums back.
+        exact = F.col("total_revenue").cast("decimal(28,2)")
+        before = transaction.read(REPORT_TABLE).withColumn("total_revenue", exact)
+        touched = before.join(months, F.expr("payment_month <=> touched"), "left_semi")
+        summed = F.sum("total_revenue").alias("total_revenue")
+        updated = present_course_revenue(touched.unionByName(added).groupBy(COURSE_MONTH).agg(summed))
+        transaction.replace_partitions(REPORT_TABLE, updated, F.col("payment_month"))
+        note_sources(transaction, _REPORT, sources_of(stored, _REPORT))
 
 
 def read_revenue_report(warehouse: Warehouse) -> DataFrame:
-    return present_course_revenue(warehouse.read(REPORT_TABLE))
+    return warehouse.read(REPORT_TABLE)
 
 
-def _revenue(transaction: Transaction, payments: DataFrame) -> DataFrame:
-    return exact_course_revenue(payments, transaction.read(COURSES.silver_table))
-
-
-def _loaded_files(transaction: Transaction) -> DataFrame:
-    return transaction.read(SILVER_FILE_LOG).select("file_id")
+def _new_payments(stored: Snapshot) -> DataFrame | None:
+    sources = sources_of(stored, _REPORT)
+    if sources.get(COURSES.silver_table) != stored.version(COURSES.silver_table):
+        return None
+    return stored.appended_since(PAYMENTS.silver_table, sources[PAYMENTS.silver_table])

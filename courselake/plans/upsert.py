@@ -9,7 +9,7 @@ from courselake.entities import ENROLLMENT
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import together
 from courselake.operators.rules import RuleSet, kept
-from courselake.storage.scratch import cached
+from courselake.storage.scratch import cached, materialize_measured, release, temporary
 from courselake.storage.warehouse import Transaction, Warehouse
 
 QUARANTINE_TABLE = "audit.rejected_updates"
@@ -22,33 +22,55 @@ def merge_enrollment_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Let the latest valid update of each enrollment replace or insert its row.
 
     Each row keeps its version, so updates may come in any batches, in any order and twice.
-    Invalid updates change nothing and are quarantined with their reason.
+    Invalid updates change nothing and are quarantined with their reason. Of the stored table, only
+    ids and versions are searched, and only the files that hold a replaced row are rewritten.
     """
     with warehouse.transaction() as transaction:
         transaction.add_columns(ENROLLMENT.silver_table, VERSION)
-        stored = transaction.read(ENROLLMENT.silver_table)
         rows = typed_updates(updates)
         rules = Silver.stored(transaction).rules(ENROLLMENT, probe=rows)
         with cached(rules.judge(rows)) as verdicts:
-            merged = _merged(stored, kept(verdicts).select(*stored.columns))
             together(
                 warehouse.spark,
-                lambda: transaction.replace(ENROLLMENT.silver_table, merged),
-                lambda: quarantine(transaction, rules, verdicts),
+                lambda: _merge(transaction, kept(verdicts)),
+                lambda: quarantine(transaction, rules, _not_quarantined(transaction, verdicts)),
             )
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The winning row of each enrollment."""
+    return keep_first(rows, ["enrollment_id"], [F.desc(name) for name in VERSION.names])
+
+
 def quarantine(transaction: Transaction, rules: RuleSet, verdicts: DataFrame) -> None:
-    """Store each invalid update once, with its reason and its row as JSON."""
+    """Store each of these updates that is invalid once, with its reason and its row as JSON."""
     rejected = rules.audit(verdicts, ["update_id", "changed_at"]).distinct()
     transaction.ensure({QUARANTINE_TABLE: rejected.schema})
+    transaction.append(QUARANTINE_TABLE, rejected)
+
+
+def _not_quarantined(transaction: Transaction, verdicts: DataFrame) -> DataFrame:
+    if QUARANTINE_TABLE not in transaction:
+        return verdicts
     known = transaction.read(QUARANTINE_TABLE).select("update_id")
-    transaction.append(QUARANTINE_TABLE, rejected.join(known, "update_id", "left_anti"))
+    return verdicts.join(known, "update_id", "left_anti")
 
 
-def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Only the touched rows are ranked; the others are copied, unshuffled if the feed is small."""
-    ids = updates.select("enrollment_id").distinct()
-    contenders = stored.join(ids, "enrollment_id", "left_semi").unionByName(updates)
-    winners = keep_first(contenders, ["enrollment_id"], [F.desc(name) for name in VERSION.names])
-    return stored.join(ids, "enrollment_id", "left_anti").unionByName(winners)
+def _merge(transaction: Transaction, updates: DataFrame) -> None:
+    table, key = ENROLLMENT.silver_table, ENROLLMENT.key
+    latest, ids = materialize_measured(
+        latest_versions(updates.select(transaction.schema(table).names)),
+        low=F.min(key),
+        high=F.max(key),
+    )
+    # A plain range reaches the Parquet scan, which then skips the files of other ids.
+    in_range = transaction.read_located(table).where(F.col(key).between(ids["low"], ids["high"]))
+    version = F.struct(*VERSION.names)
+    rivals = in_range.join(latest, key, "left_semi").select(key, version.alias("rival"), "file_name")
+    newer = latest.join(rivals, key, "left").where(F.isnull("rival") | (version > F.col("rival")))
+    with temporary(newer.drop("rival")) as winners:
+        hit = winners.select("file_name").distinct().collect()
+        files = transaction.files_named(table, (row.file_name for row in hit))
+        others = transaction.read(table, files).join(winners, key, "left_anti")
+        transaction.replace_files(table, files, others.unionByName(winners.drop("file_name")))
+    release(latest)

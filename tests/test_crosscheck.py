@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courselake.analytics import queries as analytics
 from courselake.cleaning import orders
@@ -10,11 +11,12 @@ from courselake.cleaning import queries as cleaning
 from courselake.crosscheck import crosscheck_sql
 from courselake.models import queries as models
 from courselake.plans import queries as plans
+from courselake.plans import statements
 from courselake.quality import queries as quality
 from courselake.reports import queries as reports
 from courselake.sources import queries as sources
 from courselake.sources.database import Database
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 
 QUERIES = [
     cleaning.audit_rejections,
@@ -23,11 +25,11 @@ QUERIES = [
     cleaning.normalize_date_columns,
     cleaning.rejection_summary,
     cleaning.repair_text,
-    cleaning.silver_assessment,
-    cleaning.silver_courses,
-    cleaning.silver_enrollment,
-    cleaning.silver_payments,
-    cleaning.silver_students,
+    plans.silver_assessment,
+    plans.silver_courses,
+    plans.silver_enrollment,
+    plans.silver_payments,
+    plans.silver_students,
     orders.custom_rule_set,
     reports.course_assessment_summary,
     reports.course_payments_summary,
@@ -84,14 +86,78 @@ QUERIES = [
     analytics.student_summary,
     models.payment_anomaly_scores,
 ]
+JOIN_HEAVY = [
+    plans.silver_assessment,
+    plans.silver_enrollment,
+    plans.silver_payments,
+    plans.custom_sql_report,
+    plans.erase_students,
+    reports.revenue_per_course,
+    reports.students_with_courses_not_attempted,
+    analytics.payment_attribution,
+    quality.orphan_causes,
+    models.payment_anomaly_scores,
+]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is stored during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
+def test_query_matches_its_statement(spark, data_dir, written_plans, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, crosscheck_sql(query.__name__))
-    assert not [name for name in SLOW_OPERATORS if name in physical_plan(result)]
+    executed = "".join([*written_plans, physical_plan(result)])
+    assert not [name for name in SLOW_OPERATORS if name in executed]
+
+
+@pytest.mark.parametrize("query", JOIN_HEAVY, ids=lambda query: query.__name__)
+def test_query_matches_its_statement_without_broadcasts(spark, data_dir, nothing_is_small, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, crosscheck_sql(query.__name__))
+
+
+def test_the_turnover_of_faults_matches_its_statement(spark, data_dir):
+    turnover = plans.audit_fault_turnover(spark, data_dir)
+    assert_matches_sql(turnover, data_dir, statements.FAULT_TURNOVER)
+
+
+def test_the_reports_after_an_increment_equal_those_computed_afresh(spark, data_dir):
+    _, expected = run_sql(data_dir, statements.REPORT_FIGURES_AFTER_INCREMENT)
+    assert rows_of(plans.run_increment(spark, data_dir)) == [
+        (*row[:3], pytest.approx(row[3], rel=1e-12)) for row in expected
+    ]
+
+
+@pytest.mark.parametrize(
+    "query, tables, shuffles",
+    [
+        (reports.top_students_by_score, 3, 4),
+        (reports.top_students_by_spending, 3, 5),
+        (reports.students_with_active_courses, 3, 4),
+        (cleaning.audit_rejections, 5, 5),
+    ],
+)
+def test_each_raw_table_is_cleaned_once(spark, data_dir, written_plans, query, tables, shuffles):
+    executed = physical_plan(query(spark, data_dir)) + "".join(written_plans)
+    assert executed.count("row_number(), 1, Partial") == tables
+    assert executed.count("Exchange hashpartitioning") == shuffles
+
+
+def test_payments_are_shuffled_for_one_join_to_score_them(spark, data_dir, nothing_is_small):
+    plan = physical_plan(models.payment_anomaly_scores(spark, data_dir))
+    assert plan.count("FileScan parquet [payment_id") == 1
+    assert plan.count("Join [student_id") == 1
 
 
 def test_the_audit_history_matches_apart_from_its_ids(spark, data_dir):

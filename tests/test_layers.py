@@ -1,6 +1,7 @@
 """The bronze, silver and gold jobs, alone and as one refresh."""
 
 import csv
+import hashlib
 from datetime import datetime
 from uuid import uuid4
 
@@ -8,20 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from courselake.__main__ import main
-from courselake.entities import COURSES, ENROLLMENT, PAYMENTS, STUDENTS
+from courselake.entities import COURSES, ENROLLMENT, ENTITIES, PAYMENTS, STUDENTS
 from courselake.operators.constraints import ConstraintViolation
-from courselake.plans.bronze import load_bronze, load_bronze_strictly
+from courselake.plans.bronze import LOAD_LOG, load_bronze, load_bronze_strictly
 from courselake.plans.etl import ensure_tables, run_etl, table_sizes
 from courselake.plans.gold import Publication, build_gold
-from courselake.plans.silver import Tally, build_silver
+from courselake.plans.queries import audited_table
+from courselake.plans.silver import Tally, build_silver, build_silver_from_database
 from courselake.reports import REPORTS
 from courselake.reports.custom import sql_report
 from courselake.sources.database import Database
 from courselake.sources.exports import FILES_SCHEMA, UPDATES_SCHEMA
 from courselake.storage.audit import AUDIT_TABLE
 from courselake.storage.scratch import materialize
-from courselake.storage.warehouse import Warehouse
-from tests.samples import CLEAN, DIRTY, PAYMENTS_HEADER, UPDATES
+from courselake.storage.warehouse import Transaction, Warehouse
+from tests.samples import CLEAN, DIRTY, HITS, PAYMENTS_HEADER, SURVIVORS, UPDATES
 from tests.support import frame, raw_table, raw_tables, rows_of
 
 
@@ -52,6 +54,48 @@ def test_missing_and_broken_files_leave_their_tables_alone(warehouse, tmp_path,
     assert students == [(1, " 7", None, None, "a,\nb", "2024-01-02")]
     stored = sizes(warehouse)
     assert (stored["bronze.courses"], stored["bronze.payments"], stored[AUDIT_TABLE]) == (5, 8, 0)
+    logged = warehouse.read(LOAD_LOG).where("table_name IN ('courses', 'payments')")
+    assert rows_of(logged, "load_no", "table_name", "status", "file_rows", "table_rows") == [
+        (1, "courses", "loaded", 5, 5),
+        (1, "payments", "loaded", 8, 8),
+        (2, "courses", "missing", None, 5),
+        (2, "payments", "failed", None, 8),
+    ]
+    broken = hashlib.md5((tmp_path / "second" / "payments.csv").read_bytes()).hexdigest()
+    assert rows_of(logged.where("load_no = 2"), "checksum") == [(broken,), (None,)]
+
+
+def test_a_failure_of_the_cluster_is_not_taken_for_a_bad_file(warehouse, tmp_path, monkeypatch):
+    def fail(transaction, name, rows):
+        rows.select(F.raise_error("full disk")).collect()
+
+    monkeypatch.setattr(Transaction, "replace", fail)
+    with pytest.raises(Exception, match="full disk"):
+        load_bronze(warehouse, deliver(tmp_path / "in", {COURSES: CLEAN[COURSES]}))
+    assert warehouse.snapshot().names() == []
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_a_table_cleaned_on_its_own_stores_its_rule_hits(spark, warehouse, tmp_path, entity):
+    for each in (*entity.parents, entity):
+        raw_table(spark, each, DIRTY[each]).write.parquet(f"{tmp_path}/raw_{each.name}.parquet")
+    assert rows_of(audited_table(warehouse, str(tmp_path), entity)) == SURVIVORS[entity]
+    cleaned = [each.name for each in (*entity.parents, entity)]
+    stored = rows_of(warehouse.read(AUDIT_TABLE), "table_name", "row_no", "reason")
+    assert stored == [hit for hit in HITS if hit[0] in cleaned]
+
+
+def test_silver_is_built_from_a_database_in_the_order_of_the_named_column(spark, warehouse):
+    bronze = Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
+    for entity, rows in raw_tables(spark, DIRTY).items():
+        backwards = rows.orderBy(F.desc("row_no")).withColumnRenamed("row_no", "arrival")
+        bronze.replace_table(entity.name, backwards)
+
+    read = build_silver_from_database(warehouse, bronze, order_column="arrival")
+
+    assert read == {entity.name: len(rows) for entity, rows in DIRTY.items()}
+    assert {each: rows_of(warehouse.read(each.silver_table)) for each in ENTITIES} == SURVIVORS
+    assert rows_of(warehouse.read(AUDIT_TABLE), "table_name", "row_no", "reason") == HITS
 
 
 def test_a_strict_load_writes_only_tables_without_violations(spark, warehouse):
@@ -85,7 +129,7 @@ def test_a_build_that_fails_halfway_keeps_the_old_tables(spark, warehouse):
 def test_replacing_a_parent_may_not_orphan_stored_facts(spark, warehouse):
     raw = raw_tables(spark, CLEAN)
     build_silver(warehouse, {entity: raw[entity] for entity in (STUDENTS, COURSES, ENROLLMENT)})
-    courses = warehouse.snapshot().folders("silver.courses")
+    courses = warehouse.snapshot().paths("silver.courses")
     fewer = {STUDENTS: raw_table(spark, STUDENTS, CLEAN[STUDENTS][1:])}
 
     with pytest.raises(ConstraintViolation, match="enrollment.student_id breaks foreign_key on 3"):
@@ -94,7 +138,7 @@ def test_replacing_a_parent_may_not_orphan_stored_facts(spark, warehouse):
 
     stored = sizes(warehouse)
     assert (stored["silver.students"], stored["silver.enrollment"]) == (3, 0)
-    assert warehouse.snapshot().folders("silver.courses") == courses
+    assert warehouse.snapshot().paths("silver.courses") == courses
 
 
 def test_a_report_replaces_a_table_of_other_columns_in_both_targets(spark, warehouse):
@@ -121,14 +165,16 @@ def test_a_rerun_completes_a_refresh_and_only_the_audit_grows(spark, warehouse,
     with pytest.raises(Exception, match="unreachable"):
         run_etl(input_dir, warehouse, Database(spark, "jdbc:derby:memory:unreachable"))
     stopped = sizes(warehouse)
-    assert len(stopped) == 11 and stopped[AUDIT_TABLE] == 27
+    assert len(stopped) == 12 and stopped[AUDIT_TABLE] == 27
 
     location = ["--warehouse", warehouse.root]
     assert main(["etl", *location, "--input", input_dir, "--remote-folder", remote_dir]) == 0
 
     published = sizes(Warehouse(spark, remote_dir))
     assert set(published) == {f"gold.{name}" for name in REPORTS}
-    assert sizes(warehouse) == {**stopped, AUDIT_TABLE: 54, **published}
+    assert sizes(warehouse) == {**stopped, AUDIT_TABLE: 54, LOAD_LOG: 10, **published}
+    by_name = spark.newSession().sql("SELECT course_name, passing_students FROM gold.pass_fail_rate")
+    assert rows_of(by_name) == [("ML", 1), ("SQL", 0)]
     main(["tables", *location])
     assert "gold.student_overview\t3" in capsys.readouterr().out
 
@@ -148,7 +194,8 @@ def test_the_jobs_run_one_by_one_from_the_command_line(spark, warehouse, tmp_pat
     run("silver")
     run("increment", parquet("files", FILES_SCHEMA.toDDL(), [delivery]))
     run("merge", parquet("updates", UPDATES_SCHEMA.toDDL(), UPDATES))
-    before_erasure = warehouse.snapshot().folders("silver.enrollment")
+    run("compact")
+    before_erasure = warehouse.snapshot().data_files("silver.enrollment")
     run("erase", parquet("leavers", "student_id long", [(1,)]))
     run("report", str(tmp_path / "payers.sql"))
     run("retired")
@@ -156,6 +203,8 @@ def test_the_jobs_run_one_by_one_from_the_command_line(spark, warehouse, tmp_pat
     assert rows_of(warehouse.read("gold.payers")) == [(2,), (3,)]
     assert rows_of(warehouse.read("silver.enrollment"), "enrollment_id") == [(103,), (104,), (105,)]
     assert warehouse.read("audit.rejected_updates").isEmpty()
-    assert set(before_erasure) <= set(capsys.readouterr().out.split())
+    assert ("SQL", "data", 75, None) in rows_of(spark.table("gold.revenue_per_course"))
+    retired = tuple(capsys.readouterr().out.split())
+    assert before_erasure and all(file.startswith(retired) for file in before_erasure)
     (tmp_path / "in" / "courses.csv").write_text("wrong,header\n")
     assert run("bronze", str(tmp_path / "in")) == 1

@@ -12,6 +12,7 @@ from courselake.plans.payment_files import load_increment, start_increments
 from courselake.plans.replay import recover_orphans
 from courselake.plans.silver import build_silver
 from courselake.plans.upsert import QUARANTINE_TABLE, merge_enrollment_updates
+from courselake.quality.turnover import fault_turnover
 from courselake.sources.exports import FILES_SCHEMA, UPDATES_SCHEMA
 from courselake.storage.audit import AUDIT_TABLE, append_audit
 from tests.samples import CLEAN, DIRTY, PAYMENTS_HEADER, UPDATES
@@ -55,6 +56,45 @@ def test_the_latest_valid_update_wins(spark, stored, batches):
     assert quarantined == [(7, "Invalid status enum")]
 
 
+def test_a_change_to_one_row_rewrites_only_the_file_that_holds_it(spark, stored):
+    table = ENROLLMENT.silver_table
+    with stored.transaction() as transaction:
+        transaction.replace(table, transaction.read(table).repartitionByRange(5, "enrollment_id"))
+    built = set(stored.snapshot().data_files(table))
+
+    merge_enrollment_updates(stored, frame(spark, UPDATES_SCHEMA.toDDL(), UPDATES[:1]))
+    merged = stored.snapshot()
+    erase_students(stored, frame(spark, "student_id long", [(3,)]))
+    erased = stored.snapshot()
+
+    assert [len(built & set(each.data_files(table))) for each in (merged, erased)] == [4, 3]
+    assert built - set(erased.data_files(table)) == built & set(stored.retired_paths())
+    assert erased.paths(PAYMENTS.silver_table) == merged.paths(PAYMENTS.silver_table)
+    assert rows_of(erased.read(table), "enrollment_id", "status") == [
+        (100, "completed"),
+        (101, "active"),
+        (102, "dropped"),
+        (103, "dropped"),
+    ]
+
+
+def test_faults_are_followed_by_their_own_id_between_any_two_runs(spark, warehouse):
+    exports = {
+        datetime(2026, 1, 1): ["1", "2", "x"],
+        datetime(2026, 2, 1): ["9"],
+        datetime(2026, 3, 1): ["y", "4", "3", "2.0"],
+    }
+    for run_ts, ids in exports.items():
+        raw = raw_table(spark, STUDENTS, [(each, "Al", "al@example.com", "", None) for each in ids])
+        with warehouse.transaction() as transaction:
+            append_audit(transaction, Cleaning.of({STUDENTS: raw}).audit(STUDENTS), run_ts)
+    first, _, last = exports
+    assert rows_of(fault_turnover(warehouse.read(AUDIT_TABLE), first, last)) == [
+        ("students", "Missing city", 2, 1, 1),
+        ("students", "Non-numeric student_id", 0, 1, 0),
+    ]
+
+
 def test_increments_add_only_first_and_valid_records(spark, stored, monkeypatch):
     with pytest.raises(RuntimeError, match="start_increments"):
         load_increment(stored, files(spark))
@@ -83,7 +123,7 @@ def test_increments_add_only_first_and_valid_records(spark, stored, monkeypatch)
 def test_a_revenue_refresh_rewrites_only_the_touched_months(spark, stored):
     start_increments(stored, raw_table(spark, PAYMENTS, CLEAN[PAYMENTS]))
     revenue_refresh.store_revenue_report(stored)
-    before = set(stored.snapshot().folders(revenue_refresh.REPORT_TABLE))
+    before = set(stored.snapshot().paths(revenue_refresh.REPORT_TABLE))
     load_increment(stored, files(spark, "320,1,12,50.10,,Cash\n321,1,10,70,2024-05-09,Cash"))
 
     revenue_refresh.refresh_revenue_report(stored)
@@ -96,7 +136,7 @@ def test_a_revenue_refresh_rewrites_only_the_touched_months(spark, stored):
         ("SQL", "data", 70, date(2024, 5, 1)),
         ("SQL", "data", 650, date(2024, 1, 1)),
     ]
-    (untouched,) = before & set(refreshed.folders(revenue_refresh.REPORT_TABLE))
+    (untouched,) = before & set(refreshed.paths(revenue_refresh.REPORT_TABLE))
     assert untouched.endswith("2024-01-01")
 
 
