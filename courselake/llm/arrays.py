@@ -44,6 +44,20 @@ def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
+def packed_by_bucket(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row per ``bucket`` that the keys fall in, with the bytes of its ``entries`` in their order.
+
+    Spark shuffles these far faster than a row per entry.
+    """
+    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(run_starts(bucket[order]))
+    borders = (np.append(firsts, len(entries)) * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(entries.take(order).view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "entries": packed})
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""
     values = (values ^ values >> 30) * _MIX_FACTORS[0]

@@ -6,8 +6,9 @@
 3. A neighbourhood is verified in *cells* of bounded size. A cell returns a spanning forest of its
    links, never its pairs.
 4. A neighbourhood too large for one cell is dealt into cells twice, which joins a group of close
-   copies of any size in linear time. Whoever is still outside its largest class is then checked
-   against the whole neighbourhood, tile by tile, so no candidate link is lost.
+   copies of any size in linear time. An exact bound then rules out the classes that only share
+   boilerplate. Whoever is still outside the largest class, an almost-copy, is checked against the
+   rest of the neighbourhood tile by tile, so no candidate link is lost.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import byte_batches, offsets_of
 from courselake.llm.bag_minhash import band_keys, occurrences, shingle_bags, signatures
+from courselake.llm.overlap_bounds import classes_within_reach
 from courselake.llm.scratch import short_lived_shuffles
 from courselake.operators.components import connected_components
 from courselake.operators.dedup import keep_first
@@ -85,15 +87,22 @@ def _classes_of_linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
             with_group_totals(sketches, ["fingerprint"], first_copy, spread_by=["doc_id"])
         )
         members, measured = materialize_measured(
-            _neighbourhoods(traced.where("doc_id = original"), similarity), cells=F.max("cells")
+            _neighbourhoods(traced.where("doc_id = original"), similarity),
+            crowded=F.expr("sum(if(cells > 1, load, 0))"),
         )
         candidates = materialize(texts.join(members, "doc_id", "left_semi").distinct())
 
         exact = traced.selectExpr("original AS a", "doc_id AS b")
         near = _links(_dealt_into_cells(members), candidates, similarity)
         components = connected_components(stack([exact, near]))
-        if (measured["cells"] or 0) > 1:
-            tiles = _remaining_tiles(members.where("cells > 1"), components, similarity)
+        if measured["crowded"]:
+            crowded = _with_nodes(members.where("cells > 1"), components)
+            their_texts = crowded.select("doc_id", "node").distinct().join(candidates, "doc_id")
+            in_reach = classes_within_reach(
+                their_texts, measured["crowded"], similarity.shingle_words, similarity.threshold
+            )
+            unsettled = lookup(crowded, in_reach, ["node"], "left_semi", spread_by=["doc_id"])
+            tiles = _remaining_tiles(materialize(unsettled), similarity)
             components = _joined_by(_links(tiles, candidates, similarity), components)
 
         smallest = {"class_id": F.min("node")}
@@ -152,26 +161,26 @@ def _dealt_into_cells(members: DataFrame) -> DataFrame:
     return deals.select("doc_id", F.col("doc_id").alias("node"), cell.alias("cell"))
 
 
-def _remaining_tiles(
-    members: DataFrame, components: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _with_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``node``, the id that stands for each member's class so far."""
+    known = components.toDF("doc_id", "node")
+    labelled = members.join(known, "doc_id", "left")
+    return materialize(labelled.withColumn("node", F.coalesce("node", "doc_id")))
+
+
+def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cells in which every member outside its neighbourhood's largest class meets all others.
 
     Members are dealt into strips, those outside first. A tile joins such a strip with a later one.
     """
-    labelled = lookup(
-        members, components.toDF("doc_id", "node"), ["doc_id"], "left", spread_by=["pivot"]
-    ).withColumn("node", F.coalesce("node", "doc_id"))
-    classes = labelled.groupBy("pivot", "node").agg(F.sum("load").alias("load"))
+    classes = members.groupBy("pivot", "node").agg(F.sum("load").alias("load"))
     unsettled = classes.groupBy("pivot").agg(
         F.max_by("node", F.struct("load", "node")).alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / similarity.cell_shingles).alias("outer"),
         F.ceil(F.max("load") / similarity.cell_shingles).alias("inner"),
     )
     outer, inner, strip, other = map(F.col, ("outer", "inner", "strip", "other"))
-    rows = lookup(
-        labelled, unsettled.where(outer > 0), ["pivot"], spread_by=["doc_id"], probe=members
-    )
+    rows = lookup(members, unsettled.where(outer > 0), ["pivot"], spread_by=["doc_id"])
     is_outside = F.col("node") != F.col("largest")
     own = F.when(is_outside, _dealt(outer, F.lit(0))).otherwise(outer + _dealt(inner, F.lit(0)))
     others = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)

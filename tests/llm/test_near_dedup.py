@@ -7,8 +7,9 @@ import pytest
 
 from courselake.llm.bag_minhash import shingle_bags, signatures
 from courselake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from courselake.llm.overlap_bounds import classes_within_reach
 from tests.llm.corpora import folded, prose, texts, windows, with_clashing
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def bag(text):
@@ -79,6 +80,15 @@ def test_classes_equal_those_of_all_pairs(spark, cell_shingles):
     assert rows_of(result) == by_brute_force(rows)
 
 
+@pytest.mark.parametrize("tasks", [1, 7], ids=["within a batch", "across batches"])
+def test_shared_boilerplate_leaves_a_class_out_of_reach(spark, tasks):
+    rows = [(node, [*prose(0, 70), *prose(node, 30)]) for node in range(1, 20)]
+    rows += [rows[0]] * 5 + [(20, prose(20, 104)), (21, prose(20, 84)), (22, prose(20, 131))]
+    written = [(node, " ".join(words).encode()) for node, words in rows]
+    docs = frame(spark, "node long, text binary", written).repartition(tasks)
+    assert rows_of(classes_within_reach(docs, 2**22, 5, 0.8)) == [(20,), (21,)]
+
+
 def test_one_whole_row_of_each_class_stays_even_of_very_long_texts(spark):
     long = prose(1, 250_000)
     same_start = " ".join([*long[:150_000], *prose(2, 100_000)])
