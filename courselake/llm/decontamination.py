@@ -38,7 +38,7 @@ def find_contamination(
     ``first_word`` to ``end_word``, its characters ``start`` to ``end`` (from 0, ends excluded) and
     the ``item_id`` as text. ``n_hit`` counts the words in any hit.
 
-    An automaton takes about 40 bytes per pattern byte in every task. A benchmark with more than
+    An automaton takes about 40 bytes per pattern byte in every worker. A benchmark with more than
     ``max_pattern_bytes`` is divided into parts of that size, with one scan each and equal results.
 
     A null or empty text has no words, in a document or an item; no items give no hits. An item with
@@ -71,11 +71,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 
 def _scanned(docs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Add the hits of these item texts to those that the documents have already."""
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in texts.collect()])
+    shared = docs.sparkSession.sparkContext.broadcast(_automaton(texts.collect(), window))
 
     @F.arrow_udf(f"n_words long, hits {_HITS}")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(shared.value, window)
+        automaton = shared.value
         numbers = [(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")]
         hit = pa.struct([*numbers, ("item_id", pa.string())])
         result = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(hit))])
