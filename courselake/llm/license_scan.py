@@ -86,7 +86,9 @@ def _votes(docs: DataFrame, grams: Sequence[dict]) -> DataFrame:
     windows = words.select(*_DOCUMENT, F.posexplode_outer(F.arrays_zip(*shifted)))
     of_each_size = [F.concat_ws(" ", *(f"col.w{at}" for at in range(size))) for size in sizes]
     rolling = windows.select(
-        *_DOCUMENT, F.zeroifnull("pos").alias("word"), F.explode(F.array(*of_each_size)).alias("gram")
+        *_DOCUMENT,
+        F.zeroifnull("pos").alias("word"),
+        F.explode(F.array(*of_each_size)).alias("gram"),
     ).withColumn("hash", F.xxhash64("gram"))
 
     index = _indexed(docs.sparkSession, grams)

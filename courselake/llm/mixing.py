@@ -11,6 +11,8 @@ that divide even a leaf with most of the corpus; the documents only meet one sma
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,12 +81,13 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataF
 
 
 def _weighed(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataFrame:
+    # Unlike a filter on it, this computes a costly count only once.
+    if_positive = F.filter(F.array(tokens).cast("array<long>"), lambda count: count > 0)
     return docs.select(
         F.struct(*(docs[f"`{name}`"] for name in docs.drop("epoch").columns)).alias("row"),
         F.array(*(F.col(level).cast("string") for level in recipe.levels)).alias("path"),
         "doc_id",
-        # Unlike a filter on it, this computes a costly count only once.
-        F.explode(F.filter(F.array(tokens).cast("array<long>"), lambda count: count > 0)).alias("tokens"),
+        F.explode(if_positive).alias("tokens"),
     )
 
 
@@ -125,8 +128,9 @@ def _weight(recipe: Recipe, depth: int) -> Column:
     matches = []
     for path, weight in recipe.weights.items():
         if len(path) == depth:
-            same = [F.col("path")[at].eqNullSafe(name) for at, name in enumerate(path) if name != ANY]
-            matches.append(F.when(F.least(F.lit(True), F.lit(True), *same), float(weight)))
+            named = [(at, name) for at, name in enumerate(path) if name != ANY]
+            same = (F.col("path")[at].eqNullSafe(name) for at, name in named)
+            matches.append(F.when(reduce(and_, same, F.lit(True)), float(weight)))
     # Decimals add up to the same sum in any order.
     return F.coalesce(*matches, F.lit(1.0)).cast("decimal(28, 12)")
 
@@ -156,7 +160,8 @@ def _shared_out(children: DataFrame) -> DataFrame:
 
 def _draw(recipe: Recipe) -> Column:
     """A document's place, from 0 to 2 ** 63, in the order of its leaf's last, partial epoch."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "full_epochs", "doc_id", "tokens"), 1)
+    drawn = F.xxhash64(F.lit(recipe.seed), "full_epochs", "doc_id", "tokens")
+    return F.shiftrightunsigned(drawn, 1)
 
 
 def _with_cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:

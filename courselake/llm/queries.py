@@ -79,7 +79,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 highest inner products of every twentieth vector, in fixed point with steps of 1/64."""
+    """The 20 highest inner products of every twentieth vector, with components in 64ths."""
     steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
     vectors = read_embeddings(spark, data_dir).where(is_finite(F.col("embedding")))
     vectors = vectors.select("vec_id", steps.alias("embedding"))

@@ -41,8 +41,9 @@ def hilbert_shards(
         raise ValueError("The curve index needs between 1 and 63 bits")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     ties = [f"tie_{number}" for number in range(len(tie_breakers))]
+    passed_on = rows.drop("curve_index", "shard", "slot").columns
     rows = rows.select(
-        F.struct(*(rows[f"`{name}`"] for name in rows.drop("curve_index", "shard", "slot").columns)),
+        F.struct(*(rows[f"`{name}`"] for name in passed_on)),
         F.greatest(F.lit(1) if weight is None else weight, F.lit(1)).cast("long"),
         *dimensions,
         *tie_breakers,
