@@ -3,8 +3,13 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. Its result is
 written as Parquet and read back, so a lost executor costs one stage at most. Every stage ignores
 columns that documents do not have, and turns an empty table into an empty table.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,10 @@ from courselake.llm.language_id import identify_language, learn_dictionaries
 from courselake.llm.mixing import mix
 from courselake.llm.near_dedup import drop_near_duplicates
 from courselake.llm.recipes import TRAINING_MIX, domain_of, training_shards
+from courselake.llm.sharding import file_bounds, write_shards
 from courselake.llm.tables import read_benchmark, read_documents
 from courselake.llm.words import plain_word_count
+from courselake.session import create_session
 from courselake.storage.scratch import materialize, release
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -78,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(superseded)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards and their manifest")
+    arguments = parser.parse_args(argv)
+    sharded = run(create_session("corpus pipeline"), arguments.data)
+    stored = write_shards(sharded, f"{arguments.output}/shards")
+    file_bounds(stored, ["lang", "source", "n_chars"]).write.parquet(f"{arguments.output}/manifest")
+
+
+if __name__ == "__main__":
+    main()
