@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, run
+from corpus_pipeline import COLUMNS, STAGES, main
 from courselake.storage.scratch import materialize
 from tests.llm.corpora import speech, with_clashing
 from tests.support import frame, rows_of
@@ -27,7 +27,8 @@ ODD = [
 def folder(spark, tmp_path_factory):
     """A benchmark and no documents."""
     path = tmp_path_factory.mktemp("corpus")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{path}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     frame(spark, SCHEMA, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 
@@ -51,6 +52,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert set(rows_of(docs.where("doc_id = 105"), "lang")) == {("bb",)}
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, folder):
-    result = run(spark, folder)
-    assert result.columns == [*COLUMNS, "curve_index", "shard", "slot"] and result.isEmpty()
+def test_an_empty_corpus_passes_through_every_stage_to_an_empty_manifest(spark, folder, tmp_path):
+    main([folder, str(tmp_path / "output")])
+    manifest = spark.read.parquet(str(tmp_path / "output" / "manifest"))
+    assert manifest.columns == ["shard", "file", "rows", "lang", "source", "n_chars"]
+    assert manifest.isEmpty()
