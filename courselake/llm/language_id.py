@@ -5,6 +5,7 @@ with every dictionary and belongs to the language that makes it smallest. If the
 as small, as with mixed or very short texts, the guess is rejected.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import byte_batches
 from courselake.llm.words import FOLDED_BYTES
-from courselake.operators.dedup import top_per_group
 from courselake.operators.frames import small_frame
 
 UNDETERMINED = "und"
@@ -40,21 +40,27 @@ def learn_dictionaries(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_size)
-    cutoffs = lowest.groupBy("lang").agg(F.max("draw").alias("cutoff")).take(MAX_LANGUAGES + 1)
-    if len(cutoffs) > MAX_LANGUAGES:
+    counts = drawn.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different labels")
-    cutoffs = small_frame(labelled.sparkSession, cutoffs, "lang string, cutoff long")
-    sample = drawn.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff")
+    # Draws are uniform, so these cutoffs let little more than the lowest ones leave the scan.
+    wanted = sample_size + 8 * math.sqrt(sample_size) + 20
+    cutoffs = [
+        {"lang": lang, "task": task, "cutoff": 2.0**64 * wanted / count - 2.0**63}
+        for task, (lang, count) in enumerate(counts)
+    ]
+    cutoffs = small_frame(labelled.sparkSession, cutoffs, "lang string, task int, cutoff double")
+    lowest = drawn.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff").distinct()
 
     def dictionary(texts: pa.Table) -> pa.Table:
-        uses = Counter(word for text in texts["text"] for word in set(_words(text.as_py())))
+        sample = texts.sort_by("draw")["text"][:sample_size]
+        uses = Counter(word for text in sample for word in set(_words(text.as_py())))
         # The most common words come last, where references to them are cheapest.
         ranked = sorted(uses, key=lambda word: (uses[word], -len(word), word))
         content = b" ".join([b"", *ranked, b""])[-dictionary_bytes:]
         return pa.table({"lang": texts["lang"][:1], "content": [content]})
 
-    per_language = sample.select("lang", "text").distinct().groupBy("lang")
+    per_language = lowest.repartitionById(max(len(counts), 1), "task").groupBy("task")
     return dict(per_language.applyInArrow(dictionary, "lang string, content binary").collect())
 
 

@@ -22,10 +22,11 @@ from courselake.storage.scratch import materialize, materialize_measured, releas
 def replace_personal_data(docs: DataFrame, key: bytes, attempts: int = 12) -> DataFrame:
     """The documents with surrogates in ``text``, and ``replacements`` (kind, surrogate) in order.
 
-    Email and IPv4 addresses, card, social security and phone numbers, secrets and personal names
-    are replaced. The same ``key`` and corpus give the same result; without the key, a guess at an
-    original cannot be checked. For ``attempts``, see :func:`assign_surrogates`. The original texts
-    pass through the shared scratch folder, which must be as well protected as they are.
+    Email and IP addresses, card, bank account, social security and phone numbers, secrets and
+    personal names are replaced. The same ``key`` and corpus give the same result; without the key,
+    a guess at an original cannot be checked. For ``attempts``, see :func:`assign_surrogates`. The
+    original texts pass through the shared scratch folder and the key through the query plan, so
+    that folder and Spark's event log must be as well protected as the texts are.
 
     A text without personal data, a null or empty one too, is returned as it is, with no
     replacements. Every row is kept, and repeated rows get equal texts. Other columns pass through,

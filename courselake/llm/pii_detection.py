@@ -12,11 +12,15 @@ GIVEN_NAMES = [
 SECRET_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"[0-9A-Fa-f]{1,4}+"
+_SHORT_IPV6 = rf"(?=[0-9A-Fa-f]{{4}}:)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"
 _ASSIGNED = r"""(?<=(?i:token|secret|password|passwd|key)["']?\s{0,3}[:=]\s{0,3}["']?)"""
 # The formats of personal data; of those that match at one place, the first counts.
 _FORMATS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORT_IPV6}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){8,13}",
@@ -46,7 +50,7 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """One of email, ip, card, ssn, phone, secret, given_name and surname."""
+    """One of email, ip, ipv6, iban, card, ssn, phone, secret, given_name and surname."""
     formats = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in _FORMATS.items()]
     given = F.when(mention.isin(GIVEN_NAMES), GIVEN_NAME)
     surname = F.when(mention.rlike(f"^{_CAPITALISED}$"), SURNAME)
@@ -55,8 +59,8 @@ def kind_of(mention: Column) -> Column:
 
 
 def is_number(kind: Column) -> Column:
-    """Whether only the digits of such a mention matter, the rest being layout."""
-    return kind.isin("card", "ssn", "phone")
+    """Whether only the digits of such a mention are replaced, the rest being layout."""
+    return kind.isin("card", "iban", "ssn", "phone")
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
@@ -64,8 +68,9 @@ def entity_of(mention: Column, kind: Column) -> Column:
     digits = F.regexp_replace(mention, r"^\+\d{1,3}(?!\d)|\D", "")
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
+        .when(kind == "iban", F.replace(mention, F.lit(" ")))
         .when(is_number(kind), digits)
-        .when(kind == "email", F.lower(mention))
+        .when(kind.isin("email", "ipv6"), F.lower(mention))
         .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=\d)", ""))
         .otherwise(mention)
     )

@@ -20,6 +20,7 @@ _ALPHABETS = {
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
     r"\p{L}": ascii_lowercase,
 }
+_HEXADECIMAL = digits + "abcdef"
 # Reserved by RFC 2606, so that no made-up address reaches anybody.
 _MAIL_DOMAINS = ["example.com", "example.net", "example.org"]
 
@@ -41,6 +42,8 @@ def surrogate_of(entity: Column, kind: Column, seed: Column, key: bytes, attempt
     return (
         F.when(kind == "email", F.concat(mailbox, F.lit("@"), _pick(_MAIL_DOMAINS, seed, -1)))
         .when(kind == "ip", F.format_string("%d.%d.%d.%d", *octets, 1 + _draw(seed, 3, 254)))
+        .when(kind == "ipv6", _scrambled(entity, seed, F.lit(_HEXADECIMAL)))
+        .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", _with_check_digit(card))
         .when(kind == "secret", _secret(entity, seed))
         .when(kind == GIVEN_NAME, _given_name(entity, key))
@@ -50,16 +53,19 @@ def surrogate_of(entity: Column, kind: Column, seed: Column, key: bytes, attempt
 
 
 def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate as this mention is written: with its separators and country code, or its case."""
+    """The surrogate written like this mention: with its separators, country code and case."""
+    number = F.regexp_replace(surrogate, r"\D", "")
 
     def fill(char: Column, place: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
-        is_replaced = char.rlike(r"\d") & (from_end <= F.length(surrogate))
-        return F.when(is_replaced, F.substr(surrogate, -from_end, F.lit(1))).otherwise(char)
+        is_replaced = char.rlike(r"\d") & (from_end <= F.length(number))
+        return F.when(is_replaced, F.substr(number, -from_end, F.lit(1))).otherwise(char)
 
+    is_upper_case = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
-        F.when(is_number(kind) & surrogate.rlike(r"^\d+$"), _each_char(mention, fill))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
+        F.when(surrogate.startswith("<"), surrogate)
+        .when(is_number(kind), _each_char(mention, fill))
+        .when(kind.isin("email", "ipv6") & is_upper_case, F.upper(surrogate))
         .otherwise(surrogate)
     )
 
@@ -81,16 +87,17 @@ def _scrambled(text: Column, seed: Column, alphabet: Column | None = None) -> Co
 
     def replace(char: Column, place: Column) -> Column:
         classes = [F.when(char.rlike(pattern), own) for pattern, own in _ALPHABETS.items()]
-        choices = F.coalesce(F.lit(alphabet), *classes, char)
-        return F.substr(choices, 1 + _draw(seed, place, F.greatest(F.length(choices), F.lit(1))), F.lit(1))
+        choices = F.coalesce(F.when(char.rlike(r"\w"), alphabet), *classes, char)
+        choice = _draw(seed, place, F.greatest(F.length(choices), F.lit(1)))
+        return F.substr(choices, 1 + choice, F.lit(1))
 
     return _each_char(text, replace)
 
 
 def _secret(secret: Column, seed: Column) -> Column:
     prefix = F.regexp_extract(secret, f"^{SECRET_PREFIX}", 0)
-    hexadecimal = F.when(secret.rlike("^[0-9a-f]+$"), digits + "abcdef").when(
-        secret.rlike("^[0-9A-F]+$"), digits + "ABCDEF"
+    hexadecimal = F.when(secret.rlike("^[0-9a-f]+$"), _HEXADECIMAL).when(
+        secret.rlike("^[0-9A-F]+$"), _HEXADECIMAL.upper()
     )
     return F.concat(prefix, _scrambled(F.substr(secret, F.length(prefix) + 1), seed, hexadecimal))
 
@@ -107,19 +114,38 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(iban: Column, seed: Column) -> Column:
+    """An account with the same country and letters, other digits and a valid ISO 7064 check."""
+
+    def redrawn(char: Column, place: Column) -> Column:
+        return F.when(char.rlike(r"\d"), _draw(seed, place, 10).cast("string")).otherwise(char)
+
+    def carried(remainder: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    country, account = F.left(iban, F.lit(2)), _each_char(F.substr(iban, F.lit(5)), redrawn)
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carried)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _given_name(name: Column, key: bytes) -> Column:
     """The next name in a keyed cycle through those of its script and gender: never itself."""
+
+    def keyed(each: str) -> bytes:
+        return hmac.digest(key, each.encode(), "sha256")
+
     following = {}
     for script in SCRIPTS:
         for names in script.given_names.values():
-            cycle = sorted(names.split(), key=lambda each: hmac.digest(key, each.encode(), "sha256"))
+            cycle = sorted(names.split(), key=keyed)
             following.update(zip(cycle, [*cycle[1:], cycle[0]]))
-    before, after = (F.split(F.lit(" ".join(side)), " ") for side in (following, following.values()))
-    return F.try_element_at(F.map_from_arrays(before, after), name)
+    pairs = ",".join(map(":".join, following.items()))
+    return F.try_element_at(F.str_to_map(F.lit(pairs)), name)
 
 
 def _surname(name: Column, seed: Column, syllables: int) -> Column:
-    """Syllables of the name's script, Latin for any other, and its ending if that tells a gender."""
+    """Syllables of the name's script, or else Latin, and its ending if that tells a gender."""
     names = []
     for script in SCRIPTS:
         stem = [_pick(script.syllables.split(), seed, place) for place in range(syllables)]

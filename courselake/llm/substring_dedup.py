@@ -27,6 +27,7 @@ from courselake.llm.arrays import (
     enumerate_groups,
     mix,
     offsets_of,
+    packed_by_bucket,
     run_starts,
     window_hashes,
     word_hashes,
@@ -49,14 +50,17 @@ _ENTRIES_PER_MERGE = 2**21
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, block_words: int = 256
+    docs: DataFrame, min_words: int = 13, block_words: int = 256, index_passes: int = 1
 ) -> DataFrame:
     """Cut every run of ``min_words`` or more plain words that a smaller ``doc_id`` also has.
 
     Returns a row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (the removed
     words ``first_word`` to ``end_word``, from 0, ends excluded) and the ``text`` that is left, with
     its own white space. Runs are judged on the input; repeats within one document stay.
-    ``block_words`` only trades the size of the index against the text sent for parsing.
+
+    Two settings change the cost but not the result. ``block_words`` trades the number of routes
+    against the text sent for parsing. The index takes 11 to 25 bytes of shuffle disk per word;
+    ``index_passes`` divides that, for one more scan each.
 
     A null text stays null and has no words. Rows with the same id are not earlier than one another.
     A row with a null id is neither cut nor a source. Other columns are ignored.
@@ -64,7 +68,7 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with short_lived_shuffles(docs.sparkSession):
         ordered = texts.where("doc_id IS NOT NULL")
-        routes = materialize(_routes(ordered, min_words, block_words))
+        routes = _routes(ordered, min_words, block_words, index_passes)
         blocks = materialize(_reference_blocks(ordered, routes, min_words, block_words))
         sent = lookup(routes, blocks, ["source_id", "source_block"], spread_by=["doc_id"])
         references = materialize(sent.select("doc_id", "blocks", "text"))
@@ -126,7 +130,7 @@ def factorize(
                 first = next(filter(matches, range(end, end - min_words, -1)), None)
 
 
-def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
+def _routes(texts: DataFrame, min_words: int, block_words: int, passes: int) -> DataFrame:
     """For each document and reference block, the document's ``blocks`` that share a window with it.
 
     Each window is routed to one earlier block only, however many documents hold it.
@@ -153,10 +157,15 @@ def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
         yield _route(held)[1]
 
     entries = texts.mapInArrow(index, "bucket long, entries binary")
-    routes = entries.groupBy("bucket").applyInArrow(search, _ROUTES)
-    return routes.groupBy("doc_id", "source_id", "source_block").agg(
-        F.sort_array(F.collect_set("block")).alias("blocks")
-    )
+    shares = (entries.where(F.col("bucket") % passes == number) for number in range(passes))
+    found = [
+        materialize(share.groupBy("bucket").applyInArrow(search, _ROUTES).distinct())
+        for share in shares
+    ]
+    pairs = stack(found).groupBy("doc_id", "source_id", "source_block")
+    routes = materialize(pairs.agg(F.sort_array(F.collect_set("block")).alias("blocks")))
+    release(*found)
+    return routes
 
 
 def _index_batch(
@@ -184,15 +193,8 @@ def _index_batch(
     copies, sources = _one_per_route(entries, copies, sources)
     local_keys = mix(entries["doc_id"][sources].astype(np.uint64))
     sent = np.concatenate([np.flatnonzero(is_first), copies, sources])
-    bucket = np.concatenate([keys[is_first], local_keys, local_keys]) % np.uint64(buckets)
-    # A stable order keeps a block's entries together, which compresses their ids to almost nothing.
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket, entries = bucket[order].astype(np.int64), entries.take(sent[order])
-    firsts = np.flatnonzero(run_starts(bucket))
-    borders = (np.append(firsts, len(entries)) * _ENTRY.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(entries.view(np.uint8))]
-    packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.record_batch({"bucket": bucket[firsts], "entries": packed})
+    keys = np.concatenate([keys[is_first], local_keys, local_keys])
+    return packed_by_bucket(entries.take(sent), keys, buckets)
 
 
 def _later_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,16 +2,18 @@
 
 Texts are taken in batches of equal bytes and cut at safe boundaries, where no token can straddle
 the cut, so the tokenizer's memory does not depend on the length of a text. Equal pieces have equal
-counts, so each is encoded once per task, which makes counting several times faster than encoding.
+counts, so a worker encodes each only once, which makes counting several times faster than encoding.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from itertools import compress, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import BATCH_BYTES, byte_batches, offsets_of
 
-_ENCODER_BATCH_BYTES = 2**19
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PIECE_LENGTH = 32
+_ENCODER_BATCH_BYTES = 2**16
+# At most about 100 MB in each Python worker.
+_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECE_BYTES = 14
 # The first bytes, in UTF-8, of characters that may be white space.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE = (
@@ -50,7 +53,7 @@ class Vocabulary:
         whole = cls(file.read_bytes(), file.suffix == ".model")
         split = replace(whole, splits_at_spaces=True)
         probes = pa.array([_PROBE[:end] for end in range(len(_PROBE))])
-        agree = np.array_equal(_Counter(whole).count(probes), _Counter(split).count(probes))
+        agree = np.array_equal(*(_Counter(each, {}).count(probes) for each in (whole, split)))
         return split if agree else whole
 
     def encoder(self) -> Callable[[list[str]], list[int]]:
@@ -76,13 +79,13 @@ def count_tokens(
     A null or empty text has 0 tokens. Every row is counted on its own, repeated ones too. Other
     columns pass through, nulls included, except that an existing ``n_tokens`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary.content, vocabulary.is_sentencepiece, vocabulary.splits_at_spaces)
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(vocabulary))
+    # Each worker fills its own copy of this, and keeps it from one task to the next.
+    remembered = docs.sparkSession.sparkContext.broadcast({})
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(Vocabulary(*shared.value))
+        counter = _Counter(Vocabulary(*shared.value), remembered.value)
         for texts in batches:
             for rows in byte_batches(texts, batch_bytes):
                 yield pa.array(counter.count(texts[rows]))
@@ -93,10 +96,10 @@ def count_tokens(
 class _Counter:
     """Counts the tokens of batches of texts, remembering a bounded number of short pieces."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, known: dict[str, int]) -> None:
         self._vocabulary = vocabulary
         self._encode = vocabulary.encoder()
-        self._known: dict[str, int] = {}
+        self._known = known
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces, first_pieces = self._cut(texts.fill_null("").cast(pa.large_string()))
@@ -135,12 +138,12 @@ class _Counter:
     def _lengths(self, pieces: pa.Array) -> np.ndarray:
         known = self._known
         listed = pieces.to_numpy(zero_copy_only=False)
-        lengths = np.array([known.get(piece, -1) for piece in listed], np.int64)
+        lengths = np.fromiter(map(known.get, listed, repeat(-1)), np.int64, len(listed))
+        is_short = pc.binary_length(pieces).to_numpy() <= _REMEMBERED_PIECE_BYTES
         new = np.flatnonzero(lengths < 0)
         for batch in byte_batches(pieces.take(new), _ENCODER_BATCH_BYTES):
             texts = listed[new[batch]].tolist()
             lengths[new[batch]] = counts = self._encode(texts)
             if len(known) < _REMEMBERED_PIECES:
-                counted = zip(texts, counts)
-                known.update(pair for pair in counted if len(pair[0]) <= _REMEMBERED_PIECE_LENGTH)
+                known.update(compress(zip(texts, counts), is_short[new[batch]].tolist()))
         return lengths

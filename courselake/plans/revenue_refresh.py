@@ -40,7 +40,8 @@ def refresh_revenue_report(warehouse: Warehouse) -> None:
         before = transaction.read(REPORT_TABLE).withColumn("total_revenue", exact)
         touched = before.join(months, F.expr("payment_month <=> touched"), "left_semi")
         summed = F.sum("total_revenue").alias("total_revenue")
-        updated = present_course_revenue(touched.unionByName(added).groupBy(COURSE_MONTH).agg(summed))
+        totals = touched.unionByName(added).groupBy(COURSE_MONTH).agg(summed)
+        updated = present_course_revenue(totals)
         transaction.replace_partitions(REPORT_TABLE, updated, F.col("payment_month"))
         note_sources(transaction, _REPORT, sources_of(stored, _REPORT))
 

@@ -66,7 +66,8 @@ def _merge(transaction: Transaction, updates: DataFrame) -> None:
     # A plain range reaches the Parquet scan, which then skips the files of other ids.
     in_range = transaction.read_located(table).where(F.col(key).between(ids["low"], ids["high"]))
     version = F.struct(*VERSION.names)
-    rivals = in_range.join(latest, key, "left_semi").select(key, version.alias("rival"), "file_name")
+    stored = in_range.select(key, version.alias("rival"), "file_name")
+    rivals = stored.join(latest, key, "left_semi")
     newer = latest.join(rivals, key, "left").where(F.isnull("rival") | (version > F.col("rival")))
     with temporary(newer.drop("rival")) as winners:
         hit = winners.select("file_name").distinct().collect()

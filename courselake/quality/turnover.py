@@ -18,8 +18,9 @@ def fault_turnover(audit: DataFrame, earlier_run: datetime, later_run: datetime)
     def is_of(run: datetime) -> Column:
         return F.col("run_ts") == F.lit(run.isoformat()).cast("timestamp_ntz")
 
+    table = F.col("table_name")
     own_ids = (
-        F.when(F.col("table_name") == each.name, F.get_json_object("rejected_data", f"$.{each.key}"))
+        F.when(table == each.name, F.get_json_object("rejected_data", f"$.{each.key}"))
         for each in ENTITIES
     )
     earlier, later = is_of(earlier_run), is_of(later_run)

@@ -26,11 +26,12 @@ SELECT s.city, category, count(*) AS paying_students, CAST(sum(revenue) AS doubl
 FROM per_student JOIN silver.students s USING (student_id)
 GROUP BY s.city, category
 """
-_LITERAL_OR_COMMENT = r"""\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'])*'|"(?:\\.|[^"])*"|--[^\n]*|/\*.*?\*/"""
+_LITERAL = r"""\br'[^']*'|\br"[^"]*"|"(?:\\.|[^"])*"|'(?:\\.|[^'])*'"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
 _TABLES = "|".join(entity.name for entity in ENTITIES)
 _TABLE_NAME = rf"(?<![\w.`])(?:silver_|(?:silver|`silver`)\.)(`?)(?P<table>{_TABLES})\1(?!\w)"
 # Whatever else this matches is passed over, so that a name inside it stays as it is written.
-_TOKEN = re.compile(f"{_LITERAL_OR_COMMENT}|{_TABLE_NAME}|`[^`]*`", re.IGNORECASE | re.DOTALL)
+_TOKEN = re.compile(f"{_LITERAL}|{_COMMENT}|{_TABLE_NAME}|`[^`]*`", re.IGNORECASE | re.DOTALL)
 
 
 def sql_report(statement: str) -> Report:

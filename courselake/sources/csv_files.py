@@ -107,7 +107,8 @@ def read_csv(export: Export, columns: Sequence[str]) -> DataFrame:
     )
     error = F.raise_error(F.format_string(f"Record %d {_TOO_MANY_FIELDS}", "row_no"))
     checked = F.when(F.size("fields") > len(columns), error).otherwise(F.col("row_no"))
-    values = (f"nullif(get(fields, {export.header.index(name)}), '') AS `{name}`" for name in columns)
+    places = {name: export.header.index(name) for name in columns}
+    values = (f"nullif(get(fields, {place}), '') AS `{name}`" for name, place in places.items())
     return parsed.select(checked.alias("row_no"), *map(F.expr, values))
 
 
@@ -240,7 +241,7 @@ def _joined_lines(export: Export) -> DataFrame:
         _with_start_state(lines, in_block, F.col("starts_inside"))
         .withColumn("started", started)
         .where("inside OR NOT is_blank AND started > headers")
-        .selectExpr("before + started - headers AS row_no", "block", "line", "text", "inside", "opens")
+        .withColumn("row_no", F.expr("before + started - headers"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     spanning = pieces.where("inside OR opens").groupBy("row_no")

@@ -52,8 +52,10 @@ def test_a_match_across_a_factor_boundary_is_found():
     assert list(factors) == [(0, 4), (2, 5)]
 
 
-@pytest.mark.parametrize("block_words, merge_after", [(3, 5), (256, 2**21)])
-def test_any_blocks_give_the_result_of_brute_force(spark, monkeypatch, block_words, merge_after):
+@pytest.mark.parametrize("block_words, passes, merge_after", [(3, 2, 5), (256, 1, 2**21)])
+def test_any_settings_give_the_result_of_brute_force(
+    spark, monkeypatch, block_words, passes, merge_after
+):
     monkeypatch.setattr(substring_dedup, "_ENTRIES_PER_MERGE", merge_after)
     draw = random.Random(4)
     vocabulary = ["a", "A", "é b", "x" * 9, "x" * 40, "x" * 39 + "y"]
@@ -67,7 +69,7 @@ def test_any_blocks_give_the_result_of_brute_force(spark, monkeypatch, block_wor
     rows += [rows[0], rows[1], (7, text()), (None, hot), (None, hot), (200, None), (201, " ")]
     draw.shuffle(rows)
     docs = with_clashing(texts(spark, rows), "blocks", "spans", "n_words", "source_id")
-    result = remove_repeated_passages(docs, min_words=5, block_words=block_words)
+    result = remove_repeated_passages(docs, 5, block_words, passes)
     assert outcome(result) == in_order(by_brute_force(rows, 5))
 
 

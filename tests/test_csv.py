@@ -92,7 +92,10 @@ def test_any_text_survives_the_round_trip(spark, tmp_path_factory, line_end, rec
         ('a,b,c\n5" disk, "x",3\n', [('5" disk', ' "x"', "3")]),
         ("a,b,c\r\n1,2,x\n2,3,y\n", [("1", "2", "x"), ("2", "3", "y")]),
         ("a,b,c\n1,a\rb,x\r\n  \r\n", [("1", "a\rb", "x"), ("  ", "", "")]),
-        ('a,b,c\n"\n\n\n\n\n\n""\r\n","\n"\r\n\n1', [('\n\n\n\n\n\n"\r\n', "\n", ""), ("1", "", "")]),
+        (
+            'a,b,c\n"\n\n\n\n\n\n""\r\n","\n"\r\n\n1',
+            [('\n\n\n\n\n\n"\r\n', "\n", ""), ("1", "", "")],
+        ),
     ],
 )
 def test_both_readers_accept(spark, reader, tmp_path, content, records):
@@ -189,4 +192,5 @@ def test_the_checksum_of_an_export_follows_its_content_and_order_not_its_names(s
 
     one, two = b"a\n1\n", b"a\n2\n"
     assert checksum("single", one) == hashlib.md5(one).hexdigest()
-    assert checksum("first", one, two) == checksum("again", one, two) != checksum("turned", two, one)
+    first = checksum("first", one, two)
+    assert checksum("again", one, two) == first != checksum("turned", two, one)

@@ -173,8 +173,8 @@ def test_a_rerun_completes_a_refresh_and_only_the_audit_grows(spark, warehouse,
     published = sizes(Warehouse(spark, remote_dir))
     assert set(published) == {f"gold.{name}" for name in REPORTS}
     assert sizes(warehouse) == {**stopped, AUDIT_TABLE: 54, LOAD_LOG: 10, **published}
-    by_name = spark.newSession().sql("SELECT course_name, passing_students FROM gold.pass_fail_rate")
-    assert rows_of(by_name) == [("ML", 1), ("SQL", 0)]
+    by_name = spark.newSession().sql("SELECT * FROM gold.pass_fail_rate")
+    assert rows_of(by_name, "course_name", "passing_students") == [("ML", 1), ("SQL", 0)]
     main(["tables", *location])
     assert "gold.student_overview\t3" in capsys.readouterr().out
 

@@ -5,7 +5,7 @@ import pytest
 
 from courselake.cleaning.orders import check_orders, order_rules
 from courselake.cleaning.tables import Cleaning
-from courselake.entities import ASSESSMENT, COURSES, ENROLLMENT, ENTITIES, PAYMENTS, STUDENTS
+from courselake.entities import COURSES, ENTITIES
 from courselake.operators.rules import kept
 from courselake.storage.audit import AUDIT_TABLE
 from tests.samples import DIRTY, HITS, SURVIVORS
