@@ -45,19 +45,35 @@ def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed_by_bucket(entries: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row per ``bucket`` that the keys fall in, with the bytes of its ``entries`` in their order.
+    """A row per ``bucket`` that the keys fall in, with its ``entries`` for :func:`unpacked`.
 
-    Spark shuffles these far faster than a row per entry.
+    Spark shuffles these far faster than a row per entry. A row holds the first byte of each entry,
+    then the second, and so on, so the bytes in which ids hardly differ compress to almost nothing.
     """
     bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(run_starts(bucket[order]))
-    borders = (np.append(firsts, len(entries)) * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(entries.take(order).view(np.uint8))]
+    counts = np.diff(firsts, append=len(entries))
+    borders = offsets_of(counts) * entries.itemsize
+
+    rows, places = enumerate_groups(counts)
+    targets, strides = borders[rows] + places, counts[rows]
+    content = np.empty(entries.nbytes, np.uint8)
+    for plane in entries.take(order).view(np.uint8).reshape(-1, entries.itemsize).T:
+        content[targets] = plane
+        targets += strides
+
+    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(content)]
     packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
     return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "entries": packed})
 
 
+def unpacked(rows: pa.Array | pa.ChunkedArray, entry: np.dtype) -> np.ndarray:
+    """The entries in one or more rows of :func:`packed_by_bucket`."""
+    planes = [np.frombuffer(row, np.uint8).reshape(entry.itemsize, -1) for row in rows.to_pylist()]
+    return np.concatenate(planes, axis=1).T.ravel().view(entry)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""
     values = (values ^ values >> 30) * _MIX_FACTORS[0]

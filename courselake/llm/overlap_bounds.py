@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.llm.arrays import byte_batches, packed_by_bucket, run_starts
+from courselake.llm.arrays import byte_batches, packed_by_bucket, run_starts, unpacked
 from courselake.llm.bag_minhash import occurrences, shingle_bags
 from courselake.operators.frames import stack
 from courselake.storage.scratch import materialize, temporary
@@ -62,7 +62,7 @@ def _within_batch(batch: pa.RecordBatch, shingle_words: int) -> tuple[pa.Table,
 
 def _across_batches(bucket: pa.Table) -> pa.Table:
     """Per class, the shingles that it had to itself in a batch but shares ``elsewhere``."""
-    seen = np.frombuffer(b"".join(bucket["entries"].to_pylist()), _SIGHTING)
+    seen = unpacked(bucket["entries"], _SIGHTING)
     overall, of_each = _merged(seen["shingle"], seen["least"], seen["greatest"])
     is_shared = (overall["least"] < overall["greatest"])[of_each]
     found = seen[is_shared & (seen["least"] == seen["greatest"])]

@@ -5,14 +5,14 @@ windows. The index tells each document which blocks of earlier documents can giv
 so the work grows with the corpus and not with its square. The document is then factored greedily
 against these blocks, word by word, and factors of at least ``min_words`` words become its duplicate
 spans. Hashes only find blocks; no word is removed unless the words themselves are equal.
+
+The texts are shuffled once, by id. That one shuffle serves both to cut blocks and to parse.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from courselake.llm.arrays import (
     offsets_of,
     packed_by_bucket,
     run_starts,
+    unpacked,
     window_hashes,
     word_hashes,
 )
@@ -59,41 +60,34 @@ def remove_repeated_passages(
     its own white space. Runs are judged on the input; repeats within one document stay.
 
     Two settings change the cost but not the result. ``block_words`` trades the number of routes
-    against the text sent for parsing. The index takes 11 to 25 bytes of shuffle disk per word;
+    against the text sent for parsing. The index takes 10 bytes or more of shuffle disk per word;
     ``index_passes`` divides that, for one more scan each.
 
     A null text stays null and has no words. Rows with the same id are not earlier than one another.
     A row with a null id is neither cut nor a source. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    ordered = texts.where("doc_id IS NOT NULL")
     with short_lived_shuffles(docs.sparkSession):
-        ordered = texts.where("doc_id IS NOT NULL")
         routes = _routes(ordered, min_words, block_words, index_passes)
-        blocks = materialize(_reference_blocks(ordered, routes, min_words, block_words))
-        sent = lookup(routes, blocks, ["source_id", "source_block"], spread_by=["doc_id"])
-        references = materialize(sent.select("doc_id", "blocks", "text"))
-        release(routes, blocks)
 
+    by_id = ordered.hint("merge")
+    blocks = _reference_blocks(by_id, routes, min_words, block_words)
+    sent = lookup(routes, blocks, ["source_id", "source_block"], spread_by=["doc_id"])
+    references = sent.groupBy("doc_id").agg(
+        F.collect_list(F.struct("blocks", "text")).alias("references")
+    )
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, size = [], 0
-        for _, rows in groupby(_rows(batches), itemgetter("doc_id")):
-            for result in _parse_document(rows, min_words, block_words):
-                results.append(result)
-                size += len(result["text"] or b"") + 64
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(results, schema)
-                    results, size = [], 0
-        yield pa.RecordBatch.from_pylist(results, schema)
-
-    return (
-        stack([texts, references])
-        .repartition(F.coalesce("doc_id", F.xxhash64("text")))
-        .sortWithinPartitions("doc_id", F.col("blocks").isNull())
-        .mapInArrow(parse, _RESULT)
-        .withColumn("text", F.col("text").cast("string"))
-    )
+        for batch in batches:
+            for rows in byte_batches(batch["text"]):
+                parsed = [_parsed(row, min_words, block_words) for row in batch[rows].to_pylist()]
+                yield pa.RecordBatch.from_pylist(parsed, schema)
+
+    parts = by_id.join(references, "doc_id", "left"), texts.where("doc_id IS NULL")
+    results = stack(part.mapInArrow(parse, _RESULT) for part in parts)
+    return results.withColumn("text", F.col("text").cast("string"))
 
 
 def factorize(
@@ -147,13 +141,12 @@ def _routes(texts: DataFrame, min_words: int, block_words: int, passes: int) ->
         # Merging as entries arrive keeps one document per window in memory, however hot it is.
         held, added = [], 0
         for batch in batches:
-            for packed in batch["entries"].to_pylist():
-                held.append(packed)
-                added += len(packed) // _ENTRY.itemsize
-                if added >= _ENTRIES_PER_MERGE:
-                    earliest, routes = _route(held)
-                    held, added = [earliest.tobytes()], 0
-                    yield routes
+            held.append(unpacked(batch["entries"], _ENTRY))
+            added += len(held[-1])
+            if added >= _ENTRIES_PER_MERGE:
+                earliest, routes = _route(held)
+                held, added = [earliest], 0
+                yield routes
         yield _route(held)[1]
 
     entries = texts.mapInArrow(index, "bucket long, entries binary")
@@ -219,9 +212,9 @@ def _one_per_route(
     return copies[kept], sources[kept]
 
 
-def _route(packed: list[bytes]) -> tuple[np.ndarray, pa.RecordBatch]:
+def _route(held: list[np.ndarray]) -> tuple[np.ndarray, pa.RecordBatch]:
     """The entries of each window's earliest document, and the routes from all others to them."""
-    entries = np.frombuffer(b"".join(packed), _ENTRY)
+    entries = np.concatenate(held)
     later, sources = _later_copies(entries)
     copies, sources = (entries[side] for side in _one_per_route(entries, later, sources))
     routes = {
@@ -260,33 +253,20 @@ def _reference_blocks(
     return sources.mapInArrow(cut, "source_id long, source_block int, text binary").distinct()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for rows in byte_batches(batch["text"]):
-            yield from batch[rows].to_pylist()
-
-
-def _parse_document(rows: Iterator[dict], min_words: int, block_words: int) -> Iterator[dict]:
-    """The result of each text of one id; its reference blocks come first among the rows."""
-    references = []
-    for row in rows:
-        if row["blocks"] is not None:
-            starts = [range(at * block_words, (at + 1) * block_words) for at in row["blocks"]]
-            references.append((row["text"], starts))
-            continue
-        words = (row["text"] or b"").split()
-        spans = _merged(
-            factor
-            for reference, starts in references
-            for factor in factorize(words, reference.split(), min_words, starts)
-        )
-        yield {
-            "doc_id": row["doc_id"],
-            "n_words": len(words),
-            "n_removed": sum(end - first for first, end in spans),
-            "spans": spans,
-            "text": _without(row["text"], spans) if spans else row["text"],
-        }
+def _parsed(document: dict, min_words: int, block_words: int) -> dict:
+    """The result of factoring a document against each of its ``references``, if it has any."""
+    words, factors = (document["text"] or b"").split(), []
+    for reference in document.get("references") or ():
+        starts = [range(at * block_words, (at + 1) * block_words) for at in reference["blocks"]]
+        factors.extend(factorize(words, reference["text"].split(), min_words, starts))
+    spans = _merged(factors)
+    return {
+        "doc_id": document["doc_id"],
+        "n_words": len(words),
+        "n_removed": sum(end - first for first, end in spans),
+        "spans": spans,
+        "text": _without(document["text"], spans) if spans else document["text"],
+    }
 
 
 def _merged(factors: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -9,7 +9,7 @@ from courselake.crosscheck import crosscheck_sql
 from courselake.llm import queries, substring_dedup
 from courselake.llm.substring_dedup import factorize, remove_repeated_passages
 from tests.llm.corpora import prose, texts, windows, with_clashing
-from tests.support import assert_matches_sql, in_order, rows_of
+from tests.support import assert_matches_sql, in_order, physical_plan, rows_of
 
 
 def plain(text):
@@ -95,6 +95,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_passages(texts(spark, []))) == []
 
 
+def test_cutting_blocks_and_parsing_share_one_shuffle_of_the_texts(spark, data_dir):
+    result = queries.substring_dedup(spark, data_dir)
+    result.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", physical_plan(result))
+
+
 def test_the_query_matches_its_statement(spark, data_dir):
     result = queries.substring_dedup(spark, data_dir)
     assert_matches_sql(result, data_dir, crosscheck_sql("substring_dedup"))
