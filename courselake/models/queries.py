@@ -49,7 +49,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each clean payment is for its student, course and method."""
-    return anomalies.payment_anomaly_scores(clean_exports(spark, data_dir))
+    return anomalies.payment_anomaly_scores(clean_exports(spark, data_dir, reread=True))
 
 
 def _reported(model: str, result: Evaluated) -> DataFrame:
