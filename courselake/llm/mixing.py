@@ -17,11 +17,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.operators.skew import lookup, shuffle_partitions
-from courselake.storage.scratch import materialize, materialize_measured, release
+from courselake.operators.skew import lookup
+from courselake.storage.scratch import materialize, materialize_measured, release, temporary
 
 ANY = "*"
-_BUCKETS_PER_PARTITION = 16
+_DRAW_BITS = 63
+_HISTOGRAM_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: str | Column) -> DataFrame:
     """
     rows = _weighed(docs, recipe, tokens)
     sizes = materialize(rows.drop("row"))
-    plan = materialize(_with_cutoffs(sizes, _leaf_budgets(sizes, recipe), recipe))
+    plan = _with_cutoffs(sizes, _leaf_budgets(sizes, recipe), recipe)
     planned = lookup(rows, plan, ["path"], spread_by=["doc_id", "tokens"], probe=sizes)
     release(sizes)
 
@@ -167,21 +168,24 @@ def _draw(recipe: Recipe) -> Column:
 def _with_cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     """Each leaf's ``full_epochs``, and the last draw that its partial epoch takes, if it has one.
 
-    A histogram of the draws finds the bucket in which the budget runs out; only that one is sorted.
+    A histogram of the draws finds the bucket in which the budget runs out. That one is divided
+    again until few documents are left to sort, so no window grows with the leaf.
     """
     leaves = budgets.selectExpr(
         "path", "cast(budget div tokens AS int) AS full_epochs", "budget % tokens AS missing"
     )
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(sizes)
-    drawn = (
-        lookup(sizes, leaves.where("missing > 0"), ["path"], spread_by=["doc_id", "tokens"])
-        .withColumn("draw", _draw(recipe))
-        .withColumn("bucket", F.shiftright("draw", 63 - buckets.bit_length()))
-    )
-    crossed = materialize(_where_budget_runs_out(drawn, "bucket"))
-    close = lookup(drawn.drop("missing"), crossed, ["path", "bucket"], spread_by=["draw"])
+    partial = lookup(sizes, leaves.where("missing > 0"), ["path"], spread_by=["doc_id", "tokens"])
+    close = partial.select("path", "missing", "tokens", _draw(recipe).alias("draw"))
+    for bits in range(_HISTOGRAM_BITS, sizes.count().bit_length(), _HISTOGRAM_BITS):
+        drawn = close.withColumn("bucket", F.shiftright("draw", _DRAW_BITS - bits))
+        with temporary(_where_budget_runs_out(drawn, "bucket")) as crossed:
+            inside = lookup(drawn.drop("missing"), crossed, ["path", "bucket"], spread_by=["draw"])
+            superseded, close = close, materialize(inside)
+        release(superseded)
     cutoffs = _where_budget_runs_out(close, "draw").selectExpr("path", "draw AS cutoff")
-    return leaves.drop("missing").join(cutoffs, "path", "left")
+    plan = materialize(leaves.drop("missing").join(cutoffs, "path", "left"))
+    release(close)
+    return plan
 
 
 def _where_budget_runs_out(rows: DataFrame, step: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from courselake.llm import queries
+from courselake.llm import mixing, queries
 from courselake.llm.mixing import ANY, Recipe, leaf_budgets, mix
 from tests.llm.corpora import with_clashing
 from tests.support import frame, physical_plan, rows_of
@@ -41,7 +41,11 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark):
     }
 
 
-def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(spark, nothing_is_small):
+@pytest.mark.parametrize("histogram_bits", [8, 3], ids=["one histogram", "three histograms"])
+def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(
+    spark, nothing_is_small, monkeypatch, histogram_bits
+):
+    monkeypatch.setattr(mixing, "_HISTOGRAM_BITS", histogram_bits)
     draw = random.Random(1)
     sources = ["hot"] * 10 + ["a", "a", "b", None]
     rows = [(n, draw.choice("xy"), draw.choice(sources), draw.randint(1, 99)) for n in range(1500)]
