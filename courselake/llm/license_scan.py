@@ -8,6 +8,7 @@ diagonals are merged into a span, which is verified by aligning its words with t
 Votes carry their words, so the corpus is scanned once and no text is shuffled.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from courselake.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES, Template
 from courselake.llm.words import FOLDED_BYTES, folded_words
-from courselake.operators.frames import small_frame
 from courselake.operators.skew import lookup
 
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]
@@ -72,8 +72,11 @@ def _template_grams(templates: Sequence[Template], gram_words: int, max_shift: i
 
 def _indexed(spark: SparkSession, grams: Sequence[dict]) -> DataFrame:
     about = "struct<label string, length int, min_score double, shift int>"
-    schema = f"template int, about {about}, size int, place int, text string"
-    return small_frame(spark, grams, schema).withColumn("hash", F.xxhash64("text"))
+    schema = f"array<struct<template int, about {about}, size int, place int, text string>>"
+    listed = spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(grams)), schema))
+    )
+    return listed.withColumn("hash", F.xxhash64("text"))
 
 
 def _votes(docs: DataFrame, grams: Sequence[dict]) -> DataFrame:
