@@ -27,10 +27,10 @@ from courselake.llm.scratch import short_lived_shuffles
 from courselake.operators.components import connected_components
 from courselake.operators.dedup import keep_first
 from courselake.operators.frames import stack
-from courselake.operators.skew import lookup, with_group_totals
+from courselake.operators.skew import lookup, shuffle_partitions, with_group_totals
 from courselake.storage.scratch import materialize, materialize_measured, release
 
-# A text loads a cell like so many shingles at least, which bounds the texts in a cell.
+# A text loads a task like so many shingles at least, which bounds the texts in a tile.
 _MIN_LOAD = 256
 
 
@@ -40,7 +40,8 @@ class Similarity:
 
     They are linked if the weighted Jaccard similarity of their shingles of ``shingle_words`` folded
     words is ``threshold`` or more. With the default bands, a pair at 0.8 becomes a candidate with
-    probability 0.99995. ``cell_shingles`` bounds a task's memory and does not cut any work.
+    probability 0.99995. ``cell_shingles`` bounds a task's memory, and ``cell_texts`` the time that
+    a cell of texts which are all unlike can take. Neither changes the result.
     """
 
     threshold: float = 0.8
@@ -48,6 +49,7 @@ class Similarity:
     bands: int = 25
     rows_per_band: int = 5
     cell_shingles: int = 400_000
+    cell_texts: int = 128
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -147,7 +149,8 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     met = lookup(banded, shared, ["bucket"], spread_by=["doc_id"])
     members = materialize(met.select("pivot", "doc_id", "load").distinct())
     release(shared)
-    cells = {"cells": F.ceil(F.sum("load") / similarity.cell_shingles)}
+    filled = F.sum("load") / similarity.cell_shingles, F.count("*") / similarity.cell_texts
+    cells = {"cells": F.ceil(F.greatest(*filled))}
     return with_group_totals(members, ["pivot"], cells, spread_by=["doc_id"])
 
 
@@ -172,12 +175,17 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cells in which every member outside its neighbourhood's largest class meets all others.
 
     Members are dealt into strips, those outside first. A tile joins such a strip with a later one.
+    Strips are as wide as gives every partition a tile, within the bounds of a cell.
     """
     classes = members.groupBy("pivot", "node").agg(F.sum("load").alias("load"))
+    inside, outside = F.max("load"), F.sum("load") - F.max("load")
+    even = F.sqrt(outside / shuffle_partitions(members) * F.sum("load"))
+    narrowest, widest = F.lit(similarity.cell_texts * _MIN_LOAD), F.lit(similarity.cell_shingles)
+    width = F.least(F.greatest(even, narrowest), widest)
     unsettled = classes.groupBy("pivot").agg(
         F.max_by("node", F.struct("load", "node")).alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / similarity.cell_shingles).alias("outer"),
-        F.ceil(F.max("load") / similarity.cell_shingles).alias("inner"),
+        F.ceil(outside / width).alias("outer"),
+        F.ceil(inside / width).alias("inner"),
     )
     outer, inner, strip, other = map(F.col, ("outer", "inner", "strip", "other"))
     rows = lookup(members, unsettled.where(outer > 0), ["pivot"], spread_by=["doc_id"])

@@ -60,8 +60,12 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
     assert np.array_equal(signatures(shingle_bags(written, 5), 125), alone)
 
 
-@pytest.mark.parametrize("cell_shingles", [400_000, 1500], ids=["one cell", "split into tiles"])
-def test_classes_equal_those_of_all_pairs(spark, cell_shingles):
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(), Similarity(cell_shingles=1500), Similarity(cell_texts=4)],
+    ids=["one cell", "split by shingles", "split by texts"],
+)
+def test_classes_equal_those_of_all_pairs(spark, similarity):
     draw = random.Random(8)
     chain = [prose(1, 100)]
     for _ in range(12):
@@ -76,8 +80,7 @@ def test_classes_equal_those_of_all_pairs(spark, cell_shingles):
     rows = [*enumerate(written, start=-5), (0, written[5]), (1, written[9]), (None, written[0])]
 
     docs = with_clashing(texts(spark, rows), "class_id", "node", "load", "cell")
-    result = near_duplicate_classes(docs, Similarity(cell_shingles=cell_shingles))
-    assert rows_of(result) == by_brute_force(rows)
+    assert rows_of(near_duplicate_classes(docs, similarity)) == by_brute_force(rows)
 
 
 @pytest.mark.parametrize("tasks", [1, 7], ids=["within a batch", "across batches"])
