@@ -33,7 +33,7 @@ def classes_within_reach(
     """
     buckets = shingles // _SIGHTINGS_PER_BUCKET + 1
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in byte_batches(batch["text"]):
                 counts, sightings = _within_batch(batch[rows], shingle_words)
@@ -41,10 +41,10 @@ def classes_within_reach(
                 yield from pa.concat_tables([counts, sent], promote_options="default").to_batches()
 
     schema = "node long, size long, nearby long, bucket long, entries binary"
-    with temporary(texts.mapInArrow(survey, schema)) as surveyed:
-        sightings = surveyed.select("bucket", "entries").dropna().groupBy("bucket")
+    with temporary(texts.mapInArrow(scan, schema)) as scanned:
+        sightings = scanned.select("bucket", "entries").dropna().groupBy("bucket")
         elsewhere = sightings.applyInArrow(_across_batches, "node long, elsewhere long")
-        counts = stack([surveyed.select("node", "size", "nearby").dropna(), elsewhere])
+        counts = stack([scanned.select("node", "size", "nearby").dropna(), elsewhere])
         most = F.expr("(max(nearby) + zeroifnull(sum(elsewhere))) / greatest(min(size), 1) AS most")
         bounds = counts.groupBy("node").agg(most)
         return materialize(bounds.where(F.col("most") >= threshold).select("node"))

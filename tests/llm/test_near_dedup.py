@@ -5,9 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from courselake.llm import queries
 from courselake.llm.bag_minhash import shingle_bags, signatures
 from courselake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from courselake.llm.overlap_bounds import classes_within_reach
+from courselake.llm.tables import read_documents
 from tests.llm.corpora import folded, prose, texts, windows, with_clashing
 from tests.support import frame, rows_of
 
@@ -17,11 +19,17 @@ def bag(text):
     return Counter(windows(words, min(5, len(words))) if words else [])
 
 
+def are_similar(bag_a, bag_b):
+    if bag_a.keys().isdisjoint(bag_b.keys()):
+        return False
+    return 5 * (bag_a & bag_b).total() >= 4 * (bag_a | bag_b).total()
+
+
 def by_brute_force(rows):
     rows = [(doc_id, text or "", bag(text)) for doc_id, text in rows if doc_id is not None]
     classes = {doc_id: {doc_id} for doc_id, _, _ in rows}
     for (a, text_a, bag_a), (b, text_b, bag_b) in combinations(rows, 2):
-        if text_a == text_b or 5 * (bag_a & bag_b).total() >= 4 * (bag_a | bag_b).total() > 0:
+        if text_a == text_b or are_similar(bag_a, bag_b):
             joined = classes[a] | classes[b]
             classes.update(dict.fromkeys(joined, joined))
     return sorted((doc_id, min(members)) for doc_id, members in classes.items())
@@ -106,3 +114,10 @@ def test_one_whole_row_of_each_class_stays_even_of_very_long_texts(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(near_duplicate_classes(texts(spark, []))) == []
+
+
+def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
+    expected = by_brute_force(rows_of(read_documents(spark, data_dir), "doc_id", "text"))
+    assert rows_of(queries.near_duplicates(spark, data_dir)) == [
+        (doc_id, class_id, doc_id != class_id) for doc_id, class_id in expected
+    ]
