@@ -3,9 +3,13 @@
 Texts are taken in batches of equal bytes and cut at safe boundaries, where no token can straddle
 the cut, so the tokenizer's memory does not depend on the length of a text. Equal pieces have equal
 counts, so a worker encodes each only once, which makes counting several times faster than encoding.
+
+The usual boundary is a space. A long stretch without one, such as Chinese prose, a table or encoded
+data, is cut where a word meets punctuation, a line end or a digit. Only a single word is never cut.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass, replace
 from itertools import compress, repeat
@@ -22,14 +26,17 @@ from pyspark.sql import functions as F
 from courselake.llm.arrays import BATCH_BYTES, byte_batches, offsets_of
 
 _ENCODER_BATCH_BYTES = 2**16
+_STRETCH_CHARS = 2**14
 # At most about 100 MB in each Python worker.
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_PIECE_BYTES = 14
 # The first bytes, in UTF-8, of characters that may be white space.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_WORD_END = re.compile(r"(?<=[^\W_])(?=[\t\n\r,.:;、。，])|(?<=[A-Za-z])(?=[0-9])")
 _PROBE = (
     "It's one of the 12 345 cases , isn't it ?  Yes\n\n no\t x . . . Über été    a ́b"
     " в том 中文 字 ▁ y <|endoftext|> <s> z </s> <unk> end. "
+    "a,b;c:1.5\td\r\ne\n\n f...中文。字，语、x86,'s"
 )
 
 
@@ -40,21 +47,39 @@ class Vocabulary:
     content: bytes
     is_sentencepiece: bool
     splits_at_spaces: bool = False
+    splits_at_word_ends: bool = False
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """Read a ``.json`` file of the tokenizers library or a ``.model`` file of sentencepiece.
 
-        A tokenizer whose tokens span spaces in a probe text is given whole texts only.
+        A kind of boundary is used only if it changes the count neither of a probe text nor of any
+        token of the vocabulary that has such a boundary inside.
         """
         file = Path(path)
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"Expected a .json or .model file, not {path}")
         whole = cls(file.read_bytes(), file.suffix == ".model")
-        split = replace(whole, splits_at_spaces=True)
-        probes = pa.array([_PROBE[:end] for end in range(len(_PROBE))])
-        agree = np.array_equal(*(_Counter(each, {}).count(probes) for each in (whole, split)))
-        return split if agree else whole
+        probes = [_PROBE[:end] for end in range(len(_PROBE) + 1)]
+        probes += [each for each in whole.tokens() if " " in each.strip() or _WORD_END.search(each)]
+        encode = whole.encoder()
+        at_spaces = _Counter(replace(whole, splits_at_spaces=True), {}).count(pa.array(probes))
+        at_word_ends = [_count_in_stretches(probe, encode, 1) for probe in probes]
+        uncut = encode(probes)
+        return replace(
+            whole,
+            splits_at_spaces=at_spaces.tolist() == uncut,
+            splits_at_word_ends=at_word_ends == uncut,
+        )
+
+    def tokens(self) -> list[str]:
+        """The text of every token, special ones included."""
+        if self.is_sentencepiece:
+            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            return [model.id_to_piece(token).replace("▁", " ") for token in range(len(model))]
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        ids = range(tokenizer.get_vocab_size())
+        return [tokenizer.decode([token], skip_special_tokens=False) for token in ids]
 
     def encoder(self) -> Callable[[list[str]], list[int]]:
         """A function from a batch of texts to their token counts."""
@@ -93,6 +118,22 @@ def count_tokens(
     return docs.withColumn("n_tokens", token_count("text"))
 
 
+def _count_in_stretches(text: str, encode: Callable[[list[str]], list[int]], chars: int) -> int:
+    """Count a text in stretches that each run to the first word end after so many characters.
+
+    A stretch is encoded behind the character before it, whose own tokens are then taken off, so
+    that a tokenizer which marks the start of a text does so only once.
+    """
+    count = start = 0
+    while start < len(text):
+        cut = _WORD_END.search(text, start + chars)
+        end = cut.start() if cut else len(text)
+        before = text[start - 1] if start else ""
+        together, alone = encode([before + text[start:end], before])
+        count, start = count + together - alone, end
+    return count
+
+
 class _Counter:
     """Counts the tokens of batches of texts, remembering a bounded number of short pieces."""
 
@@ -139,7 +180,11 @@ class _Counter:
         known = self._known
         listed = pieces.to_numpy(zero_copy_only=False)
         lengths = np.fromiter(map(known.get, listed, repeat(-1)), np.int64, len(listed))
-        is_short = pc.binary_length(pieces).to_numpy() <= _REMEMBERED_PIECE_BYTES
+        sizes = pc.binary_length(pieces).to_numpy()
+        if self._vocabulary.splits_at_word_ends:
+            for at in np.flatnonzero(sizes > _ENCODER_BATCH_BYTES):
+                lengths[at] = _count_in_stretches(listed[at], self._encode, _STRETCH_CHARS)
+        is_short = sizes <= _REMEMBERED_PIECE_BYTES
         new = np.flatnonzero(lengths < 0)
         for batch in byte_batches(pieces.take(new), _ENCODER_BATCH_BYTES):
             texts = listed[new[batch]].tolist()

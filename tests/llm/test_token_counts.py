@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from courselake.llm import queries
 from courselake.llm.arrays import byte_batches
 from courselake.llm.tables import read_documents
-from courselake.llm.token_counts import Vocabulary, count_tokens
+from courselake.llm.token_counts import Vocabulary, _count_in_stretches, _Counter, count_tokens
 from tests.llm.corpora import prose, texts, with_clashing
 from tests.support import in_order, physical_plan, rows_of
 
@@ -18,6 +18,7 @@ PIECES = [
     *" " * 12, *"\n\t\r\x0b\x1c\x00\x85  　́▁Σςİß😀中é'!.7",
     "'s", "'LL", "word", "The", "да", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>",
 ]
+TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
 def tokenizer_path(name):
@@ -32,7 +33,7 @@ def library_counter(path):
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_counts_equal_those_of_the_library_on_whole_texts(spark, name):
     draw = random.Random(10)
     written = ["".join(draw.choices(PIECES, k=draw.randrange(40))) for _ in range(2000)]
@@ -48,6 +49,40 @@ def test_counts_equal_those_of_the_library_on_whole_texts(spark, name):
     assert rows_of(result.drop("text")) == in_order((n, count(text), "mine") for n, text in rows)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_cutting_at_every_word_end_changes_no_count(name):
+    draw = random.Random(11)
+    written = ["".join(draw.choices([*PIECES, *",:;、。，²"], k=30)) for _ in range(2000)]
+    encode = Vocabulary.load(tokenizer_path(name)).encoder()
+    counts = [_count_in_stretches(text, encode, 1) for text in written]
+    assert counts == list(map(library_counter(tokenizer_path(name)), written))
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_a_long_text_without_spaces_reaches_the_tokenizer_in_stretches(name, monkeypatch):
+    written = ["中文的字，很多。" * 10_000, "\n".join(prose(1, 10_000)), "".join(prose(2, 10_000))]
+    vocabulary = Vocabulary.load(tokenizer_path(name))
+    encode, lengths = vocabulary.encoder(), []
+
+    def watched(texts):
+        lengths.extend(map(len, texts))
+        return encode(texts)
+
+    monkeypatch.setattr(Vocabulary, "encoder", lambda _: watched)
+    counts = _Counter(vocabulary, {}).count(pa.array(written))
+
+    assert counts.tolist() == list(map(library_counter(tokenizer_path(name)), written))
+    assert max(lengths) < 20_000
+
+
+def test_no_cut_is_made_where_an_added_token_could_span_it(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["New York", "<slot7>"])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    vocabulary = Vocabulary.load(str(tmp_path / "extended.json"))
+    assert not vocabulary.splits_at_spaces and not vocabulary.splits_at_word_ends
+
+
 def test_a_tokenizer_that_reads_across_spaces_gets_whole_texts_untruncated(spark, tmp_path):
     settings = json.loads(Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).to_str())
     settings["normalizer"] = {"type": "Replace", "pattern": {"String": " "}, "content": ""}
