@@ -4,13 +4,16 @@ from dataclasses import dataclass
 
 FEMALE, MALE = "female", "male"
 
-# Forms of address that announce a surname.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+# Forms of address that announce a name. Only the short ones may end in a full stop.
+SHORT_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof")
+TITLES = ("Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+# Words in lower case that may stand before a surname.
+PARTICLES = ("al", "bin", "da", "de", "del", "der", "di", "du", "la", "le", "van", "von")
 
 
 @dataclass(frozen=True)
 class Script:
-    """Common given names by gender, syllables for new surnames, and endings that mark a gender."""
+    """Common given names by gender, syllables for new names, and endings that mark a gender."""
 
     pattern: str
     given_names: dict[str, str]
@@ -28,6 +31,7 @@ SCRIPTS = (
             " Luis Michael Miguel Pablo Paul Peter Pierre Rahul Richard Robert Thomas William",
         },
         "bal bren cor dal fen gar hol jor kel lan mar nor pel quin ros sel tor val wen zel",
+        "ette us a o",
     ),
     Script(
         r"\p{IsCyrillic}",

@@ -12,49 +12,52 @@ drawn, and the mentions of a frequent one are spread over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.llm.pii_detection import GIVEN_NAME, entity_of, kind_of, mention_pattern
+from courselake.llm.pii_detection import (
+    GIVEN_NAME,
+    around_mentions,
+    entity_of,
+    holds_personal_data,
+    is_name,
+    name_words,
+    possible_mentions,
+)
 from courselake.llm.pii_surrogates import in_format_of, keyed_digest, surrogate_of
+from courselake.llm.scratch import set_apart
 from courselake.operators.frames import stack
 from courselake.operators.skew import lookup
-from courselake.storage.scratch import materialize, materialize_measured, release
+from courselake.storage.scratch import materialize, materialize_measured, release, temporary
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, attempts: int = 12) -> DataFrame:
     """The documents with surrogates in ``text``, and ``replacements`` (kind, surrogate) in order.
 
     Email and IP addresses, card, bank account, social security and phone numbers, secrets and
-    personal names are replaced. The same ``key`` and corpus give the same result; without the key,
-    a guess at an original cannot be checked. For ``attempts``, see :func:`assign_surrogates`. The
-    original texts pass through the shared scratch folder and the key through the query plan, so
-    that folder and Spark's event log must be as well protected as the texts are.
+    personal names are replaced. Each word of a name is replaced throughout its text, also on its
+    own or in capitals; initials and particles such as "van" stay.
+
+    The same ``key`` and corpus give the same result; without the key, a guess at an original cannot
+    be checked. For ``attempts``, see :func:`assign_surrogates`. The originals pass through the
+    shared scratch folder, from which they are gone when the call returns, and through shuffle
+    files. The key is in the query plan. So these and Spark's event log need the texts' protection.
 
     A text without personal data, a null or empty one too, is returned as it is, with no
     replacements. Every row is kept, and repeated rows get equal texts. Other columns pass through,
     nulls included, except that an existing ``replacements`` is replaced.
     """
-    text = F.col("row.text")
-    found = F.regexp_extract_all(text, mention_pattern(text), 0)
     # Rows are numbered by where they happen to lie, so the numbers are stored before any use.
-    scanned = materialize(
-        docs.drop("replacements")
-        .select(F.struct("*").alias("row"))
-        .select("row", F.monotonically_increasing_id().alias("number"), found.alias("mentions"))
-    )
-    replacements = _replacements(scanned, key, attempts)
-
-    has_mentions = F.coalesce(F.array_size("mentions") > 0, F.lit(False))
-    around = F.split(text, mention_pattern(text), -1)
-    pieces = F.zip_with(around, "replacements.surrogate", lambda a, b: F.concat_ws("", a, b))
-    rewritten = (
-        scanned.where(has_mentions)
-        .join(replacements, "number")
-        .withColumn("row", F.col("row").withField("text", F.array_join(pieces, "")))
-    )
-    none = F.array().cast(replacements.schema["replacements"].dataType)
-    untouched = scanned.where(~has_mentions).withColumn("replacements", none)
-    return stack(part.select("row", "replacements") for part in (rewritten, untouched)).select(
-        "row.*", "replacements"
+    rows = docs.drop("replacements").select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
     )
+    with (
+        set_apart(rows, holds_personal_data(F.col("row.text"))) as (personal, clean),
+        temporary(_mentions(personal)) as mentions,
+    ):
+        surrogates = assign_surrogates(mentions.select("kind", "entity").dropna(), key, attempts)
+        rewritten = materialize(_rewritten(personal, mentions, surrogates))
+        release(surrogates)
+    none = F.array().cast(rewritten.schema["replacements"].dataType)
+    untouched = clean.select("row", none.alias("replacements"))
+    return stack([rewritten, untouched]).select("row.*", "replacements")
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, attempts: int = 12) -> DataFrame:
@@ -66,7 +69,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, attempts: int = 12) -> Da
     """
     waiting, measured = materialize_measured(entities.distinct(), left=F.count("*"))
     taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate")
-    rounds = []
+    rounds, stored = [], [waiting]
     while measured["left"] and len(rounds) < attempts:
         drawn = surrogate_of(F.col("entity"), F.col("kind"), F.col("seed"), key, len(rounds))
         seeded = waiting.withColumn("seed", _seed(key, len(rounds)))
@@ -78,30 +81,50 @@ def assign_surrogates(entities: DataFrame, key: bytes, attempts: int = 12) -> Da
             proposed.join(owners, ["kind", "surrogate"]), left=F.expr("count_if(entity <> owner)")
         )
         release(proposed)
+        stored.append(decided)
         rounds.append(decided.where("entity = owner").drop("owner"))
         waiting = decided.where("entity <> owner").select("kind", "entity")
         taken = taken.union(rounds[-1].select("kind", "surrogate"))
     tag = F.format_string("<%s-%s>", "kind", F.substring(_seed(key, attempts), 1, 32))
-    return stack([*rounds, waiting.withColumn("surrogate", tag)])
+    assigned = materialize(stack([*rounds, waiting.withColumn("surrogate", tag)]))
+    release(*stored)
+    return assigned
 
 
 def _seed(key: bytes, attempt: int) -> Column:
     return keyed_digest(key, F.concat_ws("\n", F.lit(str(attempt)), "kind", "entity"))
 
 
-def _replacements(scanned: DataFrame, key: bytes, attempts: int) -> DataFrame:
-    """For each row ``number`` with mentions, their ``replacements`` in text order."""
-    mention, kind = F.col("mention"), F.col("kind")
-    mentions = materialize(
-        scanned.select("number", F.posexplode("mentions").alias("place", "mention"))
-        .withColumn("kind", kind_of(mention))
-        .withColumn("entity", entity_of(mention, kind))
+def _mentions(personal: DataFrame) -> DataFrame:
+    """Each possible ``mention`` by row ``number`` and ``place``; a mere word has no ``kind``."""
+    text, kind = F.col("row.text"), F.col("kind")
+    possible = (
+        personal.select("number", F.posexplode(possible_mentions(text)).alias("place", "found"))
+        .select("number", "place", "found.*")
+        .withColumn("entity", entity_of(F.col("mention"), kind))
+    )
+    names = personal.select(
+        "number", F.explode(name_words(text)).alias("entity"), F.lit(True).alias("in_a_name")
     )
-    surrogates = assign_surrogates(mentions.select("kind", "entity"), key, attempts)
-    matched = lookup(mentions, surrogates, ["kind", "entity"], spread_by=["number", "place"])
-    written = in_format_of(mention, kind, F.col("surrogate")).alias("surrogate")
+    marked = possible.join(names, ["number", "entity"], "left")
+    personal_kind = F.when(~is_name(kind) | F.col("in_a_name"), kind)
+    return marked.withColumn("kind", personal_kind).drop("in_a_name")
+
+
+def _rewritten(personal: DataFrame, mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """Each ``row`` with surrogates in its text, and its ``replacements``."""
+    mention, kind = F.col("mention"), F.col("kind")
+    keys = ["kind", "entity"]
+    matched = lookup(mentions, surrogates, keys, "left", spread_by=["number", "place"])
+    formatted = in_format_of(mention, kind, F.col("surrogate"))
+    written = F.when(kind.isNull(), mention).otherwise(formatted).alias("surrogate")
     placed = matched.select("number", F.struct("place", F.struct(kind, written).alias("new")))
-    listed = F.sort_array(F.collect_list("placed"))["new"].alias("replacements")
-    replacements = materialize(placed.toDF("number", "placed").groupBy("number").agg(listed))
-    release(mentions)
-    return replacements
+    listed = F.sort_array(F.collect_list("placed"))["new"].alias("written")
+    per_row = placed.toDF("number", "placed").groupBy("number").agg(listed)
+
+    around = around_mentions(F.col("row.text"))
+    pieces = F.zip_with(around, "written.surrogate", lambda a, b: F.concat_ws("", a, b))
+    return personal.join(per_row, "number").select(
+        F.col("row").withField("text", F.array_join(pieces, "")).alias("row"),
+        F.filter("written", lambda each: each.kind.isNotNull()).alias("replacements"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courselake.llm.person_names import SCRIPTS, TITLES
+from courselake.llm.person_names import PARTICLES, SCRIPTS, SHORT_TITLES, TITLES
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
 GIVEN_NAMES = [
@@ -28,34 +28,63 @@ _FORMATS = {
 }
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}])"
 _FORMATTED = "|".join(_FORMATS.values())
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:\p{Lu}\p{Ll}++){0,2}"
+_IN_CAPITALS = r"\p{Lu}(?:['’]\p{Lu})?\p{Lu}++"
 _GIVEN = rf"(?:{'|'.join(GIVEN_NAMES)})"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_TITLE = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(TITLES)}) "
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NAME_PART = (
+    rf"(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}"
+    rf"(?!{_TITLE}){_CAPITALISED}(?:-{_CAPITALISED}){{0,2}}{_END}"
+)
+# The look-ahead spares nearly all words the lists of titles and given names.
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:{_TITLE} (?:{_TITLE} )?|(?={_GIVEN} ))((?:{_GIVEN} ){{0,3}}{_CAPITALISED}){_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLES}\p{{Lu}}){_START}"
+    rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_PART}))({_NAME_PART}(?: {_NAME_PART}){{0,4}})"
 )
 
 
-def mention_pattern(text: Column) -> Column:
-    """A regular expression for all personal data in this text.
+def holds_personal_data(text: Column) -> Column:
+    """Whether a text has data in one of the formats, or a person's name."""
+    return text.rlike(f"{_START}(?:{_FORMATTED}){_END}") | text.rlike(_FULL_NAME)
+
 
-    A person is recognised by a known given name or a title before a capitalised word. Each word of
-    that name then counts wherever it stands in the text, also on its own.
+def name_words(text: Column) -> Column:
+    """The distinct words, in lower case, of the names in a text, without initials and particles.
+
+    A name is a run of capitalised words that follows a title or starts with a known given name.
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
-    words = F.array_remove(F.array_distinct(F.split(full_names, " ")), "")
-    choices = F.concat_ws("|", F.lit(_FORMATTED), words)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+    words = F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0)
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def possible_mentions(text: Column) -> Column:
+    """Each ``mention`` in text order, with the ``kind`` of personal data that it would be.
+
+    The kinds are email, ip, ipv6, iban, card, ssn, phone, secret, given_name and surname. A text
+    with a name lists all its capitalised words; only its :func:`name_words` are personal.
+    """
+    whole, words = (F.regexp_extract_all(text, _mention_pattern(text), group) for group in (0, 1))
+
+    def classified(mention: Column, word: Column) -> Column:
+        is_given = F.lower(word).isin([name.lower() for name in GIVEN_NAMES])
+        name = F.when(is_given, GIVEN_NAME).when(word != "", SURNAME)
+        formats = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in _FORMATS.items()]
+        # Only the words before it make an assigned value a secret.
+        kind = F.coalesce(name, *formats, F.lit("secret"))
+        return F.struct(mention.alias("mention"), kind.alias("kind"))
 
+    return F.zip_with(whole, words, classified)
 
-def kind_of(mention: Column) -> Column:
-    """One of email, ip, ipv6, iban, card, ssn, phone, secret, given_name and surname."""
-    formats = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in _FORMATS.items()]
-    given = F.when(mention.isin(GIVEN_NAMES), GIVEN_NAME)
-    surname = F.when(mention.rlike(f"^{_CAPITALISED}$"), SURNAME)
-    # Only the words before it make an assigned value a secret.
-    return F.coalesce(*formats, given, surname, F.lit("secret"))
+
+def around_mentions(text: Column) -> Column:
+    """The stretches of a text before, between and after its :func:`possible_mentions`."""
+    return F.split(text, _mention_pattern(text), -1)
+
+
+def is_name(kind: Column) -> Column:
+    return kind.isin(GIVEN_NAME, SURNAME)
 
 
 def is_number(kind: Column) -> Column:
@@ -63,6 +92,11 @@ def is_number(kind: Column) -> Column:
     return kind.isin("card", "iban", "ssn", "phone")
 
 
+def ignores_case(kind: Column) -> Column:
+    """Whether such a mention means the same in capitals."""
+    return kind.isin("email", "ipv6") | is_name(kind)
+
+
 def entity_of(mention: Column, kind: Column) -> Column:
     """What all spellings of one entity have in common; for a phone, its national digits."""
     digits = F.regexp_replace(mention, r"^\+\d{1,3}(?!\d)|\D", "")
@@ -70,7 +104,13 @@ def entity_of(mention: Column, kind: Column) -> Column:
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind == "iban", F.replace(mention, F.lit(" ")))
         .when(is_number(kind), digits)
-        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(ignores_case(kind), F.lower(mention))
         .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=\d)", ""))
         .otherwise(mention)
     )
+
+
+def _mention_pattern(text: Column) -> Column:
+    """Matches the formats and, as group 1, the words that could be names in this text."""
+    word = F.when(text.rlike(_FULL_NAME), f"{_CAPITALISED}|{_IN_CAPITALS}").otherwise("(?!)")
+    return F.concat(F.lit(f"{_START}(?:{_FORMATTED}|("), word, F.lit(f")){_END}"))

@@ -10,7 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courselake.llm.person_names import SCRIPTS
-from courselake.llm.pii_detection import GIVEN_NAME, SECRET_PREFIX, SURNAME, is_number
+from courselake.llm.pii_detection import (
+    GIVEN_NAME,
+    SECRET_PREFIX,
+    SURNAME,
+    ignores_case,
+    is_name,
+    is_number,
+)
 
 # A character is replaced by one from the first of these alphabets whose pattern it matches.
 _ALPHABETS = {
@@ -65,7 +72,8 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     return (
         F.when(surrogate.startswith("<"), surrogate)
         .when(is_number(kind), _each_char(mention, fill))
-        .when(kind.isin("email", "ipv6") & is_upper_case, F.upper(surrogate))
+        .when(ignores_case(kind) & is_upper_case, F.upper(surrogate))
+        .when(is_name(kind), F.initcap(surrogate))
         .otherwise(surrogate)
     )
 
@@ -138,7 +146,7 @@ def _given_name(name: Column, key: bytes) -> Column:
     following = {}
     for script in SCRIPTS:
         for names in script.given_names.values():
-            cycle = sorted(names.split(), key=keyed)
+            cycle = sorted(names.lower().split(), key=keyed)
             following.update(zip(cycle, [*cycle[1:], cycle[0]]))
     pairs = ",".join(map(":".join, following.items()))
     return F.try_element_at(F.str_to_map(F.lit(pairs)), name)
@@ -150,5 +158,5 @@ def _surname(name: Column, seed: Column, syllables: int) -> Column:
     for script in SCRIPTS:
         stem = [_pick(script.syllables.split(), seed, place) for place in range(syllables)]
         ending = F.regexp_extract(name, f"(?:{'|'.join(script.gendered_endings.split())})$", 0)
-        names.append((name.rlike(f"^{script.pattern}"), F.initcap(F.concat(*stem, ending))))
+        names.append((name.rlike(f"^{script.pattern}"), F.concat(*stem, ending)))
     return reduce(lambda other, own: F.when(*own).otherwise(other), names[1:], names[0][1])

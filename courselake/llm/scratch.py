@@ -1,10 +1,14 @@
-"""Keeps the disk that a job of several steps needs down to that of its largest step."""
+"""Intermediate data that stays on disk no longer than the step that needs it."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from courselake.operators.frames import empty_frame
 from courselake.session import default_settings
+from courselake.storage.files import FileSystem
+from courselake.storage.scratch import new_folder
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -15,3 +19,29 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(
         spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     )
+
+
+@contextmanager
+def set_apart(rows: DataFrame, condition: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Materialize, in one pass, the rows that meet the condition and the other rows.
+
+    The former are removed after the block, even if it fails; the others stay readable.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    files = FileSystem(spark, folder)
+    apart, others = f"{folder}/is_apart=true", f"{folder}/is_apart=false"
+
+    def read(part: str) -> DataFrame:
+        if not files.exists(part):
+            return empty_frame(spark, rows.schema.toNullable())
+        return spark.read.schema(rows.schema).parquet(part)
+
+    labelled = rows.withColumn("is_apart", condition.eqNullSafe(True))
+    try:
+        # A task that may keep both files open need not sort its rows.
+        with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            labelled.write.parquet(folder, partitionBy="is_apart")
+        yield read(apart), read(others)
+    finally:
+        files.remove(apart)
