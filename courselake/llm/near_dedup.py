@@ -6,9 +6,10 @@
 3. A neighbourhood is verified in *cells* of bounded size. A cell returns a spanning forest of its
    links, never its pairs.
 4. A neighbourhood too large for one cell is dealt into cells twice, which joins a group of close
-   copies of any size in linear time. An exact bound then rules out the classes that only share
-   boilerplate. Whoever is still outside the largest class, an almost-copy, is checked against the
-   rest of the neighbourhood tile by tile, so no candidate link is lost.
+   copies of any size in linear time. Its *centre*, the text with the most partners, is added to the
+   cells, which does the same for copies that resemble only their original.
+5. An exact bound rules out the classes that only share boilerplate, and the pairs that only share a
+   template. The pairs left over are checked tile by tile, so no candidate link is lost.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.llm.arrays import byte_batches, offsets_of
@@ -103,7 +104,7 @@ def _classes_of_linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
             in_reach = classes_within_reach(
                 their_texts, measured["crowded"], similarity.shingle_words, similarity.threshold
             )
-            unsettled = lookup(crowded, in_reach, ["node"], "left_semi", spread_by=["doc_id"])
+            unsettled = lookup(crowded, in_reach, ["node"], spread_by=["doc_id"])
             tiles = _remaining_tiles(materialize(unsettled), similarity)
             components = _joined_by(_links(tiles, candidates, similarity), components)
 
@@ -138,20 +139,25 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each ``pivot``'s neighbourhood, and the number of ``cells`` that it fills."""
+    """The members of each ``pivot``'s neighbourhood, its ``centre`` and number of ``cells``."""
     banded = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
     shared = materialize(
         banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+        .agg(*map(F.expr, ["min(doc_id) AS pivot", "max(doc_id) AS last", "count(*) AS size"]))
         .where("pivot < last")
         .drop("last")
     )
     met = lookup(banded, shared, ["bucket"], spread_by=["doc_id"])
-    members = materialize(met.select("pivot", "doc_id", "load").distinct())
+    per_pivot = met.groupBy("pivot", "doc_id", "load").agg(F.sum("size").alias("partners"))
+    partners = F.sum("partners").over(Window.partitionBy("doc_id"))
+    members = materialize(per_pivot.withColumn("partners", partners))
     release(shared)
     filled = F.sum("load") / similarity.cell_shingles, F.count("*") / similarity.cell_texts
-    cells = {"cells": F.ceil(F.greatest(*filled))}
-    return with_group_totals(members, ["pivot"], cells, spread_by=["doc_id"])
+    totals = {
+        "cells": F.ceil(F.greatest(*filled)),
+        "centre": F.max_by("doc_id", F.struct("partners", "doc_id")),
+    }
+    return with_group_totals(members, ["pivot"], totals, spread_by=["doc_id"])
 
 
 def _dealt(ways: Column, deal: Column) -> Column:
@@ -161,7 +167,10 @@ def _dealt(ways: Column, deal: Column) -> Column:
 def _dealt_into_cells(members: DataFrame) -> DataFrame:
     deals = members.withColumn("deal", F.explode(F.expr("sequence(1, least(cells, 2))")))
     cell = F.xxhash64("pivot", "deal", _dealt(F.col("cells"), F.col("deal")))
-    return deals.select("doc_id", F.col("doc_id").alias("node"), cell.alias("cell"))
+    dealt = deals.withColumn("cell", cell)
+    centres = dealt.where("cells > 1 AND deal = 1").selectExpr("centre AS doc_id", "cell")
+    placed = stack([dealt.select("doc_id", "cell"), centres.distinct()])
+    return placed.withColumn("node", F.col("doc_id"))
 
 
 def _with_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -172,27 +181,40 @@ def _with_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which every member outside its neighbourhood's largest class meets all others.
+    """Cells in which all members of a neighbourhood meet that may still turn out to be linked.
 
-    Members are dealt into strips, those outside first. A tile joins such a strip with a later one.
-    Strips are as wide as gives every partition a tile, within the bounds of a cell.
+    Members are dealt into strips of three kinds, in this order: the ``fringe``, the ``outer`` ones,
+    and the ``inner`` ones of the largest other class. A tile joins any two strips that are not both
+    fringe or both inner. Strips are as wide as gives each partition a tile, within a cell's bounds.
     """
-    classes = members.groupBy("pivot", "node").agg(F.sum("load").alias("load"))
-    inside, outside = F.max("load"), F.sum("load") - F.max("load")
-    even = F.sqrt(outside / shuffle_partitions(members) * F.sum("load"))
+    classes = members.groupBy("pivot", "node", "is_fringe").agg(F.sum("load").alias("load"))
+    loads = classes.groupBy("pivot").agg(
+        F.expr("max_by(node, (load, node)) FILTER (WHERE NOT is_fringe) AS largest"),
+        F.expr("sum(if(is_fringe, load, 0)) AS fringe"),
+        F.expr("sum(if(is_fringe, 0, load)) - max(if(is_fringe, 0, load)) AS outer"),
+        F.expr("max(if(is_fringe, 0, load)) AS inner"),
+    )
+    kinds = "fringe", "outer", "inner"
+    fringe, outer, inner, strip, other = map(F.col, (*kinds, "strip", "other"))
+    outside, whole = fringe + outer, fringe + outer + inner
+    partitions = shuffle_partitions(members)
+    even = F.sqrt(outer / partitions * whole + fringe / partitions * inner)
     narrowest, widest = F.lit(similarity.cell_texts * _MIN_LOAD), F.lit(similarity.cell_shingles)
     width = F.least(F.greatest(even, narrowest), widest)
-    unsettled = classes.groupBy("pivot").agg(
-        F.max_by("node", F.struct("load", "node")).alias("largest"),
-        F.ceil(outside / width).alias("outer"),
-        F.ceil(inside / width).alias("inner"),
+    strips = loads.where((inner > 0) & (outside > 0)).withColumns(
+        {kind: F.ceil(F.col(kind) / width) for kind in kinds}
+    )
+
+    rows = lookup(members, strips, ["pivot"], spread_by=["doc_id"])
+    is_fringe, is_inner = F.col("is_fringe"), F.col("node") == F.col("largest")
+    own = (
+        F.when(is_fringe, _dealt(fringe, F.lit(0)))
+        .when(is_inner, outside + _dealt(inner, F.lit(0)))
+        .otherwise(fringe + _dealt(outer, F.lit(0)))
     )
-    outer, inner, strip, other = map(F.col, ("outer", "inner", "strip", "other"))
-    rows = lookup(members, unsettled.where(outer > 0), ["pivot"], spread_by=["doc_id"])
-    is_outside = F.col("node") != F.col("largest")
-    own = F.when(is_outside, _dealt(outer, F.lit(0))).otherwise(outer + _dealt(inner, F.lit(0)))
-    others = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    paired = rows.withColumn("strip", own).withColumn("other", F.explode(others))
+    first, end = F.when(is_fringe, fringe).otherwise(0), F.when(is_inner, outside).otherwise(whole)
+    others = F.explode(F.sequence(first, end - 1))
+    paired = rows.withColumn("strip", own).withColumn("other", others)
     tile = F.xxhash64("pivot", F.least(strip, other), F.greatest(strip, other))
     return paired.where(strip != other).select("doc_id", "node", tile.alias("cell"))
 
@@ -216,7 +238,7 @@ def _links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         a, b = np.array(list(pairs), np.int64).reshape(-1, 2).T.copy()
         return pa.table({"a": a, "b": b})
 
-    filled = cells.join(texts, "doc_id").select("cell", "node", "text")
+    filled = lookup(cells, texts, ["doc_id"], spread_by=["cell"]).select("cell", "node", "text")
     return filled.groupBy("cell").applyInArrow(link, "a long, b long")
 
 

@@ -2,7 +2,8 @@
 
 Texts that share boilerplate crowd the same MinHash buckets without being copies. A text can reach
 a similarity t with another only if a share t of its shingles occurs outside its own class at all,
-and counting those takes no pairs.
+and counting those takes no pairs. The shorter of the two even needs a share of 2t / (1 + t), so two
+classes on the *fringe*, between these shares, are never similar to each other.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from courselake.storage.scratch import materialize, temporary
 # A shingle, and the least and the greatest class in which one batch has it.
 _SIGHTING = np.dtype([("shingle", "<u8"), ("least", "<i8"), ("greatest", "<i8")])
 _SIGHTINGS_PER_BUCKET = 2**20
+_ROUNDING = 1e-9
 
 
 def classes_within_reach(
@@ -28,6 +30,8 @@ def classes_within_reach(
     """Each class, as ``node``, that may hold a text which is similar to one of another class.
 
     ``texts`` (node, text) have at most so many ``shingles``. No class with such a link is left out.
+    A class that is marked ``is_fringe`` has no link to another such class.
+
     A shingle that several classes of one batch share is counted on the spot, and every shingle
     leaves a batch only once, so boilerplate overloads no bucket.
     """
@@ -46,8 +50,9 @@ def classes_within_reach(
         elsewhere = sightings.applyInArrow(_across_batches, "node long, elsewhere long")
         counts = stack([scanned.select("node", "size", "nearby").dropna(), elsewhere])
         most = F.expr("(max(nearby) + zeroifnull(sum(elsewhere))) / greatest(min(size), 1) AS most")
-        bounds = counts.groupBy("node").agg(most)
-        return materialize(bounds.where(F.col("most") >= threshold).select("node"))
+        in_reach = counts.groupBy("node").agg(most).where(F.col("most") >= threshold)
+        is_fringe = F.col("most") < 2 * threshold / (1 + threshold) - _ROUNDING
+        return materialize(in_reach.select("node", is_fringe.alias("is_fringe")))
 
 
 def _within_batch(batch: pa.RecordBatch, shingle_words: int) -> tuple[pa.Table, np.ndarray]:

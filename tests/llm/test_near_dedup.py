@@ -5,9 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from courselake.llm import queries
+from courselake.llm import near_dedup, queries
 from courselake.llm.bag_minhash import shingle_bags, signatures
-from courselake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from courselake.llm.near_dedup import (
+    Similarity,
+    _remaining_tiles,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from courselake.llm.overlap_bounds import classes_within_reach
 from courselake.llm.tables import read_documents
 from tests.llm.corpora import folded, prose, texts, windows, with_clashing
@@ -95,9 +100,46 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
 def test_shared_boilerplate_leaves_a_class_out_of_reach(spark, tasks):
     rows = [(node, [*prose(0, 70), *prose(node, 30)]) for node in range(1, 20)]
     rows += [rows[0]] * 5 + [(20, prose(20, 104)), (21, prose(20, 84)), (22, prose(20, 131))]
+    rows += [(node, [*prose(30, 89), *prose(node, 15)]) for node in (31, 32)]
     written = [(node, " ".join(words).encode()) for node, words in rows]
     docs = frame(spark, "node long, text binary", written).repartition(tasks)
-    assert rows_of(classes_within_reach(docs, 2**22, 5, 0.8)) == [(20,), (21,)]
+    in_reach = classes_within_reach(docs, 2**22, 5, 0.8)
+    assert rows_of(in_reach) == [(20, False), (21, False), (31, True), (32, True)]
+
+
+def test_copies_of_an_original_and_of_a_template_take_linear_work(spark, monkeypatch):
+    # Each copy is 0.85 like its source and 0.74 like the other copies. Only one source is present.
+    original, template = prose(1, 174), prose(2, 174)
+    written = [[*(original, template)[n % 2], *prose(10 + n, 30)] for n in range(1000)]
+    links, fetched = near_dedup._links, []
+
+    def counted(cells, *arguments):
+        fetched.append(cells.count())
+        return links(cells, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    docs = texts(spark, enumerate(map(" ".join, [*written, original])))
+    classes = near_duplicate_classes(docs, Similarity(cell_shingles=4096))
+
+    assert rows_of(classes) == [(n, n if n % 2 else 0) for n in range(1001)]
+    in_cells, in_tiles = fetched
+    assert in_cells < 20 * len(written) and in_tiles == 0
+
+
+def test_tiles_hold_every_pair_but_those_within_the_fringe_or_the_largest_class(spark):
+    fringe, outer, inner = range(60), range(60, 80), range(80, 130)
+    rows = [(0, n, min(n, inner[0]), 256, n in fringe) for n in range(130)]
+    rows += [(1, n, n, 256, True) for n in range(200, 260)]
+    members = frame(spark, "pivot long, doc_id long, node long, load long, is_fringe boolean", rows)
+
+    tiles = {}
+    for doc_id, _, tile in rows_of(_remaining_tiles(members, Similarity(cell_shingles=1024))):
+        tiles.setdefault(tile, []).append(doc_id)
+
+    met = {pair for ids in tiles.values() for pair in combinations(ids, 2)}
+    needless = {*combinations(fringe, 2), *combinations(inner, 2)}
+    assert met - needless == set(combinations(range(130), 2)) - needless
+    assert len(met & needless) < len(needless) / 5
 
 
 def test_one_whole_row_of_each_class_stays_even_of_very_long_texts(spark):
