@@ -9,6 +9,8 @@ Only documents that hold personal data are shuffled. Entities are counted once b
 drawn, and the mentions of a frequent one are spread over many tasks.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, attempts: int = 12) -> Da
 
     The same ``key`` and corpus give the same result; without the key, a guess at an original cannot
     be checked. For ``attempts``, see :func:`assign_surrogates`. The originals pass through the
-    shared scratch folder, from which they are gone when the call returns, and through shuffle
+    shared scratch folder, from which they are gone however the call ends, and through shuffle
     files. The key is in the query plan. So these and Spark's event log need the texts' protection.
 
     A text without personal data, a null or empty one too, is returned as it is, with no
@@ -53,8 +55,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, attempts: int = 12) -> Da
         temporary(_mentions(personal)) as mentions,
     ):
         surrogates = assign_surrogates(mentions.select("kind", "entity").dropna(), key, attempts)
-        rewritten = materialize(_rewritten(personal, mentions, surrogates))
-        release(surrogates)
+        try:
+            rewritten = materialize(_rewritten(personal, mentions, surrogates))
+        finally:
+            release(surrogates)
     none = F.array().cast(rewritten.schema["replacements"].dataType)
     untouched = clean.select("row", none.alias("replacements"))
     return stack([rewritten, untouched]).select("row.*", "replacements")
@@ -67,28 +71,34 @@ def assign_surrogates(entities: DataFrame, key: bytes, attempts: int = 12) -> Da
     that draw a taken one, draw again. If a format is so crowded that ``attempts`` draws fail, the
     entity gets a tag such as ``<ip-5f3a...>``, which is distinct though not of that format.
     """
-    waiting, measured = materialize_measured(entities.distinct(), left=F.count("*"))
-    taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate")
-    rounds, stored = [], [waiting]
-    while measured["left"] and len(rounds) < attempts:
-        drawn = surrogate_of(F.col("entity"), F.col("kind"), F.col("seed"), key, len(rounds))
-        seeded = waiting.withColumn("seed", _seed(key, len(rounds)))
-        proposed = materialize(seeded.select("kind", "entity", drawn.alias("surrogate")))
+    with ExitStack() as scratch:
+        waiting, measured = materialize_measured(entities.distinct(), left=F.count("*"))
+        scratch.callback(release, waiting)
+        taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate")
+        rounds = []
+        while measured["left"] and len(rounds) < attempts:
+            decided, measured = _contested_draw(waiting, taken, key, len(rounds))
+            scratch.callback(release, decided)
+            rounds.append(decided.where("entity = owner").drop("owner"))
+            waiting = decided.where("entity <> owner").select("kind", "entity")
+            taken = taken.union(rounds[-1].select("kind", "surrogate"))
+        tag = F.format_string("<%s-%s>", "kind", F.substring(_seed(key, attempts), 1, 32))
+        return materialize(stack([*rounds, waiting.withColumn("surrogate", tag)]))
+
+
+def _contested_draw(
+    waiting: DataFrame, taken: DataFrame, key: bytes, attempt: int
+) -> tuple[DataFrame, dict]:
+    """Each entity's drawn ``surrogate`` and that one's ``owner``, and how many are ``left`` out."""
+    drawn = surrogate_of(F.col("entity"), F.col("kind"), F.col("seed"), key, attempt)
+    seeded = waiting.withColumn("seed", _seed(key, attempt))
+    with temporary(seeded.select("kind", "entity", drawn.alias("surrogate"))) as proposed:
         # What is taken has no entity here, and so counts as the least one.
         claims = stack([proposed, taken]).groupBy("kind", "surrogate")
         owners = claims.agg(F.min(F.coalesce("entity", F.lit(""))).alias("owner"))
-        decided, measured = materialize_measured(
+        return materialize_measured(
             proposed.join(owners, ["kind", "surrogate"]), left=F.expr("count_if(entity <> owner)")
         )
-        release(proposed)
-        stored.append(decided)
-        rounds.append(decided.where("entity = owner").drop("owner"))
-        waiting = decided.where("entity <> owner").select("kind", "entity")
-        taken = taken.union(rounds[-1].select("kind", "surrogate"))
-    tag = F.format_string("<%s-%s>", "kind", F.substring(_seed(key, attempts), 1, 32))
-    assigned = materialize(stack([*rounds, waiting.withColumn("surrogate", tag)]))
-    release(*stored)
-    return assigned
 
 
 def _seed(key: bytes, attempt: int) -> Column:
