@@ -6,6 +6,10 @@ so the work grows with the corpus and not with its square. The document is then
 against these blocks, word by word, and factors of at least ``min_words`` words become its duplicate
 spans. Hashes only find blocks; no word is removed unless the words themselves are equal.
 
+The index is divided into buckets by each window's anchor: its phrase with the smallest hash, also
+known as a minimizer. Neighbouring windows mostly share their anchor, so a repeated passage is found
+in a few buckets, and not once more in every bucket that a growing corpus adds.
+
 The texts are shuffled once, by id. That one shuffle serves both to cut blocks and to parse.
 """
 
@@ -13,6 +17,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +53,10 @@ _ROUTES = "doc_id long, block int, source_id long, source_block int"
 _ENTRY = np.dtype([("window", "<u8"), ("doc_id", "<i8"), ("block", "<i4")])
 _TEXT_BYTES_PER_BUCKET = 2**23
 _ENTRIES_PER_MERGE = 2**21
+_ANCHOR_WORDS = 3
+# In a sample of this size, an anchor with so many windows fills about a fifth of a bucket.
+_SAMPLE_BYTES_PER_BUCKET = 2**12
+_COMMON_ANCHOR_WINDOWS = 2**7
 
 
 def remove_repeated_passages(
@@ -131,11 +140,12 @@ def _routes(texts: DataFrame, min_words: int, block_words: int, passes: int) ->
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    common = _common_anchors(texts, min_words, text_bytes / buckets)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in byte_batches(batch["text"]):
-                yield _index_batch(batch[rows], min_words, block_words, buckets)
+                yield _index_batch(batch[rows], min_words, block_words, buckets, common)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Merging as entries arrive keeps one document per window in memory, however hot it is.
@@ -161,24 +171,55 @@ def _routes(texts: DataFrame, min_words: int, block_words: int, passes: int) ->
     return routes
 
 
+def _common_anchors(texts: DataFrame, min_words: int, bucket_bytes: float) -> np.ndarray:
+    """The anchors of so many different windows that they would overload their bucket.
+
+    They are found on a sample, which decides only how work is spread and never changes a result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in byte_batches(batch["text"]):
+                _, _, windows, anchors = _windows(batch[rows], min_words)
+                different = np.unique(windows, return_index=True)[1]
+                anchors, counts = np.unique(anchors[different], return_counts=True)
+                yield pa.record_batch({"anchor": anchors.view(np.int64), "windows": counts})
+
+    fraction = _SAMPLE_BYTES_PER_BUCKET / max(bucket_bytes, _SAMPLE_BYTES_PER_BUCKET)
+    counts = texts.sample(fraction, seed=0).mapInArrow(count, "anchor long, windows long")
+    totals = counts.groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    common = totals.where(F.col("windows") >= _COMMON_ANCHOR_WINDOWS).collect()
+    return np.array([row.anchor for row in common], np.int64).view(np.uint64)
+
+
+def _windows(batch: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
+    """For each window of some documents: its row, its first word, its hash and its anchor."""
+    hashes, word_counts = word_hashes(batch["text"].to_pylist(), PLAIN_BYTES)
+    rows, places = enumerate_groups(np.maximum(word_counts - min_words + 1, 0))
+    starts = offsets_of(word_counts)[rows] + places
+    windows = window_hashes(hashes, min_words)
+    width = min(_ANCHOR_WORDS, min_words)
+    phrases = window_hashes(mix(hashes), width)
+    within = (phrases[shift : shift + len(windows)] for shift in range(min_words - width + 1))
+    return rows, places, windows[starts], reduce(np.minimum, within)[starts]
+
+
 def _index_batch(
-    batch: pa.RecordBatch, min_words: int, block_words: int, buckets: int
+    batch: pa.RecordBatch, min_words: int, block_words: int, buckets: int, common: np.ndarray
 ) -> pa.RecordBatch:
     """The index entries of some documents, packed into one row per bucket.
 
     Only the batch's earliest document sends a window to that window's bucket, so a passage that a
     third of the corpus shares overloads no bucket. Its later copies in the batch, with the entry
-    that they are to meet, go to a bucket chosen by that entry's document.
+    that they are to meet, go to a bucket chosen by that entry's document. The windows of a
+    ``common`` anchor are spread over all buckets.
     """
-    hashes, word_counts = word_hashes(batch["text"].to_pylist(), PLAIN_BYTES)
-    rows, places = enumerate_groups(np.maximum(word_counts - min_words + 1, 0))
-    starts = offsets_of(word_counts)[rows] + places
-    entries = np.empty(len(starts), _ENTRY)
-    entries["window"] = window_hashes(hashes, min_words)[starts]
+    rows, places, windows, anchors = _windows(batch, min_words)
+    entries = np.empty(len(windows), _ENTRY)
+    entries["window"] = windows
     entries["doc_id"] = batch["doc_id"].to_numpy()[rows]
     entries["block"] = places // block_words
-    # A second hash picks the bucket, so windows are told apart by more bits as the corpus grows.
-    keys = window_hashes(mix(hashes), min_words)[starts]
+    keys = np.where(np.isin(anchors, common), anchors + windows, anchors)
 
     copies, sources = _later_copies(entries)
     is_first = np.ones(len(entries), bool)

@@ -4,6 +4,8 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from courselake.crosscheck import crosscheck_sql
 from courselake.llm import queries, substring_dedup
@@ -91,6 +93,43 @@ def test_very_long_texts_are_parsed_to_their_end(spark):
     assert rows_of(result, "doc_id", "n_removed") == [(1, 0), (2, 13), (3, 0), (4, 60_000)]
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The buckets of each search of the index, with the routes that it finds."""
+    seen, apply = [], GroupedData.applyInArrow
+
+    def recorded(buckets, *arguments):
+        seen.append((buckets, apply(buckets, *arguments)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    return seen
+
+
+def test_a_repeated_passage_is_not_reported_by_every_bucket(spark, monkeypatch, searches):
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_BUCKET", 64)
+    # Two copies of 5000 made-up words, read by different tasks.
+    passage = F.lit(" ".join(f"w{number}" for number in range(5000)))
+    docs = spark.range(2, numPartitions=2).toDF("doc_id").withColumn("text", passage)
+    assert rows_of(remove_repeated_passages(docs), "doc_id", "n_removed") == [(0, 0), (1, 5000)]
+    ((_, routes),) = searches
+    assert routes.count() < 5000 / 5
+
+
+def test_a_common_phrase_among_different_words_overloads_no_bucket(spark, searches):
+    # Made-up words: ten that all documents share, between words that only two of them have.
+    def text(pair):
+        own = [f"w{pair}x{place}" for place in range(6)]
+        return " ".join([*own[:3], *"abcdefghij", *own[3:]])
+
+    rows = [(number, text(number % 1000)) for number in range(2000)]
+    result = remove_repeated_passages(texts(spark, rows))
+    assert outcome(result) == in_order(by_brute_force(rows, 13))
+    ((buckets, _),) = searches
+    sizes = [size for _, size in buckets.agg(F.sum(F.octet_length("entries"))).collect()]
+    assert max(sizes) < sum(sizes) / 16
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_passages(texts(spark, []))) == []
 
