@@ -33,13 +33,25 @@ def records(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The values of one record, with their quoting removed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
-    quoted = F.transform(written, _unquote)
+    quoted = F.transform(_cut_outside_quotes(record), unquote)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def written_fields(record: Column) -> Column:
+    """The fields of one record, each still to :func:`unquote`.
+
+    Unlike :func:`fields` this needs no lambda, which would keep Spark from compiling the stage.
+    """
+    return F.when(record.contains('"'), _cut_outside_quotes(record)).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The value of a field as it was written."""
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, parts, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+
+
+def _cut_outside_quotes(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)

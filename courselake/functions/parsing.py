@@ -27,6 +27,7 @@ _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _YEAR_FIRST = _whole_text(rf"{_YEAR}-\d\d-\d\d(?: {_TIME})?")
 _MONTH_FIRST = _whole_text(rf"(\d\d?)/(\d\d?)/({_YEAR})")
+_DAY_OF_EVERY_MONTH = rf"^{_YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])\z"
 
 
 def to_id(text: Column) -> Column:
@@ -64,3 +65,11 @@ def to_date(text: Column, formats: Sequence[str] | None = None) -> Column:
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     )
     return year_first.try_cast("date")
+
+
+def to_iso_date(text: Column, formats: Sequence[str] | None = None) -> Column:
+    """:func:`to_date` as ``yyyy-MM-dd`` text. What is plainly such a date already is not parsed."""
+    rewritten = to_date(text, formats).cast("string")
+    if formats:
+        return rewritten
+    return F.when(text.rlike(_DAY_OF_EVERY_MONTH), text.cast("string")).otherwise(rewritten)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
-from courselake.functions.parsing import to_date, to_id, to_measure
+from courselake.functions.parsing import to_date, to_id, to_iso_date, to_measure
 from courselake.functions.text import missing_to_null
 from courselake.session import once_per_jvm
 
@@ -52,4 +52,4 @@ def normalize_dates(
     List ``columns`` where the naming convention misleads, as it does for ``candidate``.
     """
     names = date_columns(rows.columns) if columns is None else columns
-    return rows.withColumns({name: to_date(F.col(name), formats).cast("string") for name in names})
+    return rows.withColumns({name: to_iso_date(F.col(name), formats) for name in names})

@@ -103,13 +103,13 @@ def read_csv(export: Export, columns: Sequence[str]) -> DataFrame:
     records = _joined_lines(export) if export.has_quoted_line_breaks else _single_lines(export)
     record = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     parsed = records.select("row_no", record.alias("record")).select(
-        "row_no", csv_text.fields(F.col("record")).alias("fields")
+        "row_no", csv_text.written_fields(F.col("record")).alias("fields")
     )
     error = F.raise_error(F.format_string(f"Record %d {_TOO_MANY_FIELDS}", "row_no"))
     checked = F.when(F.size("fields") > len(columns), error).otherwise(F.col("row_no"))
-    places = {name: export.header.index(name) for name in columns}
-    values = (f"nullif(get(fields, {place}), '') AS `{name}`" for name, place in places.items())
-    return parsed.select(checked.alias("row_no"), *map(F.expr, values))
+    texts = {name: csv_text.unquote(F.get("fields", export.header.index(name))) for name in columns}
+    values = (F.nullif(text, F.lit("")).alias(name) for name, text in texts.items())
+    return parsed.select(checked.alias("row_no"), *values)
 
 
 @contextmanager

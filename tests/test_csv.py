@@ -14,7 +14,7 @@ from courselake.sources import csv_files, text_files
 from courselake.sources.csv_files import CsvError, format_errors, inspect_export, read_csv
 from courselake.sources.deliveries import file_records, parse_files
 from tests.samples import PAYMENTS_HEADER
-from tests.support import frame, in_batches, rows_of
+from tests.support import frame, in_batches, physical_plan, rows_of
 
 COLUMNS = ["a", "b", "c"]
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -166,6 +166,15 @@ def test_many_tasks_give_the_records_of_all_parts_in_order(spark, tmp_path, text
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("text", ['b,"b"', "b\nb"], ids=["single lines", "quoted line breaks"])
+def test_records_are_cut_into_fields_without_an_interpreted_lambda(spark, tmp_path, text):
+    records = [("1", text, ""), ("2", "plain", "c")]
+    (tmp_path / "table.csv").write_bytes(as_csv(records).encode())
+    result = read_csv(inspect_export(spark, str(tmp_path / "table.csv")), COLUMNS)
+    assert "lambdafunction" not in physical_plan(result)
+    assert rows_of(result) == numbered(records)
+
+
 def test_parts_must_agree_in_their_headers(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b,c\n1,2,3")
     (tmp_path / "2.csv").write_text("b,a,c\n2,1,3")

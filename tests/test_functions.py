@@ -105,6 +105,20 @@ def test_dates_are_read_in_three_forms_only(spark, texts):
     assert apply(spark, to_date, texts) == [expected_date(text) for text in texts]
 
 
+def test_only_real_days_are_kept_as_iso_dates(spark):
+    years = ("0000", "0001", "1582", "1900", "2023", "2024", "9999")
+    days = [f"{y}-{month:02}-{day:02}" for y in years for month in range(14) for day in range(33)]
+    texts = [*days, *ODD_DATES, "2024-01-05\n"]
+    rows = normalize_dates(frame(spark, "place int, date string", enumerate(texts)))
+    expected = [day and day.isoformat() for day in map(expected_date, texts)]
+    assert rows_of(rows) == list(enumerate(expected))
+
+
+def test_named_formats_also_decide_on_text_that_looks_like_an_iso_date(spark):
+    rows = frame(spark, "date string", [("2024-01-05",)])
+    assert rows_of(normalize_dates(rows, formats=["yyyy-dd-MM"])) == [("2024-05-01",)]
+
+
 def test_date_columns_and_formats_can_be_named(spark):
     rows = frame(spark, "candidate string, Due_Date string", [("Ann", "31.12.2024")])
     assert rows_of(normalize_dates(rows)) == [(None, None)]
